@@ -26,11 +26,11 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def log_level(value: Column, per_doubling: int) -> Column:
-    """The step of ``value`` on a geometric scale that is symmetric around zero.
+def log_level(value: Column, per_doubling: int, unit: float = 1.0) -> Column:
+    """The step of a finite ``value`` on a geometric scale that starts at plus and minus ``unit``.
 
     Levels never fall as values rise, and there are only a few thousand of them however widely
     the values range, which makes them histogram buckets that need no look at the data.
     """
-    size = F.abs(value.cast("double"))
-    return (F.signum(value) * F.ceil(F.log2(size + 1) * per_doubling)).cast("int")
+    doublings = F.log2(F.abs(value.cast("double")) + unit) - F.log2(F.lit(unit))
+    return (F.signum(value) * F.ceil(doublings * per_doubling)).cast("int")

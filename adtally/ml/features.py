@@ -29,7 +29,7 @@ def examples(events: DataFrame) -> DataFrame:
 
 def price_level() -> Column:
     """``bid_price`` in steps of about 9%, on a scale that is the same for every model."""
-    return log_level(F.col("bid_price") * 100, per_doubling=8).alias("price_level")
+    return log_level(F.col("bid_price"), per_doubling=8, unit=0.01).alias("price_level")
 
 
 def count_cells(events: DataFrame, *keys: Column | str) -> DataFrame:

@@ -11,8 +11,20 @@ other settings are keyword parameters.
 import re
 from importlib.resources import files
 
+_INCLUDE = re.compile(r"\$\{(\w+)(?: with (\w+) as (\w+))?\}")
+
 
 def expected_sql(name: str) -> str:
-    """The statement ``sql/<name>.sql``, with each ``${other}`` in it replaced by that statement."""
-    text = files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda include: f"(\n{expected_sql(include[1])})", text)
+    """The statement in ``sql/<name>.sql``, over views named like the input tables.
+
+    In these files ``${other}`` stands for another statement, and ``${other with x as ad_events}``
+    for that statement reading ``x`` in place of the named table.
+    """
+
+    def included(match: re.Match[str]) -> str:
+        other, stand_in, table = match.groups()
+        text = expected_sql(other)
+        return f"(\n{text.replace(table, stand_in) if table else text})"
+
+    statement = files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    return _INCLUDE.sub(included, statement)

@@ -1,11 +1,12 @@
-"""Setting up stores from a folder of input tables, and reading rollups back from them."""
+"""Setting up stores from a folder of input tables, and reading results back from them."""
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import day_start
+from adtally.schemas import EVENTS
 from adtally.scratch import new_folder
 from adtally.session import run_together
 from adtally.sources.dataset import read_table, table_path
@@ -38,6 +39,13 @@ def import_rollups(store: Store, folder: str) -> None:
     )
 
 
+def appended_events(store: Store, *position: Column) -> DataFrame:
+    """The events that ingestion added to the store's log, each after its ``position`` columns."""
+    supplied_id = F.when(F.col("id_supplied"), F.col("event_id")).alias("supplied_id")
+    appended = store.events.read().where(F.col("source").isNotNull())
+    return appended.select(*position, supplied_id, *EVENTS.names)
+
+
 def days_and_hours(daily: DataFrame, hourly: DataFrame) -> DataFrame:
     """The delivery figures of both rollups in one table, told apart by ``grain``."""
     counts = ["impressions", "clicks"]

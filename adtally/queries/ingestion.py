@@ -2,18 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import instant
 from adtally.operators import event_quality, ingestion_audits, submissions, validation
 from adtally.operators.admission import judge_ids
 from adtally.plans import ingest
-from adtally.queries.common import RUN_TIME, empty_store, store_with_events
-from adtally.schemas import EVENTS
+from adtally.queries.common import RUN_TIME, appended_events, empty_store, store_with_events
 from adtally.scratch import new_folder, stage
 from adtally.sources.dataset import read_events, read_table, table_path
-from adtally.sources.store import Store
 from adtally.sources.topic import FolderTopic
 
 
@@ -63,13 +61,6 @@ def events_append(spark: SparkSession, folder: str, *, now: datetime = RUN_TIME)
     return appended_events(store, F.col("source_offset").alias("payload_id"))
 
 
-def appended_events(store: Store, *position: Column) -> DataFrame:
-    """The events that ingestion added to the store's log, each after its ``position`` columns."""
-    supplied_id = F.when(F.col("id_supplied"), F.col("event_id")).alias("supplied_id")
-    appended = store.events.read().where(F.col("source").isNotNull())
-    return appended.select(*position, supplied_id, *EVENTS.names)
-
-
 def message_encode(spark: SparkSession, folder: str) -> DataFrame:
     """All events as keyed JSON messages, read back from a topic folder."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))

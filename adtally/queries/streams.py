@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import instant, utc_date
 from adtally.operators.rollups import campaign_daily, campaign_hourly
-from adtally.queries.common import BATCH_CUT, days_and_hours, empty_store, store_with_events
-from adtally.queries.ingestion import appended_events
+from adtally.queries.common import (
+    BATCH_CUT,
+    appended_events,
+    days_and_hours,
+    empty_store,
+    store_with_events,
+)
 from adtally.schemas import CLOSED_HOURS
 from adtally.scratch import new_folder
 from adtally.sources.dataset import read_events, read_table
