@@ -50,15 +50,20 @@ def judge_ids(
     a window, so an id that a faulty producer repeats endlessly does not pile up in one task.
     """
     arrival, position = F.struct(*arrival_order), F.struct(*POSITION)
-    claims = submissions.select("event_id", arrival.alias("first"))
+    supplied = submissions.where(F.col("supplied_id").isNotNull())
+    claims = supplied.select("event_id", arrival.alias("first"))
     holders = sharing_ids(stored, submissions, batch_size).select(
         "event_id", position.alias("holder")
     )
     contested = (
         claims.unionByName(holders, allowMissingColumns=True)
         .groupBy("event_id")
-        .agg(F.min("first").alias("first"), F.min("holder").alias("holder"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+        .agg(
+            F.count("first").alias("claims"),
+            F.min("first").alias("first"),
+            F.min("holder").alias("holder"),
+        )
+        .where((F.col("claims") > 1) | F.col("holder").isNotNull())
     )
     first = F.coalesce("first", arrival)
     outcome = (

@@ -15,9 +15,9 @@ from adtally.operators.timeline import arrived_after
 from adtally.queries.common import BATCH_CUT
 from adtally.schemas import FEATURE_LAYOUT, PREDICTION_REQUESTS, PREDICTIONS
 from adtally.scratch import new_folder
-from adtally.sources.dataset import read_events, read_table
+from adtally.sources.dataset import read_events, read_table, table_path
 from adtally.sources.parquet import read_parquet, stream_parquet, write_parquet
-from adtally.streaming.replay import files_per_batch, in_batches
+from adtally.streaming.replay import paced
 from adtally.streaming.runner import drain
 from adtally.streaming.scoring import serve_predictions
 
@@ -52,13 +52,11 @@ def click_predict(spark: SparkSession, folder: str, *, version: str = "v1") -> D
 def stream_click_predict(spark: SparkSession, folder: str, *, version: str = "v1") -> DataFrame:
     """The same answers as stored by a stream that takes the requests in several batches."""
     registry = _registry_with_model(read_events(spark, folder), version)
-    root = new_folder(spark, "predictions")
-    inbox, answers = f"{root}/inbox", f"{root}/answers"
-    for batch in in_batches(read_table(spark, folder, "prediction_requests"), "request_id"):
-        write_parquet(batch, inbox)
-    pace = files_per_batch(read_parquet(spark, inbox, PREDICTION_REQUESTS))
-    requests = stream_parquet(spark, inbox, PREDICTION_REQUESTS, pace)
-    drain(serve_predictions(registry, requests, answers, f"{root}/progress", version=version))
+    recorded = table_path(folder, "prediction_requests")
+    inbox, files_per_batch = paced(spark, recorded, PREDICTION_REQUESTS, "request_id")
+    requests = stream_parquet(spark, inbox, PREDICTION_REQUESTS, files_per_batch)
+    answers, progress = new_folder(spark, "answers"), new_folder(spark, "progress")
+    drain(serve_predictions(registry, requests, answers, progress, version=version))
     return read_parquet(spark, answers, PREDICTIONS).drop("predicted_ctr")
 
 

@@ -42,9 +42,13 @@ def events_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_unique_key(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each valid payload with its own id is new, a repeat or already in the log."""
-    checked = submissions.from_payloads(read_table(spark, folder, "event_payloads"))
-    claims = stage(checked.select(*submissions.POSITION, F.col("supplied_id").alias("event_id")))
-    claims = claims.where(F.col("event_id").isNotNull())
+    payloads = read_table(spark, folder, "event_payloads")
+    checked = submissions.from_payloads(payloads.where(F.col("event_id").isNotNull()))
+    claims = (
+        stage(checked.select(*submissions.POSITION, "supplied_id"))
+        .where(F.col("supplied_id").isNotNull())
+        .withColumn("event_id", F.col("supplied_id"))
+    )
     stored = store_with_events(spark, folder).events.read()
     return judge_ids(claims, stored, ingest.FEED_ORDER, claims.count()).select(
         F.col("source_offset").alias("payload_id"),

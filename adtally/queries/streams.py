@@ -1,10 +1,12 @@
 """The streaming jobs, each fed a recorded table in several batches."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.clock import instant, utc_date
 from adtally.operators.rollups import campaign_daily, campaign_hourly
@@ -15,13 +17,13 @@ from adtally.queries.common import (
     empty_store,
     store_with_events,
 )
-from adtally.schemas import CLOSED_HOURS
+from adtally.schemas import CLOSED_HOURS, EVENTS
 from adtally.scratch import new_folder
-from adtally.sources.dataset import read_events, read_table
+from adtally.sources.dataset import read_events, read_table, table_path
 from adtally.sources.parquet import read_parquet
 from adtally.sources.store import Store
 from adtally.streaming.ingest import consume_topic, ingest_feed
-from adtally.streaming.replay import files_per_batch, in_batches, replay
+from adtally.streaming.replay import paced, replay
 from adtally.streaming.rollups import maintain_daily, maintain_hourly, publish_closed_hours
 from adtally.streaming.runner import drain
 
@@ -53,17 +55,13 @@ def message_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily table that a stream builds from the log, in the order of arrival."""
-    store = _store_filled_by_arrival(spark, folder)
-    drain(maintain_daily(store, files_per_batch=files_per_batch(store.events.read())))
-    return store.daily.read().drop("updated_at")
+    """The daily table that a stream builds from the log, batch by batch."""
+    return _follow_log(spark, folder, maintain_daily).daily.read().drop("updated_at")
 
 
 def stream_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly table that a stream builds from the log, in the order of arrival."""
-    store = _store_filled_by_arrival(spark, folder)
-    drain(maintain_hourly(store, files_per_batch=files_per_batch(store.events.read())))
-    return store.hourly.read()
+    """The hourly table that a stream builds from the log, batch by batch."""
+    return _follow_log(spark, folder, maintain_hourly).hourly.read()
 
 
 def stream_late_data(spark: SparkSession, folder: str, *, cut: datetime = BATCH_CUT) -> DataFrame:
@@ -98,8 +96,9 @@ def stream_hourly_closed(spark: SparkSession, folder: str, *, grace: str = "2 ho
     return read_parquet(spark, table, CLOSED_HOURS)
 
 
-def _store_filled_by_arrival(spark: SparkSession, folder: str) -> Store:
+def _follow_log(spark: SparkSession, folder: str, maintain: Callable[..., StreamingQuery]) -> Store:
     store = empty_store(spark)
-    for arrivals in in_batches(read_events(spark, folder), "created_at"):
-        store.events.append(arrivals)
+    log, files_per_batch = paced(spark, table_path(folder, "ad_events"), EVENTS, "created_at")
+    store.events.adopt(log)
+    drain(maintain(store, files_per_batch=files_per_batch))
     return store

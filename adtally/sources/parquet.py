@@ -13,6 +13,8 @@ _WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A small batch for many folders spends its time opening files; let several tasks share that.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # The JVM never compiles a longer method, and checking every field of a message makes one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -4,12 +4,14 @@ import math
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from adtally.schemas import INSTANT
-from adtally.sources.parquet import stream_parquet, write_parquet
+from adtally.scratch import new_folder
+from adtally.sources.parquet import read_parquet, stream_parquet, write_parquet
 from adtally.streaming.runner import drain
 
 BATCHES = 3
@@ -42,6 +44,16 @@ def replay(
         drain(job(stream))
 
 
-def files_per_batch(stored: DataFrame, batches: int = BATCHES) -> int:
-    """How many files a stream has to take at a time to get through ``stored`` in ``batches``."""
-    return max(math.ceil(len(stored.inputFiles()) / batches), 1)
+def paced(spark: SparkSession, path: str, schema: StructType, order_by: str) -> tuple[str, int]:
+    """A folder with the table at ``path``, and how many files at a time make several batches.
+
+    This serves jobs that accept any order. A table of enough files is streamed where it lies; any
+    other is first rewritten in stretches of ``order_by``.
+    """
+    rows = read_parquet(spark, path, schema)
+    if len(rows.inputFiles()) < BATCHES:
+        path = new_folder(spark, "replay")
+        for batch in in_batches(rows, order_by):
+            write_parquet(batch, path)
+        rows = read_parquet(spark, path, schema)
+    return path, max(math.ceil(len(rows.inputFiles()) / BATCHES), 1)
