@@ -8,15 +8,19 @@ from adtally.functions.numbers import mean_price, ratio, to_cents
 from adtally.operators.ordering import number_rows
 
 
+class UnknownCampaignError(LookupError):
+    """A report was asked for a campaign that has no rows."""
+
+
 def for_campaign(rows: DataFrame, campaign_id: str | None) -> DataFrame:
     """The rows of one campaign, compared exactly, or all rows for ``None``."""
     return rows if campaign_id is None else rows.where(F.col("campaign_id") == campaign_id)
 
 
 def require_found(report: DataFrame, campaign_id: str) -> DataFrame:
-    """Return a single campaign's report, or raise ``LookupError`` if it has no rows."""
+    """Return a single campaign's report, or raise :class:`UnknownCampaignError` if it has no rows."""
     if report.isEmpty():
-        raise LookupError(f"No data for campaign {campaign_id!r}")
+        raise UnknownCampaignError(f"No data for campaign {campaign_id!r}")
     return report
 
 

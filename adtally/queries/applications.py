@@ -27,7 +27,7 @@ from adtally.sources.parquet import stream_parquet, write_parquet
 from adtally.sources.store import Store
 from adtally.streaming.ingest import consume_topic, ingest_feed
 from adtally.streaming.replay import in_batches, replay
-from adtally.streaming.rollups import maintain_daily, maintain_hourly, maintain_publishers
+from adtally.streaming.rollups import maintain_daily, maintain_hourly, maintain_rollups
 from adtally.streaming.runner import drain
 
 
@@ -52,7 +52,7 @@ def topic_to_publisher_metrics(spark: SparkSession, folder: str) -> DataFrame:
         replay(messages, "published_at", f"{store.root}/inbox", partial(consume_topic, store))
 
     def catch_up() -> None:
-        drain(maintain_daily(store), maintain_hourly(store), maintain_publishers(store))
+        drain(*maintain_rollups(store))
 
     run_together(spark, consume, catch_up)
     catch_up()

@@ -22,10 +22,8 @@ def maintain_daily(
     store: Store, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Keep the daily table current, with exact distinct devices."""
-    days = running_campaign_daily(store.events.stream(files_per_batch))
-    return start_batches(
-        days, lambda batch: store.daily.upsert(stamped(batch)), store.progress("daily"), every, "update"
-    )
+    days = stamped(running_campaign_daily(store.events.stream(files_per_batch)))
+    return start_batches(days, store.daily.upsert, store.progress("daily"), every, "update")
 
 
 def maintain_hourly(
@@ -45,6 +43,11 @@ def maintain_publishers(
     return start_batches(days, store.publishers.upsert, progress, every, "update")
 
 
+def maintain_rollups(store: Store, every: str | None = None) -> list[StreamingQuery]:
+    """Keep the daily, hourly and publisher tables current, each with a stream of its own."""
+    return [job(store, every) for job in (maintain_daily, maintain_hourly, maintain_publishers)]
+
+
 def running_campaign_daily(events: DataFrame) -> DataFrame:
     """The daily rollup in a form that a stream can keep.
 
@@ -53,8 +56,8 @@ def running_campaign_daily(events: DataFrame) -> DataFrame:
     own, remembered under its own key, and those rows are counted along with the events.
     """
     day = day_start(utc_date("event_time")).alias("event_time")
-    first_sightings = events.select("campaign_id", day, F.col("device_id").alias("sighted")).distinct()
-    both = events.unionByName(first_sightings, allowMissingColumns=True)
+    sightings = events.select("campaign_id", day, F.col("device_id").alias("sighted"))
+    both = events.unionByName(sightings.distinct(), allowMissingColumns=True)
     return campaign_daily(both, unique_devices=F.count("sighted"))
 
 
