@@ -4,8 +4,10 @@ Buckets are cut by arithmetic on the epoch, so they are the same in every sessio
 They are half-open: 11:00:00 belongs to hour 11.
 """
 
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,12 +20,10 @@ JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "time
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def instant(moment: datetime | Column) -> Column:
-    """``moment`` as a timestamp column. A datetime without a zone is taken as UTC."""
-    if isinstance(moment, Column):
-        return moment
+def to_micros(moment: datetime) -> int:
+    """Microseconds since the epoch. A datetime without a zone is taken as UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.timestamp_micros(F.lit((aware - _EPOCH) // timedelta(microseconds=1)))
+    return (aware - _EPOCH) // timedelta.resolution
 
 
 def from_micros(micros: int | None) -> datetime | None:
@@ -31,6 +31,48 @@ def from_micros(micros: int | None) -> datetime | None:
     return None if micros is None else _EPOCH + timedelta(microseconds=micros)
 
 
+def instant(moment: datetime) -> Column:
+    """``moment`` as a timestamp literal."""
+    return F.timestamp_micros(F.lit(to_micros(moment)))
+
+
+def now_or(moment: datetime | None) -> Column:
+    """``moment`` if there is one, or else the time at which the query runs."""
+    return F.current_timestamp() if moment is None else instant(moment)
+
+
+@dataclass(frozen=True)
+class Span:
+    """The time from ``first`` to ``last``, both included, in microseconds since the epoch.
+
+    Unlike a datetime, this can hold any instant that a producer manages to send.
+    """
+
+    first: int
+    last: int
+
+    @classmethod
+    def half_open(cls, start: datetime, end: datetime) -> "Span":
+        return cls(to_micros(start), to_micros(end) - 1)
+
+    @staticmethod
+    def aggregate(time: str) -> Column:
+        """The two ends of the span that the values of ``time`` cover; zeros if there are none."""
+        return F.array(*[F.zeroifnull(F.unix_micros(end(time))) for end in (F.min, F.max)])
+
+    def widened(self, margin: timedelta) -> "Span":
+        micros = margin // timedelta.resolution
+        return Span(self.first - micros, self.last + micros)
+
+    def contains(self, time: str) -> Column:
+        return F.col(time).between(*[F.timestamp_micros(F.lit(n)) for n in (self.first, self.last)])
+
+    def touches(self, day: str) -> bool:
+        """Whether any of it falls on ``day``, a UTC date in ISO form."""
+        first, last = np.array([self.first, self.last], "datetime64[us]").astype("datetime64[D]")
+        return bool(first <= np.datetime64(day) <= last)
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar day."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))

@@ -5,8 +5,8 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
-_TASK_ROWS = 1 << 33
+# monotonically_increasing_id() counts a task's rows in its lowest bits.
+_ROW_BITS = 33
 
 
 def name_uuid(namespace: uuid.UUID, name: Column) -> Column:
@@ -23,7 +23,6 @@ def name_uuid(namespace: uuid.UUID, name: Column) -> Column:
     )
 
 
-def serial_after(last: int, rows_per_task: int = _TASK_ROWS) -> Column:
-    """Distinct numbers above ``last``. Each task draws from its own run of ``rows_per_task``."""
-    row = F.monotonically_increasing_id().bitwiseAND(_TASK_ROWS - 1)
-    return F.spark_partition_id().cast("long") * rows_per_task + row + (last + 1)
+def task_and_row(serial: Column) -> tuple[Column, Column]:
+    """The two parts of a ``monotonically_increasing_id``: its task, and its row in that task."""
+    return F.shiftright(serial, _ROW_BITS), serial.bitwiseAND((1 << _ROW_BITS) - 1)

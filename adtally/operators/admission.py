@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.submissions import POSITION
+from adtally.schemas import ORIGIN_FIELDS
 from adtally.scratch import stage
 
 # The most ids of a batch that are broadcast, as eight-byte hashes.
@@ -19,8 +19,7 @@ def sharing_ids(stored: DataFrame, batch: DataFrame, batch_size: int) -> DataFra
     :data:`MAX_BROADCAST_IDS` rows the table is only scanned; for a larger one it is shuffled.
     """
     hashes = batch.select(F.xxhash64("event_id").alias("id_hash"))
-    if batch_size <= MAX_BROADCAST_IDS:
-        hashes = F.broadcast(hashes)
+    hashes = F.broadcast(hashes) if batch_size <= MAX_BROADCAST_IDS else hashes.distinct()
     return stored.join(hashes, F.xxhash64("event_id") == F.col("id_hash"), "left_semi")
 
 
@@ -49,11 +48,11 @@ def judge_ids(
     Only contested ids are staged in ``folder`` and joined back. They come from an aggregation, not
     a window, so an id that a faulty producer repeats endlessly does not pile up in one task.
     """
-    arrival, position = F.struct(*arrival_order), F.struct(*POSITION)
+    arrival, origin = F.struct(*arrival_order), F.struct(*ORIGIN_FIELDS)
     supplied = submissions.where(F.col("supplied_id").isNotNull())
     claims = supplied.select("event_id", arrival.alias("first"))
     holders = sharing_ids(stored, submissions, batch_size).select(
-        "event_id", position.alias("holder")
+        "event_id", origin.alias("holder")
     )
     contested = (
         claims.unionByName(holders, allowMissingColumns=True)
@@ -67,7 +66,7 @@ def judge_ids(
     )
     first = F.coalesce("first", arrival)
     outcome = (
-        F.when(F.col("holder") == position, "replayed")
+        F.when(F.col("holder") == origin, "replayed")
         .when(F.col("holder").isNotNull(), "already_stored")
         .when(first == arrival, "new")
         .otherwise("repeat")

@@ -9,7 +9,7 @@ from adtally.operators.ordering import slice_groups
 _VIEWER = ("campaign_id", "device_id")
 
 
-def attribute_clicks(events: DataFrame, rows_per_slice: int = 250_000) -> DataFrame:
+def attribute_clicks(events: DataFrame, rows_per_slice: int = 10_000) -> DataFrame:
     """Match each click to the latest impression of its campaign and device at or before it.
 
     Ties go to the lowest event id, and a click without such an impression keeps null columns.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adtally.scratch import checkpoint, stage
 
-_CUTS_PER_SHUFFLE_PARTITION = 8
+_CUTS_PER_SHUFFLE_PARTITION = 32
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:

@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 from adtally.functions.clock import JSON_TIME_OPTIONS
 from adtally.functions.identifiers import name_uuid
 from adtally.operators.validation import CHECKED_FIELDS, check_fields, fault_map
-from adtally.schemas import PRODUCER_FIELDS
-
-POSITION = ("source", "source_partition", "source_offset")
+from adtally.schemas import ORIGIN_FIELDS, PRODUCER_FIELDS
 
 _ID_NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "urn:adtally:event")
 _UNREADABLE = "body: unreadable"
@@ -59,7 +57,7 @@ def from_manual_requests(requests: DataFrame) -> DataFrame:
 def rejections(submissions: DataFrame) -> DataFrame:
     """The invalid submissions as quarantine rows: what was sent, and each field's fault."""
     faults = fault_map(F.col("problems")).alias("faults")
-    return submissions.where(~is_valid()).select(*POSITION, "received_at", "original", faults)
+    return submissions.where(~is_valid()).select(*ORIGIN_FIELDS, "original", faults)
 
 
 def encode_messages(events: DataFrame) -> DataFrame:

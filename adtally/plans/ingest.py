@@ -11,15 +11,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.clock import instant
-from adtally.functions.identifiers import serial_after
+from adtally.functions.clock import Span, now_or
+from adtally.functions.identifiers import task_and_row
 from adtally.operators import submissions
 from adtally.operators.admission import judge_ids
 from adtally.operators.ingestion_audits import logged_offsets
-from adtally.operators.submissions import POSITION, is_valid
+from adtally.operators.submissions import is_valid
+from adtally.schemas import ORIGIN_FIELDS
 from adtally.scratch import stage, workspace
 from adtally.session import run_together
 from adtally.sources.store import Store
@@ -63,9 +64,9 @@ def insert_manually(store: Store, requests: DataFrame, now: datetime | None = No
 
 def screen_payloads(store: Store, payloads: DataFrame, source: str = "feed") -> DataFrame:
     """Quarantine the invalid payloads and return the valid ones, typed, without storing them."""
-    batch = stage(submissions.from_payloads(payloads, source))
-    _quarantine(store, batch, _extent(batch))
-    return batch.where(is_valid()).drop("problems", "original")
+    batch = _Batch.of(submissions.from_payloads(payloads, source))
+    _quarantine(store, batch)
+    return batch.rows.where(is_valid()).drop("problems", "original", "serial")
 
 
 def resume_consumer(store: Store, messages: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -106,6 +107,36 @@ def resume_consumer(store: Store, messages: DataFrame, now: datetime | None = No
     )
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """Submissions that are checked and written once, with the bounds of every lookup for them."""
+
+    rows: DataFrame
+    size: int
+    rejected: int
+    supplied_ids: int
+    happened: Span
+    received: Span
+    serials: int
+
+    @classmethod
+    def of(cls, checked: DataFrame, folder: str | None = None) -> "_Batch":
+        """Stage ``checked`` in ``folder``. Each row gets its own ``serial`` below ``serials``."""
+        rows = stage(checked.withColumn("serial", F.monotonically_increasing_id()), folder)
+        task, row = task_and_row(F.col("serial"))
+        *counts, happened, received, tasks, longest = rows.agg(
+            F.count("*"),
+            F.count("problems"),
+            F.count("supplied_id"),
+            Span.aggregate("event_time"),
+            Span.aggregate("received_at"),
+            F.zeroifnull(F.max(task) + 1),
+            F.zeroifnull(F.max(row) + 1),
+        ).first()
+        numbered = rows.withColumn("serial", task * longest + row)
+        return cls(numbered, *counts, Span(*happened), Span(*received), tasks * longest)
+
+
 def _ingest(
     store: Store,
     checked: DataFrame,
@@ -113,98 +144,79 @@ def _ingest(
     now: datetime | None,
     log_entries: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Receipt:
-    stamp = F.current_timestamp() if now is None else instant(now)
     with workspace(store.spark) as folder:
-        batch = stage(checked, folder)
-        extent = _extent(batch)
-        if extent.size == 0:
+        batch = _Batch.of(checked, folder)
+        if batch.size == 0:
             return Receipt()
 
-        # A supplied id may be stored under any date. A derived one can only be there from an
-        # earlier attempt at the same submission, and so under the same event time.
-        log = store.events
-        stored = log.read() if extent.supplied_ids else log.between(*_span(extent.happened))
+        valid, rivals = batch.rows.where(is_valid()), _possible_rivals(store, batch)
         judged, _ = run_together(
             store.spark,
-            lambda: judge_ids(batch.where(is_valid()), stored, arrival_order, extent.size, folder),
-            lambda: _quarantine(store, batch, extent),
+            lambda: judge_ids(valid, rivals, arrival_order, batch.size, folder),
+            lambda: _quarantine(store, batch),
         )
         events = judged.where(F.col("outcome") == "new").withColumns(
-            {"created_at": stamp, "id_supplied": F.col("supplied_id").isNotNull()}
+            {"created_at": now_or(now), "id_supplied": F.col("supplied_id").isNotNull()}
         )
         _, outcomes = run_together(
             store.spark,
-            lambda: log.append(events),
+            lambda: store.events.append(events),
             lambda: Counter(dict(judged.groupBy("outcome").count().collect())),
         )
 
         # Written last, so that the ingestion log never names an event that is not stored.
         if log_entries is not None:
-            fates = judged.unionByName(batch.where(~is_valid()), allowMissingColumns=True)
-            _log(store, log_entries(fates).withColumn("processed_at", stamp), extent)
+            fates = judged.unionByName(batch.rows.where(~is_valid()), allowMissingColumns=True)
+            _log(store, batch, log_entries(fates).withColumn("processed_at", now_or(now)))
 
     skipped = outcomes["repeat"] + outcomes["already_stored"]
-    receipt = Receipt(outcomes["new"], outcomes["replayed"], skipped, extent.rejected)
+    receipt = Receipt(outcomes["new"], outcomes["replayed"], skipped, batch.rejected)
     logger.info("Ingested into %s: %s", store.root, receipt)
     return receipt
 
 
-def _extent(batch: DataFrame) -> Row:
-    """The size of a batch and the times that it covers, which bound every lookup made for it."""
-
-    def micros_range(time: str) -> Column:
-        return F.array(*[F.zeroifnull(F.unix_micros(end(time))) for end in (F.min, F.max)])
-
-    return batch.agg(
-        F.count("*").alias("size"),
-        F.count("problems").alias("rejected"),
-        F.count("supplied_id").alias("supplied_ids"),
-        micros_range("event_time").alias("happened"),
-        micros_range("received_at").alias("received"),
-    ).first()
-
-
-def _span(micros_range: Sequence[int]) -> tuple[Column, Column]:
-    first, last = micros_range
-    return F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last + 1))
+def _possible_rivals(store: Store, batch: _Batch) -> DataFrame:
+    """The part of the event log that may already hold ids of ``batch``."""
+    if batch.supplied_ids == 0:
+        # A derived id can only be there from an earlier attempt at the very same submission.
+        earlier = store.events.during(batch.happened, adopted=False)
+        return earlier.where(batch.received.contains("received_at"))
+    if store.id_window is None:
+        return store.events.read()
+    return store.events.during(batch.happened.widened(store.id_window))
 
 
-def _quarantine(store: Store, batch: DataFrame, extent: Row) -> None:
-    if extent.rejected:
-        held = store.quarantine.between(*_span(extent.received))
-        rejections = submissions.rejections(batch)
-        store.quarantine.append(rejections.join(held, [*POSITION, "received_at"], "left_anti"))
+def _quarantine(store: Store, batch: _Batch) -> None:
+    if batch.rejected:
+        held = store.quarantine.during(batch.received)
+        rejections = submissions.rejections(batch.rows)
+        store.quarantine.append(rejections.join(held, list(ORIGIN_FIELDS), "left_anti"))
 
 
-def _log(store: Store, entries: DataFrame, extent: Row) -> None:
-    log = store.ingestion_log
+def _log(store: Store, batch: _Batch, entries: DataFrame) -> None:
     key = F.struct("kafka_partition", "kafka_offset", "event_id")
-    logged = log.between(*_span(extent.received)).select(key.alias("logged"))
-    last_id = log.read().agg(F.max("log_id")).first()[0] or 0
+    logged = store.ingestion_log.during(batch.received, adopted=False).select(key.alias("logged"))
     fresh = entries.join(logged, key == F.col("logged"), "left_anti")
-    log.append(fresh.withColumn("log_id", serial_after(last_id, rows_per_task=extent.size)))
+    first_id = store.reserve_log_ids(batch.serials)
+    store.ingestion_log.append(fresh.withColumn("log_id", first_id + F.col("serial")))
 
 
 def _message_entries(fates: DataFrame) -> DataFrame:
     was_stored = F.col("outcome").isin("new", "replayed")
     status = F.when(~is_valid(), "failed").when(was_stored, "success").otherwise("skipped")
-    return fates.select(
-        F.col("source_partition").alias("kafka_partition"),
-        F.col("source_offset").alias("kafka_offset"),
-        "received_at",
-        "supplied_id",
-        F.when(is_valid(), F.col("event_id")).alias("event_id"),
-        status.alias("status"),
-        F.col("problems").alias("error_message"),
+    return fates.withColumns(
+        {
+            "kafka_partition": F.col("source_partition"),
+            "kafka_offset": F.col("source_offset"),
+            "event_id": F.when(is_valid(), F.col("event_id")),
+            "status": status,
+            "error_message": F.col("problems"),
+        }
     )
 
 
 def _manual_entries(fates: DataFrame) -> DataFrame:
     nowhere = F.lit(None).cast("long")
-    return fates.where(is_valid()).select(
-        nowhere.alias("kafka_partition"),
-        nowhere.alias("kafka_offset"),
-        "received_at",
-        "event_id",
-        F.lit("manual").alias("status"),
+    return fates.where(is_valid()).withColumns(
+        {"kafka_partition": nowhere, "kafka_offset": nowhere, "status": F.lit("manual")}
     )

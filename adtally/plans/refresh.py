@@ -7,9 +7,8 @@ a stop between the two tables, therefore gives the same rows. A key without even
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adtally.functions.clock import instant, utc_date
+from adtally.functions.clock import now_or, utc_date
 from adtally.operators.rollup_rules import rollup_violations
 from adtally.operators.rollups import campaign_daily, campaign_hourly
 from adtally.operators.timeline import arrived_after, distinct_dates, latest
@@ -24,7 +23,7 @@ class RollupRuleError(ValueError):
 
 def stamped(daily: DataFrame, now: datetime | None = None) -> DataFrame:
     """Add the daily table's ``updated_at``: ``now``, or else the time of writing."""
-    return daily.withColumn("updated_at", F.current_timestamp() if now is None else instant(now))
+    return daily.withColumn("updated_at", now_or(now))
 
 
 def refresh_daily(store: Store, now: datetime | None = None) -> None:

@@ -96,15 +96,13 @@ def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     store = empty_store(spark)
     inbox = f"{store.root}/inbox"
     feed = stream_parquet(spark, inbox, PAYLOADS)
-    first, *rest = in_batches(read_table(spark, folder, "event_payloads"), "payload_id", batches=2)
-
-    write_parquet(first, inbox)
-    _ingest_without_recording(store, feed)
-    drain(maintain_daily(store), maintain_hourly(store))
-
-    for batch in rest:
+    batches = in_batches(read_table(spark, folder, "event_payloads"), "payload_id")
+    for number, batch in enumerate(batches):
         write_parquet(batch, inbox)
-    drain(ingest_feed(store, feed))
+        if number == len(batches) // 2:
+            _ingest_without_recording(store, feed)
+            drain(maintain_daily(store), maintain_hourly(store))
+        drain(ingest_feed(store, feed))
     drain(maintain_daily(store), maintain_hourly(store))
     return _tables_side_by_side(store)
 

@@ -42,8 +42,7 @@ def import_rollups(store: Store, folder: str) -> None:
 def appended_events(store: Store, *position: Column) -> DataFrame:
     """The events that ingestion added to the store's log, each after its ``position`` columns."""
     supplied_id = F.when(F.col("id_supplied"), F.col("event_id")).alias("supplied_id")
-    appended = store.events.read().where(F.col("source").isNotNull())
-    return appended.select(*position, supplied_id, *EVENTS.names)
+    return store.events.read(adopted=False).select(*position, supplied_id, *EVENTS.names)
 
 
 def days_and_hours(daily: DataFrame, hourly: DataFrame) -> DataFrame:

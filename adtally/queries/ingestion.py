@@ -10,6 +10,7 @@ from adtally.operators import event_quality, ingestion_audits, submissions, vali
 from adtally.operators.admission import judge_ids
 from adtally.plans import ingest
 from adtally.queries.common import RUN_TIME, appended_events, empty_store, store_with_events
+from adtally.schemas import ORIGIN_FIELDS
 from adtally.scratch import new_folder, stage
 from adtally.sources.dataset import read_events, read_table, table_path
 from adtally.sources.topic import FolderTopic
@@ -45,7 +46,7 @@ def events_unique_key(spark: SparkSession, folder: str) -> DataFrame:
     payloads = read_table(spark, folder, "event_payloads")
     checked = submissions.from_payloads(payloads.where(F.col("event_id").isNotNull()))
     claims = (
-        stage(checked.select(*submissions.POSITION, "supplied_id"))
+        stage(checked.select(*ORIGIN_FIELDS, "supplied_id"))
         .where(F.col("supplied_id").isNotNull())
         .withColumn("event_id", F.col("supplied_id"))
     )

@@ -37,10 +37,13 @@ PRODUCER_FIELDS = tuple(_PRODUCED.names)
 
 EVENTS = _table(_EVENT_ID, _PRODUCED, created_at=INSTANT)
 
+_ORIGIN = _table(source=TEXT, source_partition=COUNT, source_offset=COUNT, received_at=INSTANT)
+
+# Where and when a record came in. No two records share all of these.
+ORIGIN_FIELDS = tuple(_ORIGIN.names)
+
 # The log also keeps where each event came from, which is how a replayed batch knows its own rows.
-LOGGED_EVENTS = _table(
-    EVENTS, source=TEXT, source_partition=COUNT, source_offset=COUNT, id_supplied=T.BooleanType()
-)
+LOGGED_EVENTS = _table(EVENTS, _ORIGIN, id_supplied=T.BooleanType())
 
 PAYLOADS = _table(
     _table(payload_id=COUNT, received_at=INSTANT),
@@ -60,14 +63,7 @@ MESSAGES = _table(
 
 MANUAL_REQUESTS = _table(request_id=COUNT, received_at=INSTANT, body=TEXT)
 
-QUARANTINE = _table(
-    source=TEXT,
-    source_partition=COUNT,
-    source_offset=COUNT,
-    received_at=INSTANT,
-    original=TEXT,
-    faults=T.MapType(TEXT, TEXT),
-)
+QUARANTINE = _table(_ORIGIN, original=TEXT, faults=T.MapType(TEXT, TEXT))
 
 CONSUMER_LOG = _table(
     log_id=COUNT,

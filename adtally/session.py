@@ -4,10 +4,13 @@ No result depends on these settings or on the session's time zone, so the librar
 session that somebody else configured. It leaves such a session as it found it.
 """
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,6 +23,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many blocks, in any thread, currently rely on each default of a session.
+_default_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+_defaults_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -53,10 +60,23 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Apply, inside the block, those of ``settings`` that the session leaves unset."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    return overriding(spark, unset)
+@contextmanager
+def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session leaves unset, until the last such block ends."""
+    with _defaults_lock:
+        users = _default_users.setdefault(spark, Counter())
+        applied = [key for key in settings if users[key] or spark.conf.get(key, None) is None]
+        users.update(applied)
+        for key in applied:
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            users.subtract(applied)
+            for key in applied:
+                if not users[key]:
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

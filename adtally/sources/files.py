@@ -36,13 +36,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``, without those that Spark treats as hidden."""
+def partition_values(spark: SparkSession, folder: str) -> list[str]:
+    """The values of the ``column=value`` folders directly under ``folder``, if that exists."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name.partition("=")[2] for name in names if "=" in name)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -1,16 +1,16 @@
 """Append-only tables in one folder per day: the event log, the ingestion log, the quarantine."""
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from adtally.functions.clock import instant, utc_date
+from adtally.functions.clock import Span, utc_date
 from adtally.schemas import DATE
 from adtally.sources import files
-from adtally.sources.parquet import read_parquet, stream_parquet, write_parquet
+from adtally.sources.parquet import empty_table, stream_parquet, write_parquet
 
 _DAY = "utc_date"
 
@@ -49,25 +49,19 @@ class LogTable:
         dated = rows.select(*columns, utc_date(self.time_column).alias(_DAY))
         write_parquet(dated, self.path, [_DAY], self.sort_by)
 
-    def read(self) -> DataFrame:
-        """Every row stored so far."""
-        return self._dated().drop(_DAY)
-
-    def between(self, start: datetime | Column, end: datetime | Column) -> DataFrame:
-        """The rows from ``start`` up to but not including ``end``. Other days are not read."""
-        start, end = instant(start), instant(end)
-        last = F.timestamp_micros(F.unix_micros(end) - 1)
-        return (
-            self._dated()
-            .where(F.col(_DAY).between(utc_date(start), utc_date(last)))
-            .where(F.col(self.time_column).between(start, last))
-            .drop(_DAY)
-        )
-
-    def on_dates(self, dates: Sequence[date | str]) -> DataFrame:
-        """The rows of the given UTC days. Other days are not read."""
-        days = [F.lit(str(day)).cast(DATE) for day in dates]
-        return self._dated().where(F.col(_DAY).isin(days)).drop(_DAY)
+    def read(self, adopted: bool = True) -> DataFrame:
+        """Every row stored so far; without ``adopted``, only those appended here."""
+        return self._days(lambda _day: True, adopted)
+
+    def during(self, span: Span, adopted: bool = True) -> DataFrame:
+        """The rows whose time lies in ``span``. Other days' folders are not even listed."""
+        return self._days(span.touches, adopted).where(span.contains(self.time_column))
+
+    def on_dates(self, dates: Collection[date | str]) -> DataFrame:
+        """The rows of the given UTC days. Other days' folders are not even listed."""
+        wanted = set(map(str, dates))
+        days = [F.lit(day).cast(DATE) for day in sorted(wanted)]
+        return self._days(wanted.__contains__, True).where(utc_date(self.time_column).isin(days))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Every row, stored or still to come and whichever job appends it, as a stream."""
@@ -76,12 +70,13 @@ class LogTable:
             rows = rows.union(stream_parquet(self.spark, history, self.schema, files_per_batch))
         return rows
 
-    def _dated(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_DAY, DATE)])
-        rows = read_parquet(self.spark, self.path, schema)
-        if history := self._history():
-            earlier = self.spark.read.schema(self.schema).parquet(history)
-            rows = rows.union(earlier.select(*self.schema.names, utc_date(self.time_column)))
+    def _days(self, is_wanted: Callable[[str], bool], adopted: bool) -> DataFrame:
+        days = filter(is_wanted, files.partition_values(self.spark, self.path))
+        folders = [f"{self.path}/{_DAY}={day}" for day in days]
+        reader = self.spark.read.schema(self.schema)
+        rows = reader.parquet(*folders) if folders else empty_table(self.spark, self.schema)
+        if adopted and (history := self._history()):
+            rows = rows.union(reader.parquet(history).select(*self.schema.names))
         return rows
 
     def _history(self) -> str | None:

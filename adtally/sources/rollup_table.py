@@ -89,7 +89,7 @@ class RollupTable:
         if _DAY not in self.keys:
             typed = typed.withColumn(_DAY, utc_date("event_hour"))
         write_parquet(typed, folder, [_DAY], self.keys)
-        return {name.partition("=")[2]: write for name in files.list_names(self.spark, folder)}
+        return dict.fromkeys(files.partition_values(self.spark, folder), write)
 
     def _scan(self, days: Mapping[str, str]) -> DataFrame:
         if not days:

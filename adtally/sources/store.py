@@ -1,23 +1,31 @@
 """The tables of one installation, under one root folder."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally import schemas
+from adtally.functions.clock import Span
 from adtally.operators.reports import for_campaign
+from adtally.sources.files import Journal
 from adtally.sources.log_table import LogTable
 from adtally.sources.rollup_table import RollupTable
 
 
 class Store:
-    """Facts under ``raw/``, derived tables under ``rollups/``, stream progress under ``progress/``.
+    """Facts under ``raw/``, derived tables under ``rollups/``, job progress under ``progress/``.
 
     Opening a store touches nothing; each table comes into being with its first write.
+
+    An id that a producer supplies is checked against the whole log. Where repeats are known to
+    carry nearly the same event time, ``id_window`` limits that search to this distance around a
+    batch's event times, and the cost of a batch no longer grows with the history.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, id_window: timedelta | None = None):
         self.spark = spark
+        self.id_window = id_window
         self.root = root.rstrip("/")
         raw, rollups = f"{self.root}/raw", f"{self.root}/rollups"
 
@@ -65,9 +73,20 @@ class Store:
 
         The range selects day folders, and a campaign selects row groups within them.
         """
-        events = self.events.between(start, end).select(*schemas.EVENTS.names)
+        events = self.events.during(Span.half_open(start, end)).select(*schemas.EVENTS.names)
         return for_campaign(events, campaign_id)
 
-    def progress(self, stream: str) -> str:
-        """The checkpoint folder of the named stream."""
-        return f"{self.root}/progress/{stream}"
+    def reserve_log_ids(self, count: int) -> int:
+        """Set aside ``count`` consecutive ids for the ingestion log and return the first."""
+        reservations = Journal(self.spark, self.progress("log_ids"))
+        number = reservations.last_number()
+        if number:
+            first = reservations.read(number)["next"]
+        else:
+            first = (self.ingestion_log.read().agg(F.max("log_id")).first()[0] or 0) + 1
+        reservations.add({"next": first + count}, after=number)
+        return first
+
+    def progress(self, job: str) -> str:
+        """The folder in which the named job records how far it has come."""
+        return f"{self.root}/progress/{job}"

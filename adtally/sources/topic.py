@@ -6,7 +6,6 @@ The Kafka functions need the ``spark-sql-kafka`` package on the class path.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.identifiers import serial_after
 from adtally.schemas import MESSAGES
 from adtally.sources.parquet import read_parquet, stream_parquet, write_parquet
 
@@ -59,10 +58,10 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Append encoded messages, without a shuffle."""
-        last_offset = self.read().agg(F.max("kafka_offset")).first()[0]
+        first_offset = self.read().agg(F.max("kafka_offset") + 1).first()[0] or 0
         placed = messages.withColumns(
             {
-                "kafka_offset": serial_after(-1 if last_offset is None else last_offset),
+                "kafka_offset": first_offset + F.monotonically_increasing_id(),
                 "kafka_partition": F.pmod(F.xxhash64("message_key"), F.lit(self.partitions)),
                 "published_at": F.current_timestamp(),
             }

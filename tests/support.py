@@ -117,9 +117,9 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any order of rows."""
-    found, wanted = _comparable(actual.toArrow()), _comparable(expected)
+    found, wanted = _comparable(actual), _comparable(expected)
     assert found.schema == wanted.schema
     found, wanted = (Counter(zip(*table.to_pydict().values())) for table in (found, wanted))
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])

@@ -1,9 +1,13 @@
+from datetime import timedelta
+
 import pytest
 
 from adtally import schemas
 from adtally.operators import admission
 from adtally.plans import ingest
 from adtally.plans.ingest import Receipt
+from adtally.session import overriding
+from adtally.sources.store import Store
 from tests.support import at, body, column, event, events_frame, frame, message, payload, rows, uid
 
 PAYLOADS = [
@@ -70,6 +74,25 @@ def test_equal_positions_of_other_feeds_or_times_are_other_events(spark, store):
     assert campaigns(store) == ["old", "spring", "spring", "spring"]
 
 
+def test_an_id_window_limits_the_search_for_supplied_ids(spark, store):
+    near = payload(1, event_id=uid(1), event_time="2020-01-02T00:00:00Z")
+    far = payload(2, event_id=uid(1), event_time="2020-01-02T00:00:01Z")
+    windowed = Store(spark, store.root, id_window=timedelta(days=1))
+    for sent, receipt in [(near, Receipt(skipped=1)), (far, Receipt(appended=1))]:
+        assert ingest.append_payloads(windowed, frame(spark, schemas.PAYLOADS, [sent])) == receipt
+
+
+def test_log_ids_are_unique_across_tasks_batches_and_an_adopted_log(spark, store, tmp_path):
+    earlier = [{"log_id": number, "processed_at": at("09:00")} for number in range(1, 6)]
+    frame(spark, schemas.CONSUMER_LOG, earlier).write.parquet(str(tmp_path / "earlier"))
+    store.ingestion_log.adopt(str(tmp_path / "earlier"))
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for partition in (0, 1):
+            messages = [message(offset, body(), partition) for offset in range(40)]
+            ingest.consume_messages(store, frame(spark, schemas.MESSAGES, messages))
+    assert len(set(column(store.ingestion_log.read(), "log_id"))) == 85
+
+
 def test_screening_passes_on_what_it_does_not_quarantine(spark, store):
     valid = ingest.screen_payloads(store, frame(spark, schemas.PAYLOADS, PAYLOADS))
     assert sorted(column(valid, "source_offset")) == [2, 3, 4, 5, 6]

@@ -63,12 +63,12 @@ def test_a_dominant_group_is_cut_into_ordered_slices_without_losing_a_row(spark)
 @pytest.mark.parametrize("rows_per_slice", [1, 25])
 def test_attribution_carries_impressions_across_slices(spark, awkward, rows_per_slice):
     attributed = attribute_clicks(read_events(spark, awkward), rows_per_slice)
-    assert_same_table(attributed, run_sql(awkward, expected_sql("click_attribution")))
+    assert_same_table(attributed.toArrow(), run_sql(awkward, expected_sql("click_attribution")))
 
 
 def test_overlap_adds_up_across_blocks(spark, awkward):
     overlap = publisher_overlap(read_events(spark, awkward), block_devices=2)
-    assert_same_table(overlap, run_sql(awkward, expected_sql("publisher_overlap")))
+    assert_same_table(overlap.toArrow(), run_sql(awkward, expected_sql("publisher_overlap")))
 
 
 def test_percentiles_are_exact_when_buckets_have_to_be_split_repeatedly(spark):

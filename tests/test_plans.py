@@ -54,5 +54,6 @@ def test_filters_reach_the_files(plan, name, column):
     assert "GreaterThanOrEqual(event_time," in pushed
 
 
-def test_a_message_is_parsed_once(plan):
-    assert plan("message_decode").count("JsonToStructs") == 1
+def test_a_message_is_parsed_once(spark, sample, capsys):
+    QUERIES["message_decode"](spark, sample).explain("formatted")
+    assert capsys.readouterr().out.count("from_json") == 1

@@ -3,8 +3,10 @@
 import json
 import math
 from collections import defaultdict
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
+from functools import cache
 
 import pytest
 
@@ -43,17 +45,38 @@ INEXACT = {
 HELD_OUT = "event_time >= TIMESTAMPTZ '2025-11-07 00:00:00Z'"
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def folder(request, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return request.getfixturevalue("sample")
-    tables = awkward_tables() if request.param == "awkward" else {}
-    return write_dataset(tmp_path_factory.mktemp(request.param), **tables)
+@pytest.fixture(scope="module")
+def folders(sample, tmp_path_factory) -> dict[str, str]:
+    return {
+        "sample": sample,
+        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def folder(request, folders) -> str:
+    return folders[request.param]
+
+
+@pytest.fixture(scope="module")
+def runs(spark, folders):
+    """Runs a query on all folders at once, since small jobs leave most cores idle."""
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    @cache
+    def on_every_folder(name: str) -> dict[str, Future]:
+        with ThreadPoolExecutor() as pool:
+            return {folder: pool.submit(run, name, folder) for folder in folders.values()}
+
+    return on_every_folder
 
 
 @pytest.fixture
-def query(spark, folder):
-    return lambda name: dicts(QUERIES[name](spark, folder))
+def query(runs, folder):
+    return lambda name: runs(name)[folder].result().to_pylist()
 
 
 @pytest.fixture
@@ -62,9 +85,9 @@ def sql(folder):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - INEXACT))
-def test_query_matches_its_sql(spark, folder, name):
+def test_query_matches_its_sql(runs, folder, name):
     statement, open_columns = RESTATED_AS.get(name, (name, []))
-    result = QUERIES[name](spark, folder).drop(*open_columns)
+    result = runs(name)[folder].result().drop_columns(open_columns)
     assert_same_table(result, run_sql(folder, expected_sql(statement)))
 
 

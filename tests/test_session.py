@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -36,6 +37,16 @@ def test_defaults_yield_to_the_sessions_own_settings_and_do_not_last(spark):
     assert [spark.conf.get(key, None) for key in (chosen, unset)] == [None, None]
 
 
+def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(defaulting(spark, {key: "3"}))
+        first.close()
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key, None) is None
+
+
 def test_steps_run_together_return_in_order_and_raise(spark):
     assert run_together(spark, spark.range(2).count, lambda: "second") == [2, "second"]
     with pytest.raises(ZeroDivisionError):

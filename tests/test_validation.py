@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally import schemas
-from adtally.functions.identifiers import name_uuid, serial_after
+from adtally.functions.identifiers import name_uuid
 from adtally.operators import submissions
 from adtally.operators.validation import coerce_payloads
 from adtally.session import overriding
-from tests.support import at, body, column, dicts, frame, message, payload, rows, uid
+from tests.support import at, body, dicts, frame, message, payload, rows, uid
 
 TYPED_AS = {
     "event_time": {
@@ -120,9 +120,3 @@ def test_derived_ids_are_standard_version_5_uuids(spark):
     named = spark.range(200).select(F.concat(F.lit("é/"), "id").alias("name"))
     for name, derived in rows(named.withColumn("id", name_uuid(uuid.NAMESPACE_DNS, named.name))):
         assert derived == str(uuid.uuid5(uuid.NAMESPACE_DNS, name))
-
-
-def test_serial_numbers_do_not_clash_across_tasks(spark):
-    numbers = column(spark.range(0, 50, 1, 7).select(serial_after(100, 50).alias("n")), "n")
-    assert len(set(numbers)) == 50
-    assert min(numbers) == 101
