@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 
 
-def name_uuid(namespace: uuid.UUID, name: Column) -> Column:
-    """The version 5 UUID of ``name`` (RFC 9562). Unlike a random id, a retry repeats it."""
-    digest = F.sha1(F.concat(F.lit(namespace.bytes), name.cast("binary")))
-    variant = F.translate(digest.substr(17, 1), "0123456789abcdef", "89ab" * 4)
-    return F.concat_ws(
-        "-",
-        digest.substr(1, 8),
-        digest.substr(9, 4),
-        F.concat(F.lit("5"), digest.substr(14, 3)),
-        F.concat(variant, digest.substr(18, 3)),
-        digest.substr(21, 12),
+def name_digest(namespace: uuid.UUID, name: Column) -> Column:
+    """The hash behind the version 5 UUID of ``name``. Unlike a random id, a retry repeats it."""
+    return F.sha1(F.concat(F.lit(namespace.bytes), name.cast("binary")))
+
+
+def digest_uuid(column: str) -> Column:
+    """The version 5 UUID (RFC 9562) of a :func:`name_digest`; null for null.
+
+    The digest has to be a column of its own, or Spark would hash once for every part of the UUID.
+    """
+    digest = F.col(column)
+    return F.concat(
+        *(digest.substr(1, 8), F.lit("-"), digest.substr(9, 4), F.lit("-5"), digest.substr(14, 3)),
+        *(F.lit("-"), F.translate(digest.substr(17, 1), "0123456789abcdef", "89ab" * 4)),
+        *(digest.substr(18, 3), F.lit("-"), digest.substr(21, 12)),
     )
 
 

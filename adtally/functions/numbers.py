@@ -26,6 +26,11 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def single_bit(number: Column) -> Column:
+    """A 64-bit word with one bit set: the one that the lowest six bits of ``number`` name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def log_level(value: Column, per_doubling: int, unit: float = 1.0) -> Column:
     """The step of a finite ``value`` on a geometric scale that starts at plus and minus ``unit``.
 

@@ -19,9 +19,8 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 date and time of day. Without an offset it is taken as UTC."""
-    zoned = F.when(_matches(text, _LOCAL_TIME + _OFFSET), text).when(
-        _matches(text, _LOCAL_TIME), F.concat(text, F.lit("Z"))
-    )
+    zoned = F.when(_matches(text, _LOCAL_TIME + _OFFSET), text)
+    zoned = zoned.when(_matches(text, _LOCAL_TIME), F.concat(text, F.lit("Z")))
     return zoned.try_cast("timestamp_ltz")
 
 
@@ -33,3 +32,14 @@ def parse_price(price: Column) -> Column:
 def parse_uuid(text: Column) -> Column:
     """A UUID in 8-4-4-4-12 form and any case, lower-cased."""
     return F.when(_matches(text, _UUID), F.lower(text))
+
+
+def json_string(value: Column) -> Column:
+    """The text of a variant that is a JSON string. No other kind of value converts to binary."""
+    return value.try_cast("binary").cast("string")
+
+
+def json_number(value: Column) -> Column:
+    """The double of a variant that is a JSON number; a cast alone would also take ``"1"``."""
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(is_number, value.try_cast("double"))

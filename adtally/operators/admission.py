@@ -5,22 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.operators.key_filter import KeyFilter
 from adtally.schemas import ORIGIN_FIELDS
 from adtally.scratch import stage
 
 # The most ids of a batch that are broadcast, as eight-byte hashes.
-MAX_BROADCAST_IDS = 4_000_000
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def sharing_ids(stored: DataFrame, batch: DataFrame, batch_size: int) -> DataFrame:
     """The rows of ``stored`` whose ``event_id`` hashes like one of the ``batch_size`` in ``batch``.
 
     This narrows a large table down before an exact comparison. For a batch of up to
-    :data:`MAX_BROADCAST_IDS` rows the table is only scanned; for a larger one it is shuffled.
+    :data:`MAX_BROADCAST_IDS` rows the table is only scanned; for a larger one, the rows that pass
+    a bounded filter of the batch's ids are shuffled.
     """
     hashes = batch.select(F.xxhash64("event_id").alias("id_hash"))
-    hashes = F.broadcast(hashes) if batch_size <= MAX_BROADCAST_IDS else hashes.distinct()
-    return stored.join(hashes, F.xxhash64("event_id") == F.col("id_hash"), "left_semi")
+    same_hash = F.xxhash64("event_id") == F.col("id_hash")
+    if batch_size <= MAX_BROADCAST_IDS:
+        return stored.join(F.broadcast(hashes), same_hash, "left_semi")
+    candidates = KeyFilter.of(batch, "event_id").possible_matches(stored)
+    return candidates.join(hashes.distinct(), same_hash, "left_semi")
 
 
 def not_yet_stored(batch: DataFrame, stored: DataFrame, folder: str | None = None) -> DataFrame:
@@ -29,6 +34,16 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, folder: str | None = Non
     return batch.join(stage(taken, folder), "event_id", "left_anti")
 
 
+def missing_from(stored: DataFrame, events: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`not_yet_stored`, for ``events`` that are a whole log and nearly all stored.
+
+    Only ids are compared; whole rows are then fetched for the few that are missing.
+    """
+    held = stored.select("event_id").distinct()
+    ids = stage(events.select("event_id").join(held, "event_id", "left_anti"), folder)
+    return KeyFilter.of(ids, "event_id").possible_matches(events).join(ids, "event_id", "left_semi")
+
+
 def judge_ids(
     submissions: DataFrame,
     stored: DataFrame,

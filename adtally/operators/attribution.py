@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import is_click, is_impression
+from adtally.operators.key_filter import KeyFilter
 from adtally.operators.ordering import slice_groups
+from adtally.scratch import stage
 
 _VIEWER = ("campaign_id", "device_id")
 
@@ -14,12 +16,14 @@ def attribute_clicks(events: DataFrame, rows_per_slice: int = 10_000) -> DataFra
 
     Ties go to the lowest event id, and a click without such an impression keeps null columns.
 
-    Clicks and impressions are sorted into one timeline per campaign and device, where a running
-    aggregate carries the best impression forward; no click is paired with every candidate. Long
-    timelines, such as those of a placeholder device id, are cut into slices that run in parallel,
-    and each slice starts with the best impression of the slices before it.
+    Viewers who never clicked are left out before anything is shuffled. The rest is sorted into one
+    timeline per campaign and device, where a running aggregate carries the best impression
+    forward; no click is paired with every candidate. Long timelines, such as those of a placeholder
+    device id, are cut into slices that run in parallel, and each slice starts with the best
+    impression of the slices before it.
     """
-    touches = events.where(is_impression() | is_click()).select(
+    clicked = KeyFilter.of(events.where(is_click()), *_VIEWER)
+    touches = clicked.possible_matches(events.where(is_impression() | is_click())).select(
         *_VIEWER,
         "event_id",
         "publisher_id",
@@ -28,7 +32,7 @@ def attribute_clicks(events: DataFrame, rows_per_slice: int = 10_000) -> DataFra
     )
     # The hash lets cuts fall between the events of a single instant, too.
     order = F.struct("time", "is_click", F.xxhash64("event_id").alias("spread"))
-    sliced = slice_groups(touches, _VIEWER, order, rows_per_slice)
+    sliced = slice_groups(stage(touches), _VIEWER, order, rows_per_slice)
 
     impression = F.when(
         ~F.col("is_click"), F.struct((-F.col("time")).alias("age"), "event_id", "publisher_id")

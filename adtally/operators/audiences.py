@@ -85,31 +85,36 @@ def plan_publishers(events: DataFrame, steps: int = 5) -> DataFrame:
     """For each advertiser, up to ``steps`` publishers that in turn add the most unreached devices.
 
     This is greedy maximum coverage, run for all advertisers at once; ties go to the lower
-    publisher id. Devices are shuffled once. A step only scans them and stores its choices.
+    publisher id. Devices with the same publishers are counted into one cohort first; a step only
+    scans the cohorts and stores its choices.
     """
-    devices = stage(_publishers_per_device(events, "advertiser_id"))
-    unreached, choices = devices, []
+    cohorts = stage(
+        _publishers_per_device(events, "advertiser_id")
+        .groupBy("advertiser_id", F.sort_array("publishers").alias("publishers"))
+        .agg(F.count("*").alias("devices"))
+    )
+    unreached, choices = cohorts, []
     for step in range(1, steps + 1):
         gains = (
-            unreached.select("advertiser_id", F.explode("publishers").alias("publisher_id"))
+            unreached.withColumn("publisher_id", F.explode("publishers"))
             .groupBy("advertiser_id", "publisher_id")
-            .count()
+            .agg(F.sum("devices").alias("gain"))
         )
         chosen = stage(
             gains.groupBy("advertiser_id").agg(
                 F.lit(step).alias("step"),
-                F.min_by("publisher_id", F.struct(-F.col("count"), "publisher_id")).alias("choice"),
-                F.max("count").alias("added_devices"),
+                F.min_by("publisher_id", F.struct(-F.col("gain"), "publisher_id")).alias("choice"),
+                F.max("gain").alias("added_devices"),
             )
         )
         choices.append(chosen)
         unreached = (
             unreached.join(chosen, "advertiser_id")
             .where(~F.array_contains("publishers", F.col("choice")))
-            .select(*devices.columns)
+            .select(*cohorts.columns)
         )
 
-    totals = devices.groupBy("advertiser_id").agg(F.count("*").alias("total_devices"))
+    totals = cohorts.groupBy("advertiser_id").agg(F.sum("devices").alias("total_devices"))
     so_far = Window.partitionBy("advertiser_id").orderBy("step")
     return (
         reduce(lambda earlier, later: earlier.union(later), choices)

@@ -7,6 +7,7 @@ from adtally.functions.measures import click_rate, delivery, summed_delivery
 from adtally.functions.numbers import ratio, to_cents
 from adtally.operators.reports import for_campaign
 from adtally.schemas import AMOUNT
+from adtally.scratch import stage
 
 PUBLISHER_ORDERS = ("spend", "impressions", "ctr")
 
@@ -71,9 +72,10 @@ def advertiser_campaigns(events: DataFrame, advertiser_id: str | None = None) ->
 def top_campaigns_daily(daily: DataFrame, count: int = 10) -> DataFrame:
     """Each day's ``count`` highest spenders, with their share and the change from the day before.
 
-    Spark keeps only the leaders of each task before it shuffles for the ranking.
+    ``daily`` is computed once, for both the ranking and the totals. Spark keeps only the leaders of
+    each task before it shuffles for the ranking, so no task gets all the campaigns of a day.
     """
-    spend = daily.select("campaign_id", "event_date", F.col("total_spend").alias("spend"))
+    spend = stage(daily.select("campaign_id", "event_date", F.col("total_spend").alias("spend")))
     days = spend.groupBy("event_date").agg(F.sum("spend").alias("day_spend"))
 
     own_days = Window.partitionBy("campaign_id").orderBy(F.unix_date("event_date"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import utc_hour
 from adtally.functions.measures import sum_where
-from adtally.functions.numbers import ratio
+from adtally.functions.numbers import ratio, single_bit
+from adtally.operators.key_filter import KeyFilter
 from adtally.operators.ordering import with_previous
 from adtally.scratch import stage
 
@@ -23,13 +24,17 @@ def audit_ingestion_log(log: DataFrame, events: DataFrame) -> DataFrame:
     A row with status ``success`` or ``manual`` claims to have stored its event. The findings are
     ``no_event_id`` (a claim without an id), ``unknown_event`` (an id that is not in ``events``)
     and ``claimed_again`` (a claim that an earlier row already made).
+
+    Events that the log cannot name are left out before the shuffle, and only the ids with a
+    finding are joined back to the log's rows.
     """
     claims = F.col("status").isin("success", "manual")
     named = log.where(F.col("event_id").isNotNull())
+    known = KeyFilter.of(named, "event_id").possible_matches(events.select("event_id"))
     doubtful = stage(
         named.groupBy("event_id")
         .agg(F.min(F.when(claims, F.col("log_id"))).alias("first"), F.count_if(claims).alias("n"))
-        .join(events.select("event_id", F.lit(True).alias("known")), "event_id", "left")
+        .join(known.withColumn("known", F.lit(True)), "event_id", "left")
         .where(F.col("known").isNull() | (F.col("n") > 1))
     )
     findings = F.array(
@@ -53,11 +58,10 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     put in order across the cluster rather than in one task per topic partition.
     """
     offset = F.col("offset")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.bitwiseAND(63).cast("int"))
     words = (
         _positions(log)
         .groupBy("kafka_partition", offset.bitwiseAND(~63).alias("base"))
-        .agg(F.bit_or(bit).alias("logged"))
+        .agg(F.bit_or(single_bit(offset)).alias("logged"))
     )
 
     def logged_without(neighbours: Column) -> Column:

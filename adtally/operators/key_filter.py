@@ -1,0 +1,64 @@
+"""Telling which rows of a large table may share a key with another table, without a shuffle.
+
+This is a blocked Bloom filter (Putze, Sanders and Singler, 2007) kept as a table of 64-bit words:
+a key sets a few bits of one word. The table cannot have more than :data:`MAX_WORDS` rows, however
+many keys go in, so it is always safe to broadcast. It lets one stranger in a thousand through at
+four million keys and one in four at forty million; that costs time, never a result.
+"""
+
+from dataclasses import dataclass, replace
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from adtally.functions.numbers import single_bit
+from adtally.scratch import stage
+
+MAX_WORDS = 1 << 21
+
+# The lowest bits of a key's hash choose its word; six bits from each of these places choose a bit.
+_BIT_CHOICES = (32, 40, 48, 56)
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A bounded summary of the values that the columns ``keys`` take together."""
+
+    keys: tuple[str, ...]
+    words: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str) -> "KeyFilter":
+        by_word = _hashed(rows, keys).groupBy(_word().alias("_word"))
+        return cls(keys, by_word.agg(F.bit_or(_bits()).alias("_set")))
+
+    def staged(self, folder: str | None = None) -> "KeyFilter":
+        """The same filter, computed once for several uses."""
+        return replace(self, words=stage(self.words, folder))
+
+    def possible_matches(self, rows: DataFrame) -> DataFrame:
+        """Every one of ``rows`` whose key went into the filter, and a few others."""
+        return self._probe(rows, "left_semi")
+
+    def certain_misses(self, rows: DataFrame) -> DataFrame:
+        """Exactly those ``rows`` that :meth:`possible_matches` leaves out."""
+        return self._probe(rows, "left_anti")
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        all_set = _bits().bitwiseAND(F.bitwise_not("_set")) == 0
+        found = (_word() == F.col("_word")) & all_set
+        return _hashed(rows, self.keys).join(F.broadcast(self.words), found, how).drop("_hash")
+
+
+def _hashed(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return rows.withColumn("_hash", F.xxhash64(*keys))
+
+
+def _word() -> Column:
+    return F.col("_hash").bitwiseAND(MAX_WORDS - 1)
+
+
+def _bits() -> Column:
+    chosen = (single_bit(F.shiftright("_hash", place)) for place in _BIT_CHOICES)
+    return reduce(lambda bits, bit: bits.bitwiseOR(bit), chosen)

@@ -64,17 +64,21 @@ def answer_list_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
         return day.between(F.coalesce(first, day), F.coalesce(last, day))
 
     calendar = F.lit(distinct_dates(figures)).cast("array<date>")
-    filters = asked.select("filters").distinct()
-    covered = stage(filters.withColumn("event_date", F.explode(F.filter(calendar, in_range))))
+    wanted = asked.groupBy("filters").agg(F.min("request_id").alias("list_id"))
+    covered = wanted.select(
+        "list_id",
+        F.col("filters.content_type").alias("only_content"),
+        F.explode(F.filter(calendar, in_range)).alias("event_date"),
+    )
     lists = (
-        figures.join(covered, "event_date")
-        .where(F.col("content_type") == F.coalesce("filters.content_type", "content_type"))
-        .groupBy("filters", "campaign_id")
+        figures.join(stage(covered), "event_date")
+        .where(F.col("content_type") == F.coalesce("only_content", "content_type"))
+        .groupBy("list_id", "campaign_id")
         .agg(*list_totals("spend"))
     )
     return (
-        number_rows(lists, ["campaign_id"], within=["filters"])
-        .join(asked, "filters")
+        number_rows(lists, ["campaign_id"], within=["list_id"])
+        .join(stage(asked.join(wanted, "filters").drop("filters")), "list_id")
         .where(_on_page(F.col("page_limit"), F.col("page_offset")))
-        .select("request_id", "position", *lists.drop("filters").columns)
+        .select("request_id", "position", *lists.drop("list_id").columns)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import hour_of_day
 from adtally.functions.measures import click_rate, delivery, summed_delivery
+from adtally.functions.numbers import single_bit
 
 # The bit that each dimension adds to ``summed_over`` in the rows that total over it.
 _CATEGORY_BITS = {"content_type": 8, "device_type": 4, "geo_region": 2}
@@ -37,7 +38,7 @@ def _device_cube(events: DataFrame) -> DataFrame:
     A plain cube would shuffle sixteen copies of every device. Here a device's hours are one bit
     mask, its few category rows meet in one task and are rolled up there, and only counts leave.
     """
-    hour_bit = F.call_function("shiftleft", F.lit(1), F.col("hour_of_day"))
+    hour_bit = single_bit(F.col("hour_of_day"))
     visits = events.groupBy(*_CATEGORY_BITS, "device_id").agg(F.bit_or(hour_bit).alias("hours"))
 
     groupings = F.sequence(F.lit(0), F.lit(sum(_CATEGORY_BITS.values())), F.lit(2))

@@ -4,7 +4,7 @@ A *submission* is one attempt to add an event. Its columns are
 
 * ``source``, ``source_partition``, ``source_offset`` and ``received_at``: where and when it came;
 * ``supplied_id``: the sender's event id in lower case, if there is one;
-* ``event_id``: that id, or else one derived from where and when the submission came;
+* ``event_id``: that id, or else one derived from where and when it came; null if it is invalid;
 * the ten producer fields in the log's types;
 * ``problems`` and ``original``: what is wrong and what was sent, both null if it is valid.
 
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import JSON_TIME_OPTIONS
-from adtally.functions.identifiers import name_uuid
+from adtally.functions.identifiers import digest_uuid, name_digest
+from adtally.functions.parsing import json_number, json_string
 from adtally.operators.validation import CHECKED_FIELDS, check_fields, fault_map
 from adtally.schemas import ORIGIN_FIELDS, PRODUCER_FIELDS
 
@@ -35,14 +36,14 @@ def is_valid() -> Column:
 def from_payloads(payloads: DataFrame, source: str = "feed") -> DataFrame:
     """Submissions from a payload feed. Feeds that share a log need different ``source`` names."""
     sent = F.to_json(F.struct(*CHECKED_FIELDS), {"ignoreNullFields": "false"})
-    checked = check_fields(payloads.withColumn("original", sent))
+    checked = check_fields(payloads, original=sent)
     return _submissions(checked, source, F.lit(0), F.col("payload_id"), F.col("received_at"))
 
 
 def from_messages(messages: DataFrame) -> DataFrame:
     """Submissions from topic messages. Redeliveries of a position count once."""
     once = messages.select(
-        "kafka_partition", "kafka_offset", "published_at", F.col("message_value").alias("original")
+        "kafka_partition", "kafka_offset", "published_at", F.col("message_value").alias("body")
     ).distinct()
     position = F.col("kafka_partition"), F.col("kafka_offset"), F.col("published_at")
     return _submissions(_check_json(once, CHECKED_FIELDS), "topic", *position)
@@ -50,7 +51,7 @@ def from_messages(messages: DataFrame) -> DataFrame:
 
 def from_manual_requests(requests: DataFrame) -> DataFrame:
     """Submissions from hand-written JSON bodies. An ``event_id`` in the body is ignored."""
-    checked = _check_json(requests.withColumnRenamed("body", "original"), PRODUCER_FIELDS)
+    checked = _check_json(requests, PRODUCER_FIELDS)
     return _submissions(checked, "manual", F.lit(0), F.col("request_id"), F.col("received_at"))
 
 
@@ -86,46 +87,42 @@ def _submissions(
 ) -> DataFrame:
     name = F.concat_ws("/", F.lit(source), partition, offset, F.unix_micros(received_at))
     supplied_id = F.when(is_valid(), F.col("event_id"))
-    return checked.select(
+    digest = F.when(is_valid() & F.isnull("event_id"), name_digest(_ID_NAMESPACE, name))
+    return checked.withColumn("digest", digest).select(
         F.lit(source).alias("source"),
         partition.cast("long").alias("source_partition"),
         offset.alias("source_offset"),
         received_at.alias("received_at"),
         supplied_id.alias("supplied_id"),
-        F.coalesce(supplied_id, name_uuid(_ID_NAMESPACE, name)).alias("event_id"),
+        F.coalesce(supplied_id, digest_uuid("digest")).alias("event_id"),
         *PRODUCER_FIELDS,
         "problems",
-        F.when(~is_valid(), F.col("original")).alias("original"),
+        "original",
     )
 
 
 def _check_json(rows: DataFrame, members: Sequence[str]) -> DataFrame:
-    """Check ``members`` of the JSON object in ``original`` as the fields of a payload."""
-    parsed = _with_json_object(rows, members)
-    values = {name: F.lit(None).cast("string") for name in CHECKED_FIELDS}
+    """Check ``members`` of the JSON object in ``body`` as the fields of a payload."""
+    values = {name: F.lit(None).cast("string") for name in CHECKED_FIELDS if name not in members}
     mistyped = {}
     for name in members:
-        member = F.col("object")[name]
-        kind = F.schema_of_variant(member)
-        if name == "bid_price":
-            values[name] = member.try_cast("double")
-            mistyped[name] = ~kind.rlike("^(VOID|BIGINT|DECIMAL|DOUBLE)")
-        else:
-            values[name] = member.try_cast("string")
-            mistyped[name] = ~kind.isin("VOID", "STRING")
-    problems = F.when(F.col("object").isNull(), _UNREADABLE).otherwise(F.col("problems"))
-    return check_fields(parsed.withColumns(values), mistyped).withColumn("problems", problems)
+        member = F.col(f"object.{name}")
+        values[name] = json_number(member) if name == "bid_price" else json_string(member)
+        mistyped[name] = F.isnull(name) & member.isNotNull() & ~F.is_variant_null(member)
+    fields = _with_json_object(rows, members).withColumns(values)
+    problems = F.when(F.isnull("object"), _UNREADABLE).otherwise(F.col("problems"))
+    return check_fields(fields, F.col("body"), mistyped).withColumn("problems", problems)
 
 
 def _with_json_object(rows: DataFrame, members: Sequence[str]) -> DataFrame:
-    """Add ``object``: the members as variants, or null unless ``original`` is one JSON object.
+    """Add ``object``: the members as variants, or null unless ``body`` is one JSON object.
 
     Spark's parser stops after the first value and would overlook whatever follows. The text is
     therefore parsed as the first element of an array whose second element carries the text's own
     hash, which the parser only reaches if nothing stands in between.
     """
-    seal, seal_member = F.xxhash64("original"), members[0]
-    sealed = F.concat(F.lit("["), "original", F.lit(f',{{"{seal_member}":'), seal, F.lit("}]"))
+    seal, seal_member = F.xxhash64("body"), members[0]
+    sealed = F.concat(F.lit("["), "body", F.lit(f',{{"{seal_member}":'), seal, F.lit("}]"))
     schema = f"array<struct<{', '.join(f'{name}: variant' for name in members)}>>"
     parsed = rows.withColumn("object", F.from_json(sealed, schema, _STRICT_JSON))
     intact = F.get("object", 1)[seal_member].try_cast("long") == seal

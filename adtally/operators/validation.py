@@ -50,12 +50,14 @@ def coerce_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def check_fields(rows: DataFrame, mistyped: Mapping[str, Column] | None = None) -> DataFrame:
-    """Type the raw :data:`CHECKED_FIELDS` of ``rows`` in place and add ``problems``.
-
-    ``problems`` is null for a valid row and otherwise names every faulty field, for example
-    ``event_type: not_allowed, bid_price: missing``. ``mistyped`` says, per field, when the sender
-    used the wrong kind of value.
+def check_fields(
+    rows: DataFrame, original: Column, mistyped: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Type the raw :data:`CHECKED_FIELDS` of ``rows`` in place; add ``problems`` and ``original``.
+
+    Both are null for a valid row. Otherwise ``problems`` names every faulty field, for example
+    ``event_type: not_allowed, bid_price: missing``, and ``original`` is evaluated on the raw row.
+    ``mistyped`` says, per field, when the sender used the wrong kind of value.
     """
     verdicts = []
     for name in CHECKED_FIELDS:
@@ -63,10 +65,14 @@ def check_fields(rows: DataFrame, mistyped: Mapping[str, Column] | None = None)
         if mistyped and name in mistyped:
             verdict = F.when(mistyped[name], f"{name}: wrong_type").otherwise(verdict)
         verdicts.append(verdict)
-    listed = _with_typed(rows).withColumn("problems", F.concat_ws(", ", *verdicts))
+    # Spark ends a stage of generated code at this array, which keeps each method small enough for
+    # the JVM to compile. Fused with the steps around it, the checks would be interpreted.
+    listed = _with_typed(rows).withColumn("_faults", F.array_compact(F.array(*verdicts)))
+    is_faulty = F.size("_faults") > 0
     return listed.select(
         *[_typed(name).alias(name) if name in _PARSERS else name for name in rows.columns],
-        F.nullif("problems", F.lit("")).alias("problems"),
+        F.when(is_faulty, F.array_join("_faults", ", ")).alias("problems"),
+        F.when(is_faulty, original).alias("original"),
     )
 
 

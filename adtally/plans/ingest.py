@@ -149,20 +149,11 @@ def _ingest(
         if batch.size == 0:
             return Receipt()
 
-        valid, rivals = batch.rows.where(is_valid()), _possible_rivals(store, batch)
-        judged, _ = run_together(
+        (judged, outcomes), _ = run_together(
             store.spark,
-            lambda: judge_ids(valid, rivals, arrival_order, batch.size, folder),
+            lambda: _admit(store, batch, arrival_order, now, folder),
             lambda: _quarantine(store, batch),
         )
-        events = judged.where(F.col("outcome") == "new").withColumns(
-            {"created_at": now_or(now), "id_supplied": F.col("supplied_id").isNotNull()}
-        )
-        _, outcomes = run_together(
-            store.spark,
-            lambda: store.events.append(events),
-            lambda: Counter(dict(judged.groupBy("outcome").count().collect())),
-        )
 
         # Written last, so that the ingestion log never names an event that is not stored.
         if log_entries is not None:
@@ -175,6 +166,21 @@ def _ingest(
     return receipt
 
 
+def _admit(
+    store: Store, batch: _Batch, arrival_order: Sequence[str], now: datetime | None, folder: str
+) -> tuple[DataFrame, Counter[str]]:
+    """Append the batch's new events. Returns each valid submission's outcome, and their counts."""
+    valid, rivals = batch.rows.where(is_valid()), _possible_rivals(store, batch)
+    judged = judge_ids(valid, rivals, arrival_order, batch.size, folder)
+    events = judged.where(F.col("outcome") == "new").withColumns(
+        {"created_at": now_or(now), "id_supplied": F.col("supplied_id").isNotNull()}
+    )
+    _, outcomes = run_together(
+        store.spark, lambda: store.events.append(events), judged.groupBy("outcome").count().collect
+    )
+    return judged, Counter(dict(outcomes))
+
+
 def _possible_rivals(store: Store, batch: _Batch) -> DataFrame:
     """The part of the event log that may already hold ids of ``batch``."""
     if batch.supplied_ids == 0:
@@ -208,7 +214,6 @@ def _message_entries(fates: DataFrame) -> DataFrame:
         {
             "kafka_partition": F.col("source_partition"),
             "kafka_offset": F.col("source_offset"),
-            "event_id": F.when(is_valid(), F.col("event_id")),
             "status": status,
             "error_message": F.col("problems"),
         }

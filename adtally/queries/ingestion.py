@@ -27,7 +27,7 @@ def events_defaults(spark: SparkSession, folder: str, *, now: datetime = RUN_TIM
     return checked.select(
         F.col("source_offset").alias("payload_id"),
         "supplied_id",
-        F.when(submissions.is_valid(), F.col("event_id")).alias("event_id"),
+        "event_id",
         F.when(submissions.is_valid(), instant(now)).alias("created_at"),
     )
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally import schemas
-from adtally.functions.identifiers import name_uuid
+from adtally.functions.identifiers import digest_uuid, name_digest
 from adtally.operators import submissions
 from adtally.operators.validation import coerce_payloads
 from adtally.session import overriding
@@ -118,5 +118,6 @@ def test_a_message_is_exactly_one_well_typed_object(spark, outcome):
 
 def test_derived_ids_are_standard_version_5_uuids(spark):
     named = spark.range(200).select(F.concat(F.lit("é/"), "id").alias("name"))
-    for name, derived in rows(named.withColumn("id", name_uuid(uuid.NAMESPACE_DNS, named.name))):
+    hashed = named.withColumn("digest", name_digest(uuid.NAMESPACE_DNS, named.name))
+    for name, derived in rows(hashed.select("name", digest_uuid("digest"))):
         assert derived == str(uuid.uuid5(uuid.NAMESPACE_DNS, name))
