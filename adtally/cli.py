@@ -22,6 +22,8 @@ from adtally.streaming.ingest import consume_topic, ingest_feed
 from adtally.streaming.rollups import maintain_rollups
 from adtally.streaming.runner import drain
 
+_ADOPTABLE = ("events", "ingestion_log", "daily", "hourly")
+
 _INPUTS = {
     "payloads": (schemas.PAYLOADS, ingest.append_payloads),
     "messages": (schemas.MESSAGES, ingest.consume_messages),
@@ -58,14 +60,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Start a store from existing Parquet tables. Logs stay where they are."""
+    """Start a store from existing Parquet tables, which stay where they are."""
     store = Store(spark, options.store)
-    for log, path in [(store.events, options.events), (store.ingestion_log, options.ingestion_log)]:
-        if path:
-            log.adopt(path)
-    for table, path in [(store.daily, options.daily), (store.hourly, options.hourly)]:
-        if path:
-            table.upsert(spark.read.schema(table.schema).parquet(path))
+    for table in _ADOPTABLE:
+        if path := getattr(options, table):
+            getattr(store, table).adopt(path)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -147,8 +146,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     adopt = command("adopt", _adopt, "store")
-    for table in ("--events", "--ingestion-log", "--daily", "--hourly"):
-        adopt.add_argument(table, metavar="PATH")
+    for table in _ADOPTABLE:
+        adopt.add_argument(f"--{table.replace('_', '-')}", metavar="PATH")
 
     batch = command("ingest", _ingest, "store")
     batch.add_argument("kind", choices=_INPUTS)

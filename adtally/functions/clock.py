@@ -4,6 +4,7 @@ Buckets are cut by arithmetic on the epoch, so they are the same in every sessio
 They are half-open: 11:00:00 belongs to hour 11.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
+_DAY_MICROS = DAY_SECONDS * 1_000_000
 
 # How instants are written in JSON: ISO-8601 in UTC, with every microsecond.
 JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
@@ -69,8 +71,24 @@ class Span:
 
     def touches(self, day: str) -> bool:
         """Whether any of it falls on ``day``, a UTC date in ISO form."""
-        first, last = np.array([self.first, self.last], "datetime64[us]").astype("datetime64[D]")
-        return bool(first <= np.datetime64(day) <= last)
+        return self.first // _DAY_MICROS <= _day_number(day) <= self.last // _DAY_MICROS
+
+
+def _day_number(day: str) -> int:
+    """Days since the epoch, also for the years before 1 and after 9999 that ``date`` refuses."""
+    return int(np.datetime64(day, "D").astype(np.int64))
+
+
+def among_days(date: Column | str, days: Collection[str]) -> Column:
+    """Whether ``date`` is one of ``days``, which are in ISO form."""
+    return F.unix_date(date).isin(sorted(map(_day_number, days)))
+
+
+def on_days(time: str, days: Collection[str]) -> Column:
+    """Whether ``time`` falls on one of the UTC ``days``. Files outside their range are skipped."""
+    starts = [_day_number(day) * _DAY_MICROS for day in days] or [0]
+    around = Span(min(starts), max(starts) + _DAY_MICROS - 1)
+    return around.contains(time) & among_days(utc_date(time), days)
 
 
 def utc_date(time: Column | str) -> Column:

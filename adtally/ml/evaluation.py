@@ -14,15 +14,19 @@ def _clicks() -> Column:
     return sum_where(F.col("label") == 1, "events")
 
 
+def _expected_clicks() -> Column:
+    return F.sum(F.col("events") * F.col("click_probability"))
+
+
 def _log_loss() -> Column:
     """The mean natural log loss of scored cells, taken from log odds so that it stays finite."""
     against = F.when(F.col("label") == 1, -F.col("log_odds")).otherwise(F.col("log_odds"))
     return F.sum(F.col("events") * F.log1p(F.exp(against))) / F.sum("events")
 
 
-def log_loss(model: ClickModel, events: DataFrame) -> DataFrame:
-    """A single row with the model's ``log_loss`` on ``events``."""
-    return model.score_cells(count_cells(events)).agg(_log_loss().alias("log_loss"))
+def log_loss(model: ClickModel, cells: DataFrame) -> DataFrame:
+    """A single row with the model's ``log_loss`` on the events counted in ``cells``."""
+    return model.score_cells(cells).agg(_log_loss().alias("log_loss"))
 
 
 def scorecard(model: ClickModel, events: DataFrame) -> DataFrame:
@@ -39,21 +43,37 @@ def scorecard(model: ClickModel, events: DataFrame) -> DataFrame:
     return scored.agg(
         F.zeroifnull(F.sum("events")).alias("total_events"),
         _clicks().alias("clicks"),
-        F.sum(F.col("events") * F.col("click_probability")).alias("expected_clicks"),
+        _expected_clicks().alias("expected_clicks"),
         _log_loss().alias("log_loss"),
         F.lit(area).cast("double").alias("roc_auc"),
     )
 
 
-def learning_curve(
-    model: ClickModel, events: DataFrame, held_out: Column, stages: list[int]
-) -> DataFrame:
+def calibration(model: ClickModel, events: DataFrame, bands_per_unit: int = 100) -> DataFrame:
+    """Predicted beside observed click shares, for each band of predicted probability that occurs.
+
+    Band ``n`` starts at ``n / bands_per_unit``. Where the two shares agree, a predicted
+    probability can be taken at face value and not only as a ranking.
+    """
+    band = F.floor(F.col("click_probability") * bands_per_unit).cast("int").alias("band")
+    return (
+        model.score_cells(count_cells(events))
+        .groupBy(band)
+        .agg(
+            F.sum("events").alias("total_events"),
+            _clicks().alias("clicks"),
+            (_expected_clicks() / F.sum("events")).alias("predicted_share"),
+            (_clicks() / F.sum("events")).alias("observed_share"),
+        )
+    )
+
+
+def learning_curve(model: ClickModel, cells: DataFrame, stages: list[int]) -> DataFrame:
     """Training and held-out loss of the model's first trees, for each count in ``stages``.
 
-    ``is_best`` marks the lowest held-out loss, with ties going to fewer trees. There are no rows
-    if either side has no events.
+    ``cells`` are counted by a flag ``held_out``. ``is_best`` marks the lowest held-out loss, with
+    ties going to fewer trees. There are no rows if either side has no events.
     """
-    cells = checkpoint(count_cells(events, held_out.alias("held_out")))
     sides = checkpoint(
         model.score_stages(cells, stages)
         .groupBy("rounds", "held_out")
@@ -81,11 +101,10 @@ def expected_clicks(model: ClickModel, events: DataFrame) -> DataFrame:
 
     A ``click_index`` above 1 means that the campaign does better than its inventory explains.
     """
-    expected = F.sum(F.col("events") * F.col("click_probability"))
     by_campaign = model.score_cells(count_cells(events, "campaign_id")).groupBy("campaign_id")
     return by_campaign.agg(
         F.sum("events").alias("total_events"),
         _clicks().alias("clicks"),
-        expected.alias("expected_clicks"),
-        F.try_divide(_clicks(), expected).alias("click_index"),
+        _expected_clicks().alias("expected_clicks"),
+        F.try_divide(_clicks(), _expected_clicks()).alias("click_index"),
     )

@@ -42,6 +42,15 @@ def count_cells(events: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Counts of :func:`count_cells` added up over whatever other keys they were counted by."""
+    return cells.groupBy("label", *CELL_COLUMNS).agg(
+        F.sum("events").alias("events"),
+        F.sum("impressions").alias("impressions"),
+        F.max("newest").alias("newest"),
+    )
+
+
 def category_rows(rows: DataFrame, *keep: str) -> DataFrame:
     """Three rows for each of ``rows``: a ``source_column`` and its ``category``."""
     return rows.unpivot(list(keep), list(CATEGORY_COLUMNS), "source_column", "category")

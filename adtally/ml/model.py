@@ -16,8 +16,8 @@ Indicator = tuple[str, str]
 def feature_vector(indicators: list[Indicator]) -> Column:
     """The trees' input for a cell. A category outside ``indicators`` switches none of them on."""
     one_hot = [F.equal_null(column, F.lit(category)) for column, category in indicators]
-    numeric = F.array("price_level", "hour_of_day")
-    return array_to_vector(F.concat(*[part.cast("array<double>") for part in (F.array(*one_hot), numeric)]))
+    inputs = [*one_hot, F.col("price_level"), F.col("hour_of_day")]
+    return array_to_vector(F.array(*[value.cast("double") for value in inputs]))
 
 
 def probability(log_odds: Column) -> Column:

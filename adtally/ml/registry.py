@@ -2,12 +2,14 @@
 
 import uuid
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import SparkSession
 
 from adtally.ml.model import ClickModel, TrainingSet
 from adtally.schemas import FEATURE_LAYOUT
+from adtally.session import run_together
 from adtally.sources import files
 from adtally.sources.parquet import read_parquet, write_parquet
 
@@ -28,7 +30,7 @@ class ModelRegistry:
         return list(self._published.read().get("folders", {}))
 
     def publish(self, model: ClickModel, version: str) -> None:
-        """Store ``model`` under a new ``version``, which becomes current once all of it is stored."""
+        """Store ``model`` as a new ``version``, which becomes current once it is whole."""
         previous = self._published.last_number()
         folders = self._published.read(previous).get("folders", {})
         if version in folders:
@@ -36,9 +38,10 @@ class ModelRegistry:
 
         name = uuid.uuid4().hex
         folder = f"{self.path}/{name}"
-        write_parquet(model.layout, f"{folder}/layout")
+        writes = [partial(write_parquet, model.layout, f"{folder}/layout")]
         if model.trees is not None:
-            model.trees.save(f"{folder}/trees")
+            writes.append(partial(model.trees.write().session(self.spark).save, f"{folder}/trees"))
+        run_together(self.spark, *writes)
         card = {
             "indicators": model.indicators,
             "intercept": model.intercept,

@@ -9,21 +9,24 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.measures import sum_where
 from adtally.ml.features import (
     CATEGORY_COLUMNS,
     CELL_COLUMNS,
     category_rows,
     count_cells,
     feature_layout,
+    merge_cells,
 )
 from adtally.ml.model import ClickModel, Indicator, TrainingSet, feature_vector
 from adtally.scratch import checkpoint
 from adtally.session import run_together
 
 _CELLS_PER_TASK = 10_000
+_MOST_TASKS = 256
 
 # The log odds that stand for certainty, where training saw only one label.
 _CERTAIN = 20.0
@@ -41,66 +44,72 @@ class Boosting:
 
 
 def train_click_model(events: DataFrame, boosting: Boosting = Boosting()) -> ClickModel:
-    """Learn the probability that an event is a click from its five features.
+    """Learn the probability that an event is a click from its five features."""
+    return train_on_cells(count_cells(events), boosting)
+
+
+def train_on_cells(cells: DataFrame, boosting: Boosting = Boosting()) -> ClickModel:
+    """Learn from events that are already counted into cells, for instance day by day.
 
     Clicks are rare, and boosting takes many trees just to find a low base rate. Both labels are
     therefore given equal weight, and an intercept brings the scores back to the real click share.
     """
-    cells = checkpoint(count_cells(events))
-    trained_on = TrainingSet(
-        *cells.agg(
-            F.zeroifnull(F.sum("events")),
-            F.zeroifnull(F.sum(F.col("events") * F.col("label"))),
-            F.zeroifnull(F.sum("impressions")),
-            F.unix_micros(F.max("newest")),
-        ).first()
-    )
+    cells = checkpoint(merge_cells(cells))
+    size, *totals = cells.agg(
+        F.count("*"),
+        F.zeroifnull(F.sum("events")),
+        F.zeroifnull(F.sum(F.col("events") * F.col("label"))),
+        F.zeroifnull(F.sum("impressions")),
+        F.unix_micros(F.max("newest")),
+    ).first()
+    trained_on = TrainingSet(*totals)
     clicks, others = trained_on.clicks, trained_on.events - trained_on.clicks
     if clicks == 0 or others == 0:
         intercept = _CERTAIN if clicks else -_CERTAIN
         return ClickModel(None, [], intercept, feature_layout(cells), trained_on)
 
-    share_of_label = F.col("events") / F.when(F.col("label") == 1, clicks).otherwise(others)
-    weighted = cells.withColumn("weight", share_of_label / 2)
-    indicators = _splittable_categories(weighted, boosting.min_leaf_share)
+    # Whole counts are added up before they are divided, so no weight depends on the order of rows.
+    is_click = F.col("label") == 1
+    weight = (sum_where(is_click, "events") / clicks + sum_where(~is_click, "events") / others) / 2
+    indicators = _splittable_categories(cells, weight, boosting.min_leaf_share)
+    examples = _examples(cells, weight, indicators, size)
     trees, layout = run_together(
-        events.sparkSession,
-        lambda: _boost(weighted, indicators, boosting),
-        lambda: feature_layout(cells),
+        cells.sparkSession, lambda: _boost(examples, boosting), lambda: feature_layout(cells)
     )
     unshifted = ClickModel(trees, indicators, 0.0, layout, trained_on)
     return replace(unshifted, intercept=_matching_intercept(unshifted.score_cells(cells), clicks))
 
 
-def _splittable_categories(weighted: DataFrame, min_leaf_share: float) -> list[Indicator]:
-    """The categories heavy enough to fill a leaf: at most ``1 / min_leaf_share`` per column.
+def _splittable_categories(cells: DataFrame, weight: Column, min_share: float) -> list[Indicator]:
+    """The categories heavy enough to fill a leaf: at most ``1 / min_share`` per column.
 
     No tree could split on any other, so leaving them out of its input changes nothing.
     """
-    categories = category_rows(weighted, "weight").groupBy("source_column", "category")
-    heavy = categories.agg(F.sum("weight").alias("share")).where(F.col("share") >= min_leaf_share)
+    categories = category_rows(cells, "label", "events").groupBy("source_column", "category")
+    heavy = categories.agg(weight.alias("share")).where(F.col("share") >= min_share)
     return sorted((row.source_column, row.category) for row in heavy.collect())
 
 
-def _boost(
-    weighted: DataFrame, indicators: list[Indicator], boosting: Boosting
-) -> GBTClassificationModel:
+def _examples(
+    cells: DataFrame, weight: Column, indicators: list[Indicator], size: int
+) -> DataFrame:
+    """The trees' input, laid out so that they depend on neither the log's files nor the cluster."""
     known = {
         name: F.when(F.col(name).isin([c for of, c in indicators if of == name]), F.col(name))
         for name in CATEGORY_COLUMNS
     }
-    # A fixed layout of the input makes the trees independent of how the log was partitioned.
     keys = ["label", *CELL_COLUMNS]
-    cores = weighted.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(weighted.count() / _CELLS_PER_TASK), cores)
-    examples = (
-        weighted.withColumns(known)
+    return (
+        cells.withColumns(known)
         .groupBy(*keys)
-        .agg(F.sum("weight").alias("weight"))
-        .repartition(tasks, *keys)
+        .agg(weight.alias("weight"))
+        .repartition(min(math.ceil(size / _CELLS_PER_TASK), _MOST_TASKS), *keys)
         .sortWithinPartitions(*keys)
         .select("label", "weight", feature_vector(indicators).alias("features"))
     )
+
+
+def _boost(examples: DataFrame, boosting: Boosting) -> GBTClassificationModel:
     return GBTClassifier(
         weightCol="weight",
         maxIter=boosting.trees,

@@ -13,6 +13,7 @@ from adtally.operators.rollup_rules import rollup_violations
 from adtally.operators.rollups import campaign_daily, campaign_hourly
 from adtally.operators.timeline import arrived_after, distinct_dates, latest
 from adtally.scratch import stage, workspace
+from adtally.session import run_together
 from adtally.sources.archive import Archive
 from adtally.sources.store import Store
 
@@ -37,10 +38,11 @@ def refresh_hourly(store: Store) -> None:
 
 
 def refresh(store: Store, now: datetime | None = None, strict: bool = False) -> None:
-    """One full cycle: the daily rollup and then the hourly one, from the same events.
+    """One full cycle: upsert the daily rollup and then the hourly one, from the same events.
 
-    With ``strict``, nothing is published if any computed row breaks a rule of
-    :mod:`adtally.operators.rollup_rules`.
+    Both are written side by side and published only then, so the tables disagree for a moment
+    rather than for the length of a job. With ``strict``, nothing is published if any computed row
+    breaks a rule of :mod:`adtally.operators.rollup_rules`.
     """
     events = store.events.read()
     daily, hourly = stamped(campaign_daily(events), now), campaign_hourly(events)
@@ -50,8 +52,13 @@ def refresh(store: Store, now: datetime | None = None, strict: bool = False) ->
             broken = rollup_violations(daily, hourly).groupBy("broken_rule").count().collect()
             if broken:
                 raise RollupRuleError(f"Nothing published; rows per broken rule: {dict(broken)}")
-        store.daily.upsert(daily)
-        store.hourly.upsert(hourly)
+        days, hours = run_together(
+            store.spark,
+            lambda: store.daily.draft_upsert(daily),
+            lambda: store.hourly.draft_upsert(hourly),
+        )
+    store.daily.publish(days)
+    store.hourly.publish(hours)
 
 
 def refresh_touched_days(store: Store, now: datetime | None = None) -> None:

@@ -3,31 +3,40 @@
 The extract is written out first and each later task records the last extract that it finished.
 A run that stopped anywhere therefore resumes with the same batch, and a task that was half done
 is simply done again.
+
+Everything derived from the events is kept by day. The first run computes all days and a later one
+only those of its batch, which gives the same tables and model without reading the history again.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.functions.clock import utc_date
+from adtally.ml.features import CELL_COLUMNS, count_cells
 from adtally.ml.registry import ModelRegistry
-from adtally.ml.training import train_click_model
+from adtally.ml.training import train_on_cells
 from adtally.operators import rollups
-from adtally.operators.admission import not_yet_stored
+from adtally.operators.admission import missing_from, not_yet_stored
 from adtally.operators.event_quality import without_copies
-from adtally.operators.timeline import latest
+from adtally.operators.timeline import arrived_after, distinct_dates, latest
 from adtally.plans.refresh import stamped
-from adtally.schemas import EVENTS
+from adtally.schemas import CLICK_CELLS, EVENTS
 from adtally.scratch import workspace
 from adtally.session import run_together
 from adtally.sources.archive import Archive
 from adtally.sources.extracts import Extracts
 from adtally.sources.files import Journal
+from adtally.sources.rollup_table import RollupTable
 from adtally.sources.store import Store
 
 TASKS = ("load", "rebuild", "archive", "retrain")
 
+# Some UTC days in ISO form, or ``None`` for all there are.
+Days = Collection[str] | None
+
 
 class Warehouse(Store):
     """A store that is fed from another event log, with its extracts, archive and models."""
@@ -37,10 +46,21 @@ class Warehouse(Store):
         self.extracts = Extracts(spark, f"{self.root}/extracts")
         self.archive = Archive(spark, f"{self.root}/archive")
         self.models = ModelRegistry(spark, f"{self.root}/models")
-
-    def distinct_events(self, folder: str | None = None) -> DataFrame:
+        self.click_cells = RollupTable(
+            spark,
+            f"{self.root}/rollups/click_cells",
+            CLICK_CELLS,
+            ["event_date", "label", *CELL_COLUMNS],
+        )
+
+    def mark(self) -> datetime | None:
+        """The arrival time that extracts have reached; before the first, that of the newest row."""
+        return self.extracts.mark() or latest(self.events.read(), "created_at")
+
+    def distinct_events(self, folder: str | None = None, days: Days = None) -> DataFrame:
         """Each event once, since an adopted history may hold copies from retried loads."""
-        return without_copies(self.events.read().select(*EVENTS.names), folder)
+        events = self.events.read() if days is None else self.events.on_dates(days)
+        return without_copies(events.select(*EVENTS.names), folder)
 
 
 def load_events(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -49,15 +69,20 @@ def load_events(warehouse: Warehouse, batch: DataFrame) -> None:
         warehouse.events.append(not_yet_stored(batch, warehouse.events.read(), folder))
 
 
-def rebuild_reports(store: Store, events: DataFrame, now: datetime | None = None) -> None:
-    """Replace the four reporting tables with the rollups of ``events``. Nothing earlier stays."""
-    run_together(
-        store.spark,
-        lambda: store.daily.replace(stamped(rollups.campaign_daily(events), now)),
-        lambda: store.hourly.replace(rollups.campaign_hourly(events)),
-        lambda: store.publishers.replace(rollups.publisher_daily(events)),
-        lambda: store.advertisers.replace(rollups.advertiser_daily(events)),
-    )
+def rebuild_reports(
+    store: Store, events: DataFrame, now: datetime | None = None, days: Days = None
+) -> None:
+    """Replace the four reporting tables with the rollups of ``events``.
+
+    With ``days``, ``events`` are all the events of those days and the other days stay as they are.
+    """
+    tables = {
+        store.daily: stamped(rollups.campaign_daily(events), now),
+        store.hourly: rollups.campaign_hourly(events),
+        store.publishers: rollups.publisher_daily(events),
+        store.advertisers: rollups.advertiser_daily(events),
+    }
+    run_together(store.spark, *[partial(_restate, *item, days) for item in tables.items()])
 
 
 def run_warehouse(
@@ -68,39 +93,72 @@ def run_warehouse(
 ) -> int:
     """Take what is new in ``events`` through ``tasks``, and return the number of the extract.
 
-    The first run starts after the newest event that the warehouse already holds. An unfinished run
-    is completed instead of starting another. For ``until``, see :meth:`Extracts.take`.
+    Every run loads, whether or not ``tasks`` says so. The first starts after the newest event that
+    the warehouse already holds, and an unfinished one is completed instead of starting another.
+    For ``until``, see :meth:`Extracts.take`.
     """
-    if unknown := set(tasks).difference(TASKS):
-        raise ValueError(f"Unknown tasks {sorted(unknown)}; choose from {TASKS}")
-    journals = {task: Journal(warehouse.spark, warehouse.progress(task)) for task in tasks}
-    finished = {task: journal.read().get("extract", 0) for task, journal in journals.items()}
+    if not _work_off_extracts(warehouse, tasks):
+        warehouse.extracts.take(events, warehouse.mark(), until)
+        _work_off_extracts(warehouse, tasks)
+    return warehouse.extracts.last_number()
 
-    extracts = warehouse.extracts
-    number = extracts.last_number()
-    if all(done == number for done in finished.values()):
-        first_mark = None if number else latest(warehouse.events.read(), "created_at")
-        number = extracts.take(events, first_mark, until)
 
-    with workspace(warehouse.spark) as folder:
-        for task, perform in _tasks(warehouse, f"v{number}", folder).items():
-            if task in tasks and finished[task] < number:
-                perform(extracts.read(finished[task] + 1, number))
-                journals[task].add({"extract": number}, after=journals[task].last_number())
-    return number
+def repair_warehouse(warehouse: Warehouse, events: DataFrame, tasks: Sequence[str] = TASKS) -> None:
+    """Take those ``events`` through ``tasks`` that arrived before the mark but were never loaded.
 
+    No regular run would ever pick them up. They become an extract of their own; the mark stays.
+    """
+    _work_off_extracts(warehouse, tasks)
+    if mark := warehouse.mark():
+        due = arrived_after(events, None, until=mark)
+        with workspace(warehouse.spark) as folder:
+            warehouse.extracts.add(missing_from(warehouse.events.read(), due, folder), mark)
+        _work_off_extracts(warehouse, tasks)
 
-def _tasks(warehouse: Warehouse, version: str, folder: str) -> dict[str, Callable]:
-    """What each of :data:`TASKS` does with a batch. Two share one search for repeated events."""
-    all_events = cache(lambda: warehouse.distinct_events(folder))
 
-    def retrain(_batch: DataFrame) -> None:
+def _work_off_extracts(warehouse: Warehouse, tasks: Sequence[str]) -> bool:
+    """Give each task the extracts that it has not finished, and say whether there were any."""
+    if unknown := set(tasks).difference(TASKS):
+        raise ValueError(f"Unknown tasks {sorted(unknown)}; choose from {TASKS}")
+    number, worked = warehouse.extracts.last_number(), False
+    with workspace(warehouse.spark) as folder:
+        for task, perform in _tasks(warehouse, f"v{number}", folder).items():
+            journal = Journal(warehouse.spark, warehouse.progress(task))
+            finished = journal.read().get("extract", 0)
+            if finished < number and task in ("load", *tasks):
+                perform(warehouse.extracts.read(finished + 1, number), finished == 0)
+                journal.add({"extract": number}, after=journal.last_number())
+                worked = True
+    return worked
+
+
+def _tasks(
+    warehouse: Warehouse, version: str, folder: str
+) -> dict[str, Callable[[DataFrame, bool], None]]:
+    """What each of :data:`TASKS` does with a batch, given whether it is the task's first."""
+    day = utc_date("event_time").alias("event_date")
+    events_of = cache(partial(warehouse.distinct_events, folder))
+
+    def days_to_compute(batch: DataFrame, is_first: bool) -> Days:
+        return None if is_first else tuple(distinct_dates(batch.select(day)))
+
+    def rebuild(batch: DataFrame, is_first: bool) -> None:
+        days = days_to_compute(batch, is_first)
+        rebuild_reports(warehouse, events_of(days), days=days)
+
+    def retrain(batch: DataFrame, is_first: bool) -> None:
         if version not in warehouse.models.versions():
-            warehouse.models.publish(train_click_model(all_events()), version)
+            days = days_to_compute(batch, is_first)
+            _restate(warehouse.click_cells, count_cells(events_of(days), day), days)
+            warehouse.models.publish(train_on_cells(warehouse.click_cells.read()), version)
 
     return {
-        "load": lambda batch: load_events(warehouse, batch),
-        "rebuild": lambda _batch: rebuild_reports(warehouse, all_events()),
-        "archive": warehouse.archive.add,
+        "load": lambda batch, _is_first: load_events(warehouse, batch),
+        "rebuild": rebuild,
+        "archive": lambda batch, _is_first: warehouse.archive.add(batch),
         "retrain": retrain,
     }
+
+
+def _restate(table: RollupTable, rows: DataFrame, days: Days) -> int:
+    return table.replace(rows) if days is None else table.replace_days(rows)

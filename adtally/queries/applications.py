@@ -1,6 +1,5 @@
 """Whole applications, from raw input to served figures."""
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -9,36 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import utc_date
-from adtally.operators.reports import campaign_overview
-from adtally.operators.timeline import arrived_after
+from adtally.operators.reports import campaign_overview, list_totals
 from adtally.plans.ingest import Receipt, append_payloads
 from adtally.plans.refresh import refresh
-from adtally.queries.common import (
-    BATCH_CUT,
-    RUN_TIME,
-    empty_store,
-    import_rollups,
-    store_with_events,
-)
+from adtally.queries.common import RUN_TIME, empty_store, store_with_events, store_with_rollups
 from adtally.schemas import AMOUNT, PAYLOADS
 from adtally.session import run_together
-from adtally.sources.dataset import read_events, read_table
-from adtally.sources.parquet import stream_parquet, write_parquet
+from adtally.sources.dataset import read_table
+from adtally.sources.parquet import read_parquet, stream_parquet, write_parquet
+from adtally.sources.rollup_table import RollupTable
 from adtally.sources.store import Store
 from adtally.streaming.ingest import consume_topic, ingest_feed
-from adtally.streaming.replay import in_batches, replay
+from adtally.streaming.replay import Delivery, deliveries, replay
 from adtally.streaming.rollups import maintain_daily, maintain_hourly, maintain_rollups
-from adtally.streaming.runner import drain
+from adtally.streaming.runner import drain, has_completed_a_batch, running
 
 
 def feed_to_reports(spark: SparkSession, folder: str, *, now: datetime = RUN_TIME) -> DataFrame:
     """Load the payloads, refresh both rollups, and report every campaign from the rollups."""
-    store = store_with_events(spark, folder)
-    run_together(
-        spark,
-        lambda: import_rollups(store, folder),
-        lambda: append_payloads(store, read_table(spark, folder, "event_payloads"), now),
-    )
+    store = store_with_rollups(spark, folder)
+    append_payloads(store, read_table(spark, folder, "event_payloads"), now)
     refresh(store, now)
     return campaign_overview(store.daily.read(), store.hourly.read())
 
@@ -60,53 +49,71 @@ def topic_to_publisher_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_with_live_readers(
-    spark: SparkSession, folder: str, *, cuts: Sequence[datetime] = (BATCH_CUT,)
+    spark: SparkSession, folder: str, *, every: str = "30 seconds"
 ) -> DataFrame:
-    """The campaign overviews that readers were served while streams refreshed the rollups.
+    """Every different campaign list that a reader was served while the rollups were refreshing.
 
-    Events arrive in batches that end at ``cuts``. A reader opens the tables just before each
-    refresh and runs its report during it; a last one reads afterwards. ``refreshes_seen`` says how
-    many refreshes a report includes, and each is included whole or not at all. To refresh every 30
-    seconds instead of batch by batch, start the same streams with ``every="30 seconds"``.
+    Two permanent streams refresh the earlier daily and hourly tables at the interval ``every``. A
+    reader asks both tables for their campaign totals before the first refresh, again and again
+    during it, and once after it; then the streams are stopped. Each answer names the table and
+    version that it came from. A half-applied upsert would show as a second, different row for
+    the same table, version and campaign.
     """
-    store, events = empty_store(spark), read_events(spark, folder)
-    import_rollups(store, folder)
+    store = store_with_rollups(spark, folder)
     served = f"{store.root}/served"
 
-    def open_report(refreshes: int) -> DataFrame:
-        overview = campaign_overview(store.daily.read(), store.hourly.read())
-        return overview.select(F.lit(refreshes).alias("refreshes_seen"), "*")
+    def report() -> DataFrame:
+        by_day = _current_totals(store.daily, "total_spend")
+        return by_day.union(_current_totals(store.hourly, "spend"))
 
-    for refreshes, (mark, until) in enumerate(zip([None, *cuts], [*cuts, None])):
-        store.events.append(arrived_after(events, mark, until))
-        run_together(
-            spark,
-            partial(write_parquet, open_report(refreshes), served),
-            lambda: drain(maintain_daily(store), maintain_hourly(store)),
-        )
-    final = open_report(len(cuts) + 1)
-    return spark.read.schema(final.schema).parquet(served).union(final)
+    opened_before = report()
+    with running(maintain_daily(store, every), maintain_hourly(store, every)) as streams:
+        write_parquet(opened_before, served)
+        while not all(has_completed_a_batch(stream, wait_seconds=1) for stream in streams):
+            write_parquet(report(), served)
+        write_parquet(report(), served)
+    return read_parquet(spark, served, opened_before.schema).distinct()
 
 
 def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop the feed between a write and its record, restart, and compare tables.
 
+    The restarted feed gets the unrecorded batch a second time, while the rollups follow the log.
     Each campaign-day shows its daily figures beside its events in the log and its hourly sums.
     """
     store = empty_store(spark)
     inbox = f"{store.root}/inbox"
     feed = stream_parquet(spark, inbox, PAYLOADS)
-    batches = in_batches(read_table(spark, folder, "event_payloads"), "payload_id")
-    for number, batch in enumerate(batches):
-        write_parquet(batch, inbox)
-        if number == len(batches) // 2:
-            _ingest_without_recording(store, feed)
-            drain(maintain_daily(store), maintain_hourly(store))
+    batches = deliveries(read_table(spark, folder, "event_payloads"), "payload_id", inbox)
+    middle = len(batches) // 2
+
+    def ingest(pending: list[Delivery]) -> None:
+        for deliver in pending:
+            deliver()
+            drain(ingest_feed(store, feed))
+
+    def restart_feed() -> None:
         drain(ingest_feed(store, feed))
-    drain(maintain_daily(store), maintain_hourly(store))
+        ingest(batches[middle + 1 :])
+
+    def catch_up() -> None:
+        drain(maintain_daily(store), maintain_hourly(store))
+
+    ingest(batches[:middle])
+    batches[middle]()
+    _ingest_without_recording(store, feed)
+    run_together(spark, restart_feed, catch_up)
+    catch_up()
     return _tables_side_by_side(store)
 
 
+def _current_totals(table: RollupTable, spend: str) -> DataFrame:
+    version = table.version()
+    totals = table.read(version).groupBy("campaign_id").agg(*list_totals(spend))
+    source = F.lit(table.name).alias("table_name"), F.lit(version).alias("table_version")
+    return totals.select(*source, "*")
+
+
 class PlannedStop(Exception):
     """Ends a stream on purpose in a recovery drill."""
 

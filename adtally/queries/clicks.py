@@ -2,6 +2,7 @@
 
 import logging
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from adtally.functions.clock import instant
 from adtally.ml import evaluation, features
 from adtally.ml.prediction import answer_requests
 from adtally.ml.registry import ModelRegistry
-from adtally.ml.training import Boosting, train_click_model
-from adtally.operators.timeline import arrived_after
+from adtally.ml.training import Boosting, train_click_model, train_on_cells
 from adtally.queries.common import BATCH_CUT
 from adtally.schemas import FEATURE_LAYOUT, PREDICTION_REQUESTS, PREDICTIONS
-from adtally.scratch import new_folder
+from adtally.scratch import checkpoint, new_folder
+from adtally.session import run_together
 from adtally.sources.dataset import read_events, read_table, table_path
 from adtally.sources.parquet import read_parquet, stream_parquet, write_parquet
 from adtally.streaming.replay import paced
@@ -53,7 +54,7 @@ def stream_click_predict(spark: SparkSession, folder: str, *, version: str = "v1
     """The same answers as stored by a stream that takes the requests in several batches."""
     registry = _registry_with_model(read_events(spark, folder), version)
     recorded = table_path(folder, "prediction_requests")
-    inbox, files_per_batch = paced(spark, recorded, PREDICTION_REQUESTS, "request_id")
+    inbox, files_per_batch = paced(spark, recorded, PREDICTION_REQUESTS)
     requests = stream_parquet(spark, inbox, PREDICTION_REQUESTS, files_per_batch)
     answers, progress = new_folder(spark, "answers"), new_folder(spark, "progress")
     drain(serve_predictions(registry, requests, answers, progress, version=version))
@@ -65,13 +66,17 @@ def click_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return _registry_with_model(read_events(spark, folder), "v1").load().feature_importance()
 
 
-def click_model_retrain(spark: SparkSession, folder: str, *, cut: datetime = BATCH_CUT) -> DataFrame:
+def click_model_retrain(
+    spark: SparkSession, folder: str, *, cut: datetime = BATCH_CUT
+) -> DataFrame:
     """Two stored versions, trained on the arrivals up to ``cut`` and on all, as they reload."""
-    events = read_events(spark, folder)
-    training_sets = {"v1": arrived_after(events, None, until=cut), "v2": events}
+    early = (F.col("created_at") <= instant(cut)).alias("early")
+    cells = checkpoint(features.count_cells(read_events(spark, folder), early))
+    training_sets = {"v1": cells.where("early"), "v2": cells}
+    trainings = [partial(train_on_cells, training) for training in training_sets.values()]
     registry = ModelRegistry(spark, new_folder(spark, "models"))
-    for version, training in training_sets.items():
-        registry.publish(train_click_model(training), version)
+    for version, model in zip(training_sets, run_together(spark, *trainings)):
+        registry.publish(model, version)
 
     def describe(version: str) -> DataFrame:
         model = registry.load(version)
@@ -86,13 +91,18 @@ def click_model_retrain(spark: SparkSession, folder: str, *, cut: datetime = BAT
             "log_loss",
         )
 
-    return describe("v1").union(describe("v2")).where(F.col("training_events") > 0)
+    first, second = run_together(spark, lambda: describe("v1"), lambda: describe("v2"))
+    return first.union(second).where(F.col("training_events") > 0)
 
 
 def click_model_holdout(
     spark: SparkSession, folder: str, *, start: datetime = HOLDOUT_START
 ) -> DataFrame:
-    """Scores of the events from ``start`` on, by a model of the earlier ones; logs its scorecard."""
+    """Scores of the events from ``start`` on, by a model of the earlier ones.
+
+    The held-out area under the ROC curve and log loss are logged; :func:`click_model_scorecard`
+    returns them as a table.
+    """
     training, held_out = _split(read_events(spark, folder), start)
     model = train_click_model(training)
     logger.info("Held-out performance: %s", evaluation.scorecard(model, held_out).first().asDict())
@@ -108,14 +118,22 @@ def click_model_scorecard(
     return evaluation.scorecard(train_click_model(training), held_out)
 
 
+def click_model_calibration(
+    spark: SparkSession, folder: str, *, start: datetime = HOLDOUT_START
+) -> DataFrame:
+    """Predicted and observed click shares from ``start`` on, per percent of predicted share."""
+    training, held_out = _split(read_events(spark, folder), start)
+    return evaluation.calibration(train_click_model(training), held_out)
+
+
 def click_model_rounds(
     spark: SparkSession, folder: str, *, start: datetime = HOLDOUT_START, trees: int = 50
 ) -> DataFrame:
     """Training and held-out loss after every tenth tree, to choose how many to grow."""
-    events = read_events(spark, folder)
-    model = train_click_model(_split(events, start)[0], Boosting(trees, depth=2, step=0.1))
-    held_out = F.col("event_time") >= instant(start)
-    return evaluation.learning_curve(model, events, held_out, list(range(10, trees + 1, 10)))
+    held_out = (F.col("event_time") >= instant(start)).alias("held_out")
+    cells = checkpoint(features.count_cells(read_events(spark, folder), held_out))
+    model = train_on_cells(cells.where(~F.col("held_out")), Boosting(trees, depth=2, step=0.1))
+    return evaluation.learning_curve(model, cells, list(range(10, trees + 1, 10)))
 
 
 def campaign_expected_clicks(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from adtally.functions.clock import day_start
 from adtally.schemas import EVENTS
 from adtally.scratch import new_folder
 from adtally.session import run_together
-from adtally.sources.dataset import read_table, table_path
+from adtally.sources.dataset import table_path
 from adtally.sources.store import Store
 
 # The default time at which jobs stamp their rows, fixed so that results can be compared.
@@ -30,13 +30,15 @@ def store_with_events(spark: SparkSession, folder: str) -> Store:
     return store
 
 
-def import_rollups(store: Store, folder: str) -> None:
-    """Fill the store's daily and hourly tables with the folder's earlier ones."""
+def store_with_rollups(spark: SparkSession, folder: str) -> Store:
+    """A new store that starts as the folder's events and its earlier daily and hourly tables."""
+    store = store_with_events(spark, folder)
     run_together(
-        store.spark,
-        lambda: store.daily.replace(read_table(store.spark, folder, "prior_daily")),
-        lambda: store.hourly.replace(read_table(store.spark, folder, "prior_hourly")),
+        spark,
+        lambda: store.daily.adopt(table_path(folder, "prior_daily")),
+        lambda: store.hourly.adopt(table_path(folder, "prior_hourly")),
     )
+    return store
 
 
 def appended_events(store: Store, *position: Column) -> DataFrame:
@@ -47,7 +49,7 @@ def appended_events(store: Store, *position: Column) -> DataFrame:
 
 def days_and_hours(daily: DataFrame, hourly: DataFrame) -> DataFrame:
     """The delivery figures of both rollups in one table, told apart by ``grain``."""
-    counts = ["impressions", "clicks"]
-    days = daily.select(F.lit("day"), "campaign_id", day_start("event_date"), *counts, "total_spend")
+    counts, midnight = ["impressions", "clicks"], day_start("event_date")
+    days = daily.select(F.lit("day"), "campaign_id", midnight, *counts, "total_spend")
     hours = hourly.select(F.lit("hour"), "campaign_id", "event_hour", *counts, "spend")
     return days.union(hours).toDF("grain", "campaign_id", "bucket_start", *counts, "spend")

@@ -11,12 +11,12 @@ from adtally.queries.common import (
     RUN_TIME,
     days_and_hours,
     empty_store,
-    import_rollups,
     store_with_events,
+    store_with_rollups,
 )
 from adtally.session import run_together
 from adtally.sources.archive import Archive
-from adtally.sources.dataset import read_events, read_table
+from adtally.sources.dataset import read_events, read_table, table_path
 
 
 def campaign_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def advertiser_daily(spark: SparkSession, folder: str) -> DataFrame:
 def daily_upsert(spark: SparkSession, folder: str, *, now: datetime = RUN_TIME) -> DataFrame:
     """The earlier daily table after every campaign-day of the log was merged into it."""
     store = store_with_events(spark, folder)
-    store.daily.replace(read_table(spark, folder, "prior_daily"))
+    store.daily.adopt(table_path(folder, "prior_daily"))
     refresh.refresh_daily(store, now)
     return store.daily.read()
 
@@ -57,15 +57,14 @@ def daily_upsert(spark: SparkSession, folder: str, *, now: datetime = RUN_TIME)
 def hourly_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The earlier hourly table after every campaign-hour of the log was merged into it."""
     store = store_with_events(spark, folder)
-    store.hourly.replace(read_table(spark, folder, "prior_hourly"))
+    store.hourly.adopt(table_path(folder, "prior_hourly"))
     refresh.refresh_hourly(store)
     return store.hourly.read()
 
 
 def refresh_cycle(spark: SparkSession, folder: str, *, now: datetime = RUN_TIME) -> DataFrame:
     """Both earlier rollups after one full refresh."""
-    store = store_with_events(spark, folder)
-    import_rollups(store, folder)
+    store = store_with_rollups(spark, folder)
     refresh.refresh(store, now)
     return days_and_hours(store.daily.read(), store.hourly.read())
 
@@ -73,7 +72,7 @@ def refresh_cycle(spark: SparkSession, folder: str, *, now: datetime = RUN_TIME)
 def incremental_refresh(spark: SparkSession, folder: str, *, now: datetime = RUN_TIME) -> DataFrame:
     """The earlier daily table after refreshing only the campaign-days with new arrivals."""
     store = store_with_events(spark, folder)
-    store.daily.replace(read_table(spark, folder, "prior_daily"))
+    store.daily.adopt(table_path(folder, "prior_daily"))
     refresh.refresh_touched_days(store, now)
     return store.daily.read()
 
@@ -91,7 +90,7 @@ def archive_backfill(
     run_together(
         spark,
         lambda: archive.add(read_events(spark, folder)),
-        lambda: store.daily.replace(read_table(spark, folder, "prior_daily")),
+        lambda: store.daily.adopt(table_path(folder, "prior_daily")),
     )
     refresh.backfill_days(store, archive, first, last)
     return store.daily.read().drop("updated_at")

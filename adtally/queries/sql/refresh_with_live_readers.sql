@@ -1,16 +1,19 @@
--- The campaign overview after none, one and both of two refreshes.
-WITH early AS (SELECT * FROM ad_events WHERE created_at <= TIMESTAMPTZ '2025-11-01 00:00:00Z')
-SELECT 0 AS refreshes_seen, * FROM (
-    WITH daily AS ${rollup_scan}, hourly AS ${stored_hours}
-    SELECT * FROM ${campaign_overview}
-)
-UNION ALL
-SELECT 1, * FROM (
-    WITH daily AS ${daily_upsert with early as ad_events}, hourly AS ${hourly_upsert with early as ad_events}
-    SELECT * FROM ${campaign_overview}
-)
-UNION ALL
-SELECT 2, * FROM (
-    WITH daily AS ${daily_upsert}, hourly AS ${hourly_upsert}
-    SELECT * FROM ${campaign_overview}
+-- The campaign totals of both rollups before and after a refresh, and of no state in between.
+WITH states(table_name, table_version, campaign_id, impressions, clicks, spend) AS (
+    SELECT 'campaign_metrics', 1, campaign_id, impressions, clicks, total_spend FROM prior_daily
+    UNION ALL
+    SELECT 'hourly_stats', 1, campaign_id, impressions, clicks, spend FROM prior_hourly
+    UNION ALL
+    SELECT if(grain = 'day', 'campaign_metrics', 'hourly_stats'), 2,
+        campaign_id, impressions, clicks, spend
+    FROM ${refresh_cycle}
+    WHERE EXISTS (FROM ad_events)
 )
+SELECT table_name, table_version, campaign_id,
+    sum(impressions)::BIGINT AS total_impressions,
+    sum(clicks)::BIGINT AS total_clicks,
+    ((20000 * sum(clicks) + sum(impressions)) // nullif(2 * sum(impressions), 0)
+        * 0.0001)::DECIMAL(20, 4) AS overall_ctr,
+    round(sum(spend), 2)::DECIMAL(20, 2) AS total_spend
+FROM states
+GROUP BY ALL

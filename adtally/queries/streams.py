@@ -17,7 +17,7 @@ from adtally.queries.common import (
     empty_store,
     store_with_events,
 )
-from adtally.schemas import CLOSED_HOURS, EVENTS
+from adtally.schemas import CAMPAIGN_FACTS, CLOSED_HOURS
 from adtally.scratch import new_folder
 from adtally.sources.dataset import read_events, read_table, table_path
 from adtally.sources.parquet import read_parquet
@@ -98,7 +98,7 @@ def stream_hourly_closed(spark: SparkSession, folder: str, *, grace: str = "2 ho
 
 def _follow_log(spark: SparkSession, folder: str, maintain: Callable[..., StreamingQuery]) -> Store:
     store = empty_store(spark)
-    log, files_per_batch = paced(spark, table_path(folder, "ad_events"), EVENTS, "created_at")
+    log, files_per_batch = paced(spark, table_path(folder, "ad_events"), CAMPAIGN_FACTS)
     store.events.adopt(log)
     drain(maintain(store, files_per_batch=files_per_batch))
     return store

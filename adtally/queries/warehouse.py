@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.clock import day_start, instant, utc_date
+from adtally.functions.clock import day_start, instant, next_whole_hour, utc_date
 from adtally.functions.measures import sum_where
 from adtally.operators import reconciliation, timeline
-from adtally.plans.warehouse import Warehouse, rebuild_reports, run_warehouse
+from adtally.plans.warehouse import Warehouse, rebuild_reports, repair_warehouse, run_warehouse
 from adtally.queries.common import BATCH_CUT
 from adtally.scratch import new_folder, workspace
 from adtally.sources.archive import Archive
@@ -34,7 +34,7 @@ def extract_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day, the warehouse's rows before a load and what the load added."""
     warehouse = _warehouse(spark, folder)
-    mark = timeline.latest(warehouse.events.read(), "created_at")
+    mark = warehouse.mark()
     run_warehouse(warehouse, read_events(spark, folder), tasks=["load"])
     loaded = F.lit(True) if mark is None else F.col("created_at") > instant(mark)
     by_day = warehouse.events.read().groupBy(utc_date("event_time").alias("event_date"))
@@ -72,6 +72,18 @@ def warehouse_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.reconcile_warehouse(read_events(spark, folder), warehouse)
 
 
+def warehouse_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that a repair added to the warehouse, by the hourly run that had missed them."""
+    warehouse = _warehouse(spark, folder)
+    repair_warehouse(warehouse, read_events(spark, folder), tasks=["load"])
+    recovered = warehouse.events.read(adopted=False)
+    return recovered.groupBy(next_whole_hour(F.col("created_at")).alias("run_at")).agg(
+        F.count("*").alias("recovered_events"),
+        F.sum("bid_price").alias("recovered_spend"),
+        F.min(utc_date("event_time")).alias("oldest_date"),
+    )
+
+
 def raw_archive(spark: SparkSession, folder: str, *, cut: datetime = BATCH_CUT) -> DataFrame:
     """What each day folder holds after archiving the arrivals up to ``cut`` and then the rest."""
     events = read_events(spark, folder)

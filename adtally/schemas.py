@@ -37,6 +37,16 @@ PRODUCER_FIELDS = tuple(_PRODUCED.names)
 
 EVENTS = _table(_EVENT_ID, _PRODUCED, created_at=INSTANT)
 
+# The columns of an event that the daily and hourly rollups read.
+CAMPAIGN_FACTS = _table(
+    event_time=INSTANT,
+    event_type=TEXT,
+    campaign_id=TEXT,
+    content_type=TEXT,
+    device_id=TEXT,
+    bid_price=PRICE,
+)
+
 _ORIGIN = _table(source=TEXT, source_partition=COUNT, source_offset=COUNT, received_at=INSTANT)
 
 # Where and when a record came in. No two records share all of these.
@@ -145,4 +155,18 @@ PREDICTIONS = _table(
     model_version=TEXT,
 )
 
+# Events counted by day, label and the features that the click model tells apart.
+CLICK_CELLS = _table(
+    event_date=DATE,
+    label=T.IntegerType(),
+    content_type=TEXT,
+    device_type=TEXT,
+    geo_region=TEXT,
+    price_level=T.IntegerType(),
+    hour_of_day=T.IntegerType(),
+    events=COUNT,
+    impressions=COUNT,
+    newest=INSTANT,
+)
+
 FEATURE_LAYOUT = _table(slot=T.IntegerType(), feature=TEXT, source_column=TEXT, category=TEXT)

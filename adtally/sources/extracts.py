@@ -37,12 +37,15 @@ class Extracts:
         the past: rows become visible only some time after their ``created_at``, and the mark must
         not overtake them. The mark moves once the batch is written, and stays if it is empty.
         """
-        previous = self.last_number()
         after = after or self.mark()
+        return self.add(arrived_after(events, after, until), after)
+
+    def add(self, batch: DataFrame, mark: datetime | None) -> int:
+        """Write any events as the next batch. The next mark is ``mark`` or their latest arrival."""
+        previous = self.last_number()
         folder = f"batches/{uuid.uuid4().hex}"
-        batch = arrived_after(events, after, until).select(*EVENTS.names)
-        write_parquet(batch, f"{self.path}/{folder}")
-        next_mark = latest(self._read([folder]), "created_at") or after
+        write_parquet(batch.select(*EVENTS.names), f"{self.path}/{folder}")
+        next_mark = latest(arrived_after(self._read([folder]), mark), "created_at") or mark
         record = {"folder": folder, "next_mark": next_mark and next_mark.isoformat()}
         return self._taken.add(record, after=previous)
 

@@ -25,9 +25,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` in a form that means the same from any working directory."""
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a disk or network mount rather than on HDFS or an object store."""
+    return locate(spark, path)[0].getUri().getScheme() == "file"
+
+
+def resolve(spark: SparkSession, path: str) -> str:
+    """An existing ``path`` in a form that means the same from any working directory."""
     file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
     return file_system.makeQualified(location).toString()
 
 
@@ -36,6 +43,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def partition_values(spark: SparkSession, folder: str) -> list[str]:
     """The values of the ``column=value`` folders directly under ``folder``, if that exists."""
     file_system, location = locate(spark, folder)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adtally.functions.clock import Span, utc_date
-from adtally.schemas import DATE
+from adtally.functions.clock import Span, on_days, utc_date
 from adtally.sources import files
 from adtally.sources.parquet import empty_table, stream_parquet, write_parquet
 
@@ -38,9 +37,7 @@ class LogTable:
 
         Columns that it lacks read as null. A log can adopt one table, once.
         """
-        if not files.exists(self.spark, history):
-            raise FileNotFoundError(history)
-        files.create_json(self.spark, self._history_file, files.qualified(self.spark, history))
+        files.create_json(self.spark, self._history_file, files.resolve(self.spark, history))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as they are. Columns that they lack read as null."""
@@ -60,8 +57,7 @@ class LogTable:
     def on_dates(self, dates: Collection[date | str]) -> DataFrame:
         """The rows of the given UTC days. Other days' folders are not even listed."""
         wanted = set(map(str, dates))
-        days = [F.lit(day).cast(DATE) for day in sorted(wanted)]
-        return self._days(wanted.__contains__, True).where(utc_date(self.time_column).isin(days))
+        return self._days(wanted.__contains__, True).where(on_days(self.time_column, wanted))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Every row, stored or still to come and whichever job appends it, as a stream."""

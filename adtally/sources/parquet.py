@@ -13,8 +13,6 @@ _WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A small batch for many folders spends its time opening files; let several tasks share that.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # The JVM never compiles a longer method, and checking every field of a message makes one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -44,9 +42,13 @@ def stream_parquet(
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    **options: str | int,
 ) -> None:
-    """Add ``rows`` to the folder at ``path``.
+    """Add ``rows`` to the folder at ``path``, with any further writer ``options``.
 
     A partitioned write is rebalanced: a quiet partition gets one file, and a busy one is split
     over as many tasks as its size calls for. ``sort_by`` orders the rows of each file, so that
@@ -57,4 +59,4 @@ def write_parquet(
             rows = rows.hint("rebalance", *partition_by)
         if sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-        rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+        rows.write.mode("append").options(**options).partitionBy(*partition_by).parquet(path)

@@ -4,20 +4,22 @@ A change writes the days that it touches to a new folder and then publishes a ve
 record that names, for each day, the folder holding it. Published files are never altered, so a
 failed write loses nothing and a running report keeps the version that it started with::
 
-    versions/0000000002.json        {"2025-10-15": "3fa1", "2025-10-16": "9c07"}
+    versions/0000000002.json        "days": {"2025-10-15": "3fa1", "2025-10-16": "9c07"}
     data/write=3fa1/event_date=2025-10-15/
     data/write=3fa1/event_date=2025-10-16/      superseded
     data/write=9c07/event_date=2025-10-16/
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from adtally.functions.clock import utc_date
+from adtally.functions.clock import among_days, utc_date
+from adtally.operators.timeline import distinct_dates
 from adtally.schemas import DATE, TEXT
 from adtally.sources import files
 from adtally.sources.parquet import empty_table, write_parquet
@@ -25,6 +27,21 @@ from adtally.sources.parquet import empty_table, write_parquet
 _DAY = "event_date"
 
 
+@dataclass(frozen=True)
+class Version:
+    """Which write holds each day. A day without one is still in the adopted table ``history``."""
+
+    number: int = 0
+    days: Mapping[str, str | None] = field(default_factory=dict)
+    history: str | None = None
+
+    def followed_by(self, written: Mapping[str, str]) -> "Version":
+        return replace(self, number=self.number + 1, days={**self.days, **written})
+
+    def only(self, days: Collection[str]) -> "Version":
+        return replace(self, days={day: self.days[day] for day in days})
+
+
 class RollupTable:
     """A table with one row per ``keys``, which include ``event_date`` or ``event_hour``.
 
@@ -45,30 +62,48 @@ class RollupTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of ``version``, by default the current one. Later changes do not show."""
-        return self._scan(self._versions.read(version))
+        return self._scan(self._published(version))
+
+    def adopt(self, history: str) -> int:
+        """Make an existing Parquet table the first version, without copying or changing it.
+
+        Each of its days is read from there until a change rewrites that day.
+        """
+        history = files.resolve(self.spark, history)
+        rows = self.spark.read.schema(self.schema).parquet(history)
+        days = distinct_dates(rows.select(self._day().alias(_DAY)))
+        return self.publish(Version(1, dict.fromkeys(days), history))
 
     def replace(self, rows: DataFrame) -> int:
         """Publish ``rows`` as the whole table and return the new version."""
-        current = self.version()
-        return self._versions.add(self._write(rows, uuid.uuid4().hex), after=current)
+        return self.publish(Version(self.version()).followed_by(self._write(rows, _new_write())))
+
+    def replace_days(self, rows: DataFrame) -> int:
+        """Publish ``rows`` as all there is on their days, and keep the other days."""
+        return self.publish(self._published().followed_by(self._write(rows, _new_write())))
 
     def upsert(self, rows: DataFrame) -> int:
-        """Insert new keys, replace the rows of matching keys and keep all others.
+        """Insert new keys, replace the rows of matching keys and keep all others."""
+        return self.publish(self.draft_upsert(rows))
 
-        Only the days that occur in ``rows`` are read and rewritten. Returns the version that
-        holds the result.
+    def draft_upsert(self, rows: DataFrame) -> Version | None:
+        """Write an upsert without publishing it; ``None`` if there are no ``rows``.
+
+        ``rows`` are computed once, and only the days that occur in them are read and rewritten.
         """
-        current = self.version()
-        stored = self._versions.read(current)
-        write = uuid.uuid4().hex
+        current, write = self._published(), _new_write()
         written = self._write(rows, write)
-        if not written:
-            return current
-        if shared := stored.keys() & written.keys():
-            old = self._scan({day: stored[day] for day in shared})
-            new = self._scan(dict.fromkeys(shared, write))
+        draft = current.followed_by(written)
+        if shared := current.days.keys() & written.keys():
+            old, new = self._scan(current.only(shared)), self._scan(draft.only(shared))
             self._write(old.join(new, self.keys, "left_anti"), write)
-        return self._versions.add(stored | written, after=current)
+        return draft if written else None
+
+    def publish(self, draft: Version | None) -> int:
+        """Show ``draft`` to readers. This fails if the table has changed since it was begun."""
+        if draft is None:
+            return self.version()
+        return self._versions.add(asdict(draft), after=draft.number - 1)
 
     def superseded_folders(self, keep_versions: int) -> list[str]:
         """Published day folders that none of the last ``keep_versions`` versions uses.
@@ -80,24 +115,38 @@ class RollupTable:
         oldest_kept = max(self.version() - keep_versions + 1, 0)
         retired = set()
         for version in range(1, oldest_kept):
-            retired.update(self._folders(self._versions.read(version)))
-        return sorted(retired.difference(self._folders(self._versions.read(oldest_kept))))
+            retired.update(self._folders(self._published(version)))
+        return sorted(retired.difference(self._folders(self._published(oldest_kept))))
+
+    def _published(self, version: int | None = None) -> Version:
+        return Version(**self._versions.read(version))
+
+    def _day(self) -> Column:
+        return F.col(_DAY) if _DAY in self.keys else utc_date("event_hour")
 
     def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
         folder = f"{self.path}/data/write={write}"
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        if _DAY not in self.keys:
-            typed = typed.withColumn(_DAY, utc_date("event_hour"))
-        write_parquet(typed, folder, [_DAY], self.keys)
+        typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+        write_parquet(typed.withColumn(_DAY, self._day()), folder, [_DAY], self.keys)
         return dict.fromkeys(files.partition_values(self.spark, folder), write)
 
-    def _scan(self, days: Mapping[str, str]) -> DataFrame:
-        if not days:
-            return empty_table(self.spark, self.schema)
-        stored = [field for field in self.schema if field.name != _DAY]
-        schema = StructType([*stored, StructField("write", TEXT), StructField(_DAY, DATE)])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*self._folders(days)).select(*self.schema.names)
-
-    def _folders(self, days: Mapping[str, str]) -> list[str]:
-        return [f"{self.path}/data/write={write}/{_DAY}={day}" for day, write in days.items()]
+    def _scan(self, version: Version) -> DataFrame:
+        if folders := self._folders(version):
+            stored = [column for column in self.schema if column.name != _DAY]
+            schema = StructType([*stored, StructField("write", TEXT), StructField(_DAY, DATE)])
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+            rows = reader.parquet(*folders).select(*self.schema.names)
+        else:
+            rows = empty_table(self.spark, self.schema)
+        if adopted := [day for day, write in version.days.items() if write is None]:
+            history = self.spark.read.schema(self.schema).parquet(version.history)
+            rows = rows.unionByName(history.where(among_days(self._day(), adopted)))
+        return rows
+
+    def _folders(self, version: Version) -> list[str]:
+        days = version.days.items()
+        return [f"{self.path}/data/write={write}/{_DAY}={day}" for day, write in days if write]
+
+
+def _new_write() -> str:
+    return uuid.uuid4().hex

@@ -1,7 +1,9 @@
 """Playing a recorded table into a streaming job, for backfills and rehearsals."""
 
 import math
+import uuid
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +13,42 @@ from pyspark.sql.types import StructType
 
 from adtally.schemas import INSTANT
 from adtally.scratch import new_folder
+from adtally.session import run_together
+from adtally.sources import files
 from adtally.sources.parquet import read_parquet, stream_parquet, write_parquet
 from adtally.streaming.runner import drain
 
 BATCHES = 3
 
+Delivery = Callable[[], None]
+
 
 def in_batches(rows: DataFrame, order_by: str, batches: int = BATCHES) -> list[DataFrame]:
     """All ``rows``, cut into consecutive stretches of ``order_by`` that are about equally large.
 
-    ``order_by`` is a number or a timestamp and never null. Equal values stay together.
+    ``order_by`` is a number or a timestamp and never null. Equal values stay together. A stretch
+    skips the row groups that lie outside it, so a table in that order is read about once in all.
     """
     is_time = rows.schema[order_by].dataType == INSTANT
-    order = F.unix_micros(order_by) if is_time else F.col(order_by)
+    as_number, as_value = (F.unix_micros, F.timestamp_micros) if is_time else (F.col, F.lit)
     shares = [batch / batches for batch in range(1, batches + 1)]
-    ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-    beyond = [order > cut for cut in sorted(set(ends[:-1]))]
+    ends = rows.agg(F.percentile_approx(as_number(order_by), shares, 100)).first()[0] or []
+    beyond = [F.col(order_by) > as_value(F.lit(cut)) for cut in sorted(set(ends[:-1]))]
     return [rows.where(a & ~b) for a, b in pairwise([F.lit(True), *beyond, F.lit(False)])]
 
 
+def deliveries(rows: DataFrame, order_by: str, inbox: str) -> list[Delivery]:
+    """One function per batch of ``rows``, in order, that puts the batch into the folder ``inbox``.
+
+    All batches are written at once, side by side, under names that streams overlook.
+    """
+    spark = rows.sparkSession
+    batches = {uuid.uuid4().hex: batch for batch in in_batches(rows, order_by)}
+    writes = [partial(write_parquet, batch, f"{inbox}/_{name}") for name, batch in batches.items()]
+    run_together(spark, *writes)
+    return [partial(files.rename, spark, f"{inbox}/_{name}", f"{inbox}/{name}") for name in batches]
+
+
 def replay(
     rows: DataFrame, order_by: str, inbox: str, job: Callable[[DataFrame], StreamingQuery]
 ) -> None:
@@ -39,21 +58,20 @@ def replay(
     it sees the batches whole and in order on any file system.
     """
     stream = stream_parquet(rows.sparkSession, inbox, rows.schema)
-    for batch in in_batches(rows, order_by):
-        write_parquet(batch, inbox)
+    for deliver in deliveries(rows, order_by, inbox):
+        deliver()
         drain(job(stream))
 
 
-def paced(spark: SparkSession, path: str, schema: StructType, order_by: str) -> tuple[str, int]:
+def paced(spark: SparkSession, path: str, schema: StructType) -> tuple[str, int]:
     """A folder with the table at ``path``, and how many files at a time make several batches.
 
-    This serves jobs that accept any order. A table of enough files is streamed where it lies; any
-    other is first rewritten in stretches of ``order_by``.
+    This serves jobs that accept any order. A table of enough files is streamed where it lies; of
+    any other, the columns of ``schema`` are first copied into smaller files.
     """
     rows = read_parquet(spark, path, schema)
     if len(rows.inputFiles()) < BATCHES:
         path = new_folder(spark, "replay")
-        for batch in in_batches(rows, order_by):
-            write_parquet(batch, path)
+        write_parquet(rows, path, maxRecordsPerFile=math.ceil(rows.count() / BATCHES))
         rows = read_parquet(spark, path, schema)
     return path, max(math.ceil(len(rows.inputFiles()) / BATCHES), 1)

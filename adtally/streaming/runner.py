@@ -5,12 +5,14 @@ it is stopped; with ``None`` it works off what has arrived and ends. Both keep t
 so a job can be switched between a permanent process and a scheduled one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from adtally.session import defaulting, overriding
+from adtally.session import defaulting, is_local, overriding
+from adtally.sources import files
 
 # State lives on the executors' disks rather than their heaps, and a batch uploads only its changes.
 _STATE_SETTINGS = {
@@ -20,6 +22,16 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a mounted file system Hadoop keeps checksums itself and a plain rename is atomic. Spark's more
+# general way of committing files would start several processes for each of them.
+_MOUNTED_PROGRESS_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def start_batches(
     rows: DataFrame,
@@ -45,20 +57,39 @@ def start_appending(rows: DataFrame, path: str, progress: str, every: str | None
     return _start(rows.sparkSession, writer, progress, every)
 
 
-def drain(*streams: StreamingQuery) -> None:
-    """Wait until all ``streams`` have ended. If one fails, stop the others and raise its error."""
-    running = list(streams)
+@contextmanager
+def running(*streams: StreamingQuery) -> Iterator[tuple[StreamingQuery, ...]]:
+    """Stop ``streams`` when the block ends, however it ends."""
     try:
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(1)]
+        yield streams
     finally:
-        for stream in running:
+        for stream in streams:
             stream.stop()
 
 
+def drain(*streams: StreamingQuery) -> None:
+    """Wait until all ``streams`` have ended. If one fails, stop the others and raise its error."""
+    with running(*streams) as active:
+        while active:
+            active = [stream for stream in active if not stream.awaitTermination(1)]
+
+
+def has_completed_a_batch(stream: StreamingQuery, wait_seconds: float) -> bool:
+    """Whether ``stream`` is past its first trigger, if need be after a wait. Raises its error."""
+    if stream.lastProgress is None and stream.awaitTermination(wait_seconds):
+        return True
+    return stream.lastProgress is not None
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with defaulting(spark, _STATE_SETTINGS):
+    settings = dict(_STATE_SETTINGS)
+    if files.is_mounted(spark, progress):
+        settings |= _MOUNTED_PROGRESS_SETTINGS
+    if is_local(spark):
+        # State is never coalesced, and Spark's default of 200 stores is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with defaulting(spark, settings):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()

@@ -31,6 +31,7 @@ INEXACT = {
     "approx_reach_merge",
     "campaign_expected_clicks",
     "click_feature_importance",
+    "click_model_calibration",
     "click_model_holdout",
     "click_model_retrain",
     "click_model_rounds",
@@ -229,6 +230,18 @@ def test_scorecard_agrees_with_the_held_out_scores(query, sql):
         assert card["log_loss"] == pytest.approx(loss / len(scored))
 
 
+def test_calibration_bands_sum_up_the_held_out_scores(query):
+    bands = defaultdict(list)
+    for row in query("click_model_holdout"):
+        bands[math.floor(row["click_probability"] * 100)].append(row)
+    result = {row.pop("band"): tuple(row.values()) for row in query("click_model_calibration")}
+    assert result.keys() == bands.keys()
+    for band, scored in bands.items():
+        size, clicks = len(scored), sum(row["label"] for row in scored)
+        predicted = sum(row["click_probability"] for row in scored)
+        assert result[band] == pytest.approx((size, clicks, predicted / size, clicks / size))
+
+
 def test_learning_curve_falls_on_training_events(query, sql):
     curve = sorted(query("click_model_rounds"), key=lambda row: row["rounds"])
     [sides] = sql(

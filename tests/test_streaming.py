@@ -100,7 +100,7 @@ def test_a_recorded_table_streams_in_three_batches(spark, store, tmp_path, files
     recorded = str(tmp_path / "recorded")
     events = events_frame(spark, *[event(f"10:{minute:02d}") for minute in range(60)])
     events.repartition(files).write.parquet(recorded)
-    folder, files_per_batch = paced(spark, recorded, schemas.EVENTS, "created_at")
+    folder, files_per_batch = paced(spark, recorded, schemas.EVENTS)
     assert (folder == recorded) == (files > 1)
 
     store.events.adopt(folder)
