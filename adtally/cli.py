@@ -8,13 +8,16 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally import schemas
+from adtally.functions.clock import Span
 from adtally.ml.prediction import answer_requests
-from adtally.operators import breakdowns, reports, series
+from adtally.operators import breakdowns, listing, reports, series
 from adtally.plans import ingest, refresh
-from adtally.plans.warehouse import TASKS, Warehouse, run_warehouse
+from adtally.plans.database import export_rollup, import_events
+from adtally.plans.warehouse import TASKS, Warehouse, repair_warehouse, run_warehouse
 from adtally.queries.catalog import QUERIES
 from adtally.session import build_session
 from adtally.sources import topic
+from adtally.sources.jdbc import Database, JdbcTable
 from adtally.sources.json_reports import export_json
 from adtally.sources.parquet import stream_parquet
 from adtally.sources.store import Store
@@ -23,6 +26,7 @@ from adtally.streaming.rollups import maintain_rollups
 from adtally.streaming.runner import drain
 
 _ADOPTABLE = ("events", "ingestion_log", "daily", "hourly")
+_EXPORTABLE = ("daily", "hourly", "publishers", "advertisers")
 
 _INPUTS = {
     "payloads": (schemas.PAYLOADS, ingest.append_payloads),
@@ -70,21 +74,23 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add one batch of Parquet input to the event log."""
     schema, job = _INPUTS[options.kind]
-    print(job(Store(spark, options.store), spark.read.schema(schema).parquet(options.path)))
+    store = Store(spark, options.store, options.id_window)
+    print(job(store, spark.read.schema(schema).parquet(options.path)))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recompute the daily and hourly rollups."""
     store = Store(spark, options.store)
     if options.touched:
-        refresh.refresh_touched_days(store)
+        overlap = timedelta(minutes=options.settle_minutes)
+        refresh.refresh_touched_days(store, overlap=overlap, with_hours=True)
     else:
         refresh.refresh(store, strict=options.strict)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest from a folder or from Kafka, and keep the rollups current."""
-    store, every = Store(spark, options.store), options.every
+    store, every = Store(spark, options.store, options.id_window), options.every
     intake = []
     if options.payloads:
         payloads = stream_parquet(spark, options.payloads, schemas.PAYLOADS)
@@ -109,6 +115,33 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return report(rollup)
 
 
+def _campaigns(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List campaigns over a range of days and one content type, a page at a time."""
+    days = options.start_date, options.end_date
+    events = Store(spark, options.store).events.during(Span.of_days(*days))
+    totals = listing.filter_campaigns(events, content_type=options.content_type)
+    return listing.page(reports.in_id_order(totals), options.limit, options.offset)
+
+
+def _advertiser(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show an advertiser's campaigns beside its totals."""
+    return breakdowns.advertiser_campaigns(Store(spark, options.store).events.read(), options.id)
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the events of a database table into the event log."""
+    database, names = Database.from_session(spark), dict(options.column)
+    source = JdbcTable(spark, database, options.table, stored_names=names)
+    import_events(Store(spark, options.store), source)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert a rollup's changed days into a database table."""
+    store, database = Store(spark, options.store), Database.from_session(spark)
+    rollup = getattr(store, options.rollup)
+    export_rollup(store, rollup, database, options.table, dict(options.column))
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract a store's new events, then load, rebuild, archive and retrain."""
     until = datetime.now(UTC) - timedelta(minutes=options.settle_minutes)
@@ -116,6 +149,12 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     run_warehouse(Warehouse(spark, options.warehouse), events, options.tasks, until)
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take the events that earlier warehouse runs missed through all tasks."""
+    events = Store(spark, options.store).events.read()
+    repair_warehouse(Warehouse(spark, options.warehouse), events)
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Repair days of a store's daily rollup from a warehouse's archive."""
     archive = Warehouse(spark, options.warehouse).archive
@@ -134,6 +173,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return QUERIES[options.name](spark, options.folder)
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -153,9 +196,10 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("kind", choices=_INPUTS)
     batch.add_argument("path")
 
-    mode = command("refresh", _refresh, "store").add_mutually_exclusive_group()
+    cycle = command("refresh", _refresh, "store")
+    mode = cycle.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="publish nothing if a rule is broken")
-    mode.add_argument("--touched", action="store_true", help="only daily rows with new arrivals")
+    mode.add_argument("--touched", action="store_true", help="only campaign-days with new arrivals")
 
     stream = command("stream", _stream, "store")
     stream.add_argument("--every", help="such as '30 seconds'; without it, catch up and end")
@@ -168,11 +212,25 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=_REPORTS)
     report.add_argument("--campaign", help="only this campaign; fails if it is unknown")
 
+    campaigns = command("campaigns", _campaigns, "store")
+    for day in ("--start-date", "--end-date"):
+        campaigns.add_argument(day, type=date.fromisoformat, help="a UTC day, included")
+    campaigns.add_argument("--content-type")
+    campaigns.add_argument("--limit", type=int, help="the size of the page; by default all")
+    campaigns.add_argument("--offset", type=int, default=0, help="how many campaigns to skip")
+
+    advertiser = command("advertiser", _advertiser, "store")
+    advertiser.add_argument("id")
+
+    importing, exporting = command("import", _import, "store"), command("export", _export, "store")
+    importing.add_argument("table")
+    exporting.add_argument("rollup", choices=_EXPORTABLE)
+    exporting.add_argument("--table", help="by default named like the rollup's folder")
+
+    command("repair", _repair, "store", "warehouse")
+
     warehouse = command("warehouse", _warehouse, "store", "warehouse")
     warehouse.add_argument("--tasks", nargs="+", choices=TASKS, default=TASKS)
-    warehouse.add_argument(
-        "--settle-minutes", type=int, default=10, help="leave younger arrivals to the next run"
-    )
 
     backfill = command("backfill", _backfill, "store", "warehouse")
     for day in ("first", "last"):
@@ -184,7 +242,19 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "folder")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
 
-    for with_result in (report, predict, query):
+    for ingesting in (batch, stream):
+        ingesting.add_argument(
+            "--id-window", type=_days, metavar="DAYS", help="how far to look for a repeated id"
+        )
+    for incremental in (cycle, warehouse):
+        incremental.add_argument(
+            "--settle-minutes", type=int, default=10, help="how long an ingestion batch can take"
+        )
+    for with_database in (importing, exporting):
+        with_database.add_argument(
+            "--column", nargs=2, action="append", default=[], metavar=("OURS", "THEIRS")
+        )
+    for with_result in (report, campaigns, advertiser, predict, query):
         output = with_result.add_mutually_exclusive_group()
         output.add_argument("--parquet", metavar="FOLDER", help="write the result, not a preview")
         output.add_argument("--json", metavar="FOLDER", help="the same as JSON lines")

@@ -6,7 +6,7 @@ They are half-open: 11:00:00 belongs to hour 11.
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 from pyspark.sql import Column
@@ -16,6 +16,9 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 _DAY_MICROS = DAY_SECONDS * 1_000_000
 
+# Further from the epoch than any event can be.
+_FAR_MICROS = 1 << 62
+
 # How instants are written in JSON: ISO-8601 in UTC, with every microsecond.
 JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 
@@ -57,6 +60,14 @@ class Span:
     def half_open(cls, start: datetime, end: datetime) -> "Span":
         return cls(to_micros(start), to_micros(end) - 1)
 
+    @classmethod
+    def of_days(cls, first: date | None, last: date | None) -> "Span":
+        """The UTC days from ``first`` to ``last``, both included. ``None`` leaves an end open."""
+        return cls(
+            _day_number(str(first)) * _DAY_MICROS if first else -_FAR_MICROS,
+            (_day_number(str(last)) + 1) * _DAY_MICROS - 1 if last else _FAR_MICROS,
+        )
+
     @staticmethod
     def aggregate(time: str) -> Column:
         """The two ends of the span that the values of ``time`` cover; zeros if there are none."""
@@ -79,9 +90,9 @@ def _day_number(day: str) -> int:
     return int(np.datetime64(day, "D").astype(np.int64))
 
 
-def among_days(date: Column | str, days: Collection[str]) -> Column:
-    """Whether ``date`` is one of ``days``, which are in ISO form."""
-    return F.unix_date(date).isin(sorted(map(_day_number, days)))
+def among_days(day: Column | str, days: Collection[str]) -> Column:
+    """Whether the date ``day`` is one of ``days``, which are in ISO form."""
+    return F.unix_date(day).isin(sorted(map(_day_number, days)))
 
 
 def on_days(time: str, days: Collection[str]) -> Column:

@@ -34,12 +34,12 @@ def parse_uuid(text: Column) -> Column:
     return F.when(_matches(text, _UUID), F.lower(text))
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string. No other kind of value converts to binary."""
-    return value.try_cast("binary").cast("string")
+def json_string(variant: str) -> Column:
+    """The text of a variant column if it is a JSON string. Nothing else converts to binary."""
+    return F.expr(f"CAST(try_cast({variant} AS BINARY) AS STRING)")
 
 
-def json_number(value: Column) -> Column:
-    """The double of a variant that is a JSON number; a cast alone would also take ``"1"``."""
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number, value.try_cast("double"))
+def json_number(variant: str) -> Column:
+    """The double of a variant column if it is a JSON number. A cast alone would take ``"1"``."""
+    is_number = ~F.schema_of_variant(variant).isin("STRING", "BOOLEAN")
+    return F.when(is_number, F.col(variant).try_cast("double"))

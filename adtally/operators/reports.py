@@ -18,7 +18,7 @@ def for_campaign(rows: DataFrame, campaign_id: str | None) -> DataFrame:
 
 
 def require_found(report: DataFrame, campaign_id: str) -> DataFrame:
-    """Return a single campaign's report, or raise :class:`UnknownCampaignError` if it has no rows."""
+    """Return a single campaign's report, or raise :class:`UnknownCampaignError` if it is empty."""
     if report.isEmpty():
         raise UnknownCampaignError(f"No data for campaign {campaign_id!r}")
     return report
@@ -46,8 +46,12 @@ def campaign_totals(daily: DataFrame) -> DataFrame:
 
 def campaign_list(daily: DataFrame) -> DataFrame:
     """:func:`campaign_totals`, ordered and numbered by campaign id."""
-    totals = campaign_totals(daily)
-    return number_rows(totals, ["campaign_id"]).select("position", *totals.columns)
+    return in_id_order(campaign_totals(daily))
+
+
+def in_id_order(campaigns: DataFrame) -> DataFrame:
+    """Rows of distinct campaigns, ordered by id and each after its ``position``."""
+    return number_rows(campaigns, ["campaign_id"]).select("position", *campaigns.columns)
 
 
 def campaign_detail(daily: DataFrame, campaign_id: str | None = None) -> DataFrame:

@@ -106,9 +106,9 @@ def _check_json(rows: DataFrame, members: Sequence[str]) -> DataFrame:
     values = {name: F.lit(None).cast("string") for name in CHECKED_FIELDS if name not in members}
     mistyped = {}
     for name in members:
-        member = F.col(f"object.{name}")
+        member = f"object.{name}"
         values[name] = json_number(member) if name == "bid_price" else json_string(member)
-        mistyped[name] = F.isnull(name) & member.isNotNull() & ~F.is_variant_null(member)
+        mistyped[name] = f"isnull({name}) AND isnotnull({member}) AND NOT is_variant_null({member})"
     fields = _with_json_object(rows, members).withColumns(values)
     problems = F.when(F.isnull("object"), _UNREADABLE).otherwise(F.col("problems"))
     return check_fields(fields, F.col("body"), mistyped).withColumn("problems", problems)

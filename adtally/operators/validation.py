@@ -39,40 +39,47 @@ def coerce_payloads(payloads: DataFrame) -> DataFrame:
 
     A value that cannot be typed becomes null and is named in ``malformed``; a missing one is not.
     """
-    malformed = F.concat_ws(",", *[F.when(_is_malformed(name), name) for name in sorted(_PARSERS)])
+    malformed = [F.when(F.expr(_faults(name)["malformed"]), name) for name in sorted(_PARSERS)]
     return _with_typed(payloads).select(
         "payload_id",
-        _typed("event_id").alias("event_id"),
-        _typed("event_time").alias("event_time"),
-        utc_date(_typed("event_time")).alias("event_date"),
-        _typed("bid_price").alias("bid_price"),
-        malformed.alias("malformed"),
+        _typed("event_id"),
+        _typed("event_time"),
+        utc_date("typed_event_time").alias("event_date"),
+        _typed("bid_price"),
+        F.concat_ws(",", *malformed).alias("malformed"),
     )
 
 
 def check_fields(
-    rows: DataFrame, original: Column, mistyped: Mapping[str, Column] | None = None
+    rows: DataFrame, original: Column, mistyped: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Type the raw :data:`CHECKED_FIELDS` of ``rows`` in place; add ``problems`` and ``original``.
 
     Both are null for a valid row. Otherwise ``problems`` names every faulty field, for example
     ``event_type: not_allowed, bid_price: missing``, and ``original`` is evaluated on the raw row.
-    ``mistyped`` says, per field, when the sender used the wrong kind of value.
+    ``mistyped`` holds, per field, the SQL condition that the sender used the wrong kind of value.
     """
     verdicts = []
     for name in CHECKED_FIELDS:
-        verdict = _verdict(name)
-        if mistyped and name in mistyped:
-            verdict = F.when(mistyped[name], f"{name}: wrong_type").otherwise(verdict)
-        verdicts.append(verdict)
+        faults = {"wrong_type": (mistyped or {}).get(name, "false"), **_faults(name)}
+        cases = [f"WHEN {found} THEN '{name}: {problem}'" for problem, found in faults.items()]
+        verdicts.append(f"CASE {' '.join(cases)} END")
+
     # Spark ends a stage of generated code at this array, which keeps each method small enough for
     # the JVM to compile. Fused with the steps around it, the checks would be interpreted.
-    listed = _with_typed(rows).withColumn("_faults", F.array_compact(F.array(*verdicts)))
-    is_faulty = F.size("_faults") > 0
-    return listed.select(
-        *[_typed(name).alias(name) if name in _PARSERS else name for name in rows.columns],
-        F.when(is_faulty, F.array_join("_faults", ", ")).alias("problems"),
-        F.when(is_faulty, original).alias("original"),
+    listed = F.expr(f"array_join(array_compact(array({', '.join(verdicts)})), ', ')")
+    is_faulty = F.col("listed") != ""
+    return (
+        _with_typed(rows)
+        .withColumn("listed", listed)
+        .withColumns(
+            {
+                **{name: _typed(name) for name in _PARSERS},
+                "problems": F.when(is_faulty, F.col("listed")),
+                "original": F.when(is_faulty, original),
+            }
+        )
+        .drop("listed", *[f"typed_{name}" for name in _PARSERS])
     )
 
 
@@ -81,24 +88,21 @@ def fault_map(problems: Column) -> Column:
     return F.str_to_map(problems, F.lit(", "), F.lit(": "))
 
 
-def _with_typed(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({f"_typed_{n}": parse(F.col(n)) for n, parse in _PARSERS.items()})
-
-
-def _typed(name: str) -> Column:
-    return F.col(f"_typed_{name}")
+def _faults(name: str) -> dict[str, str]:
+    """The problems that a field can have, each with the SQL condition that finds it."""
+    faults = {"missing": f"{name} IS NULL"} if name in PRODUCER_FIELDS else {}
+    if name in ALLOWED:
+        faults["not_allowed"] = f"{name} NOT IN ({', '.join(map(repr, ALLOWED[name]))})"
+    elif name in MAX_LENGTH:
+        faults["too_long"] = f"length({name}) > {MAX_LENGTH[name]}"
+    else:
+        faults["malformed"] = f"{name} IS NOT NULL AND typed_{name} IS NULL"
+    return faults
 
 
-def _is_malformed(name: str) -> Column:
-    return F.col(name).isNotNull() & _typed(name).isNull()
+def _with_typed(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({f"typed_{n}": parse(F.col(n)) for n, parse in _PARSERS.items()})
 
 
-def _verdict(name: str) -> Column:
-    value = F.col(name)
-    if name in ALLOWED:
-        verdict = F.when(~value.isin(*ALLOWED[name]), f"{name}: not_allowed")
-    elif name in MAX_LENGTH:
-        verdict = F.when(F.length(value) > MAX_LENGTH[name], f"{name}: too_long")
-    else:
-        verdict = F.when(_is_malformed(name), f"{name}: malformed")
-    return verdict.when(value.isNull(), f"{name}: missing") if name in PRODUCER_FIELDS else verdict
+def _typed(name: str) -> Column:
+    return F.col(f"typed_{name}").alias(name)

@@ -4,11 +4,12 @@ Refreshes recompute and replace; they never add to a stored figure. Running one
 a stop between the two tables, therefore gives the same rows. A key without events keeps its row.
 """
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from adtally.functions.clock import now_or, utc_date
+from adtally.operators.key_filter import KeyFilter
 from adtally.operators.rollup_rules import rollup_violations
 from adtally.operators.rollups import campaign_daily, campaign_hourly
 from adtally.operators.timeline import arrived_after, distinct_dates, latest
@@ -61,19 +62,33 @@ def refresh(store: Store, now: datetime | None = None, strict: bool = False) ->
     store.hourly.publish(hours)
 
 
-def refresh_touched_days(store: Store, now: datetime | None = None) -> None:
+def refresh_touched_days(
+    store: Store,
+    now: datetime | None = None,
+    overlap: timedelta = timedelta(0),
+    with_hours: bool = False,
+) -> None:
     """Recompute the campaign-days that received events since the daily table was last updated.
 
-    Only the log's folders of those days are aggregated, and only those days are rewritten.
+    Only the log's folders of those days are aggregated, and only those days are rewritten; with
+    ``with_hours``, in the hourly table too. While ingestion is running, set ``overlap`` to the
+    longest time that a batch takes: its rows become visible that long after their ``created_at``.
     """
+    # Taken before the log is read, so that what arrives during this run is left for the next.
+    now = now or datetime.now(UTC)
     mark = latest(store.daily.read(), "updated_at")
     day = utc_date("event_time").alias("event_date")
     with workspace(store.spark) as folder:
-        arrivals = arrived_after(store.events.read(), mark)
+        arrivals = arrived_after(store.events.read(), mark and mark - overlap)
         touched = stage(arrivals.select("campaign_id", day).distinct(), folder)
         events = store.events.on_dates(distinct_dates(touched)).select("*", day)
-        affected = events.join(touched, store.daily.keys, "left_semi")
-        store.daily.upsert(stamped(campaign_daily(affected), now))
+        # The exact match waits until events are aggregated, so none is shuffled by campaign-day.
+        affected = KeyFilter.of(touched, *store.daily.keys).possible_matches(events)
+        days = campaign_daily(affected).join(touched, store.daily.keys, "left_semi")
+        if with_hours:
+            store.hourly.upsert(campaign_hourly(affected))
+        # Written last, because it holds the mark.
+        store.daily.upsert(stamped(days, now))
 
 
 def backfill_days(

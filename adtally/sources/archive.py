@@ -8,14 +8,17 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from adtally.functions.clock import utc_date
 from adtally.operators.admission import not_yet_stored
-from adtally.schemas import DATE, EVENTS
+from adtally.schemas import EVENTS
 from adtally.scratch import workspace
 from adtally.sources import files
-from adtally.sources.parquet import read_parquet, write_parquet
+from adtally.sources.parquet import empty_table, write_parquet
 
 _FOLDERS = {"year": F.year, "month": F.month, "day": F.dayofmonth}
 _SCHEMA = StructType([*EVENTS, *(StructField(name, IntegerType()) for name in _FOLDERS)])
 
+# The values of a day's folders, or of the outer ones among them.
+_Day = tuple[int, ...]
+
 
 class Archive:
     """Holds each event once. Late events join the folders that earlier batches wrote."""
@@ -28,20 +31,14 @@ class Archive:
         """Archive those ``events`` that are not here yet, so a batch can be retried."""
         day = utc_date("event_time")
         with workspace(self.spark) as folder:
-            if files.exists(self.spark, self.path):
-                events = not_yet_stored(events, self._around(events), folder)
+            if self._days() and not (around := self._around(events)).isEmpty():
+                events = not_yet_stored(events, around, folder)
             rows = events.select(*EVENTS.names, *[of(day).alias(n) for n, of in _FOLDERS.items()])
             write_parquet(rows, self.path, list(_FOLDERS))
 
-    def read(self, first: date | str | None = None, last: date | str | None = None) -> DataFrame:
-        """The events of the days ``first`` to ``last``. Other days' folders are not read."""
-        rows = read_parquet(self.spark, self.path, _SCHEMA)
-        day = F.make_date(*_FOLDERS)
-        if first is not None:
-            rows = rows.where(day >= F.lit(str(first)).cast(DATE))
-        if last is not None:
-            rows = rows.where(day <= F.lit(str(last)).cast(DATE))
-        return rows
+    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The events of the days ``first`` to ``last``. Other days' files are not even listed."""
+        return self._read(*[day and (day.year, day.month, day.day) for day in (first, last)])
 
     def inventory(self) -> DataFrame:
         """What each day's folder holds."""
@@ -55,15 +52,34 @@ class Archive:
             F.max("event_time").alias("last_event"),
         )
 
+    def _days(self) -> list[_Day]:
+        days = [()]
+        for _level in _FOLDERS:
+            below = {day: files.partition_values(self.spark, self._folder(day)) for day in days}
+            days = [(*day, int(value)) for day, values in below.items() for value in values]
+        return days
+
+    def _folder(self, day: _Day) -> str:
+        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(_FOLDERS, day))])
+
+    def _read(self, first: _Day | None, last: _Day | None) -> DataFrame:
+        wanted = [day for day in self._days() if (first or day) <= day <= (last or day)]
+        if not wanted:
+            return empty_table(self.spark, _SCHEMA)
+        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, wanted))
+
     def _around(self, events: DataFrame) -> DataFrame:
-        """The part of the archive where copies of ``events`` would be.
+        """The part of the archive where copies of ``events`` would be; empty for a new batch.
 
         Files of earlier batches are skipped by their ``created_at`` statistics.
         """
-        first, last, earliest_arrival = events.agg(
-            utc_date(F.min("event_time")).cast("string"),
-            utc_date(F.max("event_time")).cast("string"),
+        ends = [utc_date(end("event_time")) for end in (F.min, F.max)]
+        *days, earliest_arrival = events.agg(
+            *[F.array(*[of(day) for of in _FOLDERS.values()]) for day in ends],
             F.unix_micros(F.min("created_at")),
         ).first()
-        since = F.timestamp_micros(F.lit(earliest_arrival).cast("long"))
-        return self.read(first, last).where(F.col("created_at") >= since)
+        if earliest_arrival is None:
+            return empty_table(self.spark, _SCHEMA)
+        since = F.timestamp_micros(F.lit(earliest_arrival))
+        return self._read(*map(tuple, days)).where(F.col("created_at") >= since)

@@ -4,7 +4,8 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from adtally.schemas import EVENTS, INSTANT, TEXT
-from adtally.scratch import checkpoint
+from adtally.scratch import checkpoint, shared_folder, workspace
 from adtally.session import is_local
-from adtally.sources.files import java_class
+from adtally.sources.files import is_mounted, java_class
 
 logger = logging.getLogger(__name__)
 
@@ -64,59 +65,52 @@ class Database:
 
 @contextmanager
 def trial_database(spark: SparkSession) -> Iterator[Database]:
-    """An empty Derby database in this process's memory, which only a local session can use."""
-    if not is_local(spark):
-        raise ValueError(f"Executors cannot reach an embedded database: set {SETTINGS_PREFIX}url")
+    """An empty Derby database inside this process, which only a local session can use."""
+    if not is_local(spark) or not is_mounted(spark, shared_folder(spark)):
+        raise ValueError(f"An embedded database needs one machine: set {SETTINGS_PREFIX}url")
     system = java_class(spark, "java.lang.System")
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:trial{uuid.uuid4().hex}"
-    with Database(f"{url};create=true").connect(spark):
-        pass
-    try:
-        yield Database(url)
-    finally:
+    with workspace(spark) as folder:
+        url = f"jdbc:derby:{urlparse(folder).path}/database"
+        with Database(f"{url};create=true").connect(spark):
+            pass
         try:
-            java_class(spark, "java.sql.DriverManager").getConnection(f"{url};drop=true")
-        except Py4JJavaError as outcome:
-            # Derby confirms that a database was dropped by raising this state.
-            if outcome.java_exception.getSQLState() != "08006":
-                raise
+            yield Database(url)
+        finally:
+            try:
+                java_class(spark, "java.sql.DriverManager").getConnection(f"{url};shutdown=true")
+            except Py4JJavaError as outcome:
+                # Derby confirms that a database was shut down by raising this state.
+                if outcome.java_exception.getSQLState() != "08006":
+                    raise
 
 
+@dataclass
 class JdbcTable:
-    """A table with a primary key and no nullable column.
+    """A table with the primary key ``keys``, in which only the ``nullable`` columns take null.
+
+    ``stored_names`` maps the columns of ``schema`` that an existing table calls something else,
+    for example ``{"event_time": "timestamp"}``.
 
     Where the database has no type for instants, they are kept as microseconds since the epoch: a
     plain ``TIMESTAMP`` would merge the two hours that share a clock time when summer time ends.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        database: Database,
-        name: str,
-        schema: StructType = EVENTS,
-        keys: Sequence[str] = ("event_id",),
-    ):
-        self.spark = spark
-        self.database = database
-        self.name = name
-        self.schema = schema
-        self.keys = list(keys)
-        self._as_micros = [
-            column.name for column in schema if column.dataType == INSTANT and not database.has_instants
-        ]
-        self._options = {**database.properties, "batchsize": _BATCH_ROWS, "fetchsize": _BATCH_ROWS}
+    spark: SparkSession
+    database: Database
+    name: str
+    schema: StructType = field(default_factory=lambda: EVENTS)
+    keys: Sequence[str] = ("event_id",)
+    nullable: Sequence[str] = ()
+    stored_names: Mapping[str, str] = field(default_factory=dict)
 
     def create_if_absent(self) -> None:
-        columns = ", ".join(f'"{c.name}" {self._column_type(c)} NOT NULL' for c in self.schema)
-        key = ", ".join(f'"{name}"' for name in self.keys)
-        with self.database.connect(self.spark) as connection:
-            statement = connection.createStatement()
-            try:
-                statement.executeQuery(f"SELECT 1 FROM {self.name} WHERE 1 = 0").close()
-            except Py4JJavaError:
-                statement.execute(f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({key}))")
+        columns = ", ".join(map(self._definition, self.schema))
+        key = ", ".join(map(self._quoted, self.keys))
+        try:
+            self._execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
+        except Py4JJavaError:
+            self._execute(f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({key}))")
 
     def append(self, rows: DataFrame) -> None:
         """Insert those ``rows`` whose key the table lacks, each task a range of keys in order.
@@ -134,6 +128,29 @@ class JdbcTable:
                     raise
                 logger.warning("Write %d to %s failed; resuming", attempt, self.name, exc_info=True)
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert new keys, replace the rows of matching keys and keep all others.
+
+        Tasks fill a staging table of this call's own, and a single ``MERGE`` applies it, so the
+        database's readers see all of the change or none of it.
+        """
+        self.create_if_absent()
+        staging = replace(self, name=f"{self.name}_{uuid.uuid4().hex[:12]}")
+        columns, keys = [list(map(self._quoted, names)) for names in (self.schema.names, self.keys)]
+        same_key = " AND ".join(f"stored.{key} = fresh.{key}" for key in keys)
+        changes = ", ".join(f"{name} = fresh.{name}" for name in columns if name not in keys)
+        values = ", ".join(f"fresh.{name}" for name in columns)
+        staging.create_if_absent()
+        try:
+            staging.append(rows)
+            self._execute(
+                f"MERGE INTO {self.name} stored USING {staging.name} fresh ON {same_key} "
+                f"WHEN MATCHED THEN UPDATE SET {changes} "
+                f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({values})"
+            )
+        finally:
+            self._execute(f"DROP TABLE {staging.name}")
+
     def read(self, cuts: Sequence[str] | None = None) -> DataFrame:
         """The whole table, in slices that meet at the values ``cuts`` of the first key column.
 
@@ -142,30 +159,48 @@ class JdbcTable:
         """
         if cuts is None:
             count = self.database.connections
-            cuts = [f"{0x10000 * index // count:04x}" for index in range(1, count)]
+            cuts = [str(uuid.UUID(int=(index << 128) // count)) for index in range(1, count)]
+        key = self._quoted(self.keys[0])
         literals = ["'" + cut.replace("'", "''") + "'" for cut in sorted(set(cuts))]
-        reached = ["1 = 1", *(f'"{self.keys[0]}" >= {cut}' for cut in literals)]
-        below = [*(f'"{self.keys[0]}" < {cut}' for cut in literals), "1 = 1"]
+        reached = ["1 = 1", *(f"{key} >= {cut}" for cut in literals)]
+        below = [*(f"{key} < {cut}" for cut in literals), "1 = 1"]
         slices = [f"{low} AND {high}" for low, high in zip(reached, below)]
         rows = self.spark.read.jdbc(
-            self.database.url, self.name, predicates=slices, properties=self._options
-        )
-        return rows.withColumns({name: F.timestamp_micros(name) for name in self._as_micros})
+            self.database.url, self.name, predicates=slices, properties=self._options()
+        ).withColumnsRenamed({stored: name for name, stored in self.stored_names.items()})
+        return rows.withColumns({name: F.timestamp_micros(name) for name in self._as_micros()})
 
     def _missing(self, rows: DataFrame) -> DataFrame:
         stored = self.read().select(*self.keys)
         if stored.isEmpty():
             return rows
         # Fixed before writing, or a retried task would read keys that its neighbours just added.
-        return rows.join(checkpoint(stored), self.keys, "left_anti")
+        return rows.join(checkpoint(stored), list(self.keys), "left_anti")
 
     def _insert(self, rows: DataFrame) -> None:
-        encoded = rows.withColumns({name: F.unix_micros(name) for name in self._as_micros})
+        encoded = rows.withColumns({name: F.unix_micros(name) for name in self._as_micros()})
         ranges = encoded.repartitionByRange(self.database.connections, *self.keys)
-        writer = ranges.sortWithinPartitions(*self.keys).write
-        writer.jdbc(self.database.url, self.name, "append", self._options)
+        stored = ranges.sortWithinPartitions(*self.keys).withColumnsRenamed(dict(self.stored_names))
+        stored.write.jdbc(self.database.url, self.name, "append", self._options())
+
+    def _execute(self, statement: str) -> None:
+        with self.database.connect(self.spark) as connection:
+            connection.createStatement().execute(statement)
+
+    def _options(self) -> dict[str, str]:
+        return {**self.database.properties, "batchsize": _BATCH_ROWS, "fetchsize": _BATCH_ROWS}
+
+    def _as_micros(self) -> list[str]:
+        instants = [column.name for column in self.schema if column.dataType == INSTANT]
+        return [] if self.database.has_instants else instants
+
+    def _quoted(self, name: str) -> str:
+        return f'"{self.stored_names.get(name, name)}"'
 
-    def _column_type(self, column: StructField) -> str:
+    def _definition(self, column: StructField) -> str:
         if column.dataType == INSTANT:
-            return "BIGINT" if column.name in self._as_micros else "TIMESTAMP WITH TIME ZONE"
-        return "VARCHAR(32000)" if column.dataType == TEXT else column.dataType.simpleString()
+            kind = "TIMESTAMP WITH TIME ZONE" if self.database.has_instants else "BIGINT"
+        else:
+            kind = "VARCHAR(32000)" if column.dataType == TEXT else column.dataType.simpleString()
+        constraint = "" if column.name in self.nullable else " NOT NULL"
+        return f"{self._quoted(column.name)} {kind}{constraint}"

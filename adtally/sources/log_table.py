@@ -4,12 +4,11 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.functions.clock import Span, on_days, utc_date
 from adtally.sources import files
-from adtally.sources.parquet import empty_table, stream_parquet, write_parquet
+from adtally.sources.parquet import conformed, empty_table, stream_parquet, write_parquet
 
 _DAY = "utc_date"
 
@@ -42,8 +41,8 @@ class LogTable:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as they are. Columns that they lack read as null."""
         present = set(rows.columns)
-        columns = [F.col(f.name).cast(f.dataType) for f in self.schema if f.name in present]
-        dated = rows.select(*columns, utc_date(self.time_column).alias(_DAY))
+        typed = conformed(rows, [column for column in self.schema if column.name in present])
+        dated = typed.withColumn(_DAY, utc_date(self.time_column))
         write_parquet(dated, self.path, [_DAY], self.sort_by)
 
     def read(self, adopted: bool = True) -> DataFrame:
@@ -72,7 +71,7 @@ class LogTable:
         reader = self.spark.read.schema(self.schema)
         rows = reader.parquet(*folders) if folders else empty_table(self.spark, self.schema)
         if adopted and (history := self._history()):
-            rows = rows.union(reader.parquet(history).select(*self.schema.names))
+            rows = rows.union(conformed(reader.parquet(history), self.schema))
         return rows
 
     def _history(self) -> str | None:

@@ -1,9 +1,9 @@
 """Reading and writing Parquet folders. Writes only ever add files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from adtally.session import defaulting
 from adtally.sources import files
@@ -22,6 +22,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*columns).where("false")
 
 
+def conformed(rows: DataFrame, columns: Iterable[StructField]) -> DataFrame:
+    """Just ``columns`` of ``rows``, in that order and with those types."""
+    casts = [f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in columns]
+    return rows.selectExpr(*casts)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``; it is empty if nothing has been written there yet."""
     if not files.exists(spark, path):

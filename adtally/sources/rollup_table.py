@@ -22,7 +22,7 @@ from adtally.functions.clock import among_days, utc_date
 from adtally.operators.timeline import distinct_dates
 from adtally.schemas import DATE, TEXT
 from adtally.sources import files
-from adtally.sources.parquet import empty_table, write_parquet
+from adtally.sources.parquet import conformed, empty_table, write_parquet
 
 _DAY = "event_date"
 
@@ -64,6 +64,11 @@ class RollupTable:
         """The rows of ``version``, by default the current one. Later changes do not show."""
         return self._scan(self._published(version))
 
+    def changed_days(self, since: int, until: int) -> DataFrame:
+        """The rows of version ``until`` on the days that were written after version ``since``."""
+        earlier, later = self._published(since), self._published(until)
+        return self._scan(later.only([day for day, _ in later.days.items() - earlier.days.items()]))
+
     def adopt(self, history: str) -> int:
         """Make an existing Parquet table the first version, without copying or changing it.
 
@@ -126,8 +131,8 @@ class RollupTable:
 
     def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
         folder = f"{self.path}/data/write={write}"
-        typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
-        write_parquet(typed.withColumn(_DAY, self._day()), folder, [_DAY], self.keys)
+        dated = conformed(rows, self.schema).withColumn(_DAY, self._day())
+        write_parquet(dated, folder, [_DAY], self.keys)
         return dict.fromkeys(files.partition_values(self.spark, folder), write)
 
     def _scan(self, version: Version) -> DataFrame:
@@ -135,12 +140,13 @@ class RollupTable:
             stored = [column for column in self.schema if column.name != _DAY]
             schema = StructType([*stored, StructField("write", TEXT), StructField(_DAY, DATE)])
             reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-            rows = reader.parquet(*folders).select(*self.schema.names)
+            rows = conformed(reader.parquet(*folders), self.schema)
         else:
             rows = empty_table(self.spark, self.schema)
         if adopted := [day for day, write in version.days.items() if write is None]:
             history = self.spark.read.schema(self.schema).parquet(version.history)
-            rows = rows.unionByName(history.where(among_days(self._day(), adopted)))
+            unchanged = history.where(among_days(self._day(), adopted))
+            rows = rows.union(conformed(unchanged, self.schema))
         return rows
 
     def _folders(self, version: Version) -> list[str]:

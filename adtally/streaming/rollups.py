@@ -14,16 +14,23 @@ from adtally.functions.measures import delivery
 from adtally.operators.rollups import campaign_daily, campaign_hourly, publisher_daily
 from adtally.plans.refresh import stamped
 from adtally.schemas import CLOSED_HOURS
+from adtally.session import defaulting
 from adtally.sources.store import Store
 from adtally.streaming.runner import start_appending, start_batches
 
+# Spark refuses to feed one aggregation into another that is being updated, because a watermark
+# could drop its rows or a key could be counted again. The daily stream has no watermark and passes
+# each key on once.
+_CHAINED_AGGREGATIONS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
 
 def maintain_daily(
     store: Store, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Keep the daily table current, with exact distinct devices."""
-    days = stamped(running_campaign_daily(store.events.stream(files_per_batch)))
-    return start_batches(days, store.daily.upsert, store.progress("daily"), every, "update")
+    days = stamped(_running_campaign_daily(store.events.stream(files_per_batch)))
+    with defaulting(store.spark, _CHAINED_AGGREGATIONS):
+        return start_batches(days, store.daily.upsert, store.progress("daily"), every, "update")
 
 
 def maintain_hourly(
@@ -48,16 +55,24 @@ def maintain_rollups(store: Store, every: str | None = None) -> list[StreamingQu
     return [job(store, every) for job in (maintain_daily, maintain_hourly, maintain_publishers)]
 
 
-def running_campaign_daily(events: DataFrame) -> DataFrame:
+def _running_campaign_daily(events: DataFrame) -> DataFrame:
     """The daily rollup in a form that a stream can keep.
 
     A stream cannot count distinct values, and a set of devices per campaign-day would put a large
     campaign into one state row. Instead each device's first sighting of a day becomes a row of its
     own, remembered under its own key, and those rows are counted along with the events.
+
+    A sighting is the first if only the current batch has seen it. Streaming deduplication would
+    say the same, but it shuffles every row, and all those of a placeholder device to one task.
     """
     day = day_start(utc_date("event_time")).alias("event_time")
-    sightings = events.select("campaign_id", day, F.col("device_id").alias("sighted"))
-    both = events.unionByName(sightings.distinct(), allowMissingColumns=True)
+    first_sightings = (
+        events.withColumn("batch_time", F.current_timestamp())
+        .groupBy("campaign_id", day, F.col("device_id").alias("sighted"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+        .where("is_first")
+    )
+    both = events.unionByName(first_sightings, allowMissingColumns=True)
     return campaign_daily(both, unique_devices=F.count("sighted"))
 
 

@@ -17,9 +17,12 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose clock is half an hour off UTC, which no result may depend on."""
+    """A session that retries a failed task, as a cluster does.
+
+    Its clock is half an hour off UTC, which no result may depend on.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

@@ -110,6 +110,14 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def damage(folder: Path) -> None:
+    """Make the Parquet files of a folder unreadable, to show that nothing reads them."""
+    parts = list(folder.rglob("*.parquet"))
+    assert parts
+    for part in parts:
+        part.write_text("not parquet")
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:

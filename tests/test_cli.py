@@ -1,8 +1,10 @@
 import pytest
 
 from adtally.cli import main
+from adtally.session import overriding
 from adtally.sources.dataset import table_path
-from tests.support import at, column, event, payload, rows, write_dataset
+from adtally.sources.jdbc import JdbcTable, trial_database
+from tests.support import at, column, event, events_frame, payload, rows, write_dataset
 
 
 @pytest.fixture
@@ -56,6 +58,30 @@ def test_from_a_stream_to_the_warehouse_and_a_prediction(spark, store, inputs, t
     assert rows(store.daily.read(), "impressions", "clicks") == [(2, 1)]
 
 
+def test_filtered_pages_and_an_advertisers_campaigns(spark, store, tmp_path):
+    others = [event("2026-02-28", campaign_id="early"), event(campaign_id="", content_type="mobile")]
+    listed = [event(campaign_id=name, advertiser_id=name) for name in "cab"]
+    store.events.append(events_frame(spark, *listed, *others))
+    page, own = str(tmp_path / "page"), str(tmp_path / "own")
+    filters = ["--start-date", "2026-03-01", "--content-type", "ctv"]
+    main(["campaigns", store.root, *filters, "--offset", "1", "--limit", "9", "--parquet", page])
+    assert rows(spark.read.parquet(page), "position", "campaign_id") == [(2, "b"), (3, "c")]
+    main(["advertiser", store.root, "acme", "--parquet", own])
+    assert rows(spark.read.parquet(own), "campaign_id") == [("",), ("early",)]
+
+
+def test_from_a_database_and_back(spark, store):
+    with trial_database(spark) as database:
+        JdbcTable(spark, database, "events", stored_names={"event_time": "at"}).append(
+            events_frame(spark, event(), event("11:00"))
+        )
+        with overriding(spark, {"spark.adtally.jdbc.url": database.url}):
+            main(["import", store.root, "events", "--column", "event_time", "at"])
+            main(["refresh", store.root, "--touched"])
+            main(["export", store.root, "hourly"])
+        assert column(spark.read.jdbc(database.url, "hourly_stats"), "impressions") == [1, 1]
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_named_query_prints_a_preview(tmp_path, capsys):
     main(["query", write_dataset(tmp_path, ad_events=[event()]), "campaign_ids"])

@@ -3,10 +3,12 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from adtally import schemas
 from adtally.operators.submissions import encode_messages
-from adtally.plans.refresh import refresh
+from adtally.plans.database import export_rollup, import_events
+from adtally.plans.refresh import refresh, refresh_touched_days
 from adtally.sources import json_reports, topic
 from adtally.sources.files import java_class
 from adtally.sources.jdbc import Database, JdbcTable, trial_database
@@ -62,6 +64,33 @@ def test_a_database_write_survives_a_task_that_committed_twice(spark, database,
     assert rows(table.read()) == rows(events_frame(spark, *EVENTS))
 
 
+def test_events_are_imported_once_from_a_table_with_other_column_names(spark, store, database):
+    source = JdbcTable(spark, database, "events", stored_names={"event_time": "timestamp"})
+    source.append(events_frame(spark, *EVENTS))
+    assert "timestamp" in spark.read.jdbc(database.url, "events").columns
+    store.events.append(events_frame(spark, EVENTS[0]))
+    import_events(store, source)
+    assert rows(store.events.read(), *schemas.EVENTS.names) == rows(events_frame(spark, *EVENTS))
+
+
+def test_an_export_upserts_the_days_that_changed_and_leaves_the_rest(spark, store, database):
+    store.events.append(events_frame(spark, event(), event("2026-02-01", "bid")))
+    refresh(store, at("12:00"))
+    target = export_rollup(store, store.daily, database, stored_names={"event_date": "date"})
+    assert rows(target.read()) == rows(store.daily.read())
+
+    target.upsert(store.daily.read().withColumn("clicks", F.lit(99)))
+    arrivals = [event(stored="13:00"), event(stored="13:00", campaign_id="fall")]
+    store.events.append(events_frame(spark, *arrivals))
+    refresh_touched_days(store, at("14:00"))
+    export_rollup(store, store.daily, database, stored_names=target.stored_names)
+    assert rows(target.read(), "campaign_id", "impressions", "clicks") == [
+        ("fall", 1, 0),
+        ("spring", 0, 99),
+        ("spring", 2, 0),
+    ]
+
+
 def test_missing_connection_settings_are_named(spark):
     with pytest.raises(ValueError, match="spark.adtally.jdbc.url"):
         Database.from_session(spark)
@@ -95,7 +124,8 @@ def test_campaign_documents_are_plain_json_and_import_without_loss(spark, store,
     json_reports.export_json(documents, str(path))
 
     lines = [line for part in path.glob("*.json") for line in part.read_bytes().splitlines()]
-    parsed = {doc["campaign_id"]: doc for doc in (json.loads(x, parse_float=Decimal) for x in lines)}
+    loaded = [json.loads(line, parse_float=Decimal) for line in lines]
+    parsed = {document["campaign_id"]: document for document in loaded}
     assert parsed.keys() == {"spring", *(row["campaign_id"] for row in EVENTS)}
     first, second = parsed["spring"]["daily"]
     assert (date.fromisoformat(first["event_date"]), second["ctr"]) == (date(2026, 3, 1), None)

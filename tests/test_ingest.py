@@ -1,6 +1,8 @@
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from adtally import schemas
 from adtally.operators import admission
@@ -19,6 +21,7 @@ PAYLOADS = [
     payload(6),
 ]
 
+# Made up for the tests, including the deliberately damaged one.
 MESSAGES = [
     message(1, body(event_id=uid(0xA), campaign_id="second"), published="12:05"),
     message(9, body(event_id=uid(0xA), campaign_id="first"), partition=1),
@@ -28,12 +31,19 @@ MESSAGES = [
     message(4, body()),
 ]
 
-FATES = [(0, 1, "skipped"), (0, 2, "skipped"), (0, 3, "failed"), (0, 4, "success"), (1, 9, "success")]
+FATES = [
+    (0, 1, "skipped"),
+    (0, 2, "skipped"),
+    (0, 3, "failed"),
+    (0, 4, "success"),
+    (1, 9, "success"),
+]
 
 
 @pytest.fixture(autouse=True)
 def one_old_event(spark, store):
-    store.events.append(events_frame(spark, event("2020-01-01", event_id=uid(1), campaign_id="old")))
+    old = event("2020-01-01", event_id=uid(1), campaign_id="old")
+    store.events.append(events_frame(spark, old))
 
 
 def campaigns(store) -> list[str]:
@@ -67,6 +77,22 @@ def test_payloads_can_be_sent_again_in_other_batches(spark, store):
     assert store.quarantine.read().count() == 1
 
 
+def test_tasks_that_die_halfway_and_are_retried_store_the_same_events(spark, store, tmp_path):
+    @F.udf("long")
+    def dying_once(number):
+        if number % 50 == 25 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return number
+
+    payloads = frame(spark, schemas.PAYLOADS, map(payload, range(100)))
+    undisturbed = Store(spark, str(tmp_path / "undisturbed"))
+    ingest.append_payloads(undisturbed, payloads, at("13:00"))
+    disturbed = payloads.repartition(2).withColumn("payload_id", dying_once("payload_id"))
+    assert ingest.append_payloads(store, disturbed, at("13:00")) == Receipt(appended=100)
+    appended = store.events.read().where("campaign_id != 'old'")
+    assert rows(appended) == rows(undisturbed.events.read())
+
+
 def test_equal_positions_of_other_feeds_or_times_are_other_events(spark, store):
     later = {**payload(1), "received_at": at("12:01")}
     for source, sent in [("east", payload(1)), ("west", payload(1)), ("west", later)]:

@@ -5,16 +5,26 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.operators import estimates
+from adtally.operators import estimates, key_filter
 from adtally.operators.attribution import attribute_clicks
 from adtally.operators.audiences import publisher_overlap
+from adtally.operators.key_filter import KeyFilter
 from adtally.operators.ordering import number_rows, slice_groups
 from adtally.operators.quantiles import exact_percentiles
 from adtally.queries import expected_sql
+from adtally.queries.catalog import QUERIES
 from adtally.session import overriding
 from adtally.sources.dataset import read_events
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, column, event, events_frame, rows, run_sql, write_dataset
+from tests.support import (
+    assert_same_table,
+    column,
+    event,
+    events_frame,
+    rows,
+    run_sql,
+    write_dataset,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -66,6 +76,33 @@ def test_attribution_carries_impressions_across_slices(spark, awkward, rows_per_
     assert_same_table(attributed.toArrow(), run_sql(awkward, expected_sql("click_attribution")))
 
 
+@pytest.mark.parametrize(("keys_per_word", "strangers"), [(2, 0.002), (20, 0.3)])
+def test_a_key_filter_stays_bounded_and_loses_no_key(spark, monkeypatch, keys_per_word, strangers):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", 1024)
+    members, everyone = 1024 * keys_per_word, spark.range(200_000)
+    summary = KeyFilter.of(spark.range(members), "id")
+    assert summary.words.count() <= 1024
+    passed, missed = summary.possible_matches(everyone), summary.certain_misses(everyone)
+    assert passed.where(F.col("id") < members).count() == members
+    assert passed.count() == 200_000 - missed.count() < members + 200_000 * strangers
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "click_attribution",
+        "incremental_refresh",
+        "ingestion_audit",
+        "repeated_payloads",
+        "warehouse_rebuild",
+        "warehouse_repair",
+    ],
+)
+def test_an_overfull_key_filter_changes_no_result(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", 1)
+    assert_same_table(QUERIES[name](spark, awkward).toArrow(), run_sql(awkward, expected_sql(name)))
+
+
 def test_overlap_adds_up_across_blocks(spark, awkward):
     overlap = publisher_overlap(read_events(spark, awkward), block_devices=2)
     assert_same_table(overlap.toArrow(), run_sql(awkward, expected_sql("publisher_overlap")))

@@ -54,6 +54,14 @@ def test_filters_reach_the_files(plan, name, column):
     assert "GreaterThanOrEqual(event_time," in pushed
 
 
+@pytest.mark.parametrize("name", ["events_defaults", "message_decode"])
+def test_checks_generate_no_method_too_long_for_the_jvm_to_compile(spark, sample, capsys, name):
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        QUERIES[name](spark, sample).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_a_message_is_parsed_once(spark, sample, capsys):
     QUERIES["message_decode"](spark, sample).explain("formatted")
     assert capsys.readouterr().out.count("from_json") == 1

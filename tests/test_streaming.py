@@ -20,7 +20,18 @@ def test_a_late_event_restates_its_day_and_hour_and_a_known_device_counts_once(s
 
     assert rows(store.daily.read(), "impressions", "unique_devices") == [(1, 1), (2, 1)]
     assert rows(store.hourly.read(), "event_hour", "impressions")[0] == (at("10:00"), 2)
-    assert sum(state.numRowsUpdated for state in daily.lastProgress.stateOperators) == 1
+    assert [state.numRowsUpdated for state in daily.lastProgress.stateOperators] == [1, 1]
+
+
+def test_a_device_counts_once_however_many_batches_and_rows_it_is_in(spark, store):
+    for batch in range(4):
+        placeholders = [event(device_id="") for _ in range(20)]
+        store.events.append(events_frame(spark, *placeholders, event(device_id=f"tv-{batch}")))
+    drain(maintain_daily(store, files_per_batch=1))
+    versions = [store.daily.read(version) for version in range(1, store.daily.version() + 1)]
+    assert [rows(days, "impressions", "unique_devices") for days in versions] == [
+        [(21 * batches, 1 + batches)] for batches in (1, 2, 3, 4)
+    ]
 
 
 def test_a_batch_that_was_written_but_not_recorded_is_not_stored_again(spark, store, tmp_path):

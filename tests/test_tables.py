@@ -1,5 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,7 +12,7 @@ from adtally.plans import refresh
 from adtally.plans.ingest import append_payloads
 from adtally.sources.archive import Archive
 from adtally.sources.files import Journal
-from tests.support import at, column, event, events_frame, frame, payload, rows
+from tests.support import at, column, damage, event, events_frame, frame, payload, rows
 
 
 def hours(spark, *entries):
@@ -28,14 +28,6 @@ def impressions(table) -> list[tuple]:
     return rows(table, "campaign_id", "impressions")
 
 
-def damage(folder: Path) -> None:
-    """Make the Parquet files of a folder unreadable, to show that nothing reads them."""
-    parts = list(folder.rglob("*.parquet"))
-    assert parts
-    for part in parts:
-        part.write_text("not parquet")
-
-
 def test_journal_numbers_its_records_and_refuses_a_second_writer(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"))
     assert journal.read() == {}
@@ -63,6 +55,36 @@ def test_replace_leaves_nothing_of_the_earlier_table(spark, store):
     assert impressions(store.hourly.read()) == [("b", 2)]
 
 
+def test_an_adopted_rollup_is_read_in_place_until_a_change_rewrites_a_day(spark, store, tmp_path):
+    history = tmp_path / "history"
+    earlier = hours(spark, ("a", "10:00", 1), ("b", "10:00", 2), ("a", "2026-03-02", 3))
+    earlier.write.parquet(str(history))
+    before = {part: part.read_bytes() for part in history.iterdir()}
+
+    store.hourly.adopt(str(history))
+    for value in (8, 9):
+        store.hourly.upsert(hours(spark, ("a", "10:00", value)))
+    assert impressions(store.hourly.read()) == [("a", 3), ("a", 9), ("b", 2)]
+    assert rows(store.hourly.read(version=1)) == rows(earlier)
+    assert impressions(store.hourly.changed_days(since=1, until=3)) == [("a", 9), ("b", 2)]
+
+    [superseded] = store.hourly.superseded_folders(keep_versions=1)
+    assert superseded.startswith(store.hourly.path)
+    assert {part: part.read_bytes() for part in history.iterdir()} == before
+    with pytest.raises(FileExistsError):
+        store.hourly.adopt(str(history))
+
+
+def test_a_draft_is_invisible_and_cannot_overwrite_a_later_change(spark, store):
+    store.hourly.replace(hours(spark, ("a", "10:00", 1)))
+    draft = store.hourly.draft_upsert(hours(spark, ("a", "10:00", 2)))
+    assert impressions(store.hourly.read()) == [("a", 1)]
+    store.hourly.upsert(hours(spark, ("b", "10:00", 3)))
+    with pytest.raises(FileExistsError):
+        store.hourly.publish(draft)
+    assert impressions(store.hourly.read()) == [("a", 1), ("b", 3)]
+
+
 def test_a_failed_upsert_loses_nothing(spark, store):
     store.hourly.replace(hours(spark, ("a", "10:00", 1), ("b", "10:00", 2)))
     failing = F.when(F.col("campaign_id") == "b", F.raise_error(F.lit("lost"))).otherwise(7)
@@ -131,6 +153,10 @@ def test_events_from_the_ends_of_the_calendar_do_not_stop_anything(spark, store)
     assert column(store.daily.read(), "impressions") == [1, 1, 1]
     refresh.refresh(store)
     assert store.daily.read().count() == store.hourly.read().count() == 3
+    archive = Archive(spark, f"{store.root}/archive")
+    for _attempt in range(2):
+        archive.add(store.events.read())
+    assert rows(archive.read(), "year") == [(0,), (1582,), (10000,)]
 
 
 def test_a_cycle_that_stopped_after_the_daily_table_is_completed_by_the_next(spark, store):
@@ -164,6 +190,14 @@ def test_only_touched_keys_are_recomputed_and_from_all_their_events(spark, store
     assert store.daily.version() == 2
 
 
+def test_an_overlap_catches_a_batch_that_became_visible_after_the_last_refresh(spark, store):
+    store.events.append(events_frame(spark, event()))
+    refresh.refresh(store, at("12:00"))
+    store.events.append(events_frame(spark, event(stored="11:59")))
+    refresh.refresh_touched_days(store, overlap=timedelta(minutes=5), with_hours=True)
+    assert impressions(store.daily.read()) == impressions(store.hourly.read()) == [("spring", 2)]
+
+
 def test_archive_holds_each_event_once_however_batches_are_retried(spark, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"))
     events = [event(), event("2026-02-28"), event("2026-02-28", stored="2026-03-05")]
@@ -174,7 +208,8 @@ def test_archive_holds_each_event_once_however_batches_are_retried(spark, tmp_pa
 
 def test_backfill_reads_only_its_own_folders_of_the_archive(spark, store, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"))
-    archive.add(events_frame(spark, *map(event, ["2025-12-30", "2025-12-31", "2026-01-01", "10:00"])))
+    days = ["2025-12-30", "2025-12-31", "2026-01-01", "2026-03-01"]
+    archive.add(events_frame(spark, *map(event, days)))
     damage(tmp_path / "archive/year=2025/month=12/day=30")
     damage(tmp_path / "archive/year=2026/month=3")
     refresh.backfill_days(store, archive, date(2025, 12, 31), date(2026, 1, 1))

@@ -1,8 +1,10 @@
+from pathlib import Path
+
 import pytest
 
-from adtally.plans.warehouse import Warehouse, run_warehouse
+from adtally.plans.warehouse import Warehouse, repair_warehouse, run_warehouse
 from adtally.sources.extracts import Extracts
-from tests.support import at, column, event, events_frame, rows
+from tests.support import at, column, damage, event, events_frame, rows
 
 LOADED = event("09:00", campaign_id="loaded")
 MISSED = event("08:00", campaign_id="missed")
@@ -79,3 +81,32 @@ def test_a_task_catches_up_on_the_runs_that_left_it_out(spark, warehouse):
     assert campaigns(warehouse.archive.read()) == ["fresh", "next"]
     with pytest.raises(ValueError, match="Unknown tasks"):
         run_warehouse(warehouse, events_frame(spark), ["vacuum"])
+
+
+def test_a_later_run_restates_its_own_days_and_reads_no_others(spark, warehouse):
+    run_warehouse(warehouse, events_frame(spark, LATE, FRESH))
+    again = event("12:00", campaign_id="loaded")
+    run_warehouse(warehouse, events_frame(spark, again), ["load"])
+    damage(Path(warehouse.events.path, "utc_date=2026-02-01"))
+    assert run_warehouse(warehouse, events_frame(spark, again)) == 2
+
+    assert rows(warehouse.daily.read(), "campaign_id", "impressions", "unique_devices") == [
+        ("fresh", 1, 1),
+        ("late", 1, 1),
+        ("loaded", 2, 1),
+    ]
+    summary = rows(warehouse.advertisers.read(), "total_campaigns", "total_impressions")
+    assert summary == [(1, 1), (2, 3)]
+    assert [warehouse.models.load(name).trained_on.events for name in ("v1", "v2")] == [3, 4]
+
+
+def test_a_repair_takes_missed_events_through_all_tasks_and_leaves_the_mark(spark, warehouse):
+    events = events_frame(spark, LOADED, MISSED, FRESH)
+    repair_warehouse(warehouse, events)
+    assert campaigns(warehouse.daily.read()) == ["loaded", "missed"]
+    assert campaigns(warehouse.archive.read()) == ["missed"]
+    assert (warehouse.mark(), warehouse.models.load().trained_on.events) == (at("09:00"), 2)
+
+    repair_warehouse(warehouse, events, ["load"])
+    run_warehouse(warehouse, events, ["load"])
+    assert campaigns(warehouse.events.read()) == ["fresh", "loaded", "loaded", "missed"]
