@@ -1,12 +1,11 @@
 """Last-touch attribution: an as-of join from clicks to impressions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import is_click, is_impression
 from adtally.operators.key_filter import KeyFilter
-from adtally.operators.ordering import slice_groups
-from adtally.scratch import stage
+from adtally.operators.ordering import slice_rows
 
 _VIEWER = ("campaign_id", "device_id")
 
@@ -17,9 +16,9 @@ def attribute_clicks(events: DataFrame, rows_per_slice: int = 10_000) -> DataFra
     Ties go to the lowest event id, and a click without such an impression keeps null columns.
 
     Viewers who never clicked are left out before anything is shuffled. The rest is sorted into one
-    timeline per campaign and device, where a running aggregate carries the best impression
+    timeline per campaign and device, where a running aggregate carries the last impression
     forward; no click is paired with every candidate. Long timelines, such as those of a placeholder
-    device id, are cut into slices that run in parallel, and each slice starts with the best
+    device id, fall into many slices that run in parallel, and each slice starts with the last
     impression of the slices before it.
     """
     clicked = KeyFilter.of(events.where(is_click()), *_VIEWER)
@@ -30,36 +29,14 @@ def attribute_clicks(events: DataFrame, rows_per_slice: int = 10_000) -> DataFra
         F.unix_micros("event_time").alias("time"),
         is_click().alias("is_click"),
     )
-    # The hash lets cuts fall between the events of a single instant, too.
-    order = F.struct("time", "is_click", F.xxhash64("event_id").alias("spread"))
-    sliced = slice_groups(stage(touches), _VIEWER, order, rows_per_slice)
+    in_time = ["time", "is_click", F.desc("event_id")]
+    sliced = slice_rows(touches, [*map(F.desc, _VIEWER), *in_time], rows_per_slice)
 
-    impression = F.when(
-        ~F.col("is_click"), F.struct((-F.col("time")).alias("age"), "event_id", "publisher_id")
-    )
-    slices_so_far = Window.partitionBy(*_VIEWER).orderBy("slice")
-    before = slices_so_far.rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        sliced.where(F.col("slice").isNotNull())
-        .groupBy(*_VIEWER, "slice")
-        .agg(F.min(impression).alias("best"))
-        .select(*_VIEWER, "slice", F.min("best").over(before).alias("best"))
-        .where(F.col("best").isNotNull())
-        .select(
-            *_VIEWER,
-            "slice",
-            "best.event_id",
-            "best.publisher_id",
-            (-F.col("best.age")).alias("time"),
-            F.lit(False).alias("is_click"),
-        )
-    )
-
-    timeline = Window.partitionBy(*_VIEWER, "slice").orderBy("time", "is_click")
+    timeline = Window.partitionBy(*_VIEWER, "slice").orderBy(*in_time)
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sliced.unionByName(carried_in)
-        .withColumn("match", F.min(impression).over(so_far))
+        sliced.unionByName(_carried_in(sliced))
+        .withColumn("match", F.last(_impression(), ignorenulls=True).over(so_far))
         .where("is_click")
         .select(
             F.col("event_id").alias("click_id"),
@@ -69,3 +46,35 @@ def attribute_clicks(events: DataFrame, rows_per_slice: int = 10_000) -> DataFra
             (F.col("time") + F.col("match.age")).alias("delay_us"),
         )
     )
+
+
+def _impression() -> Column:
+    """An impression as a struct that is the smaller the better it matches; null for a click."""
+    age = (-F.col("time")).alias("age")
+    return F.when(~F.col("is_click"), F.struct(age, "event_id", "publisher_id"))
+
+
+def _carried_in(sliced: DataFrame) -> DataFrame:
+    """For each slice that begins in the middle of a timeline, the last impression before it.
+
+    Viewers are in descending order, so a slice opens with its greatest one, and the only
+    impression that can matter to a later slice is the best one of its least.
+    """
+    closing = F.when(~F.col("is_click"), F.struct(*_VIEWER, _impression().alias("best")))
+    opening = F.struct(*_VIEWER, F.lit(None).alias("best"))
+    ends = sliced.groupBy("slice").agg(F.array(F.max(opening), F.min(closing)).alias("ends"))
+    own_slices = Window.partitionBy(*_VIEWER).orderBy("slice")
+    earlier = own_slices.rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        ends.select("slice", F.inline(F.array_compact("ends")))
+        .withColumn("best", F.min("best").over(earlier))
+        .where(F.col("best").isNotNull())
+        .select(
+            *_VIEWER,
+            "slice",
+            "best.event_id",
+            "best.publisher_id",
+            (-F.col("best.age")).alias("time"),
+            F.lit(False).alias("is_click"),
+        )
+    )

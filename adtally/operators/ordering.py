@@ -6,10 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.numbers import whole_quotient
 from adtally.scratch import checkpoint, stage
 
-_CUTS_PER_SHUFFLE_PARTITION = 32
-
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``position``: each row's place from 1 by ``order_by``, in its group if there are groups.
@@ -45,31 +44,11 @@ def with_previous(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return numbered.join(shifted, "position", "left").drop("position")
 
 
-def slice_groups(
-    rows: DataFrame, keys: Sequence[str], order: Column, rows_per_slice: int
-) -> DataFrame:
-    """Add ``slice``, which cuts large groups into consecutive stretches of ``order``.
+def slice_rows(rows: DataFrame, order_by: Sequence[Column | str], rows_per_slice: int) -> DataFrame:
+    """Add ``slice``, which cuts the rows into consecutive stretches of at most ``rows_per_slice``.
 
-    Cut points are drawn at random, as for a range partitioning, so a group gets slices in
-    proportion to its size and small groups nearly always stay whole. Every row is kept. Slices
-    count from 0, and ``slice`` is null in a group that is not cut.
+    Slice numbers rise along ``order_by``, with gaps. A window over a key and the slice stays small
+    however many rows the key has.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = rows.count()
-    wanted = min(total // rows_per_slice, partitions * _CUTS_PER_SHUFFLE_PARTITION)
-    if wanted == 0:
-        return rows.withColumn("slice", F.lit(None).cast("int"))
-
-    drawn = rows.select(*keys, order.alias("_cut")).sample(wanted / total, seed=0)
-    cuts = stage(drawn.groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-
-    # A binary search for the number of cuts at or before the row.
-    sliced = rows.join(cuts, list(keys), "left").withColumns(
-        {"_order": order, "slice": F.when(F.col("_cuts").isNotNull(), 0)}
-    )
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("slice") + (1 << bit)
-        passed = F.try_element_at("_cuts", further) <= F.col("_order")
-        sliced = sliced.withColumn("slice", F.when(passed, further).otherwise(F.col("slice")))
-    return sliced.drop("_cuts", "_order")
+    slice_number = whole_quotient(F.monotonically_increasing_id(), rows_per_slice)
+    return stage(rows.orderBy(*order_by).withColumn("slice", slice_number))

@@ -143,6 +143,6 @@ def _tables_side_by_side(store: Store) -> DataFrame:
             F.sum("spend").cast(AMOUNT).alias("hourly_spend"),
         )
     )
-    keys = store.daily.keys
-    days = store.daily.read().select(*keys, "impressions", "clicks", "total_spend", "unique_devices")
+    keys, figures = store.daily.keys, ["impressions", "clicks", "total_spend", "unique_devices"]
+    days = store.daily.read().select(*keys, *figures)
     return days.join(logged, keys, "left").join(hours, keys, "left")

@@ -17,7 +17,17 @@ from adtally.queries import (
     warehouse,
 )
 
-_MODULES = (applications, ingestion, rollups, reports, audience, streams, warehouse, storage, clicks)
+_MODULES = (
+    applications,
+    ingestion,
+    rollups,
+    reports,
+    audience,
+    streams,
+    warehouse,
+    storage,
+    clicks,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

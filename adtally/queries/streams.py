@@ -70,12 +70,12 @@ def stream_late_data(spark: SparkSession, folder: str, *, cut: datetime = BATCH_
     on_time = F.col("created_at") < instant(cut)
     published = []
     for arrivals in (events.where(on_time), events.where(~on_time)):
-        store.events.append(arrivals)
+        store.events.append(arrivals.select(*CAMPAIGN_FACTS.names))
         drain(maintain_daily(store), maintain_hourly(store))
         published.append(days_and_hours(store.daily.read(), store.hourly.read()))
 
     keys = ["grain", "campaign_id", "bucket_start"]
-    late = store.events.read().where(~on_time)
+    late = events.where(~on_time)
     restated = days_and_hours(campaign_daily(late), campaign_hourly(late)).select(*keys)
     before, after = published
     earlier = {name: f"{name}_before" for name in before.columns if name not in keys}

@@ -89,7 +89,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         changes = [{}] * 8 + [{"campaign_id": 7}, {"bid_price": "1"}, {"event_id": 5}]
         changes += [{"geo_region": ["coast"]}, {"extra": {"deep": [1]}}, {"created_at": "x"}]
         text = json.dumps(sent() | pick(changes), indent=pick([None, 2]), ensure_ascii=pick([0, 1]))
-        return pick([text] * 12 + [pick(DAMAGED), pick(DAMAGED), text[:-9], f"[{text}]", text + "x"])
+        broken = [pick(DAMAGED), pick(DAMAGED), text[:-9], f"[{text}]", text + "x"]
+        return pick([text] * 12 + broken)
 
     events = [stored(number) for number in range(1, 500)]
     events += [{**pick(events[:9]), "event_id": uid(number)} for number in range(500, 520)]
@@ -156,7 +157,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         return pick([None, date.min, date.max, *[date.fromisoformat(f"2025-{d}") for d in DAYS]])
 
     arrivals = [at(f"2025-11-{day} 12:00") for day in ("08", "09")]
-    payloads = [{"payload_id": 7 * n - 50, "received_at": pick(arrivals), **sent()} for n in range(300)]
+    payloads = [
+        {"payload_id": 7 * n - 50, "received_at": pick(arrivals), **sent()} for n in range(300)
+    ]
     for row, price in zip(payloads, ["nan", "inf", "-inf"]):
         row["bid_price"] = float(price)
 

@@ -59,7 +59,7 @@ def test_from_a_stream_to_the_warehouse_and_a_prediction(spark, store, inputs, t
 
 
 def test_filtered_pages_and_an_advertisers_campaigns(spark, store, tmp_path):
-    others = [event("2026-02-28", campaign_id="early"), event(campaign_id="", content_type="mobile")]
+    others = [event("2026-02-28", campaign_id="old"), event(campaign_id="", content_type="mobile")]
     listed = [event(campaign_id=name, advertiser_id=name) for name in "cab"]
     store.events.append(events_frame(spark, *listed, *others))
     page, own = str(tmp_path / "page"), str(tmp_path / "own")
@@ -67,7 +67,7 @@ def test_filtered_pages_and_an_advertisers_campaigns(spark, store, tmp_path):
     main(["campaigns", store.root, *filters, "--offset", "1", "--limit", "9", "--parquet", page])
     assert rows(spark.read.parquet(page), "position", "campaign_id") == [(2, "b"), (3, "c")]
     main(["advertiser", store.root, "acme", "--parquet", own])
-    assert rows(spark.read.parquet(own), "campaign_id") == [("",), ("early",)]
+    assert rows(spark.read.parquet(own), "campaign_id") == [("",), ("old",)]
 
 
 def test_from_a_database_and_back(spark, store):

@@ -9,7 +9,7 @@ from adtally.operators import estimates, key_filter
 from adtally.operators.attribution import attribute_clicks
 from adtally.operators.audiences import publisher_overlap
 from adtally.operators.key_filter import KeyFilter
-from adtally.operators.ordering import number_rows, slice_groups
+from adtally.operators.ordering import number_rows, slice_rows
 from adtally.operators.quantiles import exact_percentiles
 from adtally.queries import expected_sql
 from adtally.queries.catalog import QUERIES
@@ -63,14 +63,14 @@ def test_rows_are_numbered_across_partitions(spark):
 
 def test_a_dominant_group_is_cut_into_ordered_slices_without_losing_a_row(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
-    sliced = slice_groups(spark.range(6000).select(key, "id"), ["key"], F.col("id"), 100)
+    sliced = slice_rows(spark.range(6000).select(key, "id"), ["key", "id"], 100)
     assert sliced.count() == 6000
     slices = [row[1] for row in rows(sliced.where("key = -1"), "id", "slice")]
     assert slices == sorted(slices)
-    assert max(map(slices.count, set(slices))) < len(slices) / 3
+    assert max(map(slices.count, set(slices))) <= 100
 
 
-@pytest.mark.parametrize("rows_per_slice", [1, 25])
+@pytest.mark.parametrize("rows_per_slice", [1, 3, 25])
 def test_attribution_carries_impressions_across_slices(spark, awkward, rows_per_slice):
     attributed = attribute_clicks(read_events(spark, awkward), rows_per_slice)
     assert_same_table(attributed.toArrow(), run_sql(awkward, expected_sql("click_attribution")))

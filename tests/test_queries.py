@@ -2,18 +2,20 @@
 
 import json
 import math
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from functools import cache
+from pathlib import Path
 
 import pytest
 
 from adtally.queries import expected_sql
 from adtally.queries.catalog import QUERIES
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, dicts, run_sql, write_dataset
+from tests.support import assert_same_table, run_sql, write_dataset
 
 # Queries whose result is stated under another name, with the columns that it leaves open.
 RESTATED_AS = {
@@ -46,6 +48,13 @@ INEXACT = {
 HELD_OUT = "event_time >= TIMESTAMPTZ '2025-11-07 00:00:00Z'"
 
 
+def area_under_curve(clicks: list[float], others: list[float]) -> float:
+    """How often a click scores above another event, with ties counting half."""
+    others = sorted(others)
+    wins = sum(bisect_left(others, score) + bisect_right(others, score) for score in clicks) / 2
+    return wins / len(clicks) / len(others)
+
+
 @pytest.fixture(scope="module")
 def folders(sample, tmp_path_factory) -> dict[str, str]:
     return {
@@ -195,7 +204,8 @@ def test_every_feature_has_an_importance(query, sql):
         SELECT DISTINCT name || '=' || value, name
         FROM (UNPIVOT ad_events ON content_type, device_type, geo_region)""")
     numeric = [("bid_price", "bid_price"), ("hour_of_day", "hour_of_day")]
-    assert sorted((r["feature"], r["source_column"]) for r in result) == sorted(categories + numeric)
+    features = [(row["feature"], row["source_column"]) for row in result]
+    assert sorted(features) == sorted(categories + numeric)
     assert min(row["importance"] for row in result) >= 0
     assert sum(row["importance"] for row in result) == pytest.approx(1 if categories else 0)
 
@@ -224,12 +234,26 @@ def test_scorecard_agrees_with_the_held_out_scores(query, sql):
     others = [row["click_probability"] for row in scored if not row["label"]]
     assert (card["total_events"], card["clicks"]) == (len(scored), len(clicks))
     if scored:
-        wins = sum((c > o) + (c == o) / 2 for c in clicks for o in others)
         loss = -sum(map(math.log, clicks)) - sum(math.log(1 - chance) for chance in others)
-        assert card["roc_auc"] == pytest.approx(wins / len(clicks) / len(others))
+        assert card["roc_auc"] == pytest.approx(area_under_curve(clicks, others))
         assert card["log_loss"] == pytest.approx(loss / len(scored))
 
 
+def test_on_unseen_days_the_model_keeps_up_with_the_best_single_feature(spark, sample):
+    largest = str(Path(sample).with_name("sf0.1"))
+    by_content = run_sql(
+        largest,
+        f"""
+        SELECT event_type = 'click' AS clicked, share FROM ad_events JOIN (
+            SELECT content_type, avg((event_type = 'click')::INT) AS share
+            FROM ad_events WHERE NOT {HELD_OUT} GROUP BY 1
+        ) USING (content_type) WHERE {HELD_OUT}""",
+    ).to_pylist()
+    sides = [[r["share"] for r in by_content if r["clicked"] == side] for side in (True, False)]
+    card = QUERIES["click_model_scorecard"](spark, largest).first()
+    assert card.roc_auc >= area_under_curve(*sides) - 0.02
+
+
 def test_calibration_bands_sum_up_the_held_out_scores(query):
     bands = defaultdict(list)
     for row in query("click_model_holdout"):

@@ -72,7 +72,8 @@ def test_hours_are_half_open_and_sparse_also_before_1970(spark):
 def test_a_local_day_follows_the_end_of_summer_time(spark):
     times = ["11-02 03:59:59", "11-02 04:00", "11-03 04:59:59", "11-03 05:00"]
     events = events_frame(spark, *[event(f"2025-{time}") for time in times])
-    assert rows(rollups.campaign_daily(events, "America/New_York"), "event_date", "impressions") == [
+    local_days = rollups.campaign_daily(events, "America/New_York")
+    assert rows(local_days, "event_date", "impressions") == [
         (date(2025, 11, 1), 1),
         (date(2025, 11, 2), 2),
         (date(2025, 11, 3), 1),
@@ -110,4 +111,5 @@ def test_omitted_measures_count_as_zero(spark):
     events = events_frame(spark, event())
     daily = rollups.campaign_daily(events).select("campaign_id", "event_date")
     hourly = rollups.campaign_hourly(events).drop("spend").withColumn("clicks", F.lit(2**31))
-    assert rows(rollup_violations(daily, hourly)) == [("hour", "spring", at("10:00"), "count_range")]
+    broken = rows(rollup_violations(daily, hourly))
+    assert broken == [("hour", "spring", at("10:00"), "count_range")]
