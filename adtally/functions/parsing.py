@@ -3,6 +3,8 @@
 Each gives null for a value that breaks its rule. Nothing is trimmed or guessed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ _LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\
 _OFFSET = r"(?:Z|[+-](?:0\d|1[0-5]):[0-5]\d)"
 _UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 
+# The field of :func:`json_members` that tells of members which no variant could hold.
+LOST = "_lost"
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
@@ -34,6 +41,30 @@ def parse_uuid(text: Column) -> Column:
     return F.when(_matches(text, _UUID), F.lower(text))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one well-formed JSON object. No value is built to find out.
+
+    Spark's parser stops after the first value and would overlook whatever follows. The text is
+    therefore read as the first element of an array whose second element carries the text's own
+    hash, which the parser only reaches if nothing stands in between.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    elements = F.from_json(sealed, "array<struct<_seal: string>>", _STRICT_JSON)
+    return text.rlike(r"\A\s*\{") & F.equal_null(F.get(elements, 1)["_seal"], seal)
+
+
+def json_members(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the named members as variants, or null unless ``text`` is a JSON object.
+
+    An absent member is null. So is one that no variant can hold, such as an object with a repeated
+    key, but then the field :data:`LOST` is not null.
+    """
+    schema = ", ".join([*(f"{name} variant" for name in names), f"{LOST} string"])
+    members = F.from_json(text, schema, {"columnNameOfCorruptRecord": LOST})
+    return F.when(is_json_object(text), members)
+
+
 def json_string(variant: str) -> Column:
     """The text of a variant column if it is a JSON string. Nothing else converts to binary."""
     return F.expr(f"CAST(try_cast({variant} AS BINARY) AS STRING)")

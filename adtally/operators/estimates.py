@@ -13,6 +13,9 @@ SKETCH_LOG_SIZE = 12
 # Estimated quantiles are within 1 / QUANTILE_ACCURACY of the wanted rank.
 QUANTILE_ACCURACY = 1000
 
+# At most one in this many hash buckets can be heavy, and so have its devices counted one by one.
+_BUCKETS_PER_HEAVY_DEVICE = 8
+
 
 def _device_sketch() -> Column:
     # Sketches ignore empty text, which is a device id like any other, so they are fed hashes.
@@ -65,13 +68,16 @@ def price_quantiles(events: DataFrame) -> DataFrame:
 def heavy_devices(events: DataFrame, one_in: int = 1000) -> DataFrame:
     """The devices that carry more than one in ``one_in`` of all events, with their counts.
 
-    A first scan keeps ``one_in`` counters per task and cannot miss such a device. A second one
-    counts only those candidates, so the bulk of the devices is never shuffled.
+    A first scan counts events in a fixed number of buckets by the hash of their device. Such a
+    device makes its bucket heavy too, so none is missed. A second scan counts only the devices of
+    the heavy buckets, and the bulk of the devices is never shuffled.
     """
-    total = events.count()
-    candidates = events.freqItems(["device_id"], 1 / one_in).first()[0]
+    bucket = F.pmod(F.xxhash64("device_id"), F.lit(one_in * _BUCKETS_PER_HEAVY_DEVICE))
+    sizes = dict(events.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    heavy = [number for number, size in sizes.items() if size * one_in > total]
     return (
-        events.where(F.col("device_id").isin(candidates))
+        events.where(bucket.isin(heavy))
         .groupBy("device_id")
         .agg(F.count("*").alias("estimated_events"))
         .where(F.col("estimated_events") * one_in > total)

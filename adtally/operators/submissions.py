@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import JSON_TIME_OPTIONS
 from adtally.functions.identifiers import digest_uuid, name_digest
-from adtally.functions.parsing import json_number, json_string
+from adtally.functions.parsing import LOST, json_members, json_number, json_string
 from adtally.operators.validation import CHECKED_FIELDS, check_fields, fault_map
 from adtally.schemas import ORIGIN_FIELDS, PRODUCER_FIELDS
 
 _ID_NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "urn:adtally:event")
 _UNREADABLE = "body: unreadable"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_valid() -> Column:
@@ -108,22 +107,8 @@ def _check_json(rows: DataFrame, members: Sequence[str]) -> DataFrame:
     for name in members:
         member = f"object.{name}"
         values[name] = json_number(member) if name == "bid_price" else json_string(member)
-        mistyped[name] = f"isnull({name}) AND isnotnull({member}) AND NOT is_variant_null({member})"
-    fields = _with_json_object(rows, members).withColumns(values)
+        was_sent = f"if(isnull({member}), isnotnull(object.{LOST}), NOT is_variant_null({member}))"
+        mistyped[name] = f"isnull({name}) AND {was_sent}"
+    fields = rows.withColumn("object", json_members(F.col("body"), members)).withColumns(values)
     problems = F.when(F.isnull("object"), _UNREADABLE).otherwise(F.col("problems"))
     return check_fields(fields, F.col("body"), mistyped).withColumn("problems", problems)
-
-
-def _with_json_object(rows: DataFrame, members: Sequence[str]) -> DataFrame:
-    """Add ``object``: the members as variants, or null unless ``body`` is one JSON object.
-
-    Spark's parser stops after the first value and would overlook whatever follows. The text is
-    therefore parsed as the first element of an array whose second element carries the text's own
-    hash, which the parser only reaches if nothing stands in between.
-    """
-    seal, seal_member = F.xxhash64("body"), members[0]
-    sealed = F.concat(F.lit("["), "body", F.lit(f',{{"{seal_member}":'), seal, F.lit("}]"))
-    schema = f"array<struct<{', '.join(f'{name}: variant' for name in members)}>>"
-    parsed = rows.withColumn("object", F.from_json(sealed, schema, _STRICT_JSON))
-    intact = F.get("object", 1)[seal_member].try_cast("long") == seal
-    return parsed.withColumn("object", F.when(intact, F.get("object", 0)))

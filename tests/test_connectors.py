@@ -12,7 +12,9 @@ from adtally.plans.refresh import refresh, refresh_touched_days
 from adtally.sources import json_reports, topic
 from adtally.sources.files import java_class
 from adtally.sources.jdbc import Database, JdbcTable, trial_database
+from adtally.sources.store import Store
 from adtally.streaming.ingest import consume_topic
+from adtally.streaming.publishing import publish_events
 from adtally.streaming.runner import drain
 from tests.support import at, column, event, events_frame, rows
 
@@ -106,6 +108,17 @@ def test_published_events_arrive_unchanged_and_once(spark, store, tmp_path):
     assert sorted(column(store.ingestion_log.read(), "status")) == ["skipped"] * 3 + ["success"] * 3
 
 
+def test_one_store_feeds_another_through_a_topic(spark, store, tmp_path):
+    folder, copy = topic.FolderTopic(spark, f"{tmp_path}/topic"), Store(spark, f"{tmp_path}/copy")
+    for arrivals in (EVENTS[:1], EVENTS[1:]):
+        store.events.append(events_frame(spark, *arrivals))
+        drain(publish_events(store.events.stream(), folder.publish, store.progress("publish")))
+    drain(consume_topic(copy, folder.subscribe()))
+    sent = events_frame(spark, *EVENTS).drop("created_at")
+    assert rows(copy.events.read(), *sent.columns) == rows(sent)
+    assert folder.read().count() == len(EVENTS)
+
+
 def test_messages_pass_through_the_columns_of_the_kafka_connector(spark):
     messages = encode_messages(events_frame(spark, *EVENTS))
     records = topic.to_kafka_records(messages).selectExpr(

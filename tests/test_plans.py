@@ -62,6 +62,7 @@ def test_checks_generate_no_method_too_long_for_the_jvm_to_compile(spark, sample
     assert 0 < max(map(int, sizes)) < 8000
 
 
-def test_a_message_is_parsed_once(spark, sample, capsys):
+def test_a_message_is_checked_once_and_its_members_are_parsed_once(spark, sample, capsys):
     QUERIES["message_decode"](spark, sample).explain("formatted")
-    assert capsys.readouterr().out.count("from_json") == 1
+    parsed_as = re.findall(r"from_json\((\w+)", capsys.readouterr().out)
+    assert parsed_as == ["ArrayType", "StructField"]
