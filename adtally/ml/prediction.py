@@ -1,27 +1,30 @@
 """Answering prediction requests, from a table or a stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.ml.features import CATEGORY_COLUMNS, NUMERIC_COLUMNS
 from adtally.ml.model import ClickModel
 
 
+def is_scorable() -> Column:
+    """Whether a request has all its features, a finite price and an hour from 0 to 23."""
+    scorable = (F.abs("bid_price") < float("inf")) & F.col("hour_of_day").between(0, 23)
+    for name in CATEGORY_COLUMNS:
+        scorable &= F.col(name).isNotNull()
+    return scorable
+
+
 def answer_requests(model: ClickModel, requests: DataFrame) -> DataFrame:
     """One answer per request: ``scored``, or ``rejected`` with null scores.
 
-    A request is rejected if a feature is missing, the price is not finite or the hour is not 0 to
-    23. An unknown category is scored as none of the known ones.
+    See :func:`is_scorable` for what is rejected. An unknown category counts as none of the known.
 
     ``click_probability`` is the share of clicks among events like this one. ``predicted_ctr`` turns
     it into clicks per impression: the odds of a click, divided by the share of impressions among
     the training events that were not clicks.
     """
-    usable = F.abs("bid_price") < float("inf")
-    usable &= F.col("hour_of_day").between(0, 23)
-    for name in CATEGORY_COLUMNS:
-        usable &= F.col(name).isNotNull()
-
+    usable = is_scorable()
     # Rejected requests pass through the model too, with harmless numbers, to keep this one scan.
     harmless = {name: F.when(usable, F.col(name)).otherwise(0) for name in NUMERIC_COLUMNS}
     scored = model.score(requests.withColumns({"usable": usable, **harmless}))

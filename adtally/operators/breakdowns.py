@@ -1,9 +1,9 @@
-"""Delivery broken down by publisher, advertiser and day."""
+"""Delivery broken down by publisher, advertiser, event type and day."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.measures import click_rate, delivery, summed_delivery
+from adtally.functions.measures import click_rate, delivery, is_impression, summed_delivery
 from adtally.functions.numbers import ratio, to_cents
 from adtally.operators.reports import for_campaign
 from adtally.schemas import AMOUNT
@@ -69,6 +69,32 @@ def advertiser_campaigns(events: DataFrame, advertiser_id: str | None = None) ->
     ).join(advertisers, "advertiser_id")
 
 
+def campaign_funnel(events: DataFrame) -> DataFrame:
+    """Each campaign's way from bids to clicks, and what its impressions cost.
+
+    The rollups' spend adds up the per-thousand price of every event. ``media_cost`` is what an
+    invoice would show: a thousandth of the price of each impression. Like the click rate,
+    ``impressions_per_bid`` compares counts without matching events up, so it can exceed 1.
+    """
+    totals = events.groupBy("campaign_id").agg(
+        F.count_if(F.col("event_type") == "bid").alias("bids"),
+        *delivery(),
+        F.sum(F.when(is_impression(), F.col("bid_price")).otherwise(0)).alias("paid"),
+    )
+    return totals.select(
+        "campaign_id",
+        "bids",
+        "impressions",
+        "clicks",
+        ratio(F.col("impressions"), F.col("bids")).alias("impressions_per_bid"),
+        click_rate().alias("ctr"),
+        to_cents(F.col("spend")).alias("total_spend"),
+        to_cents(F.col("paid") / 1000).alias("media_cost"),
+        ratio(F.col("paid"), F.col("impressions")).alias("cost_per_thousand"),
+        ratio(F.col("paid"), F.col("clicks") * 1000).alias("cost_per_click"),
+    )
+
+
 def top_campaigns_daily(daily: DataFrame, count: int = 10) -> DataFrame:
     """Each day's ``count`` highest spenders, with their share and the change from the day before.
 

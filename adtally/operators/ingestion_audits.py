@@ -1,4 +1,4 @@
-"""Checks on the ingestion log: is it complete, is it true, and is the consumer healthy?"""
+"""Checks on ingestion: is its log complete and true, and are consumer and producers healthy?"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,14 +101,33 @@ def ingestion_health(log: DataFrame) -> DataFrame:
     kinds = log.groupBy(*keys, "status", error).count()
 
     rows = {status: sum_where(F.col("status") == status, "count") for status in STATUSES}
-    rarity = F.when(F.col("error").isNotNull(), F.struct(-F.col("count"), "error"))
     return kinds.groupBy("kafka_partition", "processed_hour").agg(
         F.sum("count").alias("log_rows"),
         *[count.alias(f"{status}_rows") for status, count in rows.items()],
         ratio(rows["failed"], F.sum("count")).alias("failure_rate"),
-        F.min(rarity)["error"].alias("top_error"),
+        _most_frequent("error").alias("top_error"),
     )
 
 
+def rejections_by_publisher(submissions: DataFrame) -> DataFrame:
+    """How much of what each publisher sends is rejected, and with what problems most often.
+
+    Submissions that name no publisher are counted under null.
+    """
+    kinds = submissions.groupBy("publisher_id", "problems").count()
+    rejected = sum_where(F.col("problems").isNotNull(), "count")
+    return kinds.groupBy("publisher_id").agg(
+        F.sum("count").alias("submitted"),
+        rejected.alias("rejected"),
+        ratio(rejected, F.sum("count")).alias("rejection_rate"),
+        _most_frequent("problems").alias("top_problems"),
+    )
+
+
+def _most_frequent(text: str) -> Column:
+    """The non-null ``text`` with the highest ``count``; ties go to the lowest text."""
+    return F.min(F.when(F.col(text).isNotNull(), F.struct(-F.col("count"), text)))[text]
+
+
 def _positions(log: DataFrame) -> DataFrame:
     return log.select("kafka_partition", F.col("kafka_offset").alias("offset")).dropna()

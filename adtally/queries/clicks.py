@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import instant
-from adtally.ml import evaluation, features
+from adtally.ml import drift, evaluation, features
 from adtally.ml.prediction import answer_requests
 from adtally.ml.registry import ModelRegistry
 from adtally.ml.training import Boosting, train_click_model, train_on_cells
@@ -66,6 +66,12 @@ def click_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return _registry_with_model(read_events(spark, folder), "v1").load().feature_importance()
 
 
+def click_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the prediction requests is from that of the training events."""
+    requests = read_table(spark, folder, "prediction_requests")
+    return drift.feature_drift(read_events(spark, folder), requests)
+
+
 def click_model_retrain(
     spark: SparkSession, folder: str, *, cut: datetime = BATCH_CUT
 ) -> DataFrame:

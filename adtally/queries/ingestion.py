@@ -141,6 +141,12 @@ def ingestion_health(spark: SparkSession, folder: str) -> DataFrame:
     return ingestion_audits.ingestion_health(read_table(spark, folder, "consumer_log"))
 
 
+def publisher_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Each publisher's share of rejected payloads and its most frequent problems."""
+    checked = submissions.from_payloads(read_table(spark, folder, "event_payloads"))
+    return ingestion_audits.rejections_by_publisher(checked)
+
+
 def arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How late each publisher's events arrive."""
     return event_quality.arrival_lag(read_events(spark, folder))

@@ -100,6 +100,11 @@ def advertiser_campaigns(
     return breakdowns.advertiser_campaigns(read_events(spark, folder), advertiser_id)
 
 
+def campaign_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Each campaign's bids, impressions and clicks, with the real cost of its impressions."""
+    return breakdowns.campaign_funnel(read_events(spark, folder))
+
+
 def top_campaigns_daily(spark: SparkSession, folder: str, *, count: int = 10) -> DataFrame:
     """Each day's highest-spending campaigns."""
     return breakdowns.top_campaigns_daily(campaign_daily(read_events(spark, folder)), count)

@@ -3,7 +3,7 @@
 import json
 import math
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
@@ -32,6 +32,7 @@ INEXACT = {
     "approx_price_quantiles",
     "approx_reach_merge",
     "campaign_expected_clicks",
+    "click_feature_drift",
     "click_feature_importance",
     "click_model_calibration",
     "click_model_holdout",
@@ -46,6 +47,8 @@ INEXACT = {
 }
 
 HELD_OUT = "event_time >= TIMESTAMPTZ '2025-11-07 00:00:00Z'"
+SCORABLE = """content_type || device_type || geo_region IS NOT NULL
+    AND isfinite(bid_price) AND hour_of_day BETWEEN 0 AND 23"""
 
 
 def area_under_curve(clicks: list[float], others: list[float]) -> float:
@@ -180,11 +183,8 @@ def test_trained_model_scores_every_event_by_its_features_alone(query, sql):
 
 def test_table_and_stream_give_each_request_the_same_answer(query, sql):
     answers = sorted(query("click_predict"), key=lambda row: row["request_id"])
-    assert [(row["request_id"], row["status"]) for row in answers] == sql("""
-        SELECT request_id, if(
-            content_type || device_type || geo_region IS NOT NULL
-                AND isfinite(bid_price) AND hour_of_day BETWEEN 0 AND 23,
-            'scored', 'rejected')
+    assert [(row["request_id"], row["status"]) for row in answers] == sql(f"""
+        SELECT request_id, if({SCORABLE}, 'scored', 'rejected')
         FROM prediction_requests ORDER BY request_id""")
     scores = [tuple(row.values())[2:] for row in answers if row["status"] == "scored"]
     assert all(0 <= chance <= 1 and rate >= 0 and name == "v1" for chance, rate, name in scores)
@@ -210,6 +210,21 @@ def test_every_feature_has_an_importance(query, sql):
     assert sum(row["importance"] for row in result) == pytest.approx(1 if categories else 0)
 
 
+def test_drift_compares_the_values_of_events_and_requests(query, sql):
+    level = "sign(bid_price) * ceil(8 * (log2(abs(bid_price::DOUBLE) + 0.01) - log2(0.01)))"
+    shared = f"content_type, device_type, geo_region, {level}"
+    events = sql(f"SELECT {shared}, hour(timezone('UTC', event_time)) FROM ad_events")
+    requests = sql(f"SELECT {shared}, hour_of_day FROM prediction_requests WHERE {SCORABLE}")
+    features = ["content_type", "device_type", "geo_region", "bid_price", "hour_of_day"]
+    result = {row.pop("feature"): tuple(row.values()) for row in query("click_feature_drift")}
+    for feature, *sides in zip(features, zip(*events), zip(*requests)):
+        seen, asked = map(Counter, sides)
+        unseen = sum(asked[value] for value in asked.keys() - seen.keys())
+        gaps = [abs(seen[v] / len(events) - asked[v] / len(requests)) for v in seen | asked]
+        assert result.pop(feature) == pytest.approx((len(requests), unseen, sum(gaps) / 2))
+    assert not result
+
+
 def test_retraining_keeps_both_versions(query, sql):
     result = sorted(tuple(row.values()) for row in query("click_model_retrain"))
     assert [row[:-1] for row in result] == sql("""
