@@ -146,7 +146,8 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract a store's new events, then load, rebuild, archive and retrain."""
     until = datetime.now(UTC) - timedelta(minutes=options.settle_minutes)
     events = Store(spark, options.store).events.read()
-    run_warehouse(Warehouse(spark, options.warehouse), events, options.tasks, until)
+    warehouse = Warehouse(spark, options.warehouse, options.id_window)
+    run_warehouse(warehouse, events, options.tasks, until)
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -240,9 +241,11 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--version", help="by default the current one")
 
     query = command("query", _query, "folder")
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:28}{q.__doc__.splitlines()[0]}" for name, q in QUERIES.items())
 
-    for ingesting in (batch, stream):
+    for ingesting in (batch, stream, warehouse):
         ingesting.add_argument(
             "--id-window", type=_days, metavar="DAYS", help="how far to look for a repeated id"
         )

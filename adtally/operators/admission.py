@@ -28,9 +28,11 @@ def sharing_ids(stored: DataFrame, batch: DataFrame, batch_size: int) -> DataFra
     return candidates.join(hashes.distinct(), same_hash, "left_semi")
 
 
-def not_yet_stored(batch: DataFrame, stored: DataFrame, folder: str | None = None) -> DataFrame:
+def not_yet_stored(
+    batch: DataFrame, stored: DataFrame, batch_size: int, folder: str | None = None
+) -> DataFrame:
     """The events of ``batch`` whose id ``stored`` lacks. The clashes are staged in ``folder``."""
-    taken = sharing_ids(stored.select("event_id"), batch, batch.count()).distinct()
+    taken = sharing_ids(stored.select("event_id"), batch, batch_size).distinct()
     return batch.join(stage(taken, folder), "event_id", "left_anti")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adtally.functions.clock import Span, now_or
 from adtally.functions.identifiers import task_and_row
 from adtally.operators import submissions
-from adtally.operators.admission import judge_ids
+from adtally.operators.admission import judge_ids, not_yet_stored
 from adtally.operators.ingestion_audits import logged_offsets
 from adtally.operators.submissions import is_valid
 from adtally.schemas import ORIGIN_FIELDS
@@ -48,7 +48,8 @@ def append_payloads(
 
     ``now`` becomes their ``created_at``; by default it is the time of writing.
     """
-    return _ingest(store, submissions.from_payloads(payloads, source), FEED_ORDER, now)
+    checked = submissions.from_payloads(_spread(payloads, "payload_id"), source)
+    return _ingest(store, checked, FEED_ORDER, now)
 
 
 def consume_messages(store: Store, messages: DataFrame, now: datetime | None = None) -> Receipt:
@@ -58,13 +59,21 @@ def consume_messages(store: Store, messages: DataFrame, now: datetime | None = N
 
 def insert_manually(store: Store, requests: DataFrame, now: datetime | None = None) -> Receipt:
     """Store hand-submitted events under fresh ids, and log each as ``manual``."""
-    checked = submissions.from_manual_requests(requests)
+    checked = submissions.from_manual_requests(_spread(requests, "request_id"))
     return _ingest(store, checked, FEED_ORDER, now, _manual_entries)
 
 
+def load_events(store: Store, events: DataFrame) -> None:
+    """Append, as they are, those events of another log whose id the store lacks."""
+    size, happened = events.agg(F.count("*"), Span.aggregate("event_time")).first()
+    stored = store.possible_holders(Span(*happened))
+    with workspace(store.spark) as folder:
+        store.events.append(not_yet_stored(events, stored, size, folder))
+
+
 def screen_payloads(store: Store, payloads: DataFrame, source: str = "feed") -> DataFrame:
     """Quarantine the invalid payloads and return the valid ones, typed, without storing them."""
-    batch = _Batch.of(submissions.from_payloads(payloads, source))
+    batch = _Batch.of(submissions.from_payloads(_spread(payloads, "payload_id"), source))
     _quarantine(store, batch)
     return batch.rows.where(is_valid()).drop("problems", "original", "serial")
 
@@ -107,6 +116,11 @@ def resume_consumer(store: Store, messages: DataFrame, now: datetime | None = No
     )
 
 
+def _spread(rows: DataFrame, position: str) -> DataFrame:
+    """``rows`` in even tasks. Checking costs far more than moving, and a batch may be one file."""
+    return rows.hint("rebalance", position)
+
+
 @dataclass(frozen=True)
 class _Batch:
     """Submissions that are checked and written once, with the bounds of every lookup for them."""
@@ -187,9 +201,7 @@ def _possible_rivals(store: Store, batch: _Batch) -> DataFrame:
         # A derived id can only be there from an earlier attempt at the very same submission.
         earlier = store.events.during(batch.happened, adopted=False)
         return earlier.where(batch.received.contains("received_at"))
-    if store.id_window is None:
-        return store.events.read()
-    return store.events.during(batch.happened.widened(store.id_window))
+    return store.possible_holders(batch.happened)
 
 
 def _quarantine(store: Store, batch: _Batch) -> None:

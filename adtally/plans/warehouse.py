@@ -9,7 +9,7 @@ only those of its batch, which gives the same tables and model without reading t
 """
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,10 @@ from adtally.ml.features import CELL_COLUMNS, count_cells
 from adtally.ml.registry import ModelRegistry
 from adtally.ml.training import train_on_cells
 from adtally.operators import rollups
-from adtally.operators.admission import missing_from, not_yet_stored
+from adtally.operators.admission import missing_from
 from adtally.operators.event_quality import without_copies
 from adtally.operators.timeline import arrived_after, distinct_dates, latest
+from adtally.plans.ingest import load_events
 from adtally.plans.refresh import stamped
 from adtally.schemas import CLICK_CELLS, EVENTS
 from adtally.scratch import workspace
@@ -41,8 +42,8 @@ Days = Collection[str] | None
 class Warehouse(Store):
     """A store that is fed from another event log, with its extracts, archive and models."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, id_window: timedelta | None = None):
+        super().__init__(spark, root, id_window)
         self.extracts = Extracts(spark, f"{self.root}/extracts")
         self.archive = Archive(spark, f"{self.root}/archive")
         self.models = ModelRegistry(spark, f"{self.root}/models")
@@ -63,12 +64,6 @@ class Warehouse(Store):
         return without_copies(events.select(*EVENTS.names), folder)
 
 
-def load_events(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Append those events of ``batch`` whose id the warehouse lacks."""
-    with workspace(warehouse.spark) as folder:
-        warehouse.events.append(not_yet_stored(batch, warehouse.events.read(), folder))
-
-
 def rebuild_reports(
     store: Store, events: DataFrame, now: datetime | None = None, days: Days = None
 ) -> None:

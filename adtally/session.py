@@ -21,10 +21,8 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Every batch runs the same few hundred pieces of generated code. With room for all of them and
-    # one class loader for all streams, each is compiled once.
+    # Every batch runs the same few hundred pieces of generated code; this keeps them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # How many blocks, in any thread, currently rely on each default of a session.

@@ -32,7 +32,7 @@ class Archive:
         day = utc_date("event_time")
         with workspace(self.spark) as folder:
             if self._days() and not (around := self._around(events)).isEmpty():
-                events = not_yet_stored(events, around, folder)
+                events = not_yet_stored(events, around, events.count(), folder)
             rows = events.select(*EVENTS.names, *[of(day).alias(n) for n, of in _FOLDERS.items()])
             write_parquet(rows, self.path, list(_FOLDERS))
 

@@ -8,10 +8,12 @@ from pyspark.sql.types import StructField, StructType
 from adtally.session import defaulting
 from adtally.sources import files
 
-_WRITE_SETTINGS = {
-    # The default encoding has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A small batch for many folders spends its time opening files; let several tasks share that.
+# The default encoding has no statistics, so time filters could not skip row groups.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# A small batch for many folders spends its time opening files; let several tasks share that.
+_PARTITIONED_WRITE_SETTINGS = {
+    **_WRITE_SETTINGS,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
@@ -60,7 +62,8 @@ def write_parquet(
     over as many tasks as its size calls for. ``sort_by`` orders the rows of each file, so that
     filters on those columns can skip row groups.
     """
-    with defaulting(rows.sparkSession, _WRITE_SETTINGS):
+    settings = _PARTITIONED_WRITE_SETTINGS if partition_by else _WRITE_SETTINGS
+    with defaulting(rows.sparkSession, settings):
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
         if sort_by:

@@ -76,6 +76,12 @@ class Store:
         events = self.events.during(Span.half_open(start, end)).select(*schemas.EVENTS.names)
         return for_campaign(events, campaign_id)
 
+    def possible_holders(self, happened: Span) -> DataFrame:
+        """The part of the event log that may hold the ids of events that ``happened`` then."""
+        if self.id_window is None:
+            return self.events.read()
+        return self.events.during(happened.widened(self.id_window))
+
     def reserve_log_ids(self, count: int) -> int:
         """Set aside ``count`` consecutive ids for the ingestion log and return the first."""
         reservations = Journal(self.spark, self.progress("log_ids"))

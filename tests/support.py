@@ -119,7 +119,9 @@ def damage(folder: Path) -> None:
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
+    """Run ``statement`` on the folder's tables, in a time zone that it must not depend on."""
     with duckdb.connect() as database:
+        database.sql("SET TimeZone = 'America/St_Johns'")
         for name in TABLES:
             database.read_parquet(table_path(folder, name)).create_view(name)
         return database.sql(statement).to_arrow_table()

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -100,6 +101,15 @@ def test_a_later_run_restates_its_own_days_and_reads_no_others(spark, warehouse)
     assert [warehouse.models.load(name).trained_on.events for name in ("v1", "v2")] == [3, 4]
 
 
+def test_with_an_id_window_a_load_reads_only_the_days_around_its_batch(spark, warehouse):
+    run_warehouse(warehouse, events_frame(spark, LATE), ["load"])
+    damage(Path(warehouse.events.path, "utc_date=2026-02-01"))
+    windowed = Warehouse(spark, warehouse.root, id_window=timedelta(days=1))
+    resent = {**LOADED, "created_at": at("12:00")}
+    run_warehouse(windowed, events_frame(spark, FRESH, resent), ["load"])
+    assert campaigns(warehouse.events.on_dates(["2026-03-01"])) == ["fresh", "loaded", "loaded"]
+
+
 def test_a_repair_takes_missed_events_through_all_tasks_and_leaves_the_mark(spark, warehouse):
     events = events_frame(spark, LOADED, MISSED, FRESH)
     repair_warehouse(warehouse, events)
