@@ -10,7 +10,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import is_impression
@@ -93,32 +93,44 @@ def plan_publishers(events: DataFrame, steps: int = 5) -> DataFrame:
         .groupBy("advertiser_id", F.sort_array("publishers").alias("publishers"))
         .agg(F.count("*").alias("devices"))
     )
-    unreached, choices = cohorts, []
-    for step in range(1, steps + 1):
-        gains = (
-            unreached.withColumn("publisher_id", F.explode("publishers"))
-            .groupBy("advertiser_id", "publisher_id")
-            .agg(F.sum("devices").alias("gain"))
-        )
-        chosen = stage(
-            gains.groupBy("advertiser_id").agg(
-                F.lit(step).alias("step"),
-                F.min_by("publisher_id", F.struct(-F.col("gain"), "publisher_id")).alias("choice"),
-                F.max("gain").alias("added_devices"),
+    plans = [
+        stage(
+            cohorts.groupBy("advertiser_id").agg(
+                F.sum("devices").alias("total_devices"),
+                F.lit(0).alias("covered_devices"),
+                F.array().cast("array<string>").alias("chosen"),
             )
         )
-        choices.append(chosen)
-        unreached = (
-            unreached.join(chosen, "advertiser_id")
-            .where(~F.array_contains("publishers", F.col("choice")))
-            .select(*cohorts.columns)
-        )
+    ]
+    for _step in range(steps):
+        plans.append(stage(_extended(plans[-1], cohorts)))
+    return reduce(lambda earlier, later: earlier.union(later), plans[1:]).select(
+        "advertiser_id",
+        F.size("chosen").alias("step"),
+        F.element_at("chosen", -1).alias("publisher_id"),
+        "added_devices",
+        "covered_devices",
+        "total_devices",
+    )
 
-    totals = cohorts.groupBy("advertiser_id").agg(F.sum("devices").alias("total_devices"))
-    so_far = Window.partitionBy("advertiser_id").orderBy("step")
-    return (
-        reduce(lambda earlier, later: earlier.union(later), choices)
-        .withColumnRenamed("choice", "publisher_id")
-        .withColumn("covered_devices", F.sum("added_devices").over(so_far))
-        .join(totals, "advertiser_id")
+
+def _extended(plans: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Those ``plans`` that a further publisher can improve, each with the best one added."""
+    gains = (
+        cohorts.join(plans, "advertiser_id")
+        .where(~F.arrays_overlap("publishers", "chosen"))
+        .withColumn("publisher_id", F.explode("publishers"))
+        .groupBy("advertiser_id", "publisher_id")
+        .agg(F.sum("devices").alias("gain"))
+    )
+    best = gains.groupBy("advertiser_id").agg(
+        F.min_by("publisher_id", F.struct(-F.col("gain"), "publisher_id")).alias("choice"),
+        F.max("gain").alias("gain"),
+    )
+    return plans.join(best, "advertiser_id").select(
+        "advertiser_id",
+        "total_devices",
+        F.col("gain").alias("added_devices"),
+        (F.col("covered_devices") + F.col("gain")).alias("covered_devices"),
+        F.array_append("chosen", F.col("choice")).alias("chosen"),
     )

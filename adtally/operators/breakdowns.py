@@ -51,7 +51,7 @@ def advertiser_campaigns(events: DataFrame, advertiser_id: str | None = None) ->
         campaigns.groupBy("advertiser_id")
         .agg(F.count("*").alias("advertiser_campaigns"), *summed_delivery())
         .select(
-            "advertiser_id",
+            F.col("advertiser_id").alias("owner"),
             "advertiser_campaigns",
             F.col("impressions").alias("advertiser_impressions"),
             F.col("clicks").alias("advertiser_clicks"),
@@ -59,14 +59,17 @@ def advertiser_campaigns(events: DataFrame, advertiser_id: str | None = None) ->
             to_cents(F.col("spend")).alias("advertiser_spend"),
         )
     )
-    return campaigns.select(
+    own_figures = campaigns.select(
         "advertiser_id",
         "campaign_id",
         "impressions",
         "clicks",
         click_rate().alias("ctr"),
         to_cents(F.col("spend")).alias("total_spend"),
-    ).join(advertisers, "advertiser_id")
+    )
+    # A null-safe join does not reuse the partitioning of the totals. With a shuffle of its own on
+    # each side, adaptive execution can split a dominant advertiser.
+    return own_figures.join(advertisers, F.equal_null("advertiser_id", "owner")).drop("owner")
 
 
 def campaign_funnel(events: DataFrame) -> DataFrame:

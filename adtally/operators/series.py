@@ -55,26 +55,23 @@ def filled_hourly_series(hourly: DataFrame, campaign_id: str | None = None) -> D
     )
 
 
-def largest_campaigns(rollup: DataFrame, count: int) -> list[str]:
-    """The ``count`` campaigns with the most impressions; ties go to the lower id."""
+def largest_campaigns(rollup: DataFrame, count: int) -> list[str | None]:
+    """The ``count`` campaigns with the most impressions; ties go to the lower id.
+
+    If there are fewer campaigns, the remaining places hold ``None``.
+    """
     totals = rollup.groupBy("campaign_id").agg(F.sum("impressions").alias("impressions"))
     largest = totals.orderBy(F.desc("impressions"), "campaign_id").take(count)
-    return [row.campaign_id for row in largest]
+    return [row.campaign_id for row in largest] + [None] * (count - len(largest))
 
 
 def compare_campaigns(
-    hourly: DataFrame,
-    campaign_ids: Sequence[str | None] | None = None,
-    measure: str = "impressions",
-    count: int = 3,
+    hourly: DataFrame, campaign_ids: Sequence[str | None], measure: str = "impressions"
 ) -> DataFrame:
-    """Hourly series side by side: of ``campaign_ids``, or else of the ``count`` largest campaigns.
+    """The hourly series of ``campaign_ids`` side by side.
 
     A measure is null in an hour in which its campaign had no event.
     """
-    if campaign_ids is None:
-        largest = largest_campaigns(hourly, count)
-        campaign_ids = largest + [None] * (count - len(largest))
     totals, columns = [], []
     for place, campaign_id in enumerate(campaign_ids, 1):
         campaign = F.lit(campaign_id).cast("string")

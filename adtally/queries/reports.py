@@ -82,7 +82,9 @@ def campaign_comparison(
     spark: SparkSession, folder: str, *, campaign_ids: Sequence[str] | None = None
 ) -> DataFrame:
     """Hourly impressions side by side: of the named campaigns, or of the three largest."""
-    return series.compare_campaigns(campaign_hourly(read_events(spark, folder)), campaign_ids)
+    events = read_events(spark, folder)
+    compared = campaign_ids or series.largest_campaigns(campaign_daily(events), 3)
+    return series.compare_campaigns(campaign_hourly(events), compared)
 
 
 def campaign_publishers(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adtally.operators import estimates, key_filter
 from adtally.operators.attribution import attribute_clicks
 from adtally.operators.audiences import publisher_overlap
+from adtally.operators.breakdowns import advertiser_campaigns
 from adtally.operators.key_filter import KeyFilter
 from adtally.operators.ordering import number_rows, slice_rows
 from adtally.operators.quantiles import exact_percentiles
@@ -21,6 +22,7 @@ from tests.support import (
     column,
     event,
     events_frame,
+    physical_plan,
     rows,
     run_sql,
     write_dataset,
@@ -103,6 +105,23 @@ def test_an_overfull_key_filter_changes_no_result(spark, awkward, monkeypatch, n
     assert_same_table(QUERIES[name](spark, awkward).toArrow(), run_sql(awkward, expected_sql(name)))
 
 
+def test_a_dominant_advertiser_is_split_when_the_totals_are_too_large_to_broadcast(spark):
+    number = F.col("id").cast("string")
+    advertiser = F.when(F.col("id") % 3 == 0, "dominant").otherwise(number)
+    campaigns = crowd(spark, 9000, F.lit(0)).withColumns(
+        {"campaign_id": number, "advertiser_id": advertiser}
+    )
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    with overriding(spark, small_tasks):
+        report = advertiser_campaigns(campaigns)
+        assert len(report.collect()) == 9000
+        assert "skew=true" in physical_plan(report)
+
+
 def test_overlap_adds_up_across_blocks(spark, awkward):
     overlap = publisher_overlap(read_events(spark, awkward), block_devices=2)
     assert_same_table(overlap.toArrow(), run_sql(awkward, expected_sql("publisher_overlap")))
