@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally import schemas
 from adtally.functions.clock import Span
 from adtally.ml.prediction import answer_requests
+from adtally.ml.registry import UnknownModelError
 from adtally.operators import breakdowns, listing, reports, series
 from adtally.plans import ingest, refresh
 from adtally.plans.database import export_rollup, import_events
 from adtally.plans.warehouse import TASKS, Warehouse, repair_warehouse, run_warehouse
 from adtally.queries.catalog import QUERIES
-from adtally.session import build_session
+from adtally.session import MissingSettingError, build_session
 from adtally.sources import topic
 from adtally.sources.jdbc import Database, JdbcTable
 from adtally.sources.json_reports import export_json
@@ -44,6 +45,14 @@ _REPORTS = {
     "publishers": ("publishers", breakdowns.campaign_publishers),
 }
 
+# Errors whose message says it all, so that no traceback is shown.
+_REFUSALS = (
+    MissingSettingError,
+    UnknownModelError,
+    refresh.RollupRuleError,
+    reports.UnknownCampaignError,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -51,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("adtally").setLevel(logging.INFO)
     try:
         result = options.run(build_session(), options)
-    except (reports.UnknownCampaignError, refresh.RollupRuleError) as refusal:
+    except _REFUSALS as refusal:
         raise SystemExit(str(refusal)) from refusal
     if result is None:
         return

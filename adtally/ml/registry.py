@@ -14,6 +14,10 @@ from adtally.sources import files
 from adtally.sources.parquet import read_parquet, write_parquet
 
 
+class UnknownModelError(LookupError):
+    """A model version was asked for that is not stored."""
+
+
 class ModelRegistry:
     """Each version has its own folder with its trees, feature layout and training figures."""
 
@@ -56,7 +60,7 @@ class ModelRegistry:
         published = self._published.read()
         version = version or published.get("current")
         if version not in published.get("folders", {}):
-            raise LookupError(f"No model version {version!r} in {self.path}")
+            raise UnknownModelError(f"No model {version or 'at all'} in {self.path}")
 
         folder = f"{self.path}/{published['folders'][version]}"
         card = files.read_json(self.spark, f"{folder}/card.json")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.measures import is_impression
 from adtally.functions.numbers import ratio
+from adtally.operators.joins import join_back
 from adtally.scratch import stage
 
 
@@ -117,7 +118,7 @@ def plan_publishers(events: DataFrame, steps: int = 5) -> DataFrame:
 def _extended(plans: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Those ``plans`` that a further publisher can improve, each with the best one added."""
     gains = (
-        cohorts.join(plans, "advertiser_id")
+        join_back(cohorts, plans, "advertiser_id")
         .where(~F.arrays_overlap("publishers", "chosen"))
         .withColumn("publisher_id", F.explode("publishers"))
         .groupBy("advertiser_id", "publisher_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.measures import click_rate, delivery, is_impression, summed_delivery
 from adtally.functions.numbers import ratio, to_cents
+from adtally.operators.joins import join_back
 from adtally.operators.reports import for_campaign
 from adtally.schemas import AMOUNT
 from adtally.scratch import stage
@@ -51,7 +52,7 @@ def advertiser_campaigns(events: DataFrame, advertiser_id: str | None = None) ->
         campaigns.groupBy("advertiser_id")
         .agg(F.count("*").alias("advertiser_campaigns"), *summed_delivery())
         .select(
-            F.col("advertiser_id").alias("owner"),
+            "advertiser_id",
             "advertiser_campaigns",
             F.col("impressions").alias("advertiser_impressions"),
             F.col("clicks").alias("advertiser_clicks"),
@@ -67,9 +68,7 @@ def advertiser_campaigns(events: DataFrame, advertiser_id: str | None = None) ->
         click_rate().alias("ctr"),
         to_cents(F.col("spend")).alias("total_spend"),
     )
-    # A null-safe join does not reuse the partitioning of the totals. With a shuffle of its own on
-    # each side, adaptive execution can split a dominant advertiser.
-    return own_figures.join(advertisers, F.equal_null("advertiser_id", "owner")).drop("owner")
+    return join_back(own_figures, advertisers, "advertiser_id")
 
 
 def campaign_funnel(events: DataFrame) -> DataFrame:

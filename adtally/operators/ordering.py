@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import whole_quotient
+from adtally.operators.joins import join_back
 from adtally.scratch import checkpoint, stage
 
 
@@ -30,7 +31,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], within: Sequence[str]
     if not within:
         return numbered
     starts = stage(numbered.groupBy(*within).agg(F.min("position").alias("_start")))
-    return numbered.join(starts, list(within)).select(
+    return join_back(numbered, starts, *within).select(
         *rows.columns, (F.col("position") - F.col("_start") + 1).alias("position")
     )
 

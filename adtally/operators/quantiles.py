@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import log_level, whole_quotient
+from adtally.operators.joins import join_back
 from adtally.scratch import stage
 
 
@@ -37,7 +38,7 @@ def exact_percentiles(
     while not settled:
         ranges = stage(_holding_place(buckets, key).withColumn("step", step))
         settled = ranges.where(F.col("step") > 1).isEmpty()
-        inside = values.join(ranges, key).where(F.col("value").between(F.col("low"), F.col("high")))
+        inside = join_back(values, ranges, key).where("value BETWEEN low AND high")
         part = whole_quotient(F.col("value") - F.col("low"), F.col("step"))
         buckets = _histogram(inside, [key, "name", "place"], part)
 

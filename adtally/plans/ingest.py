@@ -19,6 +19,7 @@ from adtally.functions.identifiers import task_and_row
 from adtally.operators import submissions
 from adtally.operators.admission import judge_ids, not_yet_stored
 from adtally.operators.ingestion_audits import logged_offsets
+from adtally.operators.joins import join_back
 from adtally.operators.submissions import is_valid
 from adtally.schemas import ORIGIN_FIELDS
 from adtally.scratch import stage, workspace
@@ -88,7 +89,7 @@ def resume_consumer(store: Store, messages: DataFrame, now: datetime | None = No
 
     def backlog(rows: DataFrame) -> DataFrame:
         is_new = F.col("resume_after").isNull() | (F.col("kafka_offset") > F.col("resume_after"))
-        return rows.join(start, "kafka_partition", "left").where(is_new)
+        return join_back(rows, start, "kafka_partition", how="left").where(is_new)
 
     consume_messages(store, backlog(messages), now)
 

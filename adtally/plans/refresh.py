@@ -16,6 +16,7 @@ from adtally.operators.timeline import arrived_after, distinct_dates, latest
 from adtally.scratch import stage, workspace
 from adtally.session import run_together
 from adtally.sources.archive import Archive
+from adtally.sources.files import Journal
 from adtally.sources.store import Store
 
 
@@ -45,7 +46,7 @@ def refresh(store: Store, now: datetime | None = None, strict: bool = False) ->
     rather than for the length of a job. With ``strict``, nothing is published if any computed row
     breaks a rule of :mod:`adtally.operators.rollup_rules`.
     """
-    events = store.events.read()
+    now, events = now or datetime.now(UTC), store.events.read()
     daily, hourly = stamped(campaign_daily(events), now), campaign_hourly(events)
     with workspace(store.spark) as folder:
         if strict:
@@ -60,6 +61,7 @@ def refresh(store: Store, now: datetime | None = None, strict: bool = False) ->
         )
     store.daily.publish(days)
     store.hourly.publish(hours)
+    _record_refresh(store, now)
 
 
 def refresh_touched_days(
@@ -68,7 +70,7 @@ def refresh_touched_days(
     overlap: timedelta = timedelta(0),
     with_hours: bool = False,
 ) -> None:
-    """Recompute the campaign-days that received events since the daily table was last updated.
+    """Recompute the campaign-days that received events since the last refresh.
 
     Only the log's folders of those days are aggregated, and only those days are rewritten; with
     ``with_hours``, in the hourly table too. While ingestion is running, set ``overlap`` to the
@@ -76,7 +78,7 @@ def refresh_touched_days(
     """
     # Taken before the log is read, so that what arrives during this run is left for the next.
     now = now or datetime.now(UTC)
-    mark = latest(store.daily.read(), "updated_at")
+    mark = _last_refresh(store)
     day = utc_date("event_time").alias("event_date")
     with workspace(store.spark) as folder:
         arrivals = arrived_after(store.events.read(), mark and mark - overlap)
@@ -87,8 +89,8 @@ def refresh_touched_days(
         days = campaign_daily(affected).join(touched, store.daily.keys, "left_semi")
         if with_hours:
             store.hourly.upsert(campaign_hourly(affected))
-        # Written last, because it holds the mark.
         store.daily.upsert(stamped(days, now))
+    _record_refresh(store, now)
 
 
 def backfill_days(
@@ -96,3 +98,17 @@ def backfill_days(
 ) -> None:
     """Recompute the days ``first`` to ``last`` of the daily table from the archive alone."""
     store.daily.upsert(stamped(campaign_daily(archive.read(first, last)), now))
+
+
+def _last_refresh(store: Store) -> datetime | None:
+    """When the last refresh began; if none is recorded, the daily table's newest ``updated_at``.
+
+    The record comes first because a backfill stamps rows too, without having looked at the log.
+    """
+    began = Journal(store.spark, store.progress("refresh")).read().get("began")
+    return datetime.fromisoformat(began) if began else latest(store.daily.read(), "updated_at")
+
+
+def _record_refresh(store: Store, began: datetime) -> None:
+    refreshes = Journal(store.spark, store.progress("refresh"))
+    refreshes.add({"began": began.isoformat()}, after=refreshes.last_number())

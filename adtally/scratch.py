@@ -13,7 +13,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.session import is_local
+from adtally.session import MissingSettingError, is_local
 from adtally.sources import files
 from adtally.sources.parquet import write_parquet
 
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
-        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        raise MissingSettingError("Set spark.checkpoint.dir to a folder that all executors reach")
     return _local_folder()
 
 

@@ -30,6 +30,10 @@ _default_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionar
 _defaults_lock = threading.Lock()
 
 
+class MissingSettingError(ValueError):
+    """A job needs a setting that the session does not have."""
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

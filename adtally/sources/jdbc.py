@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from adtally.schemas import EVENTS, INSTANT, TEXT
 from adtally.scratch import checkpoint, shared_folder, workspace
-from adtally.session import is_local
+from adtally.session import MissingSettingError, is_local
 from adtally.sources.files import is_mounted, java_class
 
 logger = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class Database:
 
     def __post_init__(self) -> None:
         if not (self.url or "").startswith("jdbc:"):
-            raise ValueError(f"A JDBC URL is required: set {SETTINGS_PREFIX}url to 'jdbc:...'")
+            raise MissingSettingError(f"A JDBC URL is required: set {SETTINGS_PREFIX}url")
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":
@@ -67,7 +67,7 @@ class Database:
 def trial_database(spark: SparkSession) -> Iterator[Database]:
     """An empty Derby database inside this process, which only a local session can use."""
     if not is_local(spark) or not is_mounted(spark, shared_folder(spark)):
-        raise ValueError(f"An embedded database needs one machine: set {SETTINGS_PREFIX}url")
+        raise MissingSettingError(f"A cluster needs a database server: set {SETTINGS_PREFIX}url")
     system = java_class(spark, "java.lang.System")
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     with workspace(spark) as folder:

@@ -58,6 +58,15 @@ def test_from_a_stream_to_the_warehouse_and_a_prediction(spark, store, inputs, t
     assert rows(store.daily.read(), "impressions", "clicks") == [(2, 1)]
 
 
+@pytest.mark.parametrize(
+    ("command", "argument", "refusal"),
+    [("predict", "requests", "No model at all"), ("export", "daily", "spark.adtally.jdbc.url")],
+)
+def test_what_is_missing_is_named_without_a_traceback(store, command, argument, refusal):
+    with pytest.raises(SystemExit, match=refusal):
+        main([command, store.root, argument])
+
+
 def test_filtered_pages_and_an_advertisers_campaigns(spark, store, tmp_path):
     others = [event("2026-02-28", campaign_id="old"), event(campaign_id="", content_type="mobile")]
     listed = [event(campaign_id=name, advertiser_id=name) for name in "cab"]

@@ -9,6 +9,7 @@ from adtally.operators import estimates, key_filter
 from adtally.operators.attribution import attribute_clicks
 from adtally.operators.audiences import publisher_overlap
 from adtally.operators.breakdowns import advertiser_campaigns
+from adtally.operators.joins import join_back
 from adtally.operators.key_filter import KeyFilter
 from adtally.operators.ordering import number_rows, slice_rows
 from adtally.operators.quantiles import exact_percentiles
@@ -54,6 +55,19 @@ def crowd(spark, size, device):
     return template.withColumns({"device_id": device.cast("string"), "event_time": time})
 
 
+def rows_with_a_split_join(table) -> list:
+    """The rows of ``table``, computed with tasks so small that a dominant key has to be split."""
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    with overriding(table.sparkSession, small_tasks):
+        result = table.collect()
+    assert "skew=true" in physical_plan(table)
+    return result
+
+
 def test_rows_are_numbered_across_partitions(spark):
     table = spark.range(300).select(F.greatest(F.col("id") % 7, F.lit(4)).alias("group"), "id")
     assert rows(number_rows(table, ["id"]), "id", "position") == [(n, n + 1) for n in range(300)]
@@ -111,15 +125,15 @@ def test_a_dominant_advertiser_is_split_when_the_totals_are_too_large_to_broadca
     campaigns = crowd(spark, 9000, F.lit(0)).withColumns(
         {"campaign_id": number, "advertiser_id": advertiser}
     )
-    small_tasks = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    }
-    with overriding(spark, small_tasks):
-        report = advertiser_campaigns(campaigns)
-        assert len(report.collect()) == 9000
-        assert "skew=true" in physical_plan(report)
+    assert len(rows_with_a_split_join(advertiser_campaigns(campaigns))) == 9000
+
+
+def test_a_dominant_key_is_split_even_if_the_next_step_groups_by_it(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    groups = spark.range(9000).selectExpr("id AS key", "2 AS weight")
+    joined = join_back(spark.range(9000).select(key, "id"), groups, "key")
+    totals = dict(rows_with_a_split_join(joined.groupBy("key").agg(F.expr("sum(id * weight)"))))
+    assert (len(totals), totals[0]) == (6001, 2 * sum(range(0, 9000, 3)))
 
 
 def test_overlap_adds_up_across_blocks(spark, awkward):

@@ -206,6 +206,16 @@ def test_archive_holds_each_event_once_however_batches_are_retried(spark, tmp_pa
     assert rows(archive.read(), *schemas.EVENTS.names) == rows(events_frame(spark, *events))
 
 
+def test_a_backfill_does_not_hide_arrivals_from_the_next_refresh(spark, store, tmp_path):
+    archive = Archive(spark, str(tmp_path / "archive"))
+    archive.add(events_frame(spark, event("2026-01-01", campaign_id="winter")))
+    refresh.refresh(store, at("09:00"))
+    store.events.append(events_frame(spark, event()))
+    refresh.backfill_days(store, archive, date(2026, 1, 1), date(2026, 1, 1), at("11:00"))
+    refresh.refresh_touched_days(store, at("12:00"))
+    assert impressions(store.daily.read()) == [("spring", 1), ("winter", 1)]
+
+
 def test_backfill_reads_only_its_own_folders_of_the_archive(spark, store, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"))
     days = ["2025-12-30", "2025-12-31", "2026-01-01", "2026-03-01"]
