@@ -17,7 +17,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that retries a failed task, as a cluster does.
+    """A session that retries failed tasks and stages, as a cluster does.
 
     Its clock is half an hour off UTC, which no result may depend on.
     """
@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
