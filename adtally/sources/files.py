@@ -68,12 +68,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
+    create_file(spark, path, json.dumps(content, indent=1).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a new file appear whole or not at all. Raises ``FileExistsError`` if it is taken."""
     file_system, location = locate(spark, path)
     _, draft = locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
