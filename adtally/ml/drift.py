@@ -1,9 +1,9 @@
 """Whether the click model is asked about the kind of traffic that it learned from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.ml.features import CATEGORY_COLUMNS, NUMERIC_COLUMNS, examples, price_level
+from adtally.ml.features import CELL_COLUMNS, by_price_range, examples, price_borders
 from adtally.ml.prediction import is_scorable
 from adtally.scratch import stage
 
@@ -13,9 +13,11 @@ def feature_drift(events: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``distance`` is the total variation distance: the share of the requests that would need another
     value for both sides to be distributed alike. It is null if a side is empty. ``unseen_requests``
-    have a value that no event has. Prices are compared by level, as the model sees them.
+    have a value that no event has. Prices are compared by the ranges that the model sees.
     """
-    sides = _values(examples(events), False).union(_values(requests.where(is_scorable()), True))
+    price = by_price_range(price_borders(events))
+    asked_for = _values(requests.where(is_scorable()), price, True)
+    sides = _values(examples(events), price, False).union(asked_for)
     counts = stage(
         sides.groupBy("feature", "value").agg(
             F.count_if(~F.col("is_request")).alias("seen"), F.count_if("is_request").alias("asked")
@@ -31,8 +33,8 @@ def feature_drift(events: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _values(rows: DataFrame, is_request: bool) -> DataFrame:
-    as_text = [F.col(name).cast("string") for name in (*CATEGORY_COLUMNS, *NUMERIC_COLUMNS)]
-    features = rows.withColumn("bid_price", price_level()).select(*as_text)
+def _values(rows: DataFrame, price: Column, is_request: bool) -> DataFrame:
+    as_text = [F.col(name).cast("string") for name in CELL_COLUMNS]
+    features = rows.withColumn("bid_price", price).select(*as_text)
     values = features.unpivot([], features.columns, "feature", "value")
     return values.withColumn("is_request", F.lit(is_request))

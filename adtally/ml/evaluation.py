@@ -24,9 +24,13 @@ def _log_loss() -> Column:
     return F.sum(F.col("events") * F.log1p(F.exp(against))) / F.sum("events")
 
 
-def log_loss(model: ClickModel, cells: DataFrame) -> DataFrame:
-    """A single row with the model's ``log_loss`` on the events counted in ``cells``."""
-    return model.score_cells(cells).agg(_log_loss().alias("log_loss"))
+def _scored_cells(model: ClickModel, events: DataFrame, *keys: str) -> DataFrame:
+    return model.score(count_cells(events, model.price_borders, *keys))
+
+
+def log_loss(model: ClickModel, events: DataFrame) -> DataFrame:
+    """A single row with the model's ``log_loss`` on ``events``."""
+    return _scored_cells(model, events).agg(_log_loss().alias("log_loss"))
 
 
 def scorecard(model: ClickModel, events: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def scorecard(model: ClickModel, events: DataFrame) -> DataFrame:
 
     ``roc_auc`` counts ties as half, and is null unless both labels occur.
     """
-    scored = checkpoint(model.score_cells(count_cells(events)))
+    scored = checkpoint(_scored_cells(model, events))
     area = None
     if scored.select("label").distinct().count() == 2:
         area = BinaryClassificationEvaluator(
@@ -57,7 +61,7 @@ def calibration(model: ClickModel, events: DataFrame, bands_per_unit: int = 100)
     """
     band = F.floor(F.col("click_probability") * bands_per_unit).cast("int").alias("band")
     return (
-        model.score_cells(count_cells(events))
+        _scored_cells(model, events)
         .groupBy(band)
         .agg(
             F.sum("events").alias("total_events"),
@@ -71,11 +75,13 @@ def calibration(model: ClickModel, events: DataFrame, bands_per_unit: int = 100)
 def learning_curve(model: ClickModel, cells: DataFrame, stages: list[int]) -> DataFrame:
     """Training and held-out loss of the model's first trees, for each count in ``stages``.
 
-    ``cells`` are counted by a flag ``held_out``. ``is_best`` marks the lowest held-out loss, with
-    ties going to fewer trees. There are no rows if either side has no events.
+    ``cells`` are counted by a flag ``held_out``. Each stage gets the intercept that a model of its
+    size would have. ``is_best`` marks the lowest held-out loss, with ties going to fewer trees.
+    There are no rows if either side has no events.
     """
+    intercepts = model.matching_intercepts(cells.where(~F.col("held_out")), stages)
     sides = checkpoint(
-        model.score_stages(cells, stages)
+        model.score_stages(cells, intercepts)
         .groupBy("rounds", "held_out")
         .agg(F.sum("events").alias("events"), _log_loss().alias("log_loss"))
     )
@@ -101,7 +107,7 @@ def expected_clicks(model: ClickModel, events: DataFrame) -> DataFrame:
 
     A ``click_index`` above 1 means that the campaign does better than its inventory explains.
     """
-    by_campaign = model.score_cells(count_cells(events, "campaign_id")).groupBy("campaign_id")
+    by_campaign = _scored_cells(model, events, "campaign_id").groupBy("campaign_id")
     return by_campaign.agg(
         F.sum("events").alias("total_events"),
         _clicks().alias("clicks"),

@@ -1,19 +1,27 @@
 """What the click model knows about an event."""
 
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adtally.functions.clock import hour_of_day
 from adtally.functions.measures import is_click, is_impression
-from adtally.functions.numbers import log_level
 from adtally.operators.ordering import number_rows
 
 CATEGORY_COLUMNS = ("content_type", "device_type", "geo_region")
 NUMERIC_COLUMNS = ("bid_price", "hour_of_day")
+SLOT_COLUMNS = ("content_slot", "device_slot", "region_slot")
+
+# Events that agree in these columns, with prices rounded up to the next of some quantiles, are one
+# weighted example: a cell.
+CELL_COLUMNS = (*CATEGORY_COLUMNS, *NUMERIC_COLUMNS)
 
-# What the trees see. They know a price only by its level, so events that agree in these columns
-# are one weighted example: a cell.
-CELL_COLUMNS = (*CATEGORY_COLUMNS, "price_level", "hour_of_day")
+PRICE_BINS = 64
+_PRICES_COLLECTED = 8192
 
 
 def examples(events: DataFrame) -> DataFrame:
@@ -27,24 +35,56 @@ def examples(events: DataFrame) -> DataFrame:
     )
 
 
-def price_level() -> Column:
-    """``bid_price`` in steps of about 9%, on a scale that is the same for every model."""
-    return log_level(F.col("bid_price"), per_doubling=8, unit=0.01).alias("price_level")
+def price_borders(
+    rows: DataFrame, weight: str | None = None, bins: int = PRICE_BINS
+) -> list[float]:
+    """The highest prices of up to ``bins`` ranges that hold about equally many ``rows``.
+
+    Rows are counted by price. If there are too many prices to collect, a priority sample of them
+    (Duffield, Lund and Thorup, 2007) stands in. Unlike the result of ``percentile_approx``, it does
+    not depend on the order of the rows, so equal data always give the same model.
+    """
+    counts = rows.groupBy(F.col("bid_price").cast("double").alias("price")).agg(
+        F.sum(weight or F.lit(1)).alias("rows")
+    )
+    priority = F.col("rows") * float(2**32) / (F.pmod(F.xxhash64("price"), 2**32) + 1)
+    ranked = counts.withColumn("priority", priority).orderBy(F.desc("priority"), "price")
+    sample = ranked.limit(_PRICES_COLLECTED).collect()
+    if not sample:
+        return [0.0]
+    prices, counted, priorities = np.array(sorted(sample)).T
+    reached = np.cumsum(np.maximum(counted, priorities.min() * (len(sample) == _PRICES_COLLECTED)))
+    ends = np.searchsorted(reached, np.arange(1, bins + 1) / bins * reached[-1])
+    return np.unique(prices[ends]).tolist()
+
+
+def by_price_range(borders: Sequence[float], values: Sequence[float] | None = None) -> Column:
+    """The one of ``values``, by default the border, for the range that ``bid_price`` lies in."""
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return f"{(values or borders)[low]!r}D"
+        middle = (low + high) // 2
+        halves = f"{search(low, middle)}, {search(middle + 1, high)}"
+        return f"if(bid_price <= {borders[middle]!r}D, {halves})"
 
+    return F.expr(search(0, len(borders) - 1))
 
-def count_cells(events: DataFrame, *keys: Column | str) -> DataFrame:
+
+def count_cells(events: DataFrame, borders: Sequence[float], *keys: Column | str) -> DataFrame:
     """Events counted by ``keys``, label and cell. More events make cells heavier, not more."""
-    cells = examples(events).select("*", price_level()).groupBy(*keys, "label", *CELL_COLUMNS)
-    return cells.agg(
+    rounded = examples(events).withColumn("bid_price", by_price_range(borders))
+    return rounded.groupBy(*keys, "label", *CELL_COLUMNS).agg(
         F.count("*").alias("events"),
         F.count_if(is_impression()).alias("impressions"),
         F.max("created_at").alias("newest"),
     )
 
 
-def merge_cells(cells: DataFrame) -> DataFrame:
+def merge_cells(cells: DataFrame, borders: Sequence[float]) -> DataFrame:
     """Counts of :func:`count_cells` added up over whatever other keys they were counted by."""
-    return cells.groupBy("label", *CELL_COLUMNS).agg(
+    rounded = cells.withColumn("bid_price", by_price_range(borders))
+    return rounded.groupBy("label", *CELL_COLUMNS).agg(
         F.sum("events").alias("events"),
         F.sum("impressions").alias("impressions"),
         F.max("newest").alias("newest"),
@@ -75,15 +115,37 @@ def feature_layout(rows: DataFrame) -> DataFrame:
     )
 
 
-def one_hot_slots(events: DataFrame, layout: DataFrame) -> DataFrame:
-    """Each event's label, numeric features and the three slots that are 1 for it.
-
-    The slot of a category that ``layout`` does not know is null.
-    """
-    slots = dict(zip(CATEGORY_COLUMNS, ("content_slot", "device_slot", "region_slot")))
-    rows = examples(events)
-    for column, slot in slots.items():
+def with_slots(rows: DataFrame, layout: DataFrame) -> DataFrame:
+    """Add the three slots that are 1 for each row; null for a category that ``layout`` lacks."""
+    for column, slot in zip(CATEGORY_COLUMNS, SLOT_COLUMNS):
         known = layout.where(F.col("source_column") == column).select("category", "slot")
         rows = rows.join(known.toDF(column, slot), column, "left")
+    return rows
+
+
+def one_hot_slots(events: DataFrame, layout: DataFrame) -> DataFrame:
+    """Each event's label, numeric features and slots."""
     feature_count = F.lit(layout.count()).alias("feature_count")
-    return rows.select("event_id", "label", *slots.values(), *NUMERIC_COLUMNS, feature_count)
+    rows = with_slots(examples(events), layout)
+    return rows.select("event_id", "label", *SLOT_COLUMNS, *NUMERIC_COLUMNS, feature_count)
+
+
+def feature_vector(width: int, borders: Sequence[float]) -> Column:
+    """The sparse vector of a row with slots, in a layout of ``width`` features.
+
+    No function makes a sparse vector from columns, but the JSON reader takes its stored form. The
+    one-hot features are declared binary, or MLlib would overlook those missing from its sample.
+    """
+    price_bin = by_price_range(borders, range(len(borders)))
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        F.array(*SLOT_COLUMNS, F.lit(width - 2), F.lit(width - 1)).alias("indices"),
+        F.array(*[F.lit(1.0)] * len(SLOT_COLUMNS), price_bin, "hour_of_day").alias("values"),
+    )
+    parsed = F.from_json(F.to_json(F.struct(stored.alias("v"))), StructType().add("v", VectorUDT()))
+    kinds = {
+        "binary": [{"idx": slot} for slot in range(width - 2)],
+        "numeric": [{"idx": width - 2}, {"idx": width - 1}],
+    }
+    return parsed["v"].alias("features", metadata={"ml_attr": {"attrs": kinds, "num_attrs": width}})

@@ -1,23 +1,37 @@
 """A trained click model and how it scores rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import TypedDict
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.ml.features import NUMERIC_COLUMNS, price_level
+# The log odds that stand for certainty, where training saw only one label.
+CERTAIN = 20.0
 
-# A one-hot input of the trees: a column and one of its categories.
-Indicator = tuple[str, str]
 
+class Split(TypedDict):
+    """A test on a column: does it equal the category ``value``, or stay within that number?"""
 
-def feature_vector(indicators: list[Indicator]) -> Column:
-    """The trees' input for a cell. A category outside ``indicators`` switches none of them on."""
-    one_hot = [F.equal_null(column, F.lit(category)) for column, category in indicators]
-    inputs = [*one_hot, F.col("price_level"), F.col("hour_of_day")]
-    return array_to_vector(F.array(*[value.cast("double") for value in inputs]))
+    column: str
+    value: str | float
+    yes: "Tree"
+    no: "Tree"
+
+
+# A leaf is what it adds to the log odds.
+Tree = Split | float
+
+
+def vote(tree: Tree) -> str:
+    """A tree as an SQL expression, so that scoring needs neither vectors nor a join."""
+    if not isinstance(tree, dict):
+        return f"{tree!r}D"
+    value = tree["value"]
+    test = f"= string(X'{value.encode().hex()}')" if isinstance(value, str) else f"<= {value!r}D"
+    return f"if({tree['column']} {test}, {vote(tree['yes'])}, {vote(tree['no'])})"
 
 
 def probability(log_odds: Column) -> Column:
@@ -38,52 +52,55 @@ class TrainingSet:
 class ClickModel:
     """Boosted trees whose sum, shifted by ``intercept``, is the log odds of a click.
 
-    There are no ``trees`` if the training events did not have both labels.
+    There are no ``trees`` if the training events did not have both labels. They split prices only
+    at ``price_borders``. ``gains`` pairs slots of ``layout`` with their share of all splits' gain.
     """
 
-    trees: GBTClassificationModel | None
-    indicators: list[Indicator]
+    trees: list[Tree]
     intercept: float
+    price_borders: list[float]
+    gains: list[tuple[int, float]]
     layout: DataFrame
     trained_on: TrainingSet
     version: str | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``log_odds`` and ``click_probability`` to a table or stream of the five features."""
-        return self.score_cells(rows.select("*", price_level())).drop("price_level")
-
-    def score_cells(self, cells: DataFrame) -> DataFrame:
-        """Like :meth:`score`, for rows that hold a price level instead of a price."""
-        log_odds = F.lit(self.intercept)
-        scored = cells
-        if self.trees is not None:
-            scored = self.trees.transform(self._with_vector(cells))
-            # MLlib's boosted trees add up to half the log odds.
-            log_odds += 2 * vector_to_array(F.col("rawPrediction"))[1]
-        return scored.select(*cells.columns, log_odds.alias("log_odds")).withColumn(
-            "click_probability", probability(F.col("log_odds"))
-        )
-
-    def score_stages(self, cells: DataFrame, stages: list[int]) -> DataFrame:
-        """One row per cell and stage, with the ``log_odds`` of the first ``rounds`` trees."""
-        scored, votes = self._with_vector(cells), []
-        members = [] if self.trees is None else zip(self.trees.trees, self.trees.treeWeights)
-        for index, (tree, weight) in enumerate(members):
-            scored = tree.transform(scored, {tree.predictionCol: f"vote_{index}"})
-            votes.append(2 * weight * F.col(f"vote_{index}"))
-        totals = [sum(votes[:stage], F.lit(self.intercept)) for stage in stages]
-        by_stage = F.map_from_arrays(F.lit(stages), F.array(*totals))
-        return scored.select(*cells.columns, F.explode(by_stage).alias("rounds", "log_odds"))
+        scored = rows.withColumn("log_odds", self._votes(len(self.trees)) + self.intercept)
+        return scored.withColumn("click_probability", probability(F.col("log_odds")))
+
+    def score_stages(self, rows: DataFrame, intercepts: dict[int, float]) -> DataFrame:
+        """One row per row and number of ``rounds``, with the ``log_odds`` of that many trees."""
+        totals = [self._votes(rounds) + shift for rounds, shift in intercepts.items()]
+        by_stage = F.map_from_arrays(F.lit(list(intercepts)), F.array(*totals))
+        return rows.select("*", F.explode(by_stage).alias("rounds", "log_odds"))
+
+    def matching_intercepts(self, cells: DataFrame, stages: Sequence[int]) -> dict[int, float]:
+        """For each number of trees, the shift with which training ``cells`` expect their clicks.
+
+        It is found by bisection on a histogram of the scores, in steps of a hundredth.
+        """
+        if not self.trees:
+            return dict.fromkeys(stages, self.intercept)
+        unshifted = self.score_stages(cells, dict.fromkeys(stages, 0.0))
+        counts = unshifted.groupBy("rounds", F.round("log_odds", 2)).agg(F.sum("events"))
+        histogram = np.array(sorted(counts.collect()), dtype=float)
+
+        def shift(log_odds: np.ndarray, events: np.ndarray) -> float:
+            low, high = -2 * CERTAIN, 2 * CERTAIN
+            while high - low > 1e-9:
+                middle = (low + high) / 2
+                expected = np.sum(events / (1 + np.exp(-log_odds - middle)))
+                low, high = (middle, high) if expected < self.trained_on.clicks else (low, middle)
+            return low
+
+        return {stage: shift(*histogram[histogram[:, 0] == stage, 1:].T) for stage in stages}
 
     def feature_importance(self) -> DataFrame:
         """Each feature's share of the total gain of all splits; 0 for features never split on."""
-        importance = F.lit(0.0)
-        if self.trees is not None:
-            names = [*map("=".join, self.indicators), *NUMERIC_COLUMNS]
-            shares = self.trees.featureImportances.toArray().tolist()
-            by_name = F.map_from_arrays(F.lit(names), F.lit(shares))
-            importance = F.coalesce(F.try_element_at(by_name, "feature"), importance)
+        by_slot = F.create_map(*(F.lit(part) for pair in [(-1, 0.0), *self.gains] for part in pair))
+        importance = F.coalesce(F.try_element_at(by_slot, "slot"), F.lit(0.0))
         return self.layout.select("feature", "source_column", importance.alias("importance"))
 
-    def _with_vector(self, cells: DataFrame) -> DataFrame:
-        return cells.withColumn("features", feature_vector(self.indicators))
+    def _votes(self, rounds: int) -> Column:
+        return F.expr(" + ".join(["0D", *map(vote, self.trees[:rounds])]))

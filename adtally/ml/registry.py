@@ -2,14 +2,11 @@
 
 import uuid
 from dataclasses import asdict
-from functools import partial
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import SparkSession
 
 from adtally.ml.model import ClickModel, TrainingSet
 from adtally.schemas import FEATURE_LAYOUT
-from adtally.session import run_together
 from adtally.sources import files
 from adtally.sources.parquet import read_parquet, write_parquet
 
@@ -42,13 +39,12 @@ class ModelRegistry:
 
         name = uuid.uuid4().hex
         folder = f"{self.path}/{name}"
-        writes = [partial(write_parquet, model.layout, f"{folder}/layout")]
-        if model.trees is not None:
-            writes.append(partial(model.trees.write().session(self.spark).save, f"{folder}/trees"))
-        run_together(self.spark, *writes)
+        write_parquet(model.layout, f"{folder}/layout")
         card = {
-            "indicators": model.indicators,
+            "trees": model.trees,
             "intercept": model.intercept,
+            "price_borders": model.price_borders,
+            "gains": model.gains,
             "trained_on": asdict(model.trained_on),
         }
         files.create_json(self.spark, f"{folder}/card.json", card)
@@ -64,12 +60,6 @@ class ModelRegistry:
 
         folder = f"{self.path}/{published['folders'][version]}"
         card = files.read_json(self.spark, f"{folder}/card.json")
-        has_trees = files.exists(self.spark, f"{folder}/trees")
-        return ClickModel(
-            trees=GBTClassificationModel.load(f"{folder}/trees") if has_trees else None,
-            indicators=[tuple(indicator) for indicator in card["indicators"]],
-            intercept=card["intercept"],
-            layout=read_parquet(self.spark, f"{folder}/layout", FEATURE_LAYOUT),
-            trained_on=TrainingSet(**card["trained_on"]),
-            version=version,
-        )
+        card["trained_on"] = TrainingSet(**card["trained_on"])
+        layout = read_parquet(self.spark, f"{folder}/layout", FEATURE_LAYOUT)
+        return ClickModel(**card, layout=layout, version=version)

@@ -1,60 +1,55 @@
 """Training the click model on a whole event log.
 
-The log is scanned once and counted into cells. Boosting then iterates over the weighted cells, so
-every event has its say while the cost of a tree does not grow with the log.
+The log is counted into cells. Boosting then iterates over the weighted cells, so every event has
+its say while the cost of a tree does not grow with the log. Every category of the layout is a
+feature that the trees may split on, however rare it is.
 """
 
 import math
+import re
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.measures import sum_where
-from adtally.ml.features import (
-    CATEGORY_COLUMNS,
-    CELL_COLUMNS,
-    category_rows,
-    count_cells,
-    feature_layout,
-    merge_cells,
-)
-from adtally.ml.model import ClickModel, Indicator, TrainingSet, feature_vector
+from adtally.ml import features
+from adtally.ml.model import CERTAIN, ClickModel, TrainingSet, Tree
 from adtally.scratch import checkpoint
-from adtally.session import run_together
 
 _CELLS_PER_TASK = 10_000
-_MOST_TASKS = 256
+# MLlib holds a number for every cell and feature, also for the zeros of a sparse vector.
+_NUMBERS_PER_TASK = 10_000_000
 
-# The log odds that stand for certainty, where training saw only one label.
-_CERTAIN = 20.0
+# A split or a leaf in MLlib's listing of trees, which goes depth first and left first.
+_NODE = re.compile(r"If \(feature (\d+) (?:<= |in \{)([^)}]+)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of gradient boosting. A leaf holds at least ``min_leaf_share`` of the weight."""
+    """The settings of gradient boosting."""
 
     trees: int = 8
     depth: int = 3
     step: float = 0.3
-    min_leaf_share: float = 0.005
     seed: int = 7
 
 
 def train_click_model(events: DataFrame, boosting: Boosting = Boosting()) -> ClickModel:
     """Learn the probability that an event is a click from its five features."""
-    return train_on_cells(count_cells(events), boosting)
+    borders = features.price_borders(events)
+    return train_on_cells(features.count_cells(events, borders), borders, boosting)
 
 
-def train_on_cells(cells: DataFrame, boosting: Boosting = Boosting()) -> ClickModel:
+def train_on_cells(
+    cells: DataFrame, borders: list[float], boosting: Boosting = Boosting()
+) -> ClickModel:
     """Learn from events that are already counted into cells, for instance day by day.
 
     Clicks are rare, and boosting takes many trees just to find a low base rate. Both labels are
     therefore given equal weight, and an intercept brings the scores back to the real click share.
     """
-    cells = checkpoint(merge_cells(cells))
+    cells = checkpoint(features.merge_cells(cells, borders))
     size, *totals = cells.agg(
         F.count("*"),
         F.zeroifnull(F.sum("events")),
@@ -62,74 +57,54 @@ def train_on_cells(cells: DataFrame, boosting: Boosting = Boosting()) -> ClickMo
         F.zeroifnull(F.sum("impressions")),
         F.unix_micros(F.max("newest")),
     ).first()
-    trained_on = TrainingSet(*totals)
+    trained_on, layout = TrainingSet(*totals), features.feature_layout(cells)
     clicks, others = trained_on.clicks, trained_on.events - trained_on.clicks
     if clicks == 0 or others == 0:
-        intercept = _CERTAIN if clicks else -_CERTAIN
-        return ClickModel(None, [], intercept, feature_layout(cells), trained_on)
-
-    # Whole counts are added up before they are divided, so no weight depends on the order of rows.
-    is_click = F.col("label") == 1
-    weight = (sum_where(is_click, "events") / clicks + sum_where(~is_click, "events") / others) / 2
-    indicators = _splittable_categories(cells, weight, boosting.min_leaf_share)
-    examples = _examples(cells, weight, indicators, size)
-    trees, layout = run_together(
-        cells.sparkSession, lambda: _boost(examples, boosting), lambda: feature_layout(cells)
-    )
-    unshifted = ClickModel(trees, indicators, 0.0, layout, trained_on)
-    return replace(unshifted, intercept=_matching_intercept(unshifted.score_cells(cells), clicks))
-
-
-def _splittable_categories(cells: DataFrame, weight: Column, min_share: float) -> list[Indicator]:
-    """The categories heavy enough to fill a leaf: at most ``1 / min_share`` per column.
-
-    No tree could split on any other, so leaving them out of its input changes nothing.
-    """
-    categories = category_rows(cells, "label", "events").groupBy("source_column", "category")
-    heavy = categories.agg(weight.alias("share")).where(F.col("share") >= min_share)
-    return sorted((row.source_column, row.category) for row in heavy.collect())
-
-
-def _examples(
-    cells: DataFrame, weight: Column, indicators: list[Indicator], size: int
-) -> DataFrame:
-    """The trees' input, laid out so that they depend on neither the log's files nor the cluster."""
-    known = {
-        name: F.when(F.col(name).isin([c for of, c in indicators if of == name]), F.col(name))
-        for name in CATEGORY_COLUMNS
-    }
-    keys = ["label", *CELL_COLUMNS]
-    return (
-        cells.withColumns(known)
-        .groupBy(*keys)
-        .agg(weight.alias("weight"))
-        .repartition(min(math.ceil(size / _CELLS_PER_TASK), _MOST_TASKS), *keys)
+        return ClickModel([], CERTAIN if clicks else -CERTAIN, borders, [], layout, trained_on)
+
+    # Laid out so that the trees depend on neither the log's files nor the cluster.
+    width, keys = layout.count(), ["label", *features.CELL_COLUMNS]
+    tasks = math.ceil(size / min(_CELLS_PER_TASK, _NUMBERS_PER_TASK / width))
+    weight = F.col("events") / F.when(F.col("label") == 1, clicks).otherwise(others)
+    examples = (
+        features.with_slots(cells, layout)
+        .repartition(tasks, *keys)
         .sortWithinPartitions(*keys)
-        .select("label", "weight", feature_vector(indicators).alias("features"))
+        .select("label", weight.alias("weight"), features.feature_vector(width, borders))
     )
-
-
-def _boost(examples: DataFrame, boosting: Boosting) -> GBTClassificationModel:
-    return GBTClassifier(
+    boosted = GBTClassifier(
         weightCol="weight",
         maxIter=boosting.trees,
         maxDepth=boosting.depth,
+        maxBins=features.PRICE_BINS,
         stepSize=boosting.step,
-        minWeightFractionPerNode=boosting.min_leaf_share,
         seed=boosting.seed,
-    ).fit(examples)
-
-
-def _matching_intercept(scored: DataFrame, clicks: int) -> float:
-    """The shift of ``log_odds`` with which the expected clicks equal the observed ones.
-
-    It is found by bisection on a histogram of the scores, in steps of a hundredth.
-    """
-    histogram = scored.groupBy(F.round("log_odds", 2)).agg(F.sum("events")).collect()
-    log_odds, events = np.array(sorted(histogram), dtype=float).T
-    low, high = -2 * _CERTAIN, 2 * _CERTAIN
-    while high - low > 1e-9:
-        middle = (low + high) / 2
-        expected = np.sum(events / (1 + np.exp(-log_odds - middle)))
-        low, high = (middle, high) if expected < clicks else (low, middle)
-    return low
+    ).fit(checkpoint(examples))
+
+    shares = boosted.featureImportances.toArray()
+    gains = [(int(slot), float(shares[slot])) for slot in shares.nonzero()[0]]
+    model = ClickModel(_trees(boosted, layout, borders), 0.0, borders, gains, layout, trained_on)
+    [intercept] = model.matching_intercepts(cells, [boosting.trees]).values()
+    return replace(model, intercept=intercept)
+
+
+def _trees(boosted: GBTClassificationModel, layout: DataFrame, borders: list[float]) -> list[Tree]:
+    """MLlib's trees over slots and price bins, restated on categories and prices."""
+    listed = _NODE.findall(boosted.toDebugString)
+    used = layout.where(F.col("slot").isin([int(slot) for slot, _, _ in listed if slot]))
+    by_slot, nodes = {row.slot: row for row in used.collect()}, iter(listed)
+
+    def next_tree(scale: float) -> Tree:
+        slot, left_value, leaf = next(nodes)
+        if leaf:
+            return scale * float(leaf)
+        feature, value = by_slot[int(slot)], float(left_value)
+        yes, no = next_tree(scale), next_tree(scale)
+        if feature.category is not None:
+            value, yes, no = (feature.category, yes, no) if value else (feature.category, no, yes)
+        elif feature.source_column == "bid_price":
+            value = borders[math.floor(value)]
+        return {"column": feature.source_column, "value": value, "yes": yes, "no": no}
+
+    # MLlib's boosted trees add up to half the log odds.
+    return [next_tree(2 * weight) for weight in boosted.treeWeights]

@@ -1,6 +1,6 @@
 """Training, checking and using the click model."""
 
-import logging
+import sys
 from datetime import UTC, datetime
 from functools import partial
 
@@ -22,8 +22,6 @@ from adtally.streaming.replay import paced
 from adtally.streaming.runner import drain
 from adtally.streaming.scoring import serve_predictions
 
-logger = logging.getLogger(__name__)
-
 # The default event time from which events are kept out of training.
 HOLDOUT_START = datetime(2025, 11, 7, tzinfo=UTC)
 
@@ -76,10 +74,9 @@ def click_model_retrain(
     spark: SparkSession, folder: str, *, cut: datetime = BATCH_CUT
 ) -> DataFrame:
     """Two stored versions, trained on the arrivals up to ``cut`` and on all, as they reload."""
-    early = (F.col("created_at") <= instant(cut)).alias("early")
-    cells = checkpoint(features.count_cells(read_events(spark, folder), early))
-    training_sets = {"v1": cells.where("early"), "v2": cells}
-    trainings = [partial(train_on_cells, training) for training in training_sets.values()]
+    events = read_events(spark, folder)
+    training_sets = {"v1": events.where(F.col("created_at") <= instant(cut)), "v2": events}
+    trainings = [partial(train_click_model, training) for training in training_sets.values()]
     registry = ModelRegistry(spark, new_folder(spark, "models"))
     for version, model in zip(training_sets, run_together(spark, *trainings)):
         registry.publish(model, version)
@@ -106,12 +103,13 @@ def click_model_holdout(
 ) -> DataFrame:
     """Scores of the events from ``start`` on, by a model of the earlier ones.
 
-    The held-out area under the ROC curve and log loss are logged; :func:`click_model_scorecard`
-    returns them as a table.
+    The held-out area under the ROC curve and log loss are printed to standard error;
+    :func:`click_model_scorecard` returns them as a table.
     """
     training, held_out = _split(read_events(spark, folder), start)
     model = train_click_model(training)
-    logger.info("Held-out performance: %s", evaluation.scorecard(model, held_out).first().asDict())
+    card = evaluation.scorecard(model, held_out).first()
+    print(f"Held out: ROC AUC {card.roc_auc}, log loss {card.log_loss}", file=sys.stderr)
     scored = model.score(features.examples(held_out)).where(F.lit(model.trained_on.events > 0))
     return scored.select("event_id", "label", "click_probability")
 
@@ -137,8 +135,10 @@ def click_model_rounds(
 ) -> DataFrame:
     """Training and held-out loss after every tenth tree, to choose how many to grow."""
     held_out = (F.col("event_time") >= instant(start)).alias("held_out")
-    cells = checkpoint(features.count_cells(read_events(spark, folder), held_out))
-    model = train_on_cells(cells.where(~F.col("held_out")), Boosting(trees, depth=2, step=0.1))
+    events = read_events(spark, folder)
+    borders = features.price_borders(events.where(~held_out))
+    cells = checkpoint(features.count_cells(events, borders, held_out))
+    model = train_on_cells(cells.where("NOT held_out"), borders, Boosting(trees, depth=2, step=0.1))
     return evaluation.learning_curve(model, cells, list(range(10, trees + 1, 10)))
 
 

@@ -90,11 +90,27 @@ def test_training_does_not_depend_on_how_events_are_partitioned(events, model):
     assert dict(scores(again, events)) == pytest.approx(dict(scores(model, events)), abs=1e-9)
 
 
-def test_free_text_categories_all_get_a_slot_while_the_trees_input_stays_small(events):
-    unique = events.withColumn("device_type", F.col("id").cast("string"))
-    model = train_click_model(unique, Boosting(trees=2))
+@pytest.mark.parametrize(
+    ("source", "signal", "value"),
+    [
+        ("geo_region", "id % 2 = 0", "string(id % 600)"),
+        ("bid_price", "id % 81 > 40", "10.3 + id % 81 * 0.01"),
+    ],
+    ids=["among-600-regions", "within-a-narrow-price-range"],
+)
+def test_a_fine_grained_signal_weighs_most(spark, source, signal, value):
+    events = planted(spark, signal, rates=(0.2, 0.01), size=60_000)
+    importance = train_click_model(events.withColumn(source, F.expr(value))).feature_importance()
+    assert dict(rows(importance.groupBy("source_column").sum("importance")))[source] > 0.8
+
+
+def test_one_rare_category_among_30000_can_be_split_on(spark):
+    events = planted(spark, "id > 29999", rates=(1.0, 0.02), size=30_060)
+    unique = events.withColumn("device_type", F.least("id", F.lit(30_000)).cast("string"))
+    model = train_click_model(unique, Boosting(trees=1, depth=1))
     assert model.layout.count() == 3 + 30_000 + 4 + 2
-    assert len(model.indicators) == 3 + 4
+    [tree] = model.trees
+    assert (tree["column"], tree["value"]) == ("device_type", "30000") and tree["yes"] > tree["no"]
 
 
 def test_predicted_ctr_is_clicks_per_impression_and_unseen_categories_are_alike(spark, model):
