@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import JSON_TIME_OPTIONS
 from adtally.functions.identifiers import digest_uuid, name_digest
+from adtally.functions.oversized_json import within_parser_limits
 from adtally.functions.parsing import LOST, json_members, json_number, json_string
 from adtally.operators.validation import CHECKED_FIELDS, check_fields, fault_map
 from adtally.schemas import ORIGIN_FIELDS, PRODUCER_FIELDS
+from adtally.workers import ship_library
 
 _ID_NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "urn:adtally:event")
 _UNREADABLE = "body: unreadable"
@@ -54,6 +56,13 @@ def from_manual_requests(requests: DataFrame) -> DataFrame:
     return _submissions(checked, "manual", F.lit(0), F.col("request_id"), F.col("received_at"))
 
 
+def with_other_ids(submissions: DataFrame, displaced: Column) -> DataFrame:
+    """Give the ``displaced`` submissions their next id, which is derived from their last."""
+    digest = F.when(displaced, name_digest(_ID_NAMESPACE, F.col("event_id")))
+    hashed = submissions.withColumn("digest", digest)
+    return hashed.withColumn("event_id", F.coalesce(digest_uuid("digest"), "event_id"))
+
+
 def rejections(submissions: DataFrame) -> DataFrame:
     """The invalid submissions as quarantine rows: what was sent, and each field's fault."""
     faults = fault_map(F.col("problems")).alias("faults")
@@ -109,6 +118,11 @@ def _check_json(rows: DataFrame, members: Sequence[str]) -> DataFrame:
         values[name] = json_number(member) if name == "bid_price" else json_string(member)
         was_sent = f"if(isnull({member}), isnotnull(object.{LOST}), NOT is_variant_null({member}))"
         mistyped[name] = f"isnull({name}) AND {was_sent}"
-    fields = rows.withColumn("object", json_members(F.col("body"), members)).withColumns(values)
+    ship_library(rows.sparkSession)
+    fields = (
+        rows.withColumn("parsable", within_parser_limits(F.col("body")))
+        .withColumn("object", json_members(F.col("parsable"), members))
+        .withColumns(values)
+    )
     problems = F.when(F.isnull("object"), _UNREADABLE).otherwise(F.col("problems"))
     return check_fields(fields, F.col("body"), mistyped).withColumn("problems", problems)

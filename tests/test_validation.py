@@ -1,3 +1,5 @@
+import json
+import random
 import uuid
 from decimal import Decimal
 
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adtally import schemas
 from adtally.functions.identifiers import digest_uuid, name_digest
+from adtally.functions.oversized_json import simplified
 from adtally.operators import submissions
 from adtally.operators.validation import coerce_payloads
 from adtally.session import overriding
@@ -50,6 +53,10 @@ OUTCOMES = {
         body().replace("1.0", "1E-2"),
         body().replace("geo_region", "geo\\u005fregion"),
         '{"geo_region": "earlier", ' + body()[1:],
+        body(unknown="?").replace('"?"', "9" * 1500),
+        body(unknown="?").replace('"?"', "[" * 12_000 + '{"a": "]"}' + "]" * 12_000),
+        body().replace("1.0", "1." + "0" * 1500),
+        body(**{"n" * 60_000: 1}),
     ],
     "invalid": [
         "{}",
@@ -59,12 +66,17 @@ OUTCOMES = {
         body(bid_price="1.0"),
         body(event_id=5),
         body().replace("1.0", "1e400"),
+        body().replace("1.0", "9" * 1500),
+        body().replace('"coast"', "[" * 1200 + "]" * 1200),
         body().replace("campaign_id", "Campaign_Id"),
     ],
     "unreadable": [
         None,
         "",
         "null",
+        body(unknown="?").replace('"?"', "[" * 1200 + "1 2" + "]" * 1200),
+        body(unknown="?").replace('"?"', "[" * 1200 + "]" * 1199),
+        body(unknown="?").replace('"?"', "0" * 1500),
         "7",
         body()[:-1],
         f"[{body()}]",
@@ -116,6 +128,23 @@ def test_a_message_is_exactly_one_well_typed_object(spark, outcome):
     assert [(values[offset], found) for offset, found in decoded] == [(v, outcome) for v in values]
 
 
+def test_simplifying_accepts_just_the_well_formed_objects():
+    def emptied(value):
+        return type(value)() if isinstance(value, list | dict) else value
+
+    draw, accepted = random.Random(1), 0
+    parts = [*"{}[],: ", '"a"', '"b":', '"c":[', "]}", "-1.5e3", "01", "null", '"\\x"', "{}", "[1]"]
+    for _ in range(40_000):
+        text = draw.choice(['{"k":', ""]) + "".join(draw.choices(parts, k=draw.randrange(7))) + "}"
+        try:
+            expected = {name: emptied(value) for name, value in json.loads(text).items()}
+        except ValueError:
+            expected = None
+        assert json.loads(simplified(text) or "null") == expected, text
+        accepted += expected is not None
+    assert accepted > 100
+
+
 def test_derived_ids_are_standard_version_5_uuids(spark):
     named = spark.range(200).select(F.concat(F.lit("é/"), "id").alias("name"))
     hashed = named.withColumn("digest", name_digest(uuid.NAMESPACE_DNS, named.name))
