@@ -4,42 +4,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import is_click, is_impression
-from adtally.operators.key_filter import KeyFilter
-from adtally.operators.ordering import slice_rows
+from adtally.operators.joins import join_back
+from adtally.operators.skew import has_heavy_key
 
 _VIEWER = ("campaign_id", "device_id")
 
+# A slice of a long timeline spans two to this power microseconds, about eight seconds.
+_SLICE_BITS = 23
 
-def attribute_clicks(events: DataFrame, rows_per_slice: int = 10_000) -> DataFrame:
+
+def attribute_clicks(events: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
     """Match each click to the latest impression of its campaign and device at or before it.
 
     Ties go to the lowest event id, and a click without such an impression keeps null columns.
 
-    Viewers who never clicked are left out before anything is shuffled. The rest is sorted into one
-    timeline per campaign and device, where a running aggregate carries the last impression
-    forward; no click is paired with every candidate. Long timelines, such as those of a placeholder
-    device id, fall into many slices that run in parallel, and each slice starts with the last
-    impression of the slices before it.
+    One shuffle sorts the events into a timeline per campaign and device, where a running aggregate
+    carries the best impression forward; no click is paired with every candidate, and nothing is
+    staged. Timelines of over about ``rows_per_task`` events, such as those of a placeholder device
+    id, are cut into slices of time instead.
     """
-    clicked = KeyFilter.of(events.where(is_click()), *_VIEWER)
-    touches = clicked.possible_matches(events.where(is_impression() | is_click())).select(
+    age = (-F.unix_micros("event_time")).alias("age")
+    touches = events.where(is_impression() | is_click()).select(
         *_VIEWER,
-        "event_id",
-        "publisher_id",
         F.unix_micros("event_time").alias("time"),
-        is_click().alias("is_click"),
+        F.when(is_click(), F.col("event_id")).alias("click_id"),
+        F.when(is_impression(), F.struct(age, "event_id", "publisher_id")).alias("match"),
     )
-    in_time = ["time", "is_click", F.desc("event_id")]
-    sliced = slice_rows(touches, [*map(F.desc, _VIEWER), *in_time], rows_per_slice)
-
-    timeline = Window.partitionBy(*_VIEWER, "slice").orderBy(*in_time)
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_long = has_heavy_key(touches, _VIEWER, rows_per_task)
+    short = touches.where(~is_long).withColumn("match", _best_so_far("time"))
     return (
-        sliced.unionByName(_carried_in(sliced))
-        .withColumn("match", F.last(_impression(), ignorenulls=True).over(so_far))
-        .where("is_click")
+        short.where(F.col("click_id").isNotNull())
+        .unionByName(_match_in_slices(touches.where(is_long)))
         .select(
-            F.col("event_id").alias("click_id"),
+            "click_id",
             "campaign_id",
             F.col("match.event_id").alias("impression_id"),
             F.col("match.publisher_id").alias("impression_publisher_id"),
@@ -48,33 +45,23 @@ def attribute_clicks(events: DataFrame, rows_per_slice: int = 10_000) -> DataFra
     )
 
 
-def _impression() -> Column:
-    """An impression as a struct that is the smaller the better it matches; null for a click."""
-    age = (-F.col("time")).alias("age")
-    return F.when(~F.col("is_click"), F.struct(age, "event_id", "publisher_id"))
+def _best_so_far(order: str, *within: str, until: int = Window.currentRow) -> Column:
+    """The best impression up to a row and its ties; a ``match`` is the better the smaller it is."""
+    timeline = Window.partitionBy(*_VIEWER, *within).orderBy(order)
+    return F.min("match").over(timeline.rangeBetween(Window.unboundedPreceding, until))
 
 
-def _carried_in(sliced: DataFrame) -> DataFrame:
-    """For each slice that begins in the middle of a timeline, the last impression before it.
+def _match_in_slices(touches: DataFrame) -> DataFrame:
+    """The clicks with their matches, although a timeline or an instant may be too large for a task.
 
-    Viewers are in descending order, so a slice opens with its greatest one, and the only
-    impression that can matter to a later slice is the best one of its least.
+    Each instant is first reduced to one row. Slices then run in parallel, and each starts with the
+    best impression of the slices before it.
     """
-    closing = F.when(~F.col("is_click"), F.struct(*_VIEWER, _impression().alias("best")))
-    opening = F.struct(*_VIEWER, F.lit(None).alias("best"))
-    ends = sliced.groupBy("slice").agg(F.array(F.max(opening), F.min(closing)).alias("ends"))
-    own_slices = Window.partitionBy(*_VIEWER).orderBy("slice")
-    earlier = own_slices.rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        ends.select("slice", F.inline(F.array_compact("ends")))
-        .withColumn("best", F.min("best").over(earlier))
-        .where(F.col("best").isNotNull())
-        .select(
-            *_VIEWER,
-            "slice",
-            "best.event_id",
-            "best.publisher_id",
-            (-F.col("best.age")).alias("time"),
-            F.lit(False).alias("is_click"),
-        )
-    )
+    sliced = touches.withColumn("slice", F.shiftright("time", _SLICE_BITS))
+    instants = sliced.groupBy(*_VIEWER, "slice", "time").agg(F.min("match").alias("match"))
+    slices = instants.groupBy(*_VIEWER, "slice").agg(F.min("match").alias("match"))
+    carried_in = slices.withColumn("match", _best_so_far("slice", until=-1))
+    timelines = instants.unionByName(carried_in, allowMissingColumns=True)
+    matches = timelines.withColumn("match", _best_so_far("time", "slice")).drop("slice")
+    clicks = touches.where(F.col("click_id").isNotNull()).drop("match")
+    return join_back(clicks, matches, *_VIEWER, "time")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adtally.functions.measures import is_impression
 from adtally.functions.numbers import ratio
 from adtally.operators.joins import join_back
-from adtally.scratch import stage
+from adtally.scratch import stage, workspace
 
 
 def _publishers_per_device(events: DataFrame, *keys: str) -> DataFrame:
@@ -89,22 +89,21 @@ def plan_publishers(events: DataFrame, steps: int = 5) -> DataFrame:
     publisher id. Devices with the same publishers are counted into one cohort first; a step only
     scans the cohorts and stores its choices.
     """
-    cohorts = stage(
+    cohorts = (
         _publishers_per_device(events, "advertiser_id")
         .groupBy("advertiser_id", F.sort_array("publishers").alias("publishers"))
         .agg(F.count("*").alias("devices"))
     )
-    plans = [
-        stage(
-            cohorts.groupBy("advertiser_id").agg(
-                F.sum("devices").alias("total_devices"),
-                F.lit(0).alias("covered_devices"),
-                F.array().cast("array<string>").alias("chosen"),
-            )
+    with workspace(events.sparkSession) as folder:
+        cohorts = stage(cohorts, folder)
+        unplanned = cohorts.groupBy("advertiser_id").agg(
+            F.sum("devices").alias("total_devices"),
+            F.lit(0).alias("covered_devices"),
+            F.array().cast("array<string>").alias("chosen"),
         )
-    ]
-    for _step in range(steps):
-        plans.append(stage(_extended(plans[-1], cohorts)))
+        plans = [stage(unplanned, folder)]
+        for _step in range(steps):
+            plans.append(stage(_extended(plans[-1], cohorts)))
     return reduce(lambda earlier, later: earlier.union(later), plans[1:]).select(
         "advertiser_id",
         F.size("chosen").alias("step"),

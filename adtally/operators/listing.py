@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import day_start, utc_date
 from adtally.functions.measures import delivery
+from adtally.operators.joins import join_back
 from adtally.operators.ordering import number_rows
 from adtally.operators.reports import campaign_totals, list_totals
 from adtally.operators.rollups import campaign_daily
@@ -71,7 +72,7 @@ def answer_list_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
         F.explode(F.filter(calendar, in_range)).alias("event_date"),
     )
     lists = (
-        figures.join(stage(covered), "event_date")
+        join_back(figures, stage(covered), "event_date")
         .where(F.col("content_type") == F.coalesce("only_content", "content_type"))
         .groupBy("list_id", "campaign_id")
         .agg(*list_totals("spend"))

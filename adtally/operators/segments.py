@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adtally.functions.clock import hour_of_day
 from adtally.functions.measures import click_rate, delivery, summed_delivery
 from adtally.functions.numbers import single_bit
+from adtally.operators.skew import has_heavy_key
 
 # The bit that each dimension adds to ``summed_over`` in the rows that total over it.
 _CATEGORY_BITS = {"content_type": 8, "device_type": 4, "geo_region": 2}
@@ -13,7 +14,7 @@ _HOUR_BIT = 1
 _DIMENSIONS = (*_CATEGORY_BITS, "hour_of_day")
 
 
-def segment_breakdown(events: DataFrame) -> DataFrame:
+def segment_breakdown(events: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
     """The cube of content type, device type, region and UTC hour. Totalled dimensions are null."""
     events = events.withColumn("hour_of_day", hour_of_day("event_time"))
     totals = (
@@ -24,7 +25,7 @@ def segment_breakdown(events: DataFrame) -> DataFrame:
     )
     keys = ["summed_over", *_DIMENSIONS]
     return (
-        totals.unionByName(_device_cube(events), allowMissingColumns=True)
+        totals.unionByName(_device_cube(events, rows_per_task), allowMissingColumns=True)
         .groupBy(*keys)
         .agg(*summed_delivery(), F.max("unique_devices").alias("unique_devices"))
         .withColumn("ctr", click_rate())
@@ -32,11 +33,12 @@ def segment_breakdown(events: DataFrame) -> DataFrame:
     )
 
 
-def _device_cube(events: DataFrame) -> DataFrame:
+def _device_cube(events: DataFrame, rows_per_task: int) -> DataFrame:
     """Distinct devices in all sixteen groupings.
 
     A plain cube would shuffle sixteen copies of every device. Here a device's hours are one bit
     mask, its few category rows meet in one task and are rolled up there, and only counts leave.
+    A device with over about ``rows_per_task`` events is instead rolled up across the cluster.
     """
     hour_bit = single_bit(F.col("hour_of_day"))
     visits = events.groupBy(*_CATEGORY_BITS, "device_id").agg(F.bit_or(hour_bit).alias("hours"))
@@ -46,12 +48,15 @@ def _device_cube(events: DataFrame) -> DataFrame:
         F.when(F.col("summed_over").bitwiseAND(bit) == 0, F.col(name)).alias(name)
         for name, bit in _CATEGORY_BITS.items()
     ]
-    members = (
-        visits.repartition("device_id")
-        .withColumn("summed_over", F.explode(groupings))
-        .groupBy("device_id", "summed_over", *kept)
-        .agg(F.bit_or("hours").alias("hours"))
-    )
+
+    def rolled_up(visits: DataFrame) -> DataFrame:
+        each_way = visits.withColumn("summed_over", F.explode(groupings))
+        by_device = each_way.groupBy("device_id", "summed_over", *kept)
+        return by_device.agg(F.bit_or("hours").alias("hours"))
+
+    is_heavy = has_heavy_key(events, ["device_id"], rows_per_task)
+    light = rolled_up(visits.where(~is_heavy).repartition("device_id"))
+    members = light.union(rolled_up(visits.where(is_heavy)))
 
     by_hour = [F.sum(F.bit_get("hours", F.lit(hour))) for hour in range(24)]
     counts = members.groupBy("summed_over", *_CATEGORY_BITS).agg(

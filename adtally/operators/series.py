@@ -12,6 +12,8 @@ from adtally.functions.clock import hour_number, hour_start
 from adtally.operators.reports import for_campaign
 from adtally.schemas import AMOUNT
 
+_HOURS_AT_ONCE = 4096
+
 
 def hourly_series(hourly: DataFrame, campaign_id: str | None = None) -> DataFrame:
     """The active hours of one campaign, or of each, oldest first and numbered by ``position``."""
@@ -39,7 +41,10 @@ def filled_hourly_series(hourly: DataFrame, campaign_id: str | None = None) -> D
             }
         )
     )
-    hours = stretches.withColumn("hour", F.explode(F.sequence("active_hour", "quiet_until")))
+    # A quiet stretch may last centuries, so it is unrolled in two steps rather than as one array.
+    starts = F.sequence("active_hour", "quiet_until", F.lit(_HOURS_AT_ONCE))
+    onward = F.sequence("hour", F.least(F.col("hour") + (_HOURS_AT_ONCE - 1), "quiet_until"))
+    hours = stretches.withColumn("hour", F.explode(starts)).withColumn("hour", F.explode(onward))
     has_events = F.col("hour") == F.col("active_hour")
     shown_a_day_ago = F.lag("shown", 24, 0).over(Window.partitionBy("campaign_id").orderBy("hour"))
     return hours.select(
