@@ -27,7 +27,6 @@ from adtally.streaming.rollups import maintain_rollups
 from adtally.streaming.runner import drain
 
 _ADOPTABLE = ("events", "ingestion_log", "daily", "hourly")
-_EXPORTABLE = ("daily", "hourly", "publishers", "advertisers")
 
 _INPUTS = {
     "payloads": (schemas.PAYLOADS, ingest.append_payloads),
@@ -83,23 +82,38 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add one batch of Parquet input to the event log."""
     schema, job = _INPUTS[options.kind]
-    store = Store(spark, options.store, options.id_window)
+    store = Store(spark, options.store)
     print(job(store, spark.read.schema(schema).parquet(options.path)))
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Consume the messages that the ingestion log skips, and show the offsets that are lost."""
+    messages = spark.read.schema(schemas.MESSAGES).parquet(options.messages)
+    return ingest.replay_gaps(Store(spark, options.store), messages)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of a store's logs."""
+    store = Store(spark, options.store)
+    for log in (store.events, store.ingestion_log, store.quarantine):
+        print(f"{log.path}: {len(log.compact())} days rewritten")
+    if options.ids:
+        store.event_ids.compact()
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Recompute the daily and hourly rollups."""
+    """Recompute the daily, hourly, publisher and advertiser rollups."""
     store = Store(spark, options.store)
     if options.touched:
         overlap = timedelta(minutes=options.settle_minutes)
-        refresh.refresh_touched_days(store, overlap=overlap, with_hours=True)
+        refresh.refresh_touched_days(store, overlap=overlap, tables=refresh.REPORTING_TABLES)
     else:
         refresh.refresh(store, strict=options.strict)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest from a folder or from Kafka, and keep the rollups current."""
-    store, every = Store(spark, options.store, options.id_window), options.every
+    store, every = Store(spark, options.store), options.every
     intake = []
     if options.payloads:
         payloads = stream_parquet(spark, options.payloads, schemas.PAYLOADS)
@@ -138,24 +152,24 @@ def _advertiser(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the events of a database table into the event log."""
+    """Append the events that are new in a database table to the event log."""
     database, names = Database.from_session(spark), dict(options.column)
     source = JdbcTable(spark, database, options.table, stored_names=names)
-    import_events(Store(spark, options.store), source)
+    import_events(Store(spark, options.store), source, timedelta(minutes=options.settle_minutes))
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert a rollup's changed days into a database table."""
     store, database = Store(spark, options.store), Database.from_session(spark)
     rollup = getattr(store, options.rollup)
-    export_rollup(store, rollup, database, options.table, dict(options.column))
+    export_rollup(store, rollup, database, options.table, dict(options.column), options.narrow)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract a store's new events, then load, rebuild, archive and retrain."""
     until = datetime.now(UTC) - timedelta(minutes=options.settle_minutes)
     events = Store(spark, options.store).events.read()
-    warehouse = Warehouse(spark, options.warehouse, options.id_window)
+    warehouse = Warehouse(spark, options.warehouse)
     run_warehouse(warehouse, events, options.tasks, until)
 
 
@@ -183,10 +197,6 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return QUERIES[options.name](spark, options.folder)
 
 
-def _days(text: str) -> timedelta:
-    return timedelta(days=float(text))
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -206,6 +216,11 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("kind", choices=_INPUTS)
     batch.add_argument("path")
 
+    replay = command("replay", _replay, "store", "messages")
+
+    compact = command("compact", _compact, "store")
+    compact.add_argument("--ids", action="store_true", help="the id index too; pause ingestion")
+
     cycle = command("refresh", _refresh, "store")
     mode = cycle.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="publish nothing if a rule is broken")
@@ -234,8 +249,11 @@ def _parser() -> argparse.ArgumentParser:
 
     importing, exporting = command("import", _import, "store"), command("export", _export, "store")
     importing.add_argument("table")
-    exporting.add_argument("rollup", choices=_EXPORTABLE)
+    exporting.add_argument("rollup", choices=refresh.REPORTING_TABLES)
     exporting.add_argument("--table", help="by default named like the rollup's folder")
+    exporting.add_argument(
+        "--narrow", action="store_true", help="hold back daily rows that smaller columns refuse"
+    )
 
     command("repair", _repair, "store", "warehouse")
 
@@ -254,11 +272,7 @@ def _parser() -> argparse.ArgumentParser:
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:28}{q.__doc__.splitlines()[0]}" for name, q in QUERIES.items())
 
-    for ingesting in (batch, stream, warehouse):
-        ingesting.add_argument(
-            "--id-window", type=_days, metavar="DAYS", help="how far to look for a repeated id"
-        )
-    for incremental in (cycle, warehouse):
+    for incremental in (cycle, warehouse, importing):
         incremental.add_argument(
             "--settle-minutes", type=int, default=10, help="how long an ingestion batch can take"
         )
@@ -266,7 +280,7 @@ def _parser() -> argparse.ArgumentParser:
         with_database.add_argument(
             "--column", nargs=2, action="append", default=[], metavar=("OURS", "THEIRS")
         )
-    for with_result in (report, campaigns, advertiser, predict, query):
+    for with_result in (replay, report, campaigns, advertiser, predict, query):
         output = with_result.add_mutually_exclusive_group()
         output.add_argument("--parquet", metavar="FOLDER", help="write the result, not a preview")
         output.add_argument("--json", metavar="FOLDER", help="the same as JSON lines")

@@ -64,8 +64,8 @@ class Span:
     def of_days(cls, first: date | None, last: date | None) -> "Span":
         """The UTC days from ``first`` to ``last``, both included. ``None`` leaves an end open."""
         return cls(
-            _day_number(str(first)) * _DAY_MICROS if first else -_FAR_MICROS,
-            (_day_number(str(last)) + 1) * _DAY_MICROS - 1 if last else _FAR_MICROS,
+            day_number(str(first)) * _DAY_MICROS if first else -_FAR_MICROS,
+            (day_number(str(last)) + 1) * _DAY_MICROS - 1 if last else _FAR_MICROS,
         )
 
     @staticmethod
@@ -73,31 +73,27 @@ class Span:
         """The two ends of the span that the values of ``time`` cover; zeros if there are none."""
         return F.array(*[F.zeroifnull(F.unix_micros(end(time))) for end in (F.min, F.max)])
 
-    def widened(self, margin: timedelta) -> "Span":
-        micros = margin // timedelta.resolution
-        return Span(self.first - micros, self.last + micros)
-
     def contains(self, time: str) -> Column:
         return F.col(time).between(*[F.timestamp_micros(F.lit(n)) for n in (self.first, self.last)])
 
     def touches(self, day: str) -> bool:
         """Whether any of it falls on ``day``, a UTC date in ISO form."""
-        return self.first // _DAY_MICROS <= _day_number(day) <= self.last // _DAY_MICROS
+        return self.first // _DAY_MICROS <= day_number(day) <= self.last // _DAY_MICROS
 
 
-def _day_number(day: str) -> int:
+def day_number(day: str) -> int:
     """Days since the epoch, also for the years before 1 and after 9999 that ``date`` refuses."""
     return int(np.datetime64(day, "D").astype(np.int64))
 
 
 def among_days(day: Column | str, days: Collection[str]) -> Column:
     """Whether the date ``day`` is one of ``days``, which are in ISO form."""
-    return F.unix_date(day).isin(sorted(map(_day_number, days)))
+    return F.unix_date(day).isin(sorted(map(day_number, days)))
 
 
 def on_days(time: str, days: Collection[str]) -> Column:
     """Whether ``time`` falls on one of the UTC ``days``. Files outside their range are skipped."""
-    starts = [_day_number(day) * _DAY_MICROS for day in days] or [0]
+    starts = [day_number(day) * _DAY_MICROS for day in days] or [0]
     around = Span(min(starts), max(starts) + _DAY_MICROS - 1)
     return around.contains(time) & among_days(utc_date(time), days)
 

@@ -27,6 +27,11 @@ def digest_uuid(column: str) -> Column:
     )
 
 
+def is_name_based(identifier: Column) -> Column:
+    """Whether a UUID is of version 5, as those of :func:`digest_uuid` are."""
+    return identifier.substr(15, 1) == "5"
+
+
 def task_and_row(serial: Column) -> tuple[Column, Column]:
     """The two parts of a ``monotonically_increasing_id``: its task, and its row in that task."""
     return F.shiftright(serial, _ROW_BITS), serial.bitwiseAND((1 << _ROW_BITS) - 1)

@@ -5,34 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.key_filter import KeyFilter
 from adtally.schemas import ORIGIN_FIELDS
 from adtally.scratch import stage
 
-# The most ids of a batch that are broadcast, as eight-byte hashes.
-MAX_BROADCAST_IDS = 2_000_000
 
-
-def sharing_ids(stored: DataFrame, batch: DataFrame, batch_size: int) -> DataFrame:
-    """The rows of ``stored`` whose ``event_id`` hashes like one of the ``batch_size`` in ``batch``.
-
-    This narrows a large table down before an exact comparison. For a batch of up to
-    :data:`MAX_BROADCAST_IDS` rows the table is only scanned; for a larger one, the rows that pass
-    a bounded filter of the batch's ids are shuffled.
-    """
-    hashes = batch.select(F.xxhash64("event_id").alias("id_hash"))
-    same_hash = F.xxhash64("event_id") == F.col("id_hash")
-    if batch_size <= MAX_BROADCAST_IDS:
-        return stored.join(F.broadcast(hashes), same_hash, "left_semi")
-    candidates = KeyFilter.of(batch, "event_id").possible_matches(stored)
-    return candidates.join(hashes.distinct(), same_hash, "left_semi")
-
-
-def not_yet_stored(
-    batch: DataFrame, stored: DataFrame, batch_size: int, folder: str | None = None
-) -> DataFrame:
+def not_yet_stored(batch: DataFrame, stored: DataFrame, folder: str | None = None) -> DataFrame:
     """The events of ``batch`` whose id ``stored`` lacks. The clashes are staged in ``folder``."""
-    taken = sharing_ids(stored.select("event_id"), batch, batch_size).distinct()
+    taken = stored.select("event_id").join(batch, "event_id", "left_semi").distinct()
     return batch.join(stage(taken, folder), "event_id", "left_anti")
 
 
@@ -43,22 +22,22 @@ def missing_from(stored: DataFrame, events: DataFrame, folder: str | None = None
     """
     held = stored.select("event_id").distinct()
     ids = stage(events.select("event_id").join(held, "event_id", "left_anti"), folder)
-    return KeyFilter.of(ids, "event_id").possible_matches(events).join(ids, "event_id", "left_semi")
+    return events.join(ids, "event_id", "left_semi")
 
 
 def judge_ids(
     submissions: DataFrame,
     stored: DataFrame,
     arrival_order: Sequence[str],
-    batch_size: int,
     folder: str | None = None,
 ) -> DataFrame:
-    """Add an ``outcome`` to at most ``batch_size`` valid submissions, given the ``stored`` log.
+    """Add an ``outcome`` to valid submissions, given the ``stored`` events that may share an id.
 
     * ``new``: the first by ``arrival_order`` with an id that the log lacks;
     * ``repeat``: a later one with such an id;
     * ``already_stored``: the log holds the id from elsewhere;
-    * ``replayed``: the log holds this very submission from an earlier attempt.
+    * ``replayed``: the log holds this very submission from an earlier attempt;
+    * ``displaced``: it came without an id, and the one derived for it belongs to another event.
 
     For the first two, ``kept_offset`` is the ``source_offset`` of the id's new submission.
 
@@ -66,24 +45,22 @@ def judge_ids(
     a window, so an id that a faulty producer repeats endlessly does not pile up in one task.
     """
     arrival, origin = F.struct(*arrival_order), F.struct(*ORIGIN_FIELDS)
-    supplied = submissions.where(F.col("supplied_id").isNotNull())
-    claims = supplied.select("event_id", arrival.alias("first"))
-    holders = sharing_ids(stored, submissions, batch_size).select(
-        "event_id", origin.alias("holder")
-    )
+    is_derived = F.col("supplied_id").isNull()
+    claims = submissions.select("event_id", F.when(~is_derived, arrival).alias("first"))
     contested = (
-        claims.unionByName(holders, allowMissingColumns=True)
+        claims.unionByName(stored.select("event_id", origin.alias("holder")), True)
         .groupBy("event_id")
         .agg(
-            F.count("first").alias("claims"),
+            F.count("*").alias("parties"),
             F.min("first").alias("first"),
             F.min("holder").alias("holder"),
         )
-        .where((F.col("claims") > 1) | F.col("holder").isNotNull())
+        .where(F.col("parties") > 1)
     )
     first = F.coalesce("first", arrival)
     outcome = (
         F.when(F.col("holder") == origin, "replayed")
+        .when(is_derived & (F.isnotnull("holder") | F.isnotnull("first")), "displaced")
         .when(F.col("holder").isNotNull(), "already_stored")
         .when(first == arrival, "new")
         .otherwise("repeat")

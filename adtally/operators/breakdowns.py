@@ -39,6 +39,28 @@ def campaign_publishers(
     return ranked if sort_by is None else ranked.orderBy("campaign_id", f"position_by_{sort_by}")
 
 
+def lifetime_breakdowns(publisher_daily: DataFrame, advertiser_daily: DataFrame) -> DataFrame:
+    """Lifetime delivery per campaign and publisher, and per advertiser, told apart by ``report``.
+
+    ``owner_id`` is the campaign or the advertiser; an advertiser's ``publisher_id`` is empty.
+    ``campaign_days`` counts the pairs of campaign and day with events.
+    """
+    names = ["report", "owner_id", "publisher_id", "campaigns", "impressions", "clicks", "spend"]
+    publishers = publisher_daily.selectExpr(
+        "'publisher'", "campaign_id", "publisher_id", "1L", *names[4:]
+    )
+    advertisers = advertiser_daily.selectExpr(
+        "'advertiser'", "advertiser_id", "''", *(f"total_{name}" for name in names[3:])
+    )
+    days = publishers.union(advertisers).toDF(*names).groupBy(*names[:3])
+    totals = days.agg(
+        F.count("*").alias("active_days"),
+        F.sum("campaigns").alias("campaign_days"),
+        *summed_delivery(),
+    )
+    return totals.select(*totals.drop("spend").columns, click_rate().alias("ctr"), "spend")
+
+
 def advertiser_campaigns(events: DataFrame, advertiser_id: str | None = None) -> DataFrame:
     """The campaigns of one advertiser, or of each, beside the advertiser's own totals.
 

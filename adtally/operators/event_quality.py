@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import micros_between, utc_date
 from adtally.functions.measures import sum_where
-from adtally.operators.key_filter import KeyFilter
+from adtally.operators.joins import join_back
 from adtally.operators.quantiles import exact_percentiles
 from adtally.schemas import AMOUNT, PRODUCER_FIELDS
 from adtally.scratch import stage
@@ -45,8 +45,8 @@ def repeated_payloads(events: DataFrame) -> DataFrame:
     compared field by field, so a collision cannot show in the result.
     """
     hashed = events.withColumn("fingerprint", F.xxhash64(*PRODUCER_FIELDS))
-    repeated = KeyFilter.of(_repeated(hashed, "fingerprint"), "fingerprint")
-    suspects = repeated.possible_matches(hashed)
+    repeated = hashed.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
+    suspects = join_back(hashed, stage(repeated), "fingerprint")
     payloads = suspects.groupBy(*PRODUCER_FIELDS).agg(
         F.min(F.struct("created_at", "event_id"))["event_id"].alias("first_event_id"),
         F.count("*").alias("copies"),
@@ -60,13 +60,7 @@ def repeated_payloads(events: DataFrame) -> DataFrame:
 def without_copies(events: DataFrame, folder: str | None = None) -> DataFrame:
     """Each event once, where rows with the same id are exact copies left by retried loads.
 
-    Ids alone are shuffled to find the repeated ones. Only the rows that may have such an id are
-    made distinct and staged in ``folder``, so the result costs a plain scan every time it is used.
+    The copies are removed in one shuffle, and the result is staged in ``folder`` for all that is
+    computed from it. The ids, which are nearly half of the bytes, are left out of it.
     """
-    repeated = KeyFilter.of(_repeated(events, "event_id"), "event_id").staged(folder)
-    one_each = stage(repeated.possible_matches(events).distinct(), folder)
-    return repeated.certain_misses(events).unionByName(one_each)
-
-
-def _repeated(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).count().where(F.col("count") > 1).select(column)
+    return stage(events.distinct().drop("event_id"), folder)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adtally.functions.clock import utc_hour
 from adtally.functions.measures import sum_where
 from adtally.functions.numbers import ratio, single_bit
-from adtally.operators.key_filter import KeyFilter
+from adtally.operators.joins import join_back
 from adtally.operators.ordering import with_previous
 from adtally.scratch import stage
 
@@ -25,12 +25,11 @@ def audit_ingestion_log(log: DataFrame, events: DataFrame) -> DataFrame:
     ``no_event_id`` (a claim without an id), ``unknown_event`` (an id that is not in ``events``)
     and ``claimed_again`` (a claim that an earlier row already made).
 
-    Events that the log cannot name are left out before the shuffle, and only the ids with a
-    finding are joined back to the log's rows.
+    Only ids are shuffled, and only those with a finding are joined back to the log's rows.
     """
     claims = F.col("status").isin("success", "manual")
     named = log.where(F.col("event_id").isNotNull())
-    known = KeyFilter.of(named, "event_id").possible_matches(events.select("event_id"))
+    known = events.select("event_id")
     doubtful = stage(
         named.groupBy("event_id")
         .agg(F.min(F.when(claims, F.col("log_id"))).alias("first"), F.count_if(claims).alias("n"))
@@ -51,6 +50,23 @@ def audit_ingestion_log(log: DataFrame, events: DataFrame) -> DataFrame:
     return on_named.select(*columns).union(on_unnamed.select(*columns))
 
 
+def within_gaps(messages: DataFrame, log: DataFrame, folder: str | None = None) -> DataFrame:
+    """The ``messages`` that lie in one of the :func:`offset_gaps` of ``log``.
+
+    They are those between a partition's logged ends that are not logged, which needs no range join.
+    """
+    logged = _positions(log).withColumnRenamed("offset", "kafka_offset")
+    ends = logged.groupBy("kafka_partition").agg(
+        F.min("kafka_offset").alias("first"), F.max("kafka_offset").alias("last")
+    )
+    return (
+        join_back(messages, stage(ends, folder), "kafka_partition")
+        .where(F.col("kafka_offset").between(F.col("first"), F.col("last")))
+        .join(logged, ["kafka_partition", "kafka_offset"], "left_anti")
+        .select(*messages.columns)
+    )
+
+
 def offset_gaps(log: DataFrame) -> DataFrame:
     """The runs of offsets that are missing between each partition's first and last logged one.
 

@@ -3,8 +3,13 @@
 Rollups are sparse: a key without events has no row. Each is one scan with partial aggregation
 before the shuffle, so a dominant campaign costs no more than any other, and exact distinct counts
 are spread by the counted value before they are added up.
+
+``by`` names columns that follow from a rollup's key and are grouped by as well. A stream needs its
+watermark column there.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +19,10 @@ from adtally.functions.numbers import mean_price
 
 
 def campaign_daily(
-    events: DataFrame, zone: str = "UTC", unique_devices: Column | None = None
+    events: DataFrame,
+    zone: str = "UTC",
+    unique_devices: Column | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Delivery, prices and distinct devices per campaign and calendar day in ``zone``.
 
@@ -23,7 +31,8 @@ def campaign_daily(
     """
     if unique_devices is None:
         unique_devices = F.count_distinct("device_id")
-    totals = events.groupBy("campaign_id", local_date("event_time", zone).alias("event_date")).agg(
+    day = local_date("event_time", zone).alias("event_date")
+    totals = events.groupBy("campaign_id", day, *by).agg(
         *delivery(),
         F.count("bid_price").alias("prices"),
         unique_devices.alias("unique_devices"),
@@ -42,16 +51,16 @@ def campaign_daily(
     )
 
 
-def campaign_hourly(events: DataFrame) -> DataFrame:
+def campaign_hourly(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Impressions, clicks and spend per campaign and UTC hour."""
     hour = utc_hour("event_time").alias("event_hour")
-    return events.groupBy("campaign_id", hour).agg(*delivery())
+    return events.groupBy("campaign_id", hour, *by).agg(*delivery()).drop(*by)
 
 
-def publisher_daily(events: DataFrame) -> DataFrame:
+def publisher_daily(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Delivery and click rate per campaign, publisher and UTC day."""
     day = utc_date("event_time").alias("event_date")
-    totals = events.groupBy("campaign_id", "publisher_id", day).agg(*delivery())
+    totals = events.groupBy("campaign_id", "publisher_id", day, *by).agg(*delivery())
     return totals.select(
         "campaign_id",
         "publisher_id",

@@ -15,10 +15,15 @@ def latest(rows: DataFrame, time_column: str) -> datetime | None:
     return from_micros(rows.agg(F.unix_micros(F.max(time_column))).first()[0])
 
 
+def rows_per_date(rows: DataFrame, date_column: str = "event_date") -> dict[str, int]:
+    """How many rows each date, in ISO form, has. The calendar bounds the result."""
+    counts = rows.groupBy(date_column).count()
+    return dict(counts.select(F.col(date_column).cast("string"), "count").collect())
+
+
 def distinct_dates(rows: DataFrame) -> list[str]:
-    """The values of ``event_date`` in ISO form. The calendar bounds the list, not the row count."""
-    days = rows.select("event_date").distinct().select(F.col("event_date").cast("string"))
-    return sorted(day for (day,) in days.collect())
+    """The values of ``event_date`` in ISO form."""
+    return sorted(rows_per_date(rows))
 
 
 def arrived_after(

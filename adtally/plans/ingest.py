@@ -11,14 +11,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import Span, now_or
 from adtally.functions.identifiers import task_and_row
 from adtally.operators import submissions
-from adtally.operators.admission import judge_ids, not_yet_stored
-from adtally.operators.ingestion_audits import logged_offsets
+from adtally.operators.admission import judge_ids
+from adtally.operators.ingestion_audits import logged_offsets, offset_gaps, within_gaps
 from adtally.operators.joins import join_back
 from adtally.operators.submissions import is_valid
 from adtally.schemas import ORIGIN_FIELDS
@@ -66,15 +66,17 @@ def insert_manually(store: Store, requests: DataFrame, now: datetime | None = No
 
 def load_events(store: Store, events: DataFrame) -> None:
     """Append, as they are, those events of another log whose id the store lacks."""
-    size, happened = events.agg(F.count("*"), Span.aggregate("event_time")).first()
-    stored = store.possible_holders(Span(*happened))
+    stored = store.event_ids.holders(events, events.count())
     with workspace(store.spark) as folder:
-        store.events.append(not_yet_stored(events, stored, size, folder))
+        taken = stage(stored.select("event_id").distinct(), folder)
+        store.events.append(events.join(taken, "event_id", "left_anti"))
 
 
-def screen_payloads(store: Store, payloads: DataFrame, source: str = "feed") -> DataFrame:
-    """Quarantine the invalid payloads and return the valid ones, typed, without storing them."""
-    batch = _Batch.of(submissions.from_payloads(_spread(payloads, "payload_id"), source))
+def screen_payloads(
+    store: Store, payloads: DataFrame, source: str = "feed", folder: str | None = None
+) -> DataFrame:
+    """Quarantine the invalid payloads and return the valid ones, typed and staged in ``folder``."""
+    batch = _Batch.of(submissions.from_payloads(_spread(payloads, "payload_id"), source), folder)
     _quarantine(store, batch)
     return batch.rows.where(is_valid()).drop("problems", "original", "serial")
 
@@ -117,6 +119,16 @@ def resume_consumer(store: Store, messages: DataFrame, now: datetime | None = No
     )
 
 
+def replay_gaps(store: Store, messages: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Consume those ``messages`` that the ingestion log skips, and return the gaps that remain.
+
+    What remains is lost: the topic no longer holds it. It stays unlogged.
+    """
+    with workspace(store.spark) as folder:
+        consume_messages(store, within_gaps(messages, store.ingestion_log.read(), folder), now)
+    return offset_gaps(store.ingestion_log.read())
+
+
 def _spread(rows: DataFrame, position: str) -> DataFrame:
     """``rows`` in even tasks. Checking costs far more than moving, and a batch may be one file."""
     return rows.hint("rebalance", position)
@@ -130,26 +142,32 @@ class _Batch:
     size: int
     rejected: int
     supplied_ids: int
-    happened: Span
     received: Span
     serials: int
 
     @classmethod
     def of(cls, checked: DataFrame, folder: str | None = None) -> "_Batch":
         """Stage ``checked`` in ``folder``. Each row gets its own ``serial`` below ``serials``."""
-        rows = stage(checked.withColumn("serial", F.monotonically_increasing_id()), folder)
         task, row = task_and_row(F.col("serial"))
-        *counts, happened, received, tasks, longest = rows.agg(
-            F.count("*"),
-            F.count("problems"),
-            F.count("supplied_id"),
-            Span.aggregate("event_time"),
-            Span.aggregate("received_at"),
-            F.zeroifnull(F.max(task) + 1),
-            F.zeroifnull(F.max(row) + 1),
-        ).first()
-        numbered = rows.withColumn("serial", task * longest + row)
-        return cls(numbered, *counts, Span(*happened), Span(*received), tasks * longest)
+        figures = Observation()
+        observed = checked.withColumn("serial", F.monotonically_increasing_id()).observe(
+            figures,
+            F.count(F.lit(1)).alias("size"),
+            F.count("problems").alias("rejected"),
+            F.count("supplied_id").alias("supplied_ids"),
+            F.unix_micros(F.min("received_at")).alias("first"),
+            F.unix_micros(F.max("received_at")).alias("last"),
+            (F.max(task) + 1).alias("tasks"),
+            (F.max(row) + 1).alias("longest"),
+        )
+        rows = stage(observed, folder)
+        seen = Counter({name: value for name, value in figures.get.items() if value})
+        return cls(
+            rows.withColumn("serial", task * seen["longest"] + row),
+            *(seen[name] for name in ("size", "rejected", "supplied_ids")),
+            Span(seen["first"], seen["last"]),
+            seen["tasks"] * seen["longest"],
+        )
 
 
 def _ingest(
@@ -185,24 +203,23 @@ def _admit(
     store: Store, batch: _Batch, arrival_order: Sequence[str], now: datetime | None, folder: str
 ) -> tuple[DataFrame, Counter[str]]:
     """Append the batch's new events. Returns each valid submission's outcome, and their counts."""
-    valid, rivals = batch.rows.where(is_valid()), _possible_rivals(store, batch)
-    judged = judge_ids(valid, rivals, arrival_order, batch.size, folder)
-    events = judged.where(F.col("outcome") == "new").withColumns(
-        {"created_at": now_or(now), "id_supplied": F.col("supplied_id").isNotNull()}
-    )
-    _, outcomes = run_together(
-        store.spark, lambda: store.events.append(events), judged.groupBy("outcome").count().collect
-    )
-    return judged, Counter(dict(outcomes))
-
-
-def _possible_rivals(store: Store, batch: _Batch) -> DataFrame:
-    """The part of the event log that may already hold ids of ``batch``."""
+    valid, rivals = batch.rows.where(is_valid()), None
     if batch.supplied_ids == 0:
-        # A derived id can only be there from an earlier attempt at the very same submission.
-        earlier = store.events.during(batch.happened, adopted=False)
-        return earlier.where(batch.received.contains("received_at"))
-    return store.possible_holders(batch.happened)
+        # A derived id is stored by an earlier attempt at the same submission, or was supplied.
+        rivals = batch.received.contains("received_at") | (F.col("looks_derived") == F.lit(True))
+    while True:
+        holders = store.event_ids.holders(valid, batch.size, rivals)
+        judged = judge_ids(valid, holders, arrival_order, folder)
+        outcomes = Counter(dict(judged.groupBy("outcome").count().collect()))
+        if not outcomes["displaced"]:
+            break
+        renamed = submissions.with_other_ids(judged, F.col("outcome") == "displaced")
+        valid = stage(renamed.select(*valid.columns), folder)
+
+    if outcomes["new"]:
+        completed = {"created_at": now_or(now), "id_supplied": F.col("supplied_id").isNotNull()}
+        store.events.append(judged.where(F.col("outcome") == "new").withColumns(completed))
+    return judged, outcomes
 
 
 def _quarantine(store: Store, batch: _Batch) -> None:

@@ -1,24 +1,34 @@
-"""Bringing the stored campaign rollups up to date with the event log.
+"""Bringing the stored rollups up to date with the event log.
 
 Refreshes recompute and replace; they never add to a stored figure. Running one again, also after
-a stop between the two tables, therefore gives the same rows. A key without events keeps its row.
+a stop between two tables, therefore gives the same rows. A key without events keeps its row.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from adtally.functions.clock import now_or, utc_date
-from adtally.operators.key_filter import KeyFilter
 from adtally.operators.rollup_rules import rollup_violations
-from adtally.operators.rollups import campaign_daily, campaign_hourly
+from adtally.operators.rollups import (
+    advertiser_daily,
+    campaign_daily,
+    campaign_hourly,
+    publisher_daily,
+)
 from adtally.operators.timeline import arrived_after, distinct_dates, latest
 from adtally.scratch import stage, workspace
 from adtally.session import run_together
 from adtally.sources.archive import Archive
 from adtally.sources.files import Journal
+from adtally.sources.rollup_table import RollupTable
 from adtally.sources.store import Store
 
+CAMPAIGN_TABLES = ("daily", "hourly")
+REPORTING_TABLES = (*CAMPAIGN_TABLES, "publishers", "advertisers")
+
 
 class RollupRuleError(ValueError):
     """A strict refresh computed rows that a reporting database would refuse."""
@@ -39,28 +49,42 @@ def refresh_hourly(store: Store) -> None:
     store.hourly.upsert(campaign_hourly(store.events.read()))
 
 
-def refresh(store: Store, now: datetime | None = None, strict: bool = False) -> None:
-    """One full cycle: upsert the daily rollup and then the hourly one, from the same events.
+def compute_rollups(
+    store: Store, events: DataFrame, tables: Sequence[str], now: datetime | None = None
+) -> dict[RollupTable, DataFrame]:
+    """For each of the named ``tables`` of the store, the rows that ``events`` give it."""
+    rollups = {
+        "daily": lambda events: stamped(campaign_daily(events), now),
+        "hourly": campaign_hourly,
+        "publishers": publisher_daily,
+        "advertisers": advertiser_daily,
+    }
+    return {getattr(store, name): rollups[name](events) for name in tables}
+
+
+def refresh(
+    store: Store,
+    now: datetime | None = None,
+    strict: bool = False,
+    tables: Sequence[str] = REPORTING_TABLES,
+) -> None:
+    """One full cycle: upsert the named ``tables``, in that order, from the same events.
 
-    Both are written side by side and published only then, so the tables disagree for a moment
-    rather than for the length of a job. With ``strict``, nothing is published if any computed row
-    breaks a rule of :mod:`adtally.operators.rollup_rules`.
+    All are written side by side and published only then, so the tables disagree for a moment
+    rather than for the length of a job. With ``strict``, nothing is published if any daily or
+    hourly row breaks a rule of :mod:`adtally.operators.rollup_rules`.
     """
     now, events = now or datetime.now(UTC), store.events.read()
-    daily, hourly = stamped(campaign_daily(events), now), campaign_hourly(events)
+    computed = compute_rollups(store, events, tables, now)
     with workspace(store.spark) as folder:
         if strict:
-            daily, hourly = stage(daily, folder), stage(hourly, folder)
-            broken = rollup_violations(daily, hourly).groupBy("broken_rule").count().collect()
+            checked = compute_rollups(store, events, CAMPAIGN_TABLES, now)
+            checked = {table: stage(rows, folder) for table, rows in checked.items()}
+            broken = rollup_violations(*checked.values()).groupBy("broken_rule").count().collect()
             if broken:
                 raise RollupRuleError(f"Nothing published; rows per broken rule: {dict(broken)}")
-        days, hours = run_together(
-            store.spark,
-            lambda: store.daily.draft_upsert(daily),
-            lambda: store.hourly.draft_upsert(hourly),
-        )
-    store.daily.publish(days)
-    store.hourly.publish(hours)
+            computed = {table: checked.get(table, rows) for table, rows in computed.items()}
+        _upsert_together(store, computed)
     _record_refresh(store, now)
 
 
@@ -68,28 +92,29 @@ def refresh_touched_days(
     store: Store,
     now: datetime | None = None,
     overlap: timedelta = timedelta(0),
-    with_hours: bool = False,
+    tables: Sequence[str] = ("daily",),
 ) -> None:
-    """Recompute the campaign-days that received events since the last refresh.
+    """Recompute the days of those campaigns and advertisers with events since the last refresh.
 
-    Only the log's folders of those days are aggregated, and only those days are rewritten; with
-    ``with_hours``, in the hourly table too. While ingestion is running, set ``overlap`` to the
-    longest time that a batch takes: its rows become visible that long after their ``created_at``.
+    Only the log's folders of those days are aggregated, and only their rows are written. While
+    ingestion is running, set ``overlap`` to the longest time that a batch takes: its rows become
+    visible that long after their ``created_at``.
     """
     # Taken before the log is read, so that what arrives during this run is left for the next.
     now = now or datetime.now(UTC)
     mark = _last_refresh(store)
     day = utc_date("event_time").alias("event_date")
+
+    # The match waits until events are aggregated, so that none is shuffled by campaign-day.
+    def touched_part(table: RollupTable, rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("event_date", table.day())
+        return dated.join(touched, [table.keys[0], "event_date"], "left_semi")
+
     with workspace(store.spark) as folder:
         arrivals = arrived_after(store.events.read(), mark and mark - overlap)
-        touched = stage(arrivals.select("campaign_id", day).distinct(), folder)
-        events = store.events.on_dates(distinct_dates(touched)).select("*", day)
-        # The exact match waits until events are aggregated, so none is shuffled by campaign-day.
-        affected = KeyFilter.of(touched, *store.daily.keys).possible_matches(events)
-        days = campaign_daily(affected).join(touched, store.daily.keys, "left_semi")
-        if with_hours:
-            store.hourly.upsert(campaign_hourly(affected))
-        store.daily.upsert(stamped(days, now))
+        touched = stage(arrivals.select("campaign_id", "advertiser_id", day).distinct(), folder)
+        whole = compute_rollups(store, store.events.on_dates(distinct_dates(touched)), tables, now)
+        _upsert_together(store, {table: touched_part(table, rows) for table, rows in whole.items()})
     _record_refresh(store, now)
 
 
@@ -100,6 +125,12 @@ def backfill_days(
     store.daily.upsert(stamped(campaign_daily(archive.read(first, last)), now))
 
 
+def _upsert_together(store: Store, computed: dict[RollupTable, DataFrame]) -> None:
+    writes = [partial(table.draft_upsert, rows) for table, rows in computed.items()]
+    for table, draft in zip(computed, run_together(store.spark, *writes)):
+        table.publish(draft)
+
+
 def _last_refresh(store: Store) -> datetime | None:
     """When the last refresh began; if none is recorded, the daily table's newest ``updated_at``.
 

@@ -9,21 +9,20 @@ only those of its batch, which gives the same tables and model without reading t
 """
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.functions.clock import utc_date
-from adtally.ml.features import CELL_COLUMNS, count_cells
+from adtally.ml.features import CELL_COLUMNS, PRICE_BINS, count_cells, price_borders
 from adtally.ml.registry import ModelRegistry
 from adtally.ml.training import train_on_cells
-from adtally.operators import rollups
 from adtally.operators.admission import missing_from
 from adtally.operators.event_quality import without_copies
 from adtally.operators.timeline import arrived_after, distinct_dates, latest
 from adtally.plans.ingest import load_events
-from adtally.plans.refresh import stamped
+from adtally.plans.refresh import REPORTING_TABLES, compute_rollups
 from adtally.schemas import CLICK_CELLS, EVENTS
 from adtally.scratch import workspace
 from adtally.session import run_together
@@ -42,8 +41,8 @@ Days = Collection[str] | None
 class Warehouse(Store):
     """A store that is fed from another event log, with its extracts, archive and models."""
 
-    def __init__(self, spark: SparkSession, root: str, id_window: timedelta | None = None):
-        super().__init__(spark, root, id_window)
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
         self.extracts = Extracts(spark, f"{self.root}/extracts")
         self.archive = Archive(spark, f"{self.root}/archive")
         self.models = ModelRegistry(spark, f"{self.root}/models")
@@ -71,12 +70,7 @@ def rebuild_reports(
 
     With ``days``, ``events`` are all the events of those days and the other days stay as they are.
     """
-    tables = {
-        store.daily: stamped(rollups.campaign_daily(events), now),
-        store.hourly: rollups.campaign_hourly(events),
-        store.publishers: rollups.publisher_daily(events),
-        store.advertisers: rollups.advertiser_daily(events),
-    }
+    tables = compute_rollups(store, events, REPORTING_TABLES, now)
     run_together(store.spark, *[partial(_restate, *item, days) for item in tables.items()])
 
 
@@ -144,8 +138,11 @@ def _tasks(
     def retrain(batch: DataFrame, is_first: bool) -> None:
         if version not in warehouse.models.versions():
             days = days_to_compute(batch, is_first)
-            _restate(warehouse.click_cells, count_cells(events_of(days), day), days)
-            warehouse.models.publish(train_on_cells(warehouse.click_cells.read()), version)
+            # Days are kept in finer price ranges, from which each model draws its own borders.
+            ranges = price_borders(events_of(days), bins=4 * PRICE_BINS)
+            _restate(warehouse.click_cells, count_cells(events_of(days), ranges, day), days)
+            cells = warehouse.click_cells.read()
+            warehouse.models.publish(train_on_cells(cells, price_borders(cells, "events")), version)
 
     return {
         "load": lambda batch, _is_first: load_events(warehouse, batch),

@@ -1,5 +1,6 @@
 """Whole applications, from raw input to served figures."""
 
+from collections import Counter
 from datetime import datetime
 from functools import partial
 
@@ -8,30 +9,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import utc_date
+from adtally.operators.breakdowns import lifetime_breakdowns
 from adtally.operators.reports import campaign_overview, list_totals
+from adtally.operators.timeline import arrived_after
 from adtally.plans.ingest import Receipt, append_payloads
-from adtally.plans.refresh import refresh
-from adtally.queries.common import RUN_TIME, empty_store, store_with_events, store_with_rollups
-from adtally.schemas import AMOUNT, PAYLOADS
+from adtally.plans.refresh import CAMPAIGN_TABLES, refresh
+from adtally.queries.common import (
+    BATCH_CUT,
+    RUN_TIME,
+    empty_store,
+    store_with_events,
+    store_with_rollups,
+)
+from adtally.schemas import AMOUNT, CAMPAIGN_FACTS, PAYLOADS
+from adtally.scratch import new_folder
 from adtally.session import run_together
-from adtally.sources.dataset import read_table
+from adtally.sources.dataset import read_events, read_table
 from adtally.sources.parquet import read_parquet, stream_parquet, write_parquet
 from adtally.sources.rollup_table import RollupTable
 from adtally.sources.store import Store
 from adtally.streaming.ingest import consume_topic, ingest_feed
-from adtally.streaming.replay import Delivery, deliveries, replay
+from adtally.streaming.replay import Delivery, deliveries, in_batches, replay
 from adtally.streaming.rollups import maintain_daily, maintain_hourly, maintain_rollups
-from adtally.streaming.runner import drain, has_completed_a_batch, running
+from adtally.streaming.runner import drain, running
 
 
 def feed_to_reports(spark: SparkSession, folder: str, *, now: datetime = RUN_TIME) -> DataFrame:
     """Load the payloads, refresh both rollups, and report every campaign from the rollups."""
     store = store_with_rollups(spark, folder)
     append_payloads(store, read_table(spark, folder, "event_payloads"), now)
-    refresh(store, now)
+    refresh(store, now, tables=CAMPAIGN_TABLES)
     return campaign_overview(store.daily.read(), store.hourly.read())
 
 
+def feed_to_breakdowns(spark: SparkSession, folder: str, *, now: datetime = RUN_TIME) -> DataFrame:
+    """Refresh all rollups before and after loading the payloads; report publishers, advertisers."""
+    store = store_with_events(spark, folder)
+    refresh(store, now)
+    append_payloads(store, read_table(spark, folder, "event_payloads"), now)
+    refresh(store, now)
+    return lifetime_breakdowns(store.publishers.read(), store.advertisers.read())
+
+
 def topic_to_publisher_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The publisher table, with a consumer filling the log while three rollups follow it."""
     store = store_with_events(spark, folder)
@@ -49,30 +68,54 @@ def topic_to_publisher_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_with_live_readers(
-    spark: SparkSession, folder: str, *, every: str = "30 seconds"
+    spark: SparkSession, folder: str, *, every: str = "30 seconds", cut: datetime = BATCH_CUT
 ) -> DataFrame:
-    """Every different campaign list that a reader was served while the rollups were refreshing.
+    """The campaign lists that a reader was served while the rollups were refreshed twice.
 
-    Two permanent streams refresh the earlier daily and hourly tables at the interval ``every``. A
-    reader asks both tables for their campaign totals before the first refresh, again and again
-    during it, and once after it; then the streams are stopped. Each answer names the table and
-    version that it came from. A half-applied upsert would show as a second, different row for
-    the same table, version and campaign.
+    Two permanent streams refresh the earlier daily and hourly tables at the interval ``every``:
+    first with the arrivals up to ``cut`` and then with the rest. A reader asks both tables for
+    their campaign totals before, again and again meanwhile, and afterwards. Each answer names the
+    table version that it came from, and ``in_every_answer`` says whether a row was in all the
+    answers from that version, exactly once. A half-applied upsert would make it false.
     """
-    store = store_with_rollups(spark, folder)
-    served = f"{store.root}/served"
+    inbox, events = new_folder(spark, "arrivals"), read_events(spark, folder)
+    groups = [arrived_after(events, None, until=cut), arrived_after(events, cut)]
+    facts = [group.select(*CAMPAIGN_FACTS.names) for group in groups if not group.isEmpty()]
+    arrivals = deliveries(spark, facts, inbox)
+    store = store_with_rollups(spark, folder, events=inbox)
+    served, answers = f"{store.root}/served", Counter()
+    spend_columns = {store.daily: "total_spend", store.hourly: "spend"}
+
+    def ask(table: RollupTable) -> DataFrame:
+        version = table.version()
+        answers[source := f"{table.name}/{version}"] += 1
+        totals = table.read(version).groupBy("campaign_id").agg(*list_totals(spend_columns[table]))
+        about = {"table_name": table.name, "table_version": version, "answer": answers[source]}
+        return totals.select(*(F.lit(value).alias(name) for name, value in about.items()), "*")
 
     def report() -> DataFrame:
-        by_day = _current_totals(store.daily, "total_spend")
-        return by_day.union(_current_totals(store.hourly, "spend"))
+        return ask(store.daily).union(ask(store.hourly))
+
+    def deliver_next() -> None:
+        if arrivals:
+            arrivals.pop(0)()
 
     opened_before = report()
+    deliver_next()
     with running(maintain_daily(store, every), maintain_hourly(store, every)) as streams:
-        write_parquet(opened_before, served)
-        while not all(has_completed_a_batch(stream, wait_seconds=1) for stream in streams):
-            write_parquet(report(), served)
-        write_parquet(report(), served)
-    return read_parquet(spark, served, opened_before.schema).distinct()
+        for refreshes in range(1, len(facts) + 1):
+            while min(table.version() for table in spend_columns) <= refreshes:
+                write_parquet(report(), served)
+                for stream in streams:
+                    stream.awaitTermination(1)
+            deliver_next()
+        write_parquet(opened_before.union(report()), served)
+
+    asked = F.map_from_arrays(F.lit([*answers]), F.lit([*answers.values()]))
+    all_answers = F.sequence(F.lit(1), asked[F.concat_ws("/", "table_name", "table_version")])
+    is_whole = F.sort_array(F.collect_list("answer")) == all_answers
+    rows = read_parquet(spark, served, opened_before.schema)
+    return rows.groupBy(*rows.drop("answer").columns).agg(is_whole.alias("in_every_answer"))
 
 
 def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +127,8 @@ def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     store = empty_store(spark)
     inbox = f"{store.root}/inbox"
     feed = stream_parquet(spark, inbox, PAYLOADS)
-    batches = deliveries(read_table(spark, folder, "event_payloads"), "payload_id", inbox)
+    payloads = read_table(spark, folder, "event_payloads")
+    batches = deliveries(spark, in_batches(payloads, "payload_id"), inbox)
     middle = len(batches) // 2
 
     def ingest(pending: list[Delivery]) -> None:
@@ -107,13 +151,6 @@ def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     return _tables_side_by_side(store)
 
 
-def _current_totals(table: RollupTable, spend: str) -> DataFrame:
-    version = table.version()
-    totals = table.read(version).groupBy("campaign_id").agg(*list_totals(spend))
-    source = F.lit(table.name).alias("table_name"), F.lit(version).alias("table_version")
-    return totals.select(*source, "*")
-
-
 class PlannedStop(Exception):
     """Ends a stream on purpose in a recovery drill."""
 

@@ -30,9 +30,10 @@ def store_with_events(spark: SparkSession, folder: str) -> Store:
     return store
 
 
-def store_with_rollups(spark: SparkSession, folder: str) -> Store:
-    """A new store that starts as the folder's events and its earlier daily and hourly tables."""
-    store = store_with_events(spark, folder)
+def store_with_rollups(spark: SparkSession, folder: str, events: str | None = None) -> Store:
+    """A new store with the folder's earlier rollups, and its events or those at ``events``."""
+    store = empty_store(spark)
+    store.events.adopt(events or table_path(folder, "ad_events"))
     run_together(
         spark,
         lambda: store.daily.adopt(table_path(folder, "prior_daily")),

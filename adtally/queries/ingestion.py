@@ -11,7 +11,7 @@ from adtally.operators.admission import judge_ids
 from adtally.plans import ingest
 from adtally.queries.common import RUN_TIME, appended_events, empty_store, store_with_events
 from adtally.schemas import ORIGIN_FIELDS
-from adtally.scratch import new_folder, stage
+from adtally.scratch import new_folder, stage, workspace
 from adtally.sources.dataset import read_events, read_table, table_path
 from adtally.sources.topic import FolderTopic
 
@@ -35,7 +35,8 @@ def events_defaults(spark: SparkSession, folder: str, *, now: datetime = RUN_TIM
 def events_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Every fault of every rejected payload, read back from the quarantine."""
     store = empty_store(spark)
-    ingest.screen_payloads(store, read_table(spark, folder, "event_payloads"))
+    with workspace(spark) as staging:
+        ingest.screen_payloads(store, read_table(spark, folder, "event_payloads"), folder=staging)
     return store.quarantine.read().select(
         F.col("source_offset").alias("payload_id"), F.explode("faults").alias("field", "problem")
     )
@@ -50,8 +51,8 @@ def events_unique_key(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("supplied_id").isNotNull())
         .withColumn("event_id", F.col("supplied_id"))
     )
-    stored = store_with_events(spark, folder).events.read()
-    return judge_ids(claims, stored, ingest.FEED_ORDER, claims.count()).select(
+    stored = store_with_events(spark, folder).event_ids.holders(claims, claims.count())
+    return judge_ids(claims, stored, ingest.FEED_ORDER).select(
         F.col("source_offset").alias("payload_id"),
         "event_id",
         "outcome",
@@ -136,6 +137,34 @@ def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return ingestion_audits.offset_gaps(read_table(spark, folder, "consumer_log"))
 
 
+def offset_gap_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of the offsets that the ingestion log skipped, once the topic was asked for them.
+
+    A message that the topic still held has a row with its fate and, if it was stored, its event.
+    Each run of offsets that the topic lacks has one row with the status ``lost``.
+    """
+    store = store_with_events(spark, folder)
+    store.ingestion_log.adopt(table_path(folder, "consumer_log"))
+    lost = ingest.replay_gaps(store, read_table(spark, folder, "retained_messages")).selectExpr(
+        "kafka_partition",
+        "first_missing AS first_offset",
+        "last_missing AS last_offset",
+        "'lost' AS status",
+    )
+    fate = ["status", "supplied_id", "event_id"]
+    figures = ["event_time", "campaign_id", "bid_price"]
+    stored = store.events.read(adopted=False).selectExpr(
+        "source_partition AS kafka_partition", "source_offset AS kafka_offset", *figures
+    )
+    ends = [F.col("kafka_offset").alias(name) for name in ("first_offset", "last_offset")]
+    return (
+        store.ingestion_log.read(adopted=False)
+        .join(stored, ["kafka_partition", "kafka_offset"], "left")
+        .select("kafka_partition", *ends, *fate, *figures)
+        .unionByName(lost, allowMissingColumns=True)
+    )
+
+
 def ingestion_health(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly throughput, failure rate and leading error per topic partition."""
     return ingestion_audits.ingestion_health(read_table(spark, folder, "consumer_log"))

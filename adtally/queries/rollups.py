@@ -65,7 +65,7 @@ def hourly_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_cycle(spark: SparkSession, folder: str, *, now: datetime = RUN_TIME) -> DataFrame:
     """Both earlier rollups after one full refresh."""
     store = store_with_rollups(spark, folder)
-    refresh.refresh(store, now)
+    refresh.refresh(store, now, tables=refresh.CAMPAIGN_TABLES)
     return days_and_hours(store.daily.read(), store.hourly.read())
 
 

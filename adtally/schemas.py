@@ -55,6 +55,8 @@ ORIGIN_FIELDS = tuple(_ORIGIN.names)
 # The log also keeps where each event came from, which is how a replayed batch knows its own rows.
 LOGGED_EVENTS = _table(EVENTS, _ORIGIN, id_supplied=T.BooleanType())
 
+ID_INDEX = _table(_table(id_hash=COUNT), _EVENT_ID, _ORIGIN, looks_derived=T.BooleanType())
+
 PAYLOADS = _table(
     _table(payload_id=COUNT, received_at=INSTANT),
     _EVENT_ID,
@@ -100,6 +102,19 @@ DAILY = _table(
     updated_at=INSTANT,
 )
 
+# The daily table as a reporting database may declare it.
+NARROW_DAILY = _table(
+    DAILY,
+    impressions=T.IntegerType(),
+    clicks=T.IntegerType(),
+    ctr=T.DecimalType(8, 4),
+    total_spend=T.DecimalType(12, 4),
+    unique_devices=T.IntegerType(),
+    ctv_impressions=T.IntegerType(),
+)
+
+HELD_BACK = _table(DAILY, reasons=T.ArrayType(TEXT))
+
 HOURLY = _table(campaign_id=TEXT, event_hour=INSTANT, impressions=COUNT, clicks=COUNT, spend=AMOUNT)
 
 CLOSED_HOURS = _table(_table(campaign_id=TEXT, event_hour=INSTANT, counted_events=COUNT), HOURLY)
@@ -162,7 +177,7 @@ CLICK_CELLS = _table(
     content_type=TEXT,
     device_type=TEXT,
     geo_region=TEXT,
-    price_level=T.IntegerType(),
+    bid_price=T.DoubleType(),
     hour_of_day=T.IntegerType(),
     events=COUNT,
     impressions=COUNT,

@@ -8,6 +8,7 @@ TABLES = {
     "ad_events": schemas.EVENTS,
     "event_payloads": schemas.PAYLOADS,
     "topic_messages": schemas.MESSAGES,
+    "retained_messages": schemas.MESSAGES,
     "manual_requests": schemas.MANUAL_REQUESTS,
     "consumer_log": schemas.CONSUMER_LOG,
     "warehouse_events": schemas.EVENTS,

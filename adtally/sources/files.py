@@ -30,14 +30,19 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return locate(spark, path)[0].getUri().getScheme() == "file"
 
 
-def resolve(spark: SparkSession, path: str) -> str:
-    """An existing ``path`` in a form that means the same from any working directory."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in a form that means the same from any working directory."""
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        raise FileNotFoundError(path)
     return file_system.makeQualified(location).toString()
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """The qualified form of a ``path`` that has to exist."""
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+    return qualified(spark, path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)

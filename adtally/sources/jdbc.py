@@ -3,20 +3,23 @@
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from adtally.functions.clock import from_micros, to_micros
 from adtally.schemas import EVENTS, INSTANT, TEXT
 from adtally.scratch import checkpoint, shared_folder, workspace
 from adtally.session import MissingSettingError, is_local
 from adtally.sources.files import is_mounted, java_class
+from adtally.sources.parquet import conformed
 
 logger = logging.getLogger(__name__)
 
@@ -25,31 +28,59 @@ SETTINGS_PREFIX = "spark.adtally.jdbc."
 _WRITE_ATTEMPTS = 3
 _BATCH_ROWS = "10000"
 
+# How a column holds instants: as such, as UTC clock times, or as microseconds since the epoch.
+ZONED, CLOCK, MICROS = "TIMESTAMP WITH TIME ZONE", "TIMESTAMP", "BIGINT"
+
+# The SQL states with which PostgreSQL, Derby, Db2 and ODBC-style databases report an absent table.
+_NO_SUCH_TABLE = ("42P01", "42X05", "42704", "42S02")
+
 
 @dataclass(frozen=True)
 class Database:
-    """Where to connect, with JDBC ``properties`` such as ``user`` and ``password``."""
+    """Where to connect, with JDBC ``properties`` such as ``user`` and ``password``.
+
+    At most ``connections`` tasks talk to it at once. A table is read in ``slices`` statements, by
+    default one per connection; more of them keep each statement and its result small.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    slices: int | None = None
 
     def __post_init__(self) -> None:
         if not (self.url or "").startswith("jdbc:"):
             raise MissingSettingError(f"A JDBC URL is required: set {SETTINGS_PREFIX}url")
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
-        """The database that ``spark.adtally.jdbc.url``, ``.user`` and ``.password`` name."""
-        found = {key: spark.conf.get(SETTINGS_PREFIX + key, None) for key in ("user", "password")}
-        properties = {key: value for key, value in found.items() if value is not None}
-        return cls(spark.conf.get(SETTINGS_PREFIX + "url", None), properties)
+    def from_session(cls, spark: SparkSession, url: str | None = None) -> "Database":
+        """The database of the settings ``spark.adtally.jdbc.*``, unless ``url`` names another.
+
+        The settings are ``url``, ``user``, ``password``, ``connections`` and ``slices``.
+        """
+
+        def settings(*keys: str) -> dict[str, str]:
+            found = {key: spark.conf.get(SETTINGS_PREFIX + key, None) for key in keys}
+            return {key: value for key, value in found.items() if value is not None}
+
+        limits = {key: int(value) for key, value in settings("connections", "slices").items()}
+        return cls(url or settings("url").get("url"), settings("user", "password"), **limits)
 
     @property
-    def has_instants(self) -> bool:
-        """Whether it has a timestamp type that survives a change of the client's time zone."""
+    def is_postgresql(self) -> bool:
         return self.url.startswith("jdbc:postgresql:")
 
+    def lossless_time_type(self, spark: SparkSession) -> str:
+        """Its own timestamp type, unless that cannot hold the hour that summer time skips.
+
+        Derby passes every clock time through the time zone of its JVM.
+        """
+        if self.is_postgresql:
+            return ZONED
+        zone = java_class(spark, "java.time.ZoneId").systemDefault()
+        loses_hours = self.url.startswith("jdbc:derby:") and not zone.getRules().isFixedOffset()
+        return MICROS if loses_hours else CLOCK
+
     @contextmanager
     def connect(self, spark: SparkSession) -> Iterator[JavaObject]:
         """A ``java.sql.Connection``, for the statements that Spark has no call for."""
@@ -75,7 +106,7 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
         with Database(f"{url};create=true").connect(spark):
             pass
         try:
-            yield Database(url)
+            yield Database.from_session(spark, url)
         finally:
             try:
                 java_class(spark, "java.sql.DriverManager").getConnection(f"{url};shutdown=true")
@@ -85,6 +116,13 @@ def trial_database(spark: SparkSession) -> Iterator[Database]:
                     raise
 
 
+def chosen_database(spark: SparkSession, database: Database | None) -> AbstractContextManager:
+    """The given database, else the one in the session's settings, else a trial one."""
+    if database is not None or spark.conf.get(SETTINGS_PREFIX + "url", None):
+        return nullcontext(database or Database.from_session(spark))
+    return trial_database(spark)
+
+
 @dataclass
 class JdbcTable:
     """A table with the primary key ``keys``, in which only the ``nullable`` columns take null.
@@ -92,8 +130,11 @@ class JdbcTable:
     ``stored_names`` maps the columns of ``schema`` that an existing table calls something else,
     for example ``{"event_time": "timestamp"}``.
 
-    Where the database has no type for instants, they are kept as microseconds since the epoch: a
-    plain ``TIMESTAMP`` would merge the two hours that share a clock time when summer time ends.
+    An existing table says itself how it holds instants; a plain ``TIMESTAMP`` is taken as UTC. A
+    new one gets ``time_type``, by default the database's :meth:`~Database.lossless_time_type`.
+
+    Most databases ignore trailing spaces when they compare keys. There, a new table also keeps the
+    length of each of the ``free_text_keys`` in its primary key.
     """
 
     spark: SparkSession
@@ -103,14 +144,16 @@ class JdbcTable:
     keys: Sequence[str] = ("event_id",)
     nullable: Sequence[str] = ()
     stored_names: Mapping[str, str] = field(default_factory=dict)
+    time_type: str | None = None
+    free_text_keys: Sequence[str] = ()
 
     def create_if_absent(self) -> None:
-        columns = ", ".join(map(self._definition, self.schema))
-        key = ", ".join(map(self._quoted, self.keys))
-        try:
-            self._execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
-        except Py4JJavaError:
-            self._execute(f"CREATE TABLE {self.name} ({columns}, PRIMARY KEY ({key}))")
+        if self._stored_types() is None:
+            padded = [] if self.database.is_postgresql else self.free_text_keys
+            lengths = [f'"{key}_length"' for key in padded]
+            columns = [*map(self._definition, self.schema), *(f"{n} INT NOT NULL" for n in lengths)]
+            key = ", ".join([*map(self._quoted, self.keys), *lengths])
+            self._execute(f"CREATE TABLE {self.name} ({', '.join(columns)}, PRIMARY KEY ({key}))")
 
     def append(self, rows: DataFrame) -> None:
         """Insert those ``rows`` whose key the table lacks, each task a range of keys in order.
@@ -119,7 +162,7 @@ class JdbcTable:
         So a failed write is taken up again with the rows that are still missing.
         """
         self.create_if_absent()
-        rows = rows.select(*self.schema.names)
+        rows = conformed(rows, self.schema)
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             try:
                 return self._insert(self._missing(rows))
@@ -135,8 +178,17 @@ class JdbcTable:
         database's readers see all of the change or none of it.
         """
         self.create_if_absent()
-        staging = replace(self, name=f"{self.name}_{uuid.uuid4().hex[:12]}")
-        columns, keys = [list(map(self._quoted, names)) for names in (self.schema.names, self.keys)]
+        times, measured = self._time_types(), self._measured_keys()
+        staging = replace(
+            self,
+            name=f"{self.name}_{uuid.uuid4().hex[:12]}",
+            time_type=next(iter(times.values()), None),
+            free_text_keys=measured,
+        )
+        columns, keys = (
+            [*map(self._quoted, names), *(f'"{key}_length"' for key in measured)]
+            for names in (self.schema.names, self.keys)
+        )
         same_key = " AND ".join(f"stored.{key} = fresh.{key}" for key in keys)
         changes = ", ".join(f"{name} = fresh.{name}" for name in columns if name not in keys)
         values = ", ".join(f"fresh.{name}" for name in columns)
@@ -151,24 +203,32 @@ class JdbcTable:
         finally:
             self._execute(f"DROP TABLE {staging.name}")
 
-    def read(self, cuts: Sequence[str] | None = None) -> DataFrame:
-        """The whole table, in slices that meet at the values ``cuts`` of the first key column.
+    def read(
+        self, cuts: Sequence[str] | None = None, after: Mapping[str, datetime] | None = None
+    ) -> DataFrame:
+        """The table, in slices that meet at the values ``cuts`` of the first key column.
 
         The default cuts divide UUIDs evenly. The outer slices are open, so every row is in exactly
-        one slice whatever its key looks like.
+        one slice whatever its key looks like. With ``after``, only the rows whose named columns lie
+        after those instants leave the database.
         """
         if cuts is None:
-            count = self.database.connections
+            count = self.database.slices or self.database.connections
             cuts = [str(uuid.UUID(int=(index << 128) // count)) for index in range(1, count)]
-        key = self._quoted(self.keys[0])
+        key, times = self._quoted(self.keys[0]), self._time_types()
         literals = ["'" + cut.replace("'", "''") + "'" for cut in sorted(set(cuts))]
         reached = ["1 = 1", *(f"{key} >= {cut}" for cut in literals)]
         below = [*(f"{key} < {cut}" for cut in literals), "1 = 1"]
         slices = [f"{low} AND {high}" for low, high in zip(reached, below)]
+
+        later = [f"{self._quoted(n)} > {_literal(at, times[n])}" for n, at in (after or {}).items()]
+        columns = ", ".join(self._selected(name, times.get(name)) for name in self.schema.names)
+        source = f"(SELECT {columns} FROM {self.name} WHERE {' AND '.join(['1 = 1', *later])}) part"
         rows = self.spark.read.jdbc(
-            self.database.url, self.name, predicates=slices, properties=self._options()
+            self.database.url, source, predicates=slices, properties=self._options()
         ).withColumnsRenamed({stored: name for name, stored in self.stored_names.items()})
-        return rows.withColumns({name: F.timestamp_micros(name) for name in self._as_micros()})
+        decoded = rows.withColumns({name: _decoded(name, kind) for name, kind in times.items()})
+        return conformed(decoded, self.schema).coalesce(self.database.connections)
 
     def _missing(self, rows: DataFrame) -> DataFrame:
         stored = self.read().select(*self.keys)
@@ -178,7 +238,9 @@ class JdbcTable:
         return rows.join(checkpoint(stored), list(self.keys), "left_anti")
 
     def _insert(self, rows: DataFrame) -> None:
-        encoded = rows.withColumns({name: F.unix_micros(name) for name in self._as_micros()})
+        times = {name: _encoded(name, kind) for name, kind in self._time_types().items()}
+        lengths = {f"{key}_length": F.length(key) for key in self._measured_keys()}
+        encoded = rows.withColumns(times | lengths)
         ranges = encoded.repartitionByRange(self.database.connections, *self.keys)
         stored = ranges.sortWithinPartitions(*self.keys).withColumnsRenamed(dict(self.stored_names))
         stored.write.jdbc(self.database.url, self.name, "append", self._options())
@@ -190,17 +252,66 @@ class JdbcTable:
     def _options(self) -> dict[str, str]:
         return {**self.database.properties, "batchsize": _BATCH_ROWS, "fetchsize": _BATCH_ROWS}
 
-    def _as_micros(self) -> list[str]:
-        instants = [column.name for column in self.schema if column.dataType == INSTANT]
-        return [] if self.database.has_instants else instants
+    def _stored_types(self) -> dict[str, str] | None:
+        """The database's name for the type of each column, or ``None`` if the table is absent."""
+        with self.database.connect(self.spark) as connection:
+            try:
+                query = f"SELECT * FROM {self.name} WHERE 1 = 0"
+                about = connection.createStatement().executeQuery(query).getMetaData()
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                    return None
+                raise
+            numbers = range(1, about.getColumnCount() + 1)
+            return {about.getColumnName(n): about.getColumnTypeName(n).upper() for n in numbers}
+
+    def _time_types(self) -> dict[str, str]:
+        """Whether each column of instants is :data:`ZONED`, :data:`CLOCK` or :data:`MICROS`."""
+        stored, kinds = self._stored_types() or {}, {}
+        for column in self.schema:
+            if (kind := stored.get(self.stored_names.get(column.name, column.name))) is None:
+                raise MissingSettingError(f"No column {self._quoted(column.name)} in {self.name}")
+            if column.dataType == INSTANT:
+                is_zoned = kind in (ZONED, "TIMESTAMPTZ")
+                kinds[column.name] = ZONED if is_zoned else CLOCK if "TIME" in kind else MICROS
+        return kinds
+
+    def _measured_keys(self) -> list[str]:
+        stored = self._stored_types()
+        return [key for key in self.keys if f"{key}_length" in stored]
 
     def _quoted(self, name: str) -> str:
         return f'"{self.stored_names.get(name, name)}"'
 
+    def _selected(self, name: str, kind: str | None) -> str:
+        column = self._quoted(name)
+        return f"CAST({column} AS VARCHAR(40)) AS {column}" if kind == CLOCK else column
+
     def _definition(self, column: StructField) -> str:
         if column.dataType == INSTANT:
-            kind = "TIMESTAMP WITH TIME ZONE" if self.database.has_instants else "BIGINT"
+            kind = self.time_type or self.database.lossless_time_type(self.spark)
         else:
             kind = "VARCHAR(32000)" if column.dataType == TEXT else column.dataType.simpleString()
         constraint = "" if column.name in self.nullable else " NOT NULL"
         return f"{self._quoted(column.name)} {kind}{constraint}"
+
+
+def _encoded(name: str, kind: str) -> Column:
+    """Clock times travel as text, since JDBC would pass them through the JVM's own time zone."""
+    if kind == CLOCK:
+        micros = f"unix_micros({name}) * INTERVAL '0.000001' SECOND"
+        return F.expr(f"CAST(TIMESTAMP_NTZ '1970-01-01' + {micros} AS STRING)")
+    return F.unix_micros(name) if kind == MICROS else F.col(name)
+
+
+def _decoded(name: str, kind: str) -> Column:
+    if kind == CLOCK:
+        return F.concat(F.col(name), F.lit("Z")).cast(INSTANT)
+    return F.timestamp_micros(name) if kind == MICROS else F.col(name)
+
+
+def _literal(moment: datetime, kind: str) -> str:
+    if kind == MICROS:
+        return str(to_micros(moment))
+    text = from_micros(to_micros(moment)).isoformat(" ", "microseconds")
+    return f"CAST('{text if kind == ZONED else text.removesuffix('+00:00')}' AS {kind})"

@@ -1,20 +1,40 @@
-"""Append-only tables in one folder per day: the event log, the ingestion log, the quarantine."""
+"""Append-only tables in one folder per day: the event log, the ingestion log, the quarantine.
 
+Every append has a number. Compaction copies a day into few files and then publishes a record that
+says which appends those files stand for. Streams overlook names that start with an underscore, so
+they never take a compacted row for a new one::
+
+    utc_date=2025-10-15/append=1/               replaced
+    utc_date=2025-10-15/append=3/               replaced
+    utc_date=2025-10-15/append=5/
+    _compacted/7be2/utc_date=2025-10-15/
+    _compactions/0000000001.json                {"2025-10-15": ["7be2", 4]}
+"""
+
+import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType
 
-from adtally.functions.clock import Span, on_days, utc_date
+from adtally.functions.clock import Span, day_number, on_days, utc_date
+from adtally.operators.timeline import rows_per_date
 from adtally.sources import files
 from adtally.sources.parquet import conformed, empty_table, stream_parquet, write_parquet
 
 _DAY = "utc_date"
+_APPEND = "append"
 
 
 class LogTable:
-    """Plain Parquet, partitioned by the UTC day of ``time_column`` and created on first use."""
+    """Plain Parquet, partitioned by the UTC day of ``time_column`` and created on first use.
+
+    One job may append, and one compact, while any number read.
+    """
 
     def __init__(
         self,
@@ -30,6 +50,8 @@ class LogTable:
         self.time_column = time_column
         self.sort_by = sort_by
         self._history_file = f"{path}/_history.json"
+        self._appends = files.Journal(spark, f"{path}/_appends")
+        self._compactions = files.Journal(spark, f"{path}/_compactions")
 
     def adopt(self, history: str) -> None:
         """Make an existing Parquet table the start of this log, without copying or changing it.
@@ -38,12 +60,36 @@ class LogTable:
         """
         files.create_json(self.spark, self._history_file, files.resolve(self.spark, history))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as they are. Columns that they lack read as null."""
+    def history(self) -> str | None:
+        """The path of the adopted table, if there is one."""
+        adopted = files.exists(self.spark, self._history_file)
+        return files.read_json(self.spark, self._history_file) if adopted else None
+
+    def append(self, rows: DataFrame, batch: Column | None = None) -> None:
+        """Add ``rows`` as they are. Columns that they lack read as null.
+
+        Rows that differ in ``batch`` go to different files, as if they were appended one by one.
+        """
         present = set(rows.columns)
         typed = conformed(rows, [column for column in self.schema if column.name in present])
-        dated = typed.withColumn(_DAY, utc_date(self.time_column))
-        write_parquet(dated, self.path, [_DAY], self.sort_by)
+        number = self._appends.add({"finished": False}, after=self._appends.last_number())
+        folders = {_DAY: utc_date(self.time_column), _APPEND: F.lit(number)}
+        if batch is not None:
+            folders["batch"] = batch
+        write_parquet(typed.withColumns(folders), self.path, list(folders), self.sort_by)
+        self._appends.add({"finished": True}, after=number)
+
+    def last_append(self) -> int:
+        """A number that no append begun so far exceeds, and that every later one does."""
+        return self._appends.last_number()
+
+    def appended_after(self, number: int) -> DataFrame:
+        """The rows of later appends, whether those finished or not. No other file is listed."""
+        compacted, folders = self._compactions.read(), []
+        for day in self._stored_days(compacted):
+            is_replaced = day in compacted and compacted[day][1] > number
+            folders += self._folders(day, compacted) if is_replaced else self._after(day, number)
+        return self._scan(folders)
 
     def read(self, adopted: bool = True) -> DataFrame:
         """Every row stored so far; without ``adopted``, only those appended here."""
@@ -61,19 +107,71 @@ class LogTable:
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Every row, stored or still to come and whichever job appends it, as a stream."""
         rows = stream_parquet(self.spark, self.path, self.schema, files_per_batch)
-        if history := self._history():
+        if history := self.history():
             rows = rows.union(stream_parquet(self.spark, history, self.schema, files_per_batch))
         return rows
 
+    def files_per_day(self) -> Counter[str]:
+        """From how many files each day's appended rows are read."""
+        paths = self.read(adopted=False).inputFiles()
+        return Counter(path.rpartition(f"/{_DAY}=")[2].partition("/")[0] for path in paths)
+
+    def compact(self, rows_per_file: int = 5_000_000) -> list[str]:
+        """Rewrite the days that have more files than their rows need, and return those days.
+
+        No row changes, and nothing shows until all is written. An adopted table is left as it is.
+        """
+        last, version = self._appends.last_number(), self._compactions.last_number()
+        through = last - (not self._appends.read(last).get("finished", True))
+        compacted, counts = self._compactions.read(version), self.files_per_day()
+
+        def rows_of(days: Collection[str]) -> DataFrame:
+            folders = [self._compacted_folder(day, compacted) for day in days if day in compacted]
+            for day in days:
+                folders += self._after(day, compacted.get(day, (None, 0))[1], through)
+            return self._scan(folders).withColumn(_DAY, utc_date(self.time_column))
+
+        sizes = rows_per_date(rows_of([day for day in counts if counts[day] > 1]), _DAY)
+        needed = {day: ceil(size / rows_per_file) for day, size in sizes.items()}
+        needed = {day: count for day, count in needed.items() if count < counts[day]}
+        if needed:
+            parts = F.map_from_arrays(F.lit([*map(day_number, needed)]), F.lit([*needed.values()]))
+            part = F.pmod(F.xxhash64(*self._plain_columns()), parts[F.unix_date(_DAY)])
+            name = uuid.uuid4().hex
+            target = f"{self.path}/_compacted/{name}"
+            write_parquet(rows_of(needed), target, [_DAY], self.sort_by, file_number=part)
+            self._compactions.add(compacted | dict.fromkeys(needed, (name, through)), after=version)
+        return sorted(needed)
+
+    def _plain_columns(self) -> list[str]:
+        return [column.name for column in self.schema if isinstance(column.dataType, AtomicType)]
+
     def _days(self, is_wanted: Callable[[str], bool], adopted: bool) -> DataFrame:
-        days = filter(is_wanted, files.partition_values(self.spark, self.path))
-        folders = [f"{self.path}/{_DAY}={day}" for day in days]
-        reader = self.spark.read.schema(self.schema)
-        rows = reader.parquet(*folders) if folders else empty_table(self.spark, self.schema)
-        if adopted and (history := self._history()):
-            rows = rows.union(conformed(reader.parquet(history), self.schema))
+        compacted = self._compactions.read()
+        days = filter(is_wanted, self._stored_days(compacted))
+        rows = self._scan([folder for day in days for folder in self._folders(day, compacted)])
+        if adopted and (history := self.history()):
+            earlier = self.spark.read.schema(self.schema).parquet(history)
+            rows = rows.union(conformed(earlier, self.schema))
         return rows
 
-    def _history(self) -> str | None:
-        adopted = files.exists(self.spark, self._history_file)
-        return files.read_json(self.spark, self._history_file) if adopted else None
+    def _stored_days(self, compacted: dict) -> list[str]:
+        return sorted({*files.partition_values(self.spark, self.path), *compacted})
+
+    def _folders(self, day: str, compacted: dict) -> list[str]:
+        if day not in compacted:
+            return [f"{self.path}/{_DAY}={day}"]
+        return [self._compacted_folder(day, compacted), *self._after(day, compacted[day][1])]
+
+    def _compacted_folder(self, day: str, compacted: dict) -> str:
+        return f"{self.path}/_compacted/{compacted[day][0]}/{_DAY}={day}"
+
+    def _after(self, day: str, number: int, through: float = float("inf")) -> list[str]:
+        folder = f"{self.path}/{_DAY}={day}"
+        appends = map(int, files.partition_values(self.spark, folder))
+        return [f"{folder}/{_APPEND}={each}" for each in appends if number < each <= through]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)

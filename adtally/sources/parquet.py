@@ -1,8 +1,9 @@
 """Reading and writing Parquet folders. Writes only ever add files."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from adtally.session import defaulting
@@ -18,6 +19,11 @@ _PARTITIONED_WRITE_SETTINGS = {
 }
 
 
+def parquet_settings(spark: SparkSession, partitioned: bool = False) -> AbstractContextManager:
+    """A block in which Parquet is written the way that the library's readers expect."""
+    return defaulting(spark, _PARTITIONED_WRITE_SETTINGS if partitioned else _WRITE_SETTINGS)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
@@ -54,17 +60,19 @@ def write_parquet(
     path: str,
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    file_number: Column | None = None,
     **options: str | int,
 ) -> None:
     """Add ``rows`` to the folder at ``path``, with any further writer ``options``.
 
     A partitioned write is rebalanced: a quiet partition gets one file, and a busy one is split
-    over as many tasks as its size calls for. ``sort_by`` orders the rows of each file, so that
-    filters on those columns can skip row groups.
+    over as many tasks as its size calls for, unless ``file_number`` says which rows share a file.
+    ``sort_by`` orders the rows of each file, so that filters on those columns can skip row groups.
     """
-    settings = _PARTITIONED_WRITE_SETTINGS if partition_by else _WRITE_SETTINGS
-    with defaulting(rows.sparkSession, settings):
-        if partition_by:
+    with parquet_settings(rows.sparkSession, bool(partition_by)):
+        if file_number is not None:
+            rows = rows.repartition(*partition_by, file_number)
+        elif partition_by:
             rows = rows.hint("rebalance", *partition_by)
         if sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *sort_by)

@@ -1,42 +1,47 @@
 """Keyed rollups on plain Parquet that readers never see half-written.
 
-A change writes the days that it touches to a new folder and then publishes a version: a small
-record that names, for each day, the folder holding it. Published files are never altered, so a
-failed write loses nothing and a running report keeps the version that it started with::
-
-    versions/0000000002.json        "days": {"2025-10-15": "3fa1", "2025-10-16": "9c07"}
-    data/write=3fa1/event_date=2025-10-15/
-    data/write=3fa1/event_date=2025-10-16/      superseded
-    data/write=9c07/event_date=2025-10-16/
+A change writes its rows to a new folder and then publishes a version: a small record that lists,
+for each day, the layers holding it with their numbers of rows. Of a key's rows, that in the newest
+layer counts. Published files are never altered, so a failed write loses nothing and a running
+report keeps the version that it started with::
+
+    versions/0000000002.json        "days": {"2025-10-15": [["…1-3fa1", 900], ["…2-9c07", 4]]}
+    data/write=0000000001-3fa1/event_date=2025-10-15/
+    data/write=0000000002-9c07/event_date=2025-10-15/
 """
 
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from adtally.functions.clock import among_days, utc_date
-from adtally.operators.timeline import distinct_dates
+from adtally.operators.timeline import rows_per_date
 from adtally.schemas import DATE, TEXT
 from adtally.sources import files
+from adtally.sources.layers import layers_to_keep
 from adtally.sources.parquet import conformed, empty_table, write_parquet
 
 _DAY = "event_date"
+_ADOPTED = ""
+
+# The name of a write, and how many rows of a day it holds.
+Layer = tuple[str, int]
 
 
 @dataclass(frozen=True)
 class Version:
-    """Which write holds each day. A day without one is still in the adopted table ``history``."""
+    """The layers of each day, oldest first. The unnamed one is the adopted table ``history``."""
 
     number: int = 0
-    days: Mapping[str, str | None] = field(default_factory=dict)
+    days: Mapping[str, Sequence[Layer]] = field(default_factory=dict)
     history: str | None = None
 
-    def followed_by(self, written: Mapping[str, str]) -> "Version":
-        return replace(self, number=self.number + 1, days={**self.days, **written})
+    def followed_by(self, days: Mapping[str, Sequence[Layer]]) -> "Version":
+        return replace(self, number=self.number + 1, days={**self.days, **days})
 
     def only(self, days: Collection[str]) -> "Version":
         return replace(self, days={day: self.days[day] for day in days})
@@ -67,25 +72,28 @@ class RollupTable:
     def changed_days(self, since: int, until: int) -> DataFrame:
         """The rows of version ``until`` on the days that were written after version ``since``."""
         earlier, later = self._published(since), self._published(until)
-        return self._scan(later.only([day for day, _ in later.days.items() - earlier.days.items()]))
+        changed = [day for day, layers in later.days.items() if layers != earlier.days.get(day)]
+        return self._scan(later.only(changed))
 
     def adopt(self, history: str) -> int:
         """Make an existing Parquet table the first version, without copying or changing it.
 
-        Each of its days is read from there until a change rewrites that day.
+        Each of its days is read from there until enough of that day has changed.
         """
         history = files.resolve(self.spark, history)
         rows = self.spark.read.schema(self.schema).parquet(history)
-        days = distinct_dates(rows.select(self._day().alias(_DAY)))
-        return self.publish(Version(1, dict.fromkeys(days), history))
+        sizes = rows_per_date(rows.select(self.day().alias(_DAY)))
+        return self.publish(Version(1, {day: [(_ADOPTED, n)] for day, n in sizes.items()}, history))
 
     def replace(self, rows: DataFrame) -> int:
         """Publish ``rows`` as the whole table and return the new version."""
-        return self.publish(Version(self.version()).followed_by(self._write(rows, _new_write())))
+        emptied = Version(self.version())
+        return self.publish(emptied.followed_by(self._write(rows, emptied)))
 
     def replace_days(self, rows: DataFrame) -> int:
         """Publish ``rows`` as all there is on their days, and keep the other days."""
-        return self.publish(self._published().followed_by(self._write(rows, _new_write())))
+        current = self._published()
+        return self.publish(current.followed_by(self._write(rows, current)))
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert new keys, replace the rows of matching keys and keep all others."""
@@ -94,14 +102,20 @@ class RollupTable:
     def draft_upsert(self, rows: DataFrame) -> Version | None:
         """Write an upsert without publishing it; ``None`` if there are no ``rows``.
 
-        ``rows`` are computed once, and only the days that occur in them are read and rewritten.
+        ``rows`` are computed once and become a layer of their days. Earlier layers are rewritten
+        only when those above them have grown to half their size, so an upsert costs about what it
+        changes.
         """
-        current, write = self._published(), _new_write()
-        written = self._write(rows, write)
-        draft = current.followed_by(written)
-        if shared := current.days.keys() & written.keys():
-            old, new = self._scan(current.only(shared)), self._scan(draft.only(shared))
-            self._write(old.join(new, self.keys, "left_anti"), write)
+        current = self._published()
+        written = self._write(rows, current)
+        below, above = {}, {}
+        for day, [layer] in written.items():
+            layers = current.days.get(day, [])
+            kept = layers_to_keep([size for _, size in layers], layer[1])
+            below[day], above[day] = layers[:kept], [*layers[kept:], layer]
+        if folded := {day: layers for day, layers in above.items() if len(layers) > 1}:
+            above |= self._write(self._scan(replace(current, days=folded)), current)
+        draft = current.followed_by({day: [*below[day], *above[day]] for day in written})
         return draft if written else None
 
     def publish(self, draft: Version | None) -> int:
@@ -111,48 +125,68 @@ class RollupTable:
         return self._versions.add(asdict(draft), after=draft.number - 1)
 
     def superseded_folders(self, keep_versions: int) -> list[str]:
-        """Published day folders that none of the last ``keep_versions`` versions uses.
+        """The day folders, written for past versions, that the last ``keep_versions`` do not use.
 
         The table never deletes; hand this list to the job that enforces retention.
         """
         if keep_versions < 1:
             raise ValueError("The current version has to be kept")
-        oldest_kept = max(self.version() - keep_versions + 1, 0)
-        retired = set()
-        for version in range(1, oldest_kept):
-            retired.update(self._folders(self._published(version)))
-        return sorted(retired.difference(self._folders(self._published(oldest_kept))))
+        newest, data = self.version(), f"{self.path}/data"
+        retired = {
+            f"{data}/write={write}/{_DAY}={day}"
+            for write in files.partition_values(self.spark, data)
+            if int(write.partition("-")[0]) <= newest
+            for day in files.partition_values(self.spark, f"{data}/write={write}")
+        }
+        for version in range(max(newest - keep_versions, 0) + 1, newest + 1):
+            retired.difference_update(self._folders(self._published(version)))
+        return sorted(retired)
+
+    def day(self) -> Column:
+        """The day that a row of this table belongs to."""
+        return F.col(_DAY) if _DAY in self.keys else utc_date("event_hour")
 
     def _published(self, version: int | None = None) -> Version:
         return Version(**self._versions.read(version))
 
-    def _day(self) -> Column:
-        return F.col(_DAY) if _DAY in self.keys else utc_date("event_hour")
-
-    def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, current: Version) -> dict[str, list[Layer]]:
+        write = f"{current.number + 1:010d}-{uuid.uuid4().hex}"
         folder = f"{self.path}/data/write={write}"
-        dated = conformed(rows, self.schema).withColumn(_DAY, self._day())
+        dated = conformed(rows, self.schema).withColumn(_DAY, self.day())
         write_parquet(dated, folder, [_DAY], self.keys)
-        return dict.fromkeys(files.partition_values(self.spark, folder), write)
+        sizes = rows_per_date(self.spark.read.schema(dated.schema).parquet(folder))
+        return {day: [(write, size)] for day, size in sizes.items()}
 
     def _scan(self, version: Version) -> DataFrame:
+        """Days of one layer are only scanned; in the others, each key's newest row is picked."""
+        layered = {day for day, layers in version.days.items() if len(layers) > 1}
+        rows = self._layers(version.only(version.days.keys() - layered))
+        if layered:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("write")))
+            aged = self._layers(version.only(layered)).withColumn("age", age)
+            rows = rows.union(aged.where("age = 1").drop("age"))
+        return rows.drop("write")
+
+    def _layers(self, version: Version) -> DataFrame:
+        """All rows of all layers, each with the name of its ``write``."""
+        named = StructType([*self.schema, StructField("write", TEXT)])
         if folders := self._folders(version):
-            stored = [column for column in self.schema if column.name != _DAY]
-            schema = StructType([*stored, StructField("write", TEXT), StructField(_DAY, DATE)])
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-            rows = conformed(reader.parquet(*folders), self.schema)
+            stored = [column for column in named if column.name != _DAY]
+            reader = self.spark.read.schema(StructType([*stored, StructField(_DAY, DATE)]))
+            reader = reader.option("basePath", f"{self.path}/data")
+            rows = conformed(reader.parquet(*folders), named)
         else:
-            rows = empty_table(self.spark, self.schema)
-        if adopted := [day for day, write in version.days.items() if write is None]:
+            rows = empty_table(self.spark, named)
+        if adopted := [day for day, layers in version.days.items() if layers[0][0] == _ADOPTED]:
             history = self.spark.read.schema(self.schema).parquet(version.history)
-            unchanged = history.where(among_days(self._day(), adopted))
-            rows = rows.union(conformed(unchanged, self.schema))
+            unchanged = history.where(among_days(self.day(), adopted))
+            rows = rows.union(conformed(unchanged.withColumn("write", F.lit(_ADOPTED)), named))
         return rows
 
     def _folders(self, version: Version) -> list[str]:
-        days = version.days.items()
-        return [f"{self.path}/data/write={write}/{_DAY}={day}" for day, write in days if write]
-
-
-def _new_write() -> str:
-    return uuid.uuid4().hex
+        return [
+            f"{self.path}/data/write={write}/{_DAY}={day}"
+            for day, layers in version.days.items()
+            for write, _ in layers
+            if write != _ADOPTED
+        ]

@@ -1,6 +1,6 @@
 """The tables of one installation, under one root folder."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from adtally import schemas
 from adtally.functions.clock import Span
 from adtally.operators.reports import for_campaign
 from adtally.sources.files import Journal
+from adtally.sources.id_index import IdIndex
 from adtally.sources.log_table import LogTable
 from adtally.sources.rollup_table import RollupTable
 
@@ -17,15 +18,10 @@ class Store:
     """Facts under ``raw/``, derived tables under ``rollups/``, job progress under ``progress/``.
 
     Opening a store touches nothing; each table comes into being with its first write.
-
-    An id that a producer supplies is checked against the whole log. Where repeats are known to
-    carry nearly the same event time, ``id_window`` limits that search to this distance around a
-    batch's event times, and the cost of a batch no longer grows with the history.
     """
 
-    def __init__(self, spark: SparkSession, root: str, id_window: timedelta | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.id_window = id_window
         self.root = root.rstrip("/")
         raw, rollups = f"{self.root}/raw", f"{self.root}/rollups"
 
@@ -36,6 +32,7 @@ class Store:
             "event_time",
             sort_by=["campaign_id", "event_time"],
         )
+        self.event_ids = IdIndex(spark, f"{raw}/event_ids", self.events)
         self.quarantine = LogTable(spark, f"{raw}/quarantine", schemas.QUARANTINE, "received_at")
         self.ingestion_log = LogTable(
             spark, f"{raw}/ingestion_log", schemas.INGESTION_LOG, "received_at"
@@ -59,6 +56,9 @@ class Store:
             schemas.ADVERTISER_DAILY,
             ["advertiser_id", "event_date"],
         )
+        self.held_back = RollupTable(
+            spark, f"{rollups}/held_back", schemas.HELD_BACK, self.daily.keys
+        )
         self.device_sketches = RollupTable(
             spark,
             f"{rollups}/device_sketches",
@@ -76,12 +76,6 @@ class Store:
         events = self.events.during(Span.half_open(start, end)).select(*schemas.EVENTS.names)
         return for_campaign(events, campaign_id)
 
-    def possible_holders(self, happened: Span) -> DataFrame:
-        """The part of the event log that may hold the ids of events that ``happened`` then."""
-        if self.id_window is None:
-            return self.events.read()
-        return self.events.during(happened.widened(self.id_window))
-
     def reserve_log_ids(self, count: int) -> int:
         """Set aside ``count`` consecutive ids for the ingestion log and return the first."""
         reservations = Journal(self.spark, self.progress("log_ids"))

@@ -37,13 +37,13 @@ def in_batches(rows: DataFrame, order_by: str, batches: int = BATCHES) -> list[D
     return [rows.where(a & ~b) for a, b in pairwise([F.lit(True), *beyond, F.lit(False)])]
 
 
-def deliveries(rows: DataFrame, order_by: str, inbox: str) -> list[Delivery]:
-    """One function per batch of ``rows``, in order, that puts the batch into the folder ``inbox``.
+def deliveries(spark: SparkSession, tables: list[DataFrame], inbox: str) -> list[Delivery]:
+    """One function for each of ``tables``, in order, that puts it into the folder ``inbox``.
 
     All batches are written at once, side by side, under names that streams overlook.
     """
-    spark = rows.sparkSession
-    batches = {uuid.uuid4().hex: batch for batch in in_batches(rows, order_by)}
+    files.make_folder(spark, inbox)
+    batches = {uuid.uuid4().hex: batch for batch in tables}
     writes = [partial(write_parquet, batch, f"{inbox}/_{name}") for name, batch in batches.items()]
     run_together(spark, *writes)
     return [partial(files.rename, spark, f"{inbox}/_{name}", f"{inbox}/{name}") for name in batches]
@@ -58,7 +58,7 @@ def replay(
     it sees the batches whole and in order on any file system.
     """
     stream = stream_parquet(rows.sparkSession, inbox, rows.schema)
-    for deliver in deliveries(rows, order_by, inbox):
+    for deliver in deliveries(rows.sparkSession, in_batches(rows, order_by), inbox):
         deliver()
         drain(job(stream))
 

@@ -1,53 +1,72 @@
 """Rollups that follow the event log.
 
 They read the stored log, so they see exactly the events that were admitted, by whichever job.
-Running totals are kept in Spark's state store: a batch costs what it brings, not what came before,
-and an event of any age restates its own day and hour.
+Running totals of the last ``open_days`` are kept in Spark's state store, where a batch costs what
+it brings. Older days are forgotten, so the state does not grow with the log. An event for such a
+day is not lost: its campaign-day is recomputed from the log. A stream that starts on a long
+history gets the older days that way too, unless ``files_per_batch`` feeds them in portions.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.clock import day_start, utc_date
+from adtally.functions.clock import DAY_SECONDS, day_start, utc_date
 from adtally.functions.measures import delivery
 from adtally.operators.rollups import campaign_daily, campaign_hourly, publisher_daily
+from adtally.operators.timeline import distinct_dates
 from adtally.plans.refresh import stamped
 from adtally.schemas import CLOSED_HOURS
-from adtally.session import defaulting
+from adtally.scratch import stage, workspace
+from adtally.sources.files import Journal
+from adtally.sources.rollup_table import RollupTable
 from adtally.sources.store import Store
 from adtally.streaming.runner import start_appending, start_batches
 
-# Spark refuses to feed one aggregation into another that is being updated, because a watermark
-# could drop its rows or a key could be counted again. The daily stream has no watermark and passes
-# each key on once.
-_CHAINED_AGGREGATIONS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+OPEN_DAYS = 15
+
+# Spark's watermark starts at 1970 and would drop earlier events, so hours are closed on a clock
+# that is this many days ahead.
+_HEAD_START_DAYS = 800_000
+
+# Takes events and ``by``, further columns to group them by.
+Rollup = Callable[..., DataFrame]
 
 
 def maintain_daily(
-    store: Store, every: str | None = None, files_per_batch: int | None = None
+    store: Store,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    open_days: int = OPEN_DAYS,
 ) -> StreamingQuery:
     """Keep the daily table current, with exact distinct devices."""
-    days = stamped(_running_campaign_daily(store.events.stream(files_per_batch)))
-    with defaulting(store.spark, _CHAINED_AGGREGATIONS):
-        return start_batches(days, store.daily.upsert, store.progress("daily"), every, "update")
+    rollups = campaign_daily, _running_campaign_daily
+    return _maintain(store, "daily", *rollups, every, files_per_batch, open_days)
 
 
 def maintain_hourly(
-    store: Store, every: str | None = None, files_per_batch: int | None = None
+    store: Store,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    open_days: int = OPEN_DAYS,
 ) -> StreamingQuery:
     """Keep the hourly table current."""
-    hours = campaign_hourly(store.events.stream(files_per_batch))
-    return start_batches(hours, store.hourly.upsert, store.progress("hourly"), every, "update")
+    rollups = campaign_hourly, campaign_hourly
+    return _maintain(store, "hourly", *rollups, every, files_per_batch, open_days)
 
 
 def maintain_publishers(
-    store: Store, every: str | None = None, files_per_batch: int | None = None
+    store: Store,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    open_days: int = OPEN_DAYS,
 ) -> StreamingQuery:
     """Keep the publisher table current."""
-    days = publisher_daily(store.events.stream(files_per_batch))
-    progress = store.progress("publishers")
-    return start_batches(days, store.publishers.upsert, progress, every, "update")
+    rollups = publisher_daily, publisher_daily
+    return _maintain(store, "publishers", *rollups, every, files_per_batch, open_days)
 
 
 def maintain_rollups(store: Store, every: str | None = None) -> list[StreamingQuery]:
@@ -55,25 +74,74 @@ def maintain_rollups(store: Store, every: str | None = None) -> list[StreamingQu
     return [job(store, every) for job in (maintain_daily, maintain_hourly, maintain_publishers)]
 
 
-def _running_campaign_daily(events: DataFrame) -> DataFrame:
+def _maintain(
+    store: Store,
+    name: str,
+    rollup: Rollup,
+    running_rollup: Rollup,
+    every: str | None,
+    files_per_batch: int | None,
+    open_days: int,
+) -> StreamingQuery:
+    """Each batch yields the running totals that changed, and beside them the campaign-days hit.
+
+    The watermark is on the day, so a day is open or closed as a whole. A day that was hit but has
+    no totals is closed.
+    """
+    table: RollupTable = getattr(store, name)
+    day = utc_date("event_time")
+    events = store.events.stream(files_per_batch)
+    recent = events if files_per_batch else events.where(_is_recent(store, name, open_days))
+    watermarked = recent.withColumn("day", day_start(day)).withWatermark("day", f"{open_days} days")
+    totals = running_rollup(watermarked, by=["day"]).withColumn("event_date", table.day())
+    # The lower of two watermarks counts, so an event dated far ahead cannot close the present.
+    hit = events.withColumn("now", F.current_timestamp()).withWatermark("now", f"{open_days} days")
+    changes = totals.unionByName(hit.select("campaign_id", day.alias("event_date")), True)
+
+    def apply(batch: DataFrame) -> None:
+        with workspace(store.spark) as folder:
+            batch = stage(batch.distinct(), folder)
+            by_day = batch.groupBy("event_date").agg(F.count("impressions").alias("totals"))
+            rows = batch.where(F.col("impressions").isNotNull())
+            if closed := distinct_dates(by_day.where("totals = 0")):
+                whole = rollup(store.events.on_dates(closed)).withColumn("event_date", table.day())
+                restated = whole.join(batch, ["campaign_id", "event_date"], "left_semi")
+                rows = restated.unionByName(rows)
+            table.upsert(stamped(rows))
+
+    return start_batches(changes, apply, store.progress(name), every, "update")
+
+
+def _is_recent(store: Store, name: str, open_days: int) -> Column:
+    """Whether an event is on a day that was open when the named stream first started."""
+    starts = Journal(store.spark, store.progress(f"{name}_start"))
+    if not starts.last_number():
+        newest = F.least(F.max("event_time"), F.current_timestamp())
+        first_open = F.when(F.count("*") > 0, F.unix_date(utc_date(newest)) - open_days + 1)
+        starts.add({"first_open_day": store.events.read().agg(first_open).first()[0]}, after=0)
+    first_open = starts.read()["first_open_day"]
+    return F.lit(True) if first_open is None else F.unix_date(utc_date("event_time")) >= first_open
+
+
+def _running_campaign_daily(events: DataFrame, by: Sequence[str]) -> DataFrame:
     """The daily rollup in a form that a stream can keep.
 
     A stream cannot count distinct values, and a set of devices per campaign-day would put a large
     campaign into one state row. Instead each device's first sighting of a day becomes a row of its
-    own, remembered under its own key, and those rows are counted along with the events.
-
-    A sighting is the first if only the current batch has seen it. Streaming deduplication would
-    say the same, but it shuffles every row, and all those of a placeholder device to one task.
+    own, and those rows are counted along with the events. Streaming deduplication has no partial
+    step, so each task first drops its own repeats, or a placeholder device would flood one task.
     """
-    day = day_start(utc_date("event_time")).alias("event_time")
-    first_sightings = (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy("campaign_id", day, F.col("device_id").alias("sighted"))
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-        .where("is_first")
-    )
-    both = events.unionByName(first_sightings, allowMissingColumns=True)
-    return campaign_daily(both, unique_devices=F.count("sighted"))
+
+    # Local, so that it travels with the task.
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    sightings = events.select("campaign_id", "day", F.col("device_id").alias("sighted"))
+    firsts = sightings.mapInArrow(without_repeats, sightings.schema).dropDuplicates()
+    both = events.unionByName(firsts.withColumn("event_time", day_start(utc_date("day"))), True)
+    return campaign_daily(both, unique_devices=F.count("sighted"), by=by)
 
 
 def publish_closed_hours(
@@ -81,14 +149,19 @@ def publish_closed_hours(
 ) -> StreamingQuery:
     """Append each campaign-hour to the table at ``path`` once, and then forget it.
 
-    An hour closes when an event ``grace`` past its end has been seen. This bounds the state of an
-    endless stream, at the price of leaving out events that arrive after that.
+    An hour closes when an event ``grace`` past its end has been seen. This needs no stored log, at
+    the price of leaving out events that arrive after that.
     """
+
+    def moved(time: str, days: int) -> Column:
+        return F.timestamp_micros(F.unix_micros(time) + days * DAY_SECONDS * 1_000_000)
+
     hours = (
-        events.withWatermark("event_time", grace)
+        events.withColumn("event_time", moved("event_time", _HEAD_START_DAYS))
+        .withWatermark("event_time", grace)
         .groupBy("campaign_id", F.window("event_time", "1 hour"))
         .agg(F.count("*").alias("counted_events"), *delivery())
-        .withColumn("event_hour", F.col("window.start"))
+        .withColumn("event_hour", moved("window.start", -_HEAD_START_DAYS))
         .select(*CLOSED_HOURS.names)
     )
     return start_appending(hours, path, progress, every)

@@ -74,13 +74,6 @@ def drain(*streams: StreamingQuery) -> None:
             active = [stream for stream in active if not stream.awaitTermination(1)]
 
 
-def has_completed_a_batch(stream: StreamingQuery, wait_seconds: float) -> bool:
-    """Whether ``stream`` is past its first trigger, if need be after a wait. Raises its error."""
-    if stream.lastProgress is None and stream.awaitTermination(wait_seconds):
-        return True
-    return stream.lastProgress is not None
-
-
 def _start(
     spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None
 ) -> StreamingQuery:

@@ -200,6 +200,17 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for number in range(80)
         ],
     }
+    retained = [
+        {
+            "kafka_partition": partition,
+            "kafka_offset": offset,
+            "published_at": pick(arrivals),
+            "message_value": body(),
+        }
+        for partition, logged in offsets.items()
+        for offset in draw.sample(range(logged.start - 9, logged.stop + 9), 110)
+    ]
+    tables["retained_messages"] = retained + draw.choices(retained, k=20)
     for table in tables.values():
         draw.shuffle(table)
     return tables

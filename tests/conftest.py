@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -39,6 +41,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample(request) -> str:
     """A folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample")))
 
 

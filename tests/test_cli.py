@@ -42,6 +42,16 @@ def test_from_files_to_a_report(spark, store, inputs, tmp_path, capsys):
         main(["report", store.root, "hourly", "--campaign", "fall"])
 
 
+def test_a_batch_refresh_serves_the_publisher_report(spark, store, inputs, tmp_path):
+    main(["ingest", store.root, "payloads", inputs("event_payloads")])
+    main(["compact", store.root, "--ids"])
+    main(["refresh", store.root])
+    report = str(tmp_path / "publishers")
+    main(["report", store.root, "publishers", "--campaign", "spring", "--parquet", report])
+    assert rows(spark.read.parquet(report), "publisher_id", "impressions") == [("news", 1)]
+    assert rows(store.advertisers.read(), "advertiser_id", "total_impressions") == [("acme", 1)]
+
+
 def test_from_a_stream_to_the_warehouse_and_a_prediction(spark, store, inputs, tmp_path):
     warehouse, answers = str(tmp_path / "warehouse"), str(tmp_path / "answers")
     main(["adopt", store.root, "--events", inputs("ad_events")])

@@ -3,20 +3,22 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from adtally import schemas
 from adtally.operators.submissions import encode_messages
 from adtally.plans.database import export_rollup, import_events
 from adtally.plans.refresh import refresh, refresh_touched_days
+from adtally.session import overriding
 from adtally.sources import json_reports, topic
 from adtally.sources.files import java_class
-from adtally.sources.jdbc import Database, JdbcTable, trial_database
+from adtally.sources.jdbc import CLOCK, Database, JdbcTable, trial_database
 from adtally.sources.store import Store
 from adtally.streaming.ingest import consume_topic
 from adtally.streaming.publishing import publish_events
 from adtally.streaming.runner import drain
-from tests.support import at, column, event, events_frame, rows
+from tests.support import at, column, event, events_frame, physical_plan, rows
 
 # The first two share a clock time in New York, on the night that summer time ends.
 EVENTS = [
@@ -42,10 +44,13 @@ def jvm_in_new_york(spark):
 
 
 @pytest.mark.usefixtures("jvm_in_new_york")
-def test_database_returns_every_value_once_however_the_read_is_cut(spark, database):
+@pytest.mark.parametrize("time_type", [None, CLOCK])
+def test_database_returns_every_value_once_however_the_read_is_cut(spark, database, time_type):
     odd_keys = [event(event_id=key) for key in ("", "8000", "ffff", "it's", "Z", "📺")]
-    events = events_frame(spark, *EVENTS, *odd_keys)
-    table = JdbcTable(spark, database, "events")
+    skipped_in_new_york = [] if time_type else [event("2025-03-09 02:30")]
+    early = event("1969-12-31 23:59:59.999999")
+    events = events_frame(spark, *EVENTS, *odd_keys, early, *skipped_in_new_york)
+    table = JdbcTable(spark, database, "events", time_type=time_type)
     table.append(events)
     assert table.read().rdd.getNumPartitions() == database.connections
     for cuts in (None, [], ["it's", "", "8000"]):
@@ -75,6 +80,37 @@ def test_events_are_imported_once_from_a_table_with_other_column_names(spark, st
     assert rows(store.events.read(), *schemas.EVENTS.names) == rows(events_frame(spark, *EVENTS))
 
 
+def test_a_second_import_fetches_only_new_rows_in_as_many_slices_as_set(spark, store, database):
+    settings = {"spark.adtally.jdbc.slices": "5", "spark.adtally.jdbc.connections": "2"}
+    with overriding(spark, settings):
+        source = JdbcTable(spark, Database.from_session(spark, database.url), "events")
+    source.append(events_frame(spark, *EVENTS[:2]))
+    assert dict(spark.read.jdbc(database.url, "events").dtypes)["created_at"] == "timestamp"
+    mark = import_events(store, source)
+    assert mark == EVENTS[1]["created_at"]
+
+    source.append(events_frame(spark, EVENTS[2], event("2020-01-01")))
+    fetched = source.read(after={"created_at": mark})
+    assert "numPartitions=5" in physical_plan(fetched) and fetched.rdd.getNumPartitions() == 2
+    assert [import_events(store, source) for _run in range(2)] == [at("10:00")] * 2
+    assert rows(store.events.read(), *schemas.EVENTS.names) == rows(events_frame(spark, *EVENTS))
+
+
+def test_only_an_absent_table_is_created(spark, database):
+    with pytest.raises(Py4JJavaError, match="executeQuery"):
+        JdbcTable(spark, database, "not a name").create_if_absent()
+
+
+def test_a_narrow_export_holds_rows_back_until_they_fit(spark, store, database):
+    store.events.append(events_frame(spark, event(event_type="bid"), event(campaign_id="spring ")))
+    for exported, reasons in [(["spring "], ["ctr_null"]), (["spring", "spring "], [])]:
+        refresh(store, tables=["daily"])
+        target = export_rollup(store, store.daily, database, narrow=True)
+        assert sorted(column(target.read(), "campaign_id")) == exported
+        assert rows(store.held_back.read(), "campaign_id", "reasons") == [("spring", reasons)]
+        store.events.append(events_frame(spark, event()))
+
+
 def test_an_export_upserts_the_days_that_changed_and_leaves_the_rest(spark, store, database):
     store.events.append(events_frame(spark, event(), event("2026-02-01", "bid")))
     refresh(store, at("12:00"))

@@ -1,16 +1,30 @@
-from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from adtally import schemas
-from adtally.operators import admission
+from adtally.operators import submissions
 from adtally.plans import ingest
 from adtally.plans.ingest import Receipt
 from adtally.session import overriding
+from adtally.sources import id_index
 from adtally.sources.store import Store
-from tests.support import at, body, column, event, events_frame, frame, message, payload, rows, uid
+from tests.support import (
+    at,
+    body,
+    column,
+    damage,
+    event,
+    events_frame,
+    frame,
+    message,
+    payload,
+    physical_plan,
+    rows,
+    uid,
+)
 
 PAYLOADS = [
     payload(1, event_id=uid(0xA), event_type="view"),
@@ -54,11 +68,18 @@ def fates(store) -> list[tuple]:
     return rows(store.ingestion_log.read(), "kafka_partition", "kafka_offset", "status")
 
 
-@pytest.mark.parametrize("broadcast_limit", [100, 0], ids=["small-batch", "large-batch"])
-def test_stored_event_wins_and_then_the_first_valid_payload(
-    spark, store, monkeypatch, broadcast_limit
-):
-    monkeypatch.setattr(admission, "MAX_BROADCAST_IDS", broadcast_limit)
+def send(store, *payloads) -> Receipt:
+    return ingest.append_payloads(store, frame(store.spark, schemas.PAYLOADS, payloads))
+
+
+def derived_id(spark, sent) -> str:
+    return submissions.from_payloads(frame(spark, schemas.PAYLOADS, [sent])).first().event_id
+
+
+@pytest.mark.parametrize("limits", [(9, 9), (1, 9), (0, 9), (0, 0)], ids=str)
+def test_stored_event_wins_and_then_the_first_valid_payload(spark, store, monkeypatch, limits):
+    monkeypatch.setattr(id_index, "MAX_LISTED_IDS", limits[0])
+    monkeypatch.setattr(id_index, "MAX_BROADCAST_IDS", limits[1])
     receipt = ingest.append_payloads(store, frame(spark, schemas.PAYLOADS, PAYLOADS), at("13:00"))
     assert receipt == Receipt(appended=3, skipped=2, rejected=1)
     assert campaigns(store) == ["first", "old", "spring", "spring"]
@@ -100,12 +121,63 @@ def test_equal_positions_of_other_feeds_or_times_are_other_events(spark, store):
     assert campaigns(store) == ["old", "spring", "spring", "spring"]
 
 
-def test_an_id_window_limits_the_search_for_supplied_ids(spark, store):
-    near = payload(1, event_id=uid(1), event_time="2020-01-02T00:00:00Z")
-    far = payload(2, event_id=uid(1), event_time="2020-01-02T00:00:01Z")
-    windowed = Store(spark, store.root, id_window=timedelta(days=1))
-    for sent, receipt in [(near, Receipt(skipped=1)), (far, Receipt(appended=1))]:
-        assert ingest.append_payloads(windowed, frame(spark, schemas.PAYLOADS, [sent])) == receipt
+def test_ids_are_checked_against_the_whole_log_without_reading_its_old_files(store):
+    send(store, payload(1, event_id=uid(2)))
+    damage(Path(store.events.path, "utc_date=2020-01-01"))
+    repeats = [payload(10 + number, event_id=uid(number)) for number in (1, 2, 3)]
+    assert send(store, *repeats) == Receipt(appended=1, skipped=2)
+
+
+@pytest.mark.parametrize("together", [True, False], ids=["one-batch", "two-batches"])
+def test_a_payload_whose_derived_id_was_supplied_gets_another(spark, store, together):
+    plain = payload(1, campaign_id="plain")
+    rival = {**payload(2, event_id=derived_id(spark, plain)), "received_at": at("2025-01-01")}
+    for batch in [[plain, rival]] if together else [[rival], [plain]]:
+        assert send(store, *batch) == Receipt(appended=len(batch))
+    assert send(store, plain) == Receipt(replayed=1)
+    assert send(store, plain, rival) == Receipt(replayed=2)
+    ids = dict(rows(store.events.read(), "campaign_id", "event_id"))
+    assert len(set(ids.values())) == 3 and ids["spring"] == rival["event_id"]
+
+
+def test_a_stop_while_the_index_is_written_is_repaired(store, monkeypatch):
+    write = store.event_ids._write
+
+    def write_and_crash(*arguments):
+        write(*arguments)
+        raise OSError("power cut")
+
+    batch = [payload(1, event_id=uid(2)), payload(2)]
+    send(store, *batch)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(store.event_ids, "_write", write_and_crash)
+        send(store, *batch)
+    assert send(store, *batch, payload(3, event_id=uid(2))) == Receipt(replayed=2, skipped=1)
+
+
+def test_a_large_batch_meets_a_bucketed_index_without_shuffling_it(spark, store, monkeypatch):
+    for name in ("MAX_LISTED_IDS", "MAX_BROADCAST_IDS", "MOST_MERGED_IN_PASSING"):
+        monkeypatch.setattr(id_index, name, 0)
+    monkeypatch.setattr(id_index, "IDS_PER_BUCKET", 2)
+    for first in (10, 20):
+        send(store, *(payload(n, event_id=uid(n)) for n in range(first, first + 10)))
+    store.event_ids.compact()
+    batch = spark.createDataFrame([(uid(1),), (uid(5),), (uid(25),)], "event_id string")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        holders = store.event_ids.holders(batch, 3)
+        plan = physical_plan(holders)
+    assert rows(holders, "event_id") == [(uid(1),), (uid(25),)]
+    assert plan.count("FileScan") == plan.count("Bucketed: true") == 1
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+
+
+def test_replaying_fills_the_gaps_that_the_topic_still_holds_once(spark, store):
+    messages = [message(offset, body()) for offset in (0, 1, 2, 5, 6, 7)]
+    ingest.consume_messages(store, frame(spark, schemas.MESSAGES, [messages[1], messages[4]]))
+    for _attempt in range(2):
+        lost = ingest.replay_gaps(store, frame(spark, schemas.MESSAGES, messages))
+        assert rows(lost) == [(0, 3, 4, 2)]
+        assert [offset for _, offset, _ in fates(store)] == [1, 2, 5, 6]
 
 
 def test_log_ids_are_unique_across_tasks_batches_and_an_adopted_log(spark, store, tmp_path):

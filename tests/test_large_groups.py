@@ -5,14 +5,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.operators import estimates, key_filter
+from adtally.operators import estimates
 from adtally.operators.attribution import attribute_clicks
 from adtally.operators.audiences import publisher_overlap
 from adtally.operators.breakdowns import advertiser_campaigns
 from adtally.operators.joins import join_back
-from adtally.operators.key_filter import KeyFilter
-from adtally.operators.ordering import number_rows, slice_rows
+from adtally.operators.ordering import number_rows
 from adtally.operators.quantiles import exact_percentiles
+from adtally.operators.segments import segment_breakdown
+from adtally.operators.skew import has_heavy_key
 from adtally.queries import expected_sql
 from adtally.queries.catalog import QUERIES
 from adtally.session import overriding
@@ -77,30 +78,21 @@ def test_rows_are_numbered_across_partitions(spark):
         assert positions == list(range(1, len(positions) + 1))
 
 
-def test_a_dominant_group_is_cut_into_ordered_slices_without_losing_a_row(spark):
-    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
-    sliced = slice_rows(spark.range(6000).select(key, "id"), ["key", "id"], 100)
-    assert sliced.count() == 6000
-    slices = [row[1] for row in rows(sliced.where("key = -1"), "id", "slice")]
-    assert slices == sorted(slices)
-    assert max(map(slices.count, set(slices))) <= 100
+def test_only_a_dominant_key_counts_as_heavy(spark):
+    table = spark.range(60_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+    heavy = table.where(has_heavy_key(table, ["key"], rows_per_task=5_000))
+    assert rows(heavy.groupBy("key").count()) == [(None, 20_000)]
 
 
-@pytest.mark.parametrize("rows_per_slice", [1, 3, 25])
-def test_attribution_carries_impressions_across_slices(spark, awkward, rows_per_slice):
-    attributed = attribute_clicks(read_events(spark, awkward), rows_per_slice)
+@pytest.mark.parametrize("rows_per_task", [1, 3, 25])
+def test_attribution_carries_impressions_across_slices(spark, awkward, rows_per_task):
+    attributed = attribute_clicks(read_events(spark, awkward), rows_per_task)
     assert_same_table(attributed.toArrow(), run_sql(awkward, expected_sql("click_attribution")))
 
 
-@pytest.mark.parametrize(("keys_per_word", "strangers"), [(2, 0.002), (20, 0.3)])
-def test_a_key_filter_stays_bounded_and_loses_no_key(spark, monkeypatch, keys_per_word, strangers):
-    monkeypatch.setattr(key_filter, "MAX_WORDS", 1024)
-    members, everyone = 1024 * keys_per_word, spark.range(200_000)
-    summary = KeyFilter.of(spark.range(members), "id")
-    assert summary.words.count() <= 1024
-    passed, missed = summary.possible_matches(everyone), summary.certain_misses(everyone)
-    assert passed.where(F.col("id") < members).count() == members
-    assert passed.count() == 200_000 - missed.count() < members + 200_000 * strangers
+def test_a_heavy_device_counts_once_in_each_segment(spark, awkward):
+    segments = segment_breakdown(read_events(spark, awkward), rows_per_task=60)
+    assert_same_table(segments.toArrow(), run_sql(awkward, expected_sql("segment_breakdown")))
 
 
 @pytest.mark.parametrize(
@@ -114,8 +106,7 @@ def test_a_key_filter_stays_bounded_and_loses_no_key(spark, monkeypatch, keys_pe
         "warehouse_repair",
     ],
 )
-def test_an_overfull_key_filter_changes_no_result(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr(key_filter, "MAX_WORDS", 1)
+def test_joins_that_are_too_large_to_broadcast_change_no_result(spark, awkward, name):
     assert_same_table(QUERIES[name](spark, awkward).toArrow(), run_sql(awkward, expected_sql(name)))
 
 

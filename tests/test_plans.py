@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from adtally.plans.refresh import REPORTING_TABLES, compute_rollups
+from adtally.plans.warehouse import Warehouse
 from adtally.queries.catalog import QUERIES
 from adtally.session import overriding
 from tests.support import physical_plan
@@ -19,6 +21,7 @@ BUDGETS = {
     "campaign_kpis": (1, 2),
     "campaign_reach": (1, 2),
     "hourly_series_filled": (1, 2),
+    "click_attribution": (1, 1),
     "events_coerce": (1, 0),
     "message_decode": (1, 1),
     "warehouse_reconcile": (2, 1),
@@ -36,7 +39,21 @@ def test_report_stays_within_its_scans_and_shuffles(plan, name):
     text, (scans, shuffles) = plan(name), BUDGETS[name]
     assert text.count("FileScan") == scans
     assert text.count("Exchange") <= shuffles
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", text)
+    # Python sees only the messages that might exceed the limits of the JVM's parser.
+    assert not re.search(r"SinglePartition|Cartesian|NestedLoop|Python(?! \[simplify\(CASE)", text)
+
+
+def test_attribution_reads_the_log_itself_and_stages_nothing(plan):
+    assert "ad_events.parquet" in plan("click_attribution")
+
+
+def test_a_rebuild_removes_repeats_once_for_all_its_tables(spark, sample, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.events.adopt(f"{sample}/warehouse_events.parquet")
+    events = warehouse.distinct_events(str(tmp_path / "staged"))
+    for rollup in compute_rollups(warehouse, events, REPORTING_TABLES).values():
+        assert all("/staged/" in name for name in rollup.inputFiles())
+        assert physical_plan(rollup).count("FileScan") == 1 and "Join" not in physical_plan(rollup)
 
 
 def test_rollups_read_only_their_columns(plan):

@@ -12,14 +12,17 @@ from pathlib import Path
 
 import pytest
 
+from adtally.ml.features import price_borders
 from adtally.queries import expected_sql
 from adtally.queries.catalog import QUERIES
+from adtally.sources.dataset import read_events
 from tests.awkward import awkward_tables
 from tests.support import assert_same_table, run_sql, write_dataset
 
 # Queries whose result is stated under another name, with the columns that it leaves open.
 RESTATED_AS = {
     "approx_unique_devices": ("campaign_daily", []),
+    "events_compaction": ("events_per_day", ["files_before", "files_after"]),
     "ingestion_log": ("message_fates", ["log_id", "processed_at", "error_message"]),
     "jdbc_roundtrip": ("events_scan", []),
     "message_ingest": ("stored_messages", ["created_at"]),
@@ -46,6 +49,9 @@ INEXACT = {
     "stream_hourly_closed",
 }
 
+# Settings that change how long a query waits, not what it returns.
+SETTINGS = {"refresh_with_live_readers": {"every": "1 second"}}
+
 HELD_OUT = "event_time >= TIMESTAMPTZ '2025-11-07 00:00:00Z'"
 SCORABLE = """content_type || device_type || geo_region IS NOT NULL
     AND isfinite(bid_price) AND hour_of_day BETWEEN 0 AND 23"""
@@ -77,7 +83,7 @@ def runs(spark, folders):
     """Runs a query on all folders at once, since small jobs leave most cores idle."""
 
     def run(name: str, folder: str):
-        return QUERIES[name](spark, folder).toArrow()
+        return QUERIES[name](spark, folder, **SETTINGS.get(name, {})).toArrow()
 
     @cache
     def on_every_folder(name: str) -> dict[str, Future]:
@@ -104,6 +110,11 @@ def test_query_matches_its_sql(runs, folder, name):
     assert_same_table(result, run_sql(folder, expected_sql(statement)))
 
 
+def test_compaction_leaves_one_file_of_a_small_days_many(query):
+    for day in query("events_compaction"):
+        assert day["files_before"] >= day["arrival_days"] >= day["files_after"] == 1
+
+
 def test_price_quantiles_are_within_half_a_percent_of_their_rank(query, sql):
     groups = sql("SELECT publisher_id, content_type, list(bid_price) FROM ad_events GROUP BY ALL")
     found = {(r["publisher_id"], r["content_type"]): r for r in query("approx_price_quantiles")}
@@ -210,8 +221,9 @@ def test_every_feature_has_an_importance(query, sql):
     assert sum(row["importance"] for row in result) == pytest.approx(1 if categories else 0)
 
 
-def test_drift_compares_the_values_of_events_and_requests(query, sql):
-    level = "sign(bid_price) * ceil(8 * (log2(abs(bid_price::DOUBLE) + 0.01) - log2(0.01)))"
+def test_drift_compares_the_values_of_events_and_requests(spark, folder, query, sql):
+    borders = price_borders(read_events(spark, folder))[:-1]
+    level = f"len(list_filter({borders}::DOUBLE[], lambda border: border < bid_price::DOUBLE))"
     shared = f"content_type, device_type, geo_region, {level}"
     events = sql(f"SELECT {shared}, hour(timezone('UTC', event_time)) FROM ad_events")
     requests = sql(f"SELECT {shared}, hour_of_day FROM prediction_requests WHERE {SCORABLE}")

@@ -1,7 +1,10 @@
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from adtally import schemas
+from adtally.operators.rollups import campaign_daily
 from adtally.plans.ingest import Receipt
 from adtally.sources.parquet import read_parquet, stream_parquet, write_parquet
 from adtally.streaming.ingest import ingest_feed
@@ -20,7 +23,32 @@ def test_a_late_event_restates_its_day_and_hour_and_a_known_device_counts_once(s
 
     assert rows(store.daily.read(), "impressions", "unique_devices") == [(1, 1), (2, 1)]
     assert rows(store.hourly.read(), "event_hour", "impressions")[0] == (at("10:00"), 2)
-    assert [state.numRowsUpdated for state in daily.lastProgress.stateOperators] == [1, 1]
+    assert [state.numRowsUpdated for state in daily.lastProgress.stateOperators] == [1, 0]
+
+
+def test_state_stays_flat_and_a_forgotten_day_is_still_restated_exactly(spark, store):
+    def arrive(*events) -> int:
+        store.events.append(events_frame(spark, *events))
+        drain(stream := maintain_daily(store, open_days=2))
+        return sum(state.numRowsTotal for state in stream.lastProgress.stateOperators)
+
+    def visits(*days):
+        return [event(f"2026-03-{day:02d}", device_id=device) for day in days for device in "ab"]
+
+    held = [arrive(*visits(*range(1, 13))), *(arrive(*visits(day)) for day in (13, 14, 15))]
+    late = [event(device_id=device, stored="2026-03-15") for device in "ac"]
+    assert [*held, arrive(*late, event("1969-12-31"))] == [6] * 5
+    assert rows(store.daily.read().drop("updated_at")) == rows(campaign_daily(store.events.read()))
+    assert spark.conf.get("spark.sql.streaming.statefulOperator.checkCorrectness.enabled") == "true"
+
+
+def test_an_event_dated_far_ahead_does_not_close_the_present(spark, store):
+    today = datetime.now(UTC).date().isoformat()
+    for time in (today, "9999-01-01", today):
+        store.events.append(events_frame(spark, event(time)))
+        drain(stream := maintain_hourly(store))
+    assert stream.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert rows(store.hourly.read(), "impressions") == [(1,), (2,)]
 
 
 def test_a_device_counts_once_however_many_batches_and_rows_it_is_in(spark, store):
@@ -99,6 +127,14 @@ def test_a_closed_hour_is_published_once_and_forgotten(spark, store, tmp_path):
     assert arrive("10:50") == ([(at("10:00"), 2)], 2)
 
 
+def test_a_punctual_event_from_before_1970_is_published(spark, store, tmp_path):
+    table = str(tmp_path / "closed")
+    store.events.append(events_frame(spark, event("1969-12-31 20:10"), event()))
+    drain(publish_closed_hours(store.events.stream(), table, store.progress("closed")))
+    published = read_parquet(spark, table, schemas.CLOSED_HOURS)
+    assert rows(published, "event_hour", "counted_events") == [(at("1969-12-31 20:00"), 1)]
+
+
 def test_replay_batches_are_ordered_and_complete(spark):
     table = spark.range(90).selectExpr("id div 2 AS tick")
     batches = [sorted(column(batch, "tick")) for batch in in_batches(table, "tick")]

@@ -12,6 +12,8 @@ from adtally.plans import refresh
 from adtally.plans.ingest import append_payloads
 from adtally.sources.archive import Archive
 from adtally.sources.files import Journal
+from adtally.streaming.rollups import maintain_hourly
+from adtally.streaming.runner import drain
 from tests.support import at, column, damage, event, events_frame, frame, payload, rows
 
 
@@ -49,6 +51,40 @@ def test_upsert_inserts_replaces_and_keeps(spark, store):
     assert impressions(store.hourly.read(version=1)) == [("a", 1), ("a", 3), ("b", 2)]
 
 
+def test_a_late_key_does_not_rewrite_its_day_and_layers_stay_few(spark, store):
+    store.hourly.replace(hours(spark, *[(f"c{number}", "10:00", 0) for number in range(100)]))
+    base = set(store.hourly.read().inputFiles())
+    expected = {f"c{number}": 0 for number in range(100)}
+    for value, campaign in enumerate(["c1", "c2", "new", "c1", "c3", "c4", "c2"], start=1):
+        store.hourly.upsert(hours(spark, (campaign, "10:00", value)))
+        expected[campaign] = value
+        current = store.hourly.read()
+        assert impressions(current) == sorted(expected.items())
+        assert base < set(current.inputFiles()) and len(current.inputFiles()) <= 4
+    assert spark.read.parquet(f"{store.hourly.path}/data").count() < 125
+
+
+def test_compaction_changes_no_row_and_shows_streams_nothing_new(spark, store, monkeypatch):
+    log, events = store.events, [event(), event(), event("2026-03-02"), event(), event("11:00")]
+    for batch in (events[:1], events[1:3], events[3:4]):
+        log.append(events_frame(spark, *batch))
+    drain(maintain_hourly(store))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(log._compactions, "add", None)
+        log.compact()
+    assert log.files_per_day() == {"2026-03-01": 3, "2026-03-02": 1}
+    assert (log.compact(), log.compact()) == (["2026-03-01"], [])
+    assert log.files_per_day() == {"2026-03-01": 1, "2026-03-02": 1}
+
+    damage(Path(log.path, "utc_date=2026-03-01"))
+    log.append(events_frame(spark, events[4]))
+    drain(maintain_hourly(store))
+    assert impressions(store.hourly.read()) == [("spring", 1), ("spring", 1), ("spring", 3)]
+    for _state in ("with a later append", "compacted again"):
+        assert rows(log.read(), *schemas.EVENTS.names) == rows(events_frame(spark, *events))
+        log.compact()
+
+
 def test_replace_leaves_nothing_of_the_earlier_table(spark, store):
     store.hourly.replace(hours(spark, ("a", "10:00", 1), ("a", "2026-03-02", 3)))
     store.hourly.replace(hours(spark, ("b", "10:00", 2)))
@@ -68,8 +104,8 @@ def test_an_adopted_rollup_is_read_in_place_until_a_change_rewrites_a_day(spark,
     assert rows(store.hourly.read(version=1)) == rows(earlier)
     assert impressions(store.hourly.changed_days(since=1, until=3)) == [("a", 9), ("b", 2)]
 
-    [superseded] = store.hourly.superseded_folders(keep_versions=1)
-    assert superseded.startswith(store.hourly.path)
+    superseded = store.hourly.superseded_folders(keep_versions=1)
+    assert superseded and all(folder.startswith(store.hourly.path) for folder in superseded)
     assert {part: part.read_bytes() for part in history.iterdir()} == before
     with pytest.raises(FileExistsError):
         store.hourly.adopt(str(history))
@@ -113,8 +149,11 @@ def test_superseded_folders_are_not_needed_by_the_kept_versions(spark, store):
     store.hourly.replace(hours(spark, ("a", "10:00", 1), ("a", "2026-03-02", 9)))
     for value in (2, 3):
         store.hourly.upsert(hours(spark, ("a", "10:00", value)))
-    assert store.hourly.superseded_folders(keep_versions=3) == []
-    [folder] = store.hourly.superseded_folders(keep_versions=2)
+    merged_away = set(store.hourly.superseded_folders(keep_versions=3))
+    for folder in merged_away:
+        damage(Path(folder))
+    assert impressions(store.hourly.read(version=1)) == [("a", 1), ("a", 9)]
+    [folder] = set(store.hourly.superseded_folders(keep_versions=2)) - merged_away
     damage(Path(folder))
     assert impressions(store.hourly.read(version=2)) == [("a", 2), ("a", 9)]
 
@@ -194,8 +233,11 @@ def test_an_overlap_catches_a_batch_that_became_visible_after_the_last_refresh(s
     store.events.append(events_frame(spark, event()))
     refresh.refresh(store, at("12:00"))
     store.events.append(events_frame(spark, event(stored="11:59")))
-    refresh.refresh_touched_days(store, overlap=timedelta(minutes=5), with_hours=True)
+    overlap = timedelta(minutes=5)
+    refresh.refresh_touched_days(store, overlap=overlap, tables=refresh.REPORTING_TABLES)
     assert impressions(store.daily.read()) == impressions(store.hourly.read()) == [("spring", 2)]
+    assert impressions(store.publishers.read()) == [("spring", 2)]
+    assert column(store.advertisers.read(), "total_impressions") == [2]
 
 
 def test_archive_holds_each_event_once_however_batches_are_retried(spark, tmp_path):

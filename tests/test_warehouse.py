@@ -1,4 +1,3 @@
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -101,12 +100,12 @@ def test_a_later_run_restates_its_own_days_and_reads_no_others(spark, warehouse)
     assert [warehouse.models.load(name).trained_on.events for name in ("v1", "v2")] == [3, 4]
 
 
-def test_with_an_id_window_a_load_reads_only_the_days_around_its_batch(spark, warehouse):
-    run_warehouse(warehouse, events_frame(spark, LATE), ["load"])
+def test_a_load_finds_repeats_without_reading_earlier_days(spark, warehouse):
+    for batch in (LATE, FRESH):
+        run_warehouse(warehouse, events_frame(spark, batch), ["load"])
     damage(Path(warehouse.events.path, "utc_date=2026-02-01"))
-    windowed = Warehouse(spark, warehouse.root, id_window=timedelta(days=1))
-    resent = {**LOADED, "created_at": at("12:00")}
-    run_warehouse(windowed, events_frame(spark, FRESH, resent), ["load"])
+    resent = [{**NEXT, "event_id": sent["event_id"]} for sent in (LOADED, LATE)]
+    run_warehouse(warehouse, events_frame(spark, *resent), ["load"])
     assert campaigns(warehouse.events.on_dates(["2026-03-01"])) == ["fresh", "loaded", "loaded"]
 
 
