@@ -2,7 +2,7 @@
 
 import string
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +22,15 @@ _STAGING_SETTINGS = {
 }
 
 
+def staging_settings(spark: SparkSession) -> AbstractContextManager:
+    """A block whose jobs suit rows that hold whole documents, unless the session says otherwise."""
+    return defaulting(spark, _STAGING_SETTINGS)
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Keep]:
     """Gives a function that computes a DataFrame into a table which lasts until the block ends."""
-    with workspace(spark) as folder, defaulting(spark, _STAGING_SETTINGS):
+    with workspace(spark) as folder, staging_settings(spark):
         yield partial(stage, folder=folder)
 
 

@@ -82,14 +82,15 @@ def mix_sources(
     ``max_epochs`` times, and a budget that needs more raises ``ValueError``.
 
     A source's n documents are dealt into about root n blocks. Every epoch reads the blocks in a new
-    random order, and reading stops within half a document of the source's budget. ``progress`` is
-    the part of that budget spent before the row, so sorting by it interleaves the sources at their
-    weights. ``source_weight`` is the source's weight. No step holds more than one block, or the
-    block totals of one source.
+    random order, and reading stops within half a document of the source's budget. No step holds
+    more than one block, or the block totals of one source. Each row also gets its ``n_tokens``, its
+    ``block``, its ``source_weight`` and its ``progress``: the part of the source's budget that is
+    spent before it. Sorting by ``progress`` interleaves the sources at their weights.
 
     Null is a source like any other. A null or negative size counts as 0: such documents ride along
     with their neighbours, and a source with nothing else is left out. Rows that share id and
-    source, null ids too, are taken or left together. The result depends only on rows and ``seed``.
+    source, null ids too, are one document of their joint size. The result depends only on the
+    rows and ``seed``.
     """
     sized = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), tokens.alias("tokens")
@@ -141,8 +142,8 @@ def _draw(units: DataFrame, plan: DataFrame, seed: int, keep: Keep) -> DataFrame
     return (
         join_back(placed, visits, "source", "block")
         .where(spent + F.col("tokens") / 2 <= F.col("quota"))
-        .withColumn("progress", spent / F.col("quota"))
-        .select("id", "source", "epoch", "progress", "source_weight")
+        .withColumns({"progress": spent / F.col("quota"), "n_tokens": F.col("tokens")})
+        .select("id", "source", "n_tokens", "epoch", "block", "progress", "source_weight")
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.batches import bounds_of, lists, on_texts, owners, structs
 from adtally.llm.encoding import load_encoder
-from adtally.llm.frames import attach, free_prefix, staging, whole_text
+from adtally.llm.frames import attach, free_prefix, staging_settings, whole_text
 from adtally.scratch import stage
 from adtally.workers import ship_library
 
@@ -88,7 +88,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) ->
     spark = pieces.sparkSession
     ship_library(spark)
     serial = free_prefix(pieces)
-    with staging(spark):
+    with staging_settings(spark):
         numbered = stage(pieces.withColumn(serial, F.monotonically_increasing_id()))
     shards = max(1, ceil(numbered.count() / shard_pieces))
 

@@ -46,8 +46,7 @@ def token_counts(spark: SparkSession, folder: str, limit: int = 512) -> DataFram
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The training mixture as a reading list: a row for each time that a document is drawn."""
-    mixed = mixture_of(read_documents(spark, folder))
-    return mixed.select("doc_id", "source", "epoch", "progress", "source_weight")
+    return mixture_of(read_documents(spark, folder).select("doc_id", "source", "text")).drop("text")
 
 
 def mixture_of(docs: DataFrame) -> DataFrame:
