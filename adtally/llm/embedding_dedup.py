@@ -14,7 +14,7 @@ from adtally.llm.tiles import map_tiles
 from adtally.operators.joins import join_back
 from adtally.scratch import stage
 
-_TILE_LINKS = "id long, root long, links long"
+_BLOCK_NUMBERS = 1 << 21
 _STRIP_ROWS = 256
 _LARGEST_CODE = 127
 # Far more than the rounding of the few single-precision steps that evaluate a bound.
@@ -27,13 +27,13 @@ def mark_similar_vectors(
     vector_col: str = "embedding",
     group_col: str | None = None,
     threshold: float = 0.98,
-    block_rows: int = 2048,
+    block_rows: int = 8192,
 ) -> DataFrame:
     """Add ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept``.
 
     Two rows are linked if they are in the same group and their cosine, in double precision, is at
     least ``threshold``. No link is missed. Identical vectors are compared once for all their rows.
-    The others meet in tiles of about ``block_rows`` squared, and a tile reports one row per vector,
+    The others meet in tiles of up to ``block_rows`` squared, and a tile reports one row per vector,
     never its pairs. The work grows with the square of a group's distinct vectors, so a very large
     table needs a ``group_col``, such as a topic or cluster.
 
@@ -62,7 +62,9 @@ def mark_similar_vectors(
         )
         members = keep(join_back(rows, distinct, "shelf", "vector").drop("shelf", "vector"))
         link = partial(_link_tile, threshold=threshold)
-        found = keep(map_tiles(distinct, F.lit(1 / block_rows), link, _TILE_LINKS))
+        load = F.greatest(F.col("shelf.size") / _BLOCK_NUMBERS, F.lit(1 / block_rows))
+        facing = distinct.withColumn("other", F.col("shelf"))
+        found = keep(map_tiles(facing, load, link, "id long, root long, links long"))
         copies = members.where("member != id").select("member", "id")
         roots = connected_components(found.select("id", "root").union(copies), keep)
         counts = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -6,12 +6,15 @@
    out of the long lists of boilerplate.
 3. The members of each list are compared with two of its members. In linear time, this connects
    nearly all of a group of near copies, however large.
-4. Wherever a list still holds unconnected documents, all those pairs are compared in tiles.
+4. A long list that still holds unconnected documents loses those with too many shingles of their
+   own to be similar to any member. That settles pages that are mostly one boilerplate.
+5. All pairs that then share a list without being connected are compared in tiles.
 
 Each comparison first estimates the similarity from the union of two sketches, and then confirms it
 on the full sets. No list is capped or skipped.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import whole_quotient
-from adtally.llm.batches import on_texts
+from adtally.llm.batches import lists, on_texts, owners, run_starts
 from adtally.llm.components import connected_components, star_links
 from adtally.llm.frames import Keep, attach, staging, whole_text
 from adtally.llm.shingles import Similarity, as_arrays, shingle_sets, similar_among, sketches
@@ -29,6 +32,7 @@ from adtally.operators.joins import join_back
 from adtally.scratch import stage
 
 _BLOCK_SHINGLES = 1 << 19
+_COUNTED_PER_TASK = 1 << 21
 
 
 def mark_near_copies(
@@ -91,10 +95,17 @@ def _classes(
         same_sets = join_back(sketched.select("id", "digest"), copied, "digest").drop("digest")
 
         entries = keep(_list_entries(originals, similarity))
-        listed = texts.join(entries.select("id").distinct(), "id", "semi")
+        listed = texts.join(entries.select("id").distinct(), "id", "semi").distinct()
         sets = keep(listed.select("id", full_set.alias("set")))
         families = connected_components(_links_to_leaders(entries, sets, similarity), keep)
-        further = _further_links(entries, sets, families, similarity, block_docs, keep)
+        members = entries.join(families, "id", "left")
+        members = members.withColumn("family", F.coalesce("root", "id"))
+        unsettled = keep(_in_mixed_lists(members))
+        crowded = unsettled.where(F.col("members") > block_docs)
+        if not crowded.isEmpty():
+            thinned = _in_mixed_lists(keep(_without_loners(crowded, sets, similarity, keep)))
+            unsettled = unsettled.where(F.col("members") <= block_docs).union(keep(thinned))
+        further = _further_links(unsettled, sets, similarity, block_docs, keep)
         roots = connected_components(families.union(further).union(same_sets), keep)
         return stage(
             sketched.groupBy("id")
@@ -169,51 +180,85 @@ def _links_to_leaders(entries: DataFrame, sets: DataFrame, similarity: Similarit
     return compared.where(similarity.is_met(shared, union)).select("a", "b")
 
 
-def _further_links(
-    entries: DataFrame,
-    sets: DataFrame,
-    families: DataFrame,
-    similarity: Similarity,
-    block_docs: int,
-    keep: Keep,
+def _in_mixed_lists(members: DataFrame) -> DataFrame:
+    """The entries of the lists that hold several families, with their numbers of ``members``."""
+    is_mixed = (F.min("family") != F.max("family")).alias("is_mixed")
+    by_list = members.groupBy("value").agg(is_mixed, F.count("*").alias("members"))
+    mixed = by_list.where("is_mixed").drop("is_mixed")
+    return join_back(members.select("value", "id", "family", "size"), mixed, "value")
+
+
+def _without_loners(
+    crowded: DataFrame, sets: DataFrame, similarity: Similarity, keep: Keep
 ) -> DataFrame:
-    """Links that join ``families``, from all pairs that share a list but not a family.
+    """The entries of ``crowded`` lists whose document could be similar to another one there.
 
-    A document lies on the shelf of its most frequent unsettled value, and shelves are compared if
-    they share a list. So a pair meets once, however many lists it shares. A family that fills a
-    block has shelves of its own, which are never compared with each other.
+    A shingle that no other of these documents has adds to a union and never to an intersection.
     """
-    members = entries.join(families, "id", "left").withColumn("family", F.coalesce("root", "id"))
-    is_mixed = (F.min("family") != F.max("family")).alias("is_mixed")
-    mixed = members.groupBy("value").agg(is_mixed).where("is_mixed").select("value")
-    unsettled = keep(
-        join_back(members, mixed, "value")
-        .groupBy("id", "family")
-        .agg(
-            F.greatest(F.max("size") / _BLOCK_SHINGLES, F.lit(1 / block_docs)).alias("load"),
-            F.collect_list(F.struct("frequency", "value")).alias("lists"),
-        )
+    sizes = crowded.select("id", "size").distinct()
+    range_bits = (sizes.agg(F.sum("size")).first()[0] // _COUNTED_PER_TASK).bit_length()
+
+    def in_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, row = batch["set"].values.to_numpy(), owners(batch["set"].offsets.to_numpy())
+            ranges = values >> (63 - range_bits)
+            starts = np.flatnonzero(run_starts(row) | run_starts(ranges))
+            parts = lists(values, np.append(starts, len(values)))
+            ids = batch["id"].take(row[starts])
+            yield pa.record_batch({"id": ids, "range": ranges[starts], "part": parts})
+
+    def count_own(parts: pa.Table) -> pa.Table:
+        held = parts["part"].combine_chunks()
+        _, place, holders = np.unique(held.values, return_inverse=True, return_counts=True)
+        own = np.add.reduceat(holders[place] == 1, held.offsets.to_numpy()[:-1])
+        return pa.table({"id": parts["id"], "own": own, "counted": held.value_lengths()})
+
+    counts = (
+        sets.join(sizes, "id", "semi")
+        .mapInArrow(in_ranges, "id long, range long, part array<long>")
+        .groupBy("range")
+        .applyInArrow(count_own, "id long, own long, counted int")
+        .groupBy("id")
+        .agg(F.sum("own").alias("own"), F.sum("counted").alias("counted"))
     )
-    if unsettled.isEmpty():
-        return unsettled.select("id", "family")
+    # The count says nothing about one text of an id that has several.
+    own = F.when(F.col("counted") == F.col("size"), F.col("own")).otherwise(0)
+    entries = crowded.join(keep(counts), "id").withColumn("own", own)
+    fewest = entries.groupBy("value").agg(F.min("own").alias("fewest_own"))
+    at_best = similarity.is_met(F.col("size") - F.col("own"), F.col("size") + F.col("fewest_own"))
+    return join_back(entries, fewest, "value").where(at_best)
 
-    large = unsettled.groupBy("family").agg(F.sum("load").alias("blocks")).where("blocks > 1")
+
+def _further_links(
+    unsettled: DataFrame, sets: DataFrame, similarity: Similarity, block_docs: int, keep: Keep
+) -> DataFrame:
+    """Links between families, from all pairs that share an ``unsettled`` list but not a family.
+
+    A document lies on the shelf of its longest list, and faces the shelves with which it shares a
+    list. So a pair meets once, however many lists it shares. A family that fills a block has
+    shelves of its own, which never face each other.
+    """
+    docs = unsettled.groupBy("id", "family").agg(
+        F.greatest(F.max("size") / _BLOCK_SHINGLES, F.lit(1 / block_docs)).alias("load"),
+        F.collect_list(F.struct("members", "value")).alias("lists"),
+    )
+    large = docs.groupBy("family").agg(F.sum("load").alias("blocks")).where("blocks > 1")
     owner = F.when(F.col("blocks").isNotNull(), F.col("family"))
     shelved = keep(
-        join_back(unsettled, large, "family", how="left").withColumns(
+        join_back(docs, large, "family", how="left").withColumns(
             {"owner": owner, "shelf": F.xxhash64(F.array_max("lists")["value"], owner)}
         )
     )
-    reach = shelved.select(F.explode("lists.value").alias("value"), "shelf", "owner").distinct()
-    partners = (
-        join_back(reach, reach.toDF("value", "other", "other_owner"), "value")
+    listed = shelved.withColumn("value", F.explode("lists.value"))
+    reach = listed.select("value", "shelf", "owner").distinct()
+    rows = (
+        join_back(listed.drop("lists"), reach.toDF("value", "other", "other_owner"), "value")
         .where("(owner = other_owner) IS NOT TRUE")
-        .select("shelf", "other")
+        .select("id", "family", "load", "shelf", "other")
         .distinct()
     )
-    rows = shelved.select("id", "family", "shelf", "load").join(sets, "id")
     link = partial(_link_tile, similarity=similarity)
-    return map_tiles(rows, F.col("load"), link, "id long, root long", partners)
+    return map_tiles(keep(rows).join(sets, "id"), F.col("load"), link, "id long, root long")
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

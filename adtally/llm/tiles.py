@@ -9,36 +9,32 @@ from pyspark.sql import functions as F
 from adtally.operators.joins import join_back
 from adtally.workers import ship_library
 
+# Loads are added up exactly, so that a task that is run again deals the same blocks.
+_LOAD = "decimal(18, 9)"
+
 
 def map_tiles(
-    rows: DataFrame,
-    load: Column,
-    compare: Callable[[pa.Table], pa.Table],
-    schema: str,
-    partners: DataFrame | None = None,
+    rows: DataFrame, load: Column, compare: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Call ``compare`` on tiles of bounded size, in which rows to be compared meet exactly once.
 
-    ``rows`` have an ``id`` and lie on a ``shelf``. ``partners`` lists, in both directions, each
-    ``shelf`` and an ``other`` that it is compared with; by default that is the shelf itself. A
-    shelf is dealt into blocks, of which a row fills the fraction ``load``. A tile holds the rows of
-    two blocks, marked ``on_left`` and ``on_right``, or those of one block, marked as both.
+    A row has an ``id``, lies on a ``shelf``, and faces an ``other`` one, which may be its own. It
+    meets the rows there that face its shelf. Each side is dealt into blocks, of which a row fills
+    the fraction ``load``. A tile holds the rows of two blocks, marked ``on_left`` and ``on_right``,
+    or those of one block, marked as both.
     """
     ship_library(rows.sparkSession)
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         return compare(tile)
 
-    sizes = rows.groupBy("shelf").agg(F.ceil(F.sum(load)).alias("blocks"))
-    if partners is None:
-        pairs = sizes.withColumns({"other": F.col("shelf"), "other_blocks": F.col("blocks")})
-    else:
-        pairs = join_back(partners, sizes, "shelf")
-        pairs = join_back(pairs, sizes.toDF("other", "other_blocks"), "other")
+    blocks = F.ceil(F.sum(load.cast(_LOAD))).cast("long")
+    sides = rows.groupBy("shelf", "other").agg(blocks.alias("blocks"))
+    pairs = join_back(sides, sides.toDF("other", "shelf", "other_blocks"), "shelf", "other")
     own = F.struct("shelf", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
     other = F.struct(F.col("other").alias("shelf"), "block")
     return (
-        join_back(rows, pairs, "shelf")
+        join_back(rows, pairs, "shelf", "other")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
         .select(
             *(name for name in rows.columns if name != "shelf"),

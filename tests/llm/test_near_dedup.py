@@ -3,11 +3,12 @@ from itertools import combinations
 
 import pytest
 
-from adtally.llm import expected_sql, queries
+from adtally.llm import expected_sql, near_dedup, queries
 from adtally.llm.components import connected_components
 from adtally.llm.frames import staging
 from adtally.llm.near_dedup import mark_near_copies
 from adtally.llm.shingles import Similarity
+from adtally.llm.tiles import map_tiles
 from tests.llm import corpus
 
 
@@ -48,6 +49,23 @@ def test_families_chains_and_boilerplate_match_brute_force(spark):
     assert [(row["n_shingles"], row["component_id"]) for row in rows] == brute_force(texts)
 
 
+def test_a_large_family_and_a_boilerplate_leave_almost_nothing_to_compare(spark, monkeypatch):
+    chance, compared = random.Random(4), []
+
+    def counting(rows, *arguments):
+        compared.append(rows.count())
+        return map_tiles(rows, *arguments)
+
+    base, passage = corpus.random_words(chance, 200), corpus.random_words(chance, 300)
+    texts = [[*base, f"copy{number}"] for number in range(1000)]
+    texts += [passage + corpus.random_words(chance, chance.randint(60, 200)) for _ in range(1000)]
+    monkeypatch.setattr(near_dedup, "map_tiles", counting)
+    marked = mark_near_copies(corpus.documents(spark, map(" ".join, texts)), block_docs=16)
+    roots = [row["component_id"] for row in corpus.rows_of(marked.drop("text"))]
+    assert roots == [0] * 1000 + list(range(1000, 2000))
+    assert compared[0] < 200
+
+
 def test_odd_rows(spark):
     long = " ".join(corpus.random_words(random.Random(2), 150_000))
     texts = [None, "", " \n", "A b", "a\tB\x0b", "É b", "é b", "a\xa0b"]
