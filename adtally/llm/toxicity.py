@@ -17,6 +17,9 @@ THRESHOLD = 0.3
 # Below this, the chances of single words are noise that would add up over a long clean text.
 _LEAST_EVIDENCE = 0.05
 
+# Later decimal places depend on a text's position in its batch.
+_PLACES = 8
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -43,8 +46,9 @@ class ToxicityModel:
         first, last = flagged[begins], flagged[np.roll(begins, -1)]
         start, end = words.offsets(first, last)
         top = np.maximum.reduceat(chance[flagged], np.flatnonzero(begins))
-        spans = structs(start=start, end=end, probability=top)
-        return structs(score=scores, spans=lists(spans, np.searchsorted(first, words.bounds)))
+        spans = structs(start=start, end=end, probability=top.round(_PLACES))
+        by_text = lists(spans, np.searchsorted(first, words.bounds))
+        return structs(score=scores.round(_PLACES), spans=by_text)
 
 
 def span_chances(steps: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
