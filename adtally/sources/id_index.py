@@ -29,17 +29,12 @@ from adtally.sources.parquet import empty_table, parquet_settings
 MAX_LISTED_IDS = 2_000
 MAX_BROADCAST_IDS = 2_000_000
 
-IDS_PER_BUCKET = 20_000_000
+IDS_PER_BUCKET = 2_000_000
+_MOST_BUCKETS = 100_000
 
 # Larger merges would hold up a batch and are left to `IdIndex.compact`.
 MOST_MERGED_IN_PASSING = 200_000_000
 
-_BLOOM_FILTERS = {
-    "parquet.bloom.filter.enabled#id_hash": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.block.size": str(32 << 20),
-}
-
 
 class _Layer(NamedTuple):
     name: str
@@ -109,9 +104,15 @@ class IdIndex:
         return layers
 
     def _write(self, entries: DataFrame, ids: int) -> _Layer:
-        layer = _Layer(uuid.uuid4().hex, ids, ceil(ids / IDS_PER_BUCKET))
+        layer = _Layer(uuid.uuid4().hex, ids, min(ceil(ids / IDS_PER_BUCKET), _MOST_BUCKETS))
         ordered = entries.repartition(layer.buckets, "id_hash").sortWithinPartitions("id_hash")
-        writer = ordered.write.options(**_BLOOM_FILTERS, path=self._folder(layer))
+        # A row group is skipped only if its filter refuses every listed hash.
+        bloom_filter = {
+            "parquet.bloom.filter.expected.ndv#id_hash": min(ids, IDS_PER_BUCKET),
+            "parquet.bloom.filter.fpp#id_hash": 1e-5,
+            "parquet.bloom.filter.max.bytes": 16 << 20,
+        }
+        writer = ordered.write.options(**bloom_filter, path=self._folder(layer))
         with parquet_settings(entries.sparkSession):
             if layer.buckets == 1:
                 writer.save(format="parquet")

@@ -126,10 +126,10 @@ class LogTable:
         compacted, counts = self._compactions.read(version), self.files_per_day()
 
         def rows_of(days: Collection[str]) -> DataFrame:
-            folders = [self._compacted_folder(day, compacted) for day in days if day in compacted]
-            for day in days:
-                folders += self._after(day, compacted.get(day, (None, 0))[1], through)
-            return self._scan(folders).withColumn(_DAY, utc_date(self.time_column))
+            rows = self._scan([folder for day in days for folder in self._folders(day, compacted)])
+            number = F.regexp_extract(F.input_file_name(), rf"/{_DAY}=[^/]+/{_APPEND}=(\d+)/", 1)
+            finished = rows.where(F.zeroifnull(number.try_cast("long")) <= through)
+            return finished.withColumn(_DAY, utc_date(self.time_column))
 
         sizes = rows_per_date(rows_of([day for day in counts if counts[day] > 1]), _DAY)
         needed = {day: ceil(size / rows_per_file) for day, size in sizes.items()}
@@ -161,15 +161,13 @@ class LogTable:
     def _folders(self, day: str, compacted: dict) -> list[str]:
         if day not in compacted:
             return [f"{self.path}/{_DAY}={day}"]
-        return [self._compacted_folder(day, compacted), *self._after(day, compacted[day][1])]
+        name, through = compacted[day]
+        return [f"{self.path}/_compacted/{name}/{_DAY}={day}", *self._after(day, through)]
 
-    def _compacted_folder(self, day: str, compacted: dict) -> str:
-        return f"{self.path}/_compacted/{compacted[day][0]}/{_DAY}={day}"
-
-    def _after(self, day: str, number: int, through: float = float("inf")) -> list[str]:
+    def _after(self, day: str, number: int) -> list[str]:
         folder = f"{self.path}/{_DAY}={day}"
         appends = map(int, files.partition_values(self.spark, folder))
-        return [f"{folder}/{_APPEND}={each}" for each in appends if number < each <= through]
+        return [f"{folder}/{_APPEND}={each}" for each in appends if each > number]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

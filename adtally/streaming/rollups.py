@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.functions.clock import DAY_SECONDS, day_start, utc_date
 from adtally.functions.measures import delivery
 from adtally.operators.rollups import campaign_daily, campaign_hourly, publisher_daily
-from adtally.operators.timeline import distinct_dates
 from adtally.plans.refresh import stamped
 from adtally.schemas import CLOSED_HOURS
 from adtally.scratch import stage, workspace
@@ -91,7 +90,7 @@ def _maintain(
     table: RollupTable = getattr(store, name)
     day = utc_date("event_time")
     events = store.events.stream(files_per_batch)
-    recent = events if files_per_batch else events.where(_is_recent(store, name, open_days))
+    recent = events.where(_is_recent(store, name, None if files_per_batch else open_days))
     watermarked = recent.withColumn("day", day_start(day)).withWatermark("day", f"{open_days} days")
     totals = running_rollup(watermarked, by=["day"]).withColumn("event_date", table.day())
     # The lower of two watermarks counts, so an event dated far ahead cannot close the present.
@@ -101,25 +100,30 @@ def _maintain(
     def apply(batch: DataFrame) -> None:
         with workspace(store.spark) as folder:
             batch = stage(batch.distinct(), folder)
-            by_day = batch.groupBy("event_date").agg(F.count("impressions").alias("totals"))
+            by_day = batch.groupBy(F.col("event_date").cast("string"))
+            totals_per_day = dict(by_day.agg(F.count("impressions")).collect())
             rows = batch.where(F.col("impressions").isNotNull())
-            if closed := distinct_dates(by_day.where("totals = 0")):
+            if closed := [day for day, count in totals_per_day.items() if not count]:
                 whole = rollup(store.events.on_dates(closed)).withColumn("event_date", table.day())
                 restated = whole.join(batch, ["campaign_id", "event_date"], "left_semi")
                 rows = restated.unionByName(rows)
-            table.upsert(stamped(rows))
+            if totals_per_day:
+                table.upsert(stamped(rows))
 
     return start_batches(changes, apply, store.progress(name), every, "update")
 
 
-def _is_recent(store: Store, name: str, open_days: int) -> Column:
-    """Whether an event is on a day that was open when the named stream first started."""
+def _is_recent(store: Store, name: str, open_days: int | None) -> Column:
+    """Whether an event is on a day that was open when the named stream first took in all the log.
+
+    Without ``open_days`` it does not do so now.
+    """
     starts = Journal(store.spark, store.progress(f"{name}_start"))
-    if not starts.last_number():
+    if open_days is not None and not starts.last_number():
         newest = F.least(F.max("event_time"), F.current_timestamp())
         first_open = F.when(F.count("*") > 0, F.unix_date(utc_date(newest)) - open_days + 1)
         starts.add({"first_open_day": store.events.read().agg(first_open).first()[0]}, after=0)
-    first_open = starts.read()["first_open_day"]
+    first_open = starts.read().get("first_open_day")
     return F.lit(True) if first_open is None else F.unix_date(utc_date("event_time")) >= first_open
 
 
