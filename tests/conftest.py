@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,8 @@ from adtally.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
 
+LOSSES = 20
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -49,3 +52,21 @@ def sample(request) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def vanishing_shuffle_output(spark):
+    """Discards all shuffle output again and again while a test runs."""
+    environment = spark.sparkContext._jsc.sc().env()
+    executor, finished = environment.executorId(), threading.Event()
+
+    def lose():
+        for _ in range(LOSSES):
+            if not finished.wait(0.6):
+                environment.mapOutputTracker().removeOutputsOnExecutor(executor)
+
+    losing = threading.Thread(target=lose)
+    losing.start()
+    yield
+    finished.set()
+    losing.join()

@@ -1,31 +1,12 @@
 """Jobs while shuffle output keeps vanishing, as it does when executors are lost."""
 
-import threading
-
 import pytest
 
 from adtally.queries import expected_sql
 from adtally.queries.catalog import QUERIES
 from tests.support import assert_same_table, run_sql
 
-LOSSES = 20
-
-
-@pytest.fixture(autouse=True)
-def vanishing_shuffle_output(spark):
-    environment = spark.sparkContext._jsc.sc().env()
-    executor, finished = environment.executorId(), threading.Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if not finished.wait(0.6):
-                environment.mapOutputTracker().removeOutputsOnExecutor(executor)
-
-    losing = threading.Thread(target=lose)
-    losing.start()
-    yield
-    finished.set()
-    losing.join()
+pytestmark = pytest.mark.usefixtures("vanishing_shuffle_output")
 
 
 @pytest.mark.parametrize(
