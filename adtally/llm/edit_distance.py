@@ -16,6 +16,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def pair_parities(text: Column) -> Column:
+    """64 bits, of which each two neighbouring characters of ``text`` flip one."""
+
+    def folded(characters: Column) -> Column:
+        def flip(bits: Column, place: Column) -> Column:
+            pair = F.hash(F.get(characters, place - 1), F.get(characters, place))
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), pair))
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(characters)), F.lit(0).cast("long"), flip)
+
+    return let(F.split(text, ""), folded)
+
+
+def may_be_within(parities: Column, others: Column, max_edits: int) -> Column:
+    """A quick test that no texts within ``max_edits`` fail, as an edit changes up to four pairs."""
+    return F.bit_count(parities.bitwiseXOR(others)) <= 4 * max_edits
+
+
 def banded_edit_distance(short: Column, long: Column, max_edits: int) -> Column:
     """The Levenshtein distance in code points if it is at most ``max_edits``, otherwise null.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import whole_quotient
-from adtally.llm.edit_distance import banded_edit_distance, let
+from adtally.llm.edit_distance import banded_edit_distance, let, may_be_within, pair_parities
 from adtally.llm.frames import Keep, attach, staging
 from adtally.operators.joins import join_back
 from adtally.scratch import stage
@@ -161,6 +161,11 @@ def _probes(keys: Callable[[Column], Column]) -> Column:
     return F.concat(keys(width), F.when(shorter < width, keys(shorter)).otherwise(F.array()))
 
 
+def _one_per_probe(lines: DataFrame) -> DataFrame:
+    is_own = F.array_contains("segments", F.col("key")).alias("indexed")
+    return lines.withColumn("key", F.explode("probes")).select("key", *_PLACE, is_own)
+
+
 def _meetings(lines: DataFrame) -> DataFrame:
     """The buckets in which one line's ``probes`` hit another line's ``segments``.
 
@@ -172,18 +177,15 @@ def _meetings(lines: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.count("*").alias("size"), *(F.min(name).alias(f"only_{name}") for name in _PLACE))
     )
-    probes = lines.withColumn("key", F.explode("probes")).select(
-        "key", *_PLACE, F.array_contains("segments", F.col("key")).alias("indexed")
-    )
     visitor = F.struct(*_PLACE, "indexed")
     host = F.expr("named_struct('doc', only_doc, 'line', only_line, 'indexed', true)")
     present = F.when(F.col("size") > 1, F.array(visitor)).otherwise(F.array(visitor, host))
-    met = join_back(probes, buckets, "key").where("size > 1 OR NOT indexed")
+    met = join_back(_one_per_probe(lines), buckets, "key").where("size > 1 OR NOT indexed")
     return met.select("key", "size", F.inline(present)).distinct()
 
 
-def _under_rarest_segments(lines: DataFrame, max_edits: int) -> DataFrame:
-    """New ``segments`` and ``probes`` for ``lines`` that have much of their text in common."""
+def _under_rarest_segments(lines: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
+    """Finer ``probes`` for ``lines`` with much in common, and the ``segments`` that fewest hit."""
     parts = max_edits + 1
 
     def width_for(length: Column) -> Column:
@@ -198,16 +200,21 @@ def _under_rarest_segments(lines: DataFrame, max_edits: int) -> DataFrame:
             F.transform(each, lambda part: F.array(*(_key(width, part, by) for by in shifts)))
         )
 
-    lines = _with_widths(lines, width_for, max_edits)
-    segments = lines.select(*_PLACE, F.explode(keys(F.col("width"), range(1))).alias("key"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "key")))
+    probes = _probes(lambda width: keys(width, range(-(max_edits // 2), max_edits + 1)))
+    keyed = keep(
+        _with_widths(lines, width_for, max_edits).select(
+            *_PLACE, keys(F.col("width"), range(1)).alias("segments"), probes.alias("probes")
+        )
+    )
+    probed = _one_per_probe(keyed)
+    hits = probed.groupBy("key").count()
+    by_rarity = F.sort_array(F.collect_set(F.struct("count", "key")))
     rarest = (
-        join_back(segments, segments.groupBy("key").count(), "key")
+        join_back(probed.where("indexed"), hits, "key")
         .groupBy(*_PLACE)
         .agg(F.slice(by_rarity["key"], 1, parts).alias("segments"))
     )
-    probes = _probes(lambda width: keys(width, range(-(max_edits // 2), max_edits + 1)))
-    return lines.select(*_PLACE, probes.alias("probes")).join(rarest, _PLACE)
+    return keep(keyed.drop("segments").join(rarest, _PLACE))
 
 
 def _links(
@@ -232,10 +239,11 @@ def _links(
         .join(wanted, "doc")
         .select("doc", F.inline(let(F.split("whole", "\n"), picked)))
         .distinct()
+        .withColumn("parities", pair_parities(F.col("text")))
     )
     crowded = met.where(F.col("size") > bucket_lines)
     if not crowded.isEmpty():
-        reindexed = keep(_under_rarest_segments(texts.join(crowded, _PLACE, "semi"), max_edits))
+        reindexed = _under_rarest_segments(texts.join(crowded, _PLACE, "semi"), max_edits, keep)
         met = met.where(F.col("size") <= bucket_lines).union(keep(_meetings(reindexed)))
     return _verified(met.join(texts, _PLACE), max_edits, bucket_lines)
 
@@ -243,23 +251,24 @@ def _links(
 def _verified(met: DataFrame, max_edits: int, bucket_lines: int) -> DataFrame:
     """Compare each line of a bucket with its indexed lines, about ``bucket_lines`` at a time."""
     tiles = F.ceil(F.col("size") / bucket_lines)
-    line = (F.struct(*_PLACE), F.length("text"), "text")
+    line = (F.struct(*_PLACE), F.length("text"), "text", "parities")
     hosts = met.where("indexed").select("key", F.pmod(F.xxhash64(*_PLACE), tiles), *line)
     visitors = met.select("key", F.explode(F.sequence(F.lit(0), tiles - 1)), *line)
     edits = banded_edit_distance(F.col("short"), F.col("long"), max_edits)
     in_order = F.expr("short_length < long_length OR short_length = long_length AND host < visitor")
+    is_close = may_be_within(F.col("short_parities"), F.col("long_parities"), max_edits)
     earlier, later = F.least("host", "visitor"), F.greatest("host", "visitor")
     return (
         join_back(
-            visitors.toDF("key", "tile", "visitor", "long_length", "long"),
-            hosts.toDF("key", "tile", "host", "short_length", "short"),
+            visitors.toDF("key", "tile", "visitor", "long_length", "long", "long_parities"),
+            hosts.toDF("key", "tile", "host", "short_length", "short", "short_parities"),
             "key",
             "tile",
         )
         .select(
             *(later[name].alias(name) for name in _PLACE),
             *(earlier[name].alias(f"earlier_{name}") for name in _PLACE),
-            F.when(in_order, edits).alias("edits"),
+            F.when(in_order & is_close, edits).alias("edits"),
         )
         .where(F.col("edits").isNotNull())
         .distinct()
