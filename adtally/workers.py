@@ -3,6 +3,7 @@
 import io
 import threading
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from weakref import WeakSet
 
@@ -33,5 +34,7 @@ def ship_library(spark: SparkSession) -> None:
                 archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
         path = f"{new_folder(spark, 'library')}.zip"
         files.create_file(spark, path, content.getvalue())
-        context.addPyFile(path)
+        # A file added from a stream's own thread would be dropped when that stream is gone.
+        with ThreadPoolExecutor(1) as other_thread:
+            other_thread.submit(context.addPyFile, path).result()
         _supplied.add(context)
