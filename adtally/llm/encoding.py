@@ -6,11 +6,12 @@ end are safe for a tokenizer is established when it is loaded; if none is, texts
 """
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence, Sized
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -66,7 +67,7 @@ class Encoder:
 
     def __init__(
         self,
-        encode: Callable[[list[str]], Sequence],
+        encode: Callable[[list[str]], Sequence[Sized]],
         ids_of: Callable[..., list[int]],
         trial_text: str,
         space_first: bool = False,
@@ -74,7 +75,7 @@ class Encoder:
         self._encode = encode
         self._ids_of = ids_of
         self._space_first = space_first
-        self._forget()
+        self._memory = self._learn(pa.array([], pa.large_string()))
         trial = pa.array([trial_text])
         results = [self._ids(self._cut(trial, marks)[0]).values for marks in _CUT_CHOICES]
         self.cuts_before = _CUT_CHOICES[results.index(results[-1])]
@@ -86,22 +87,29 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Only words that were not met lately go through the tokenizer."""
-        if self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
         words, bounds = self._cut(texts, self.cuts_before)
-        known = len(self._known_words)
-        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        new_ids = self._ids(numbered.dictionary[known:])
-        self._known_words = numbered.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        by_word = self._known_ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        by_word = self._ids_from_memory(numbered.dictionary).take(numbered.indices)
         return lists(by_word.values, by_word.offsets.to_numpy()[bounds])
 
-    def _forget(self) -> None:
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
-
-    def _encoded(self, pieces: pa.Array):
+    def _ids_from_memory(self, words: pa.Array) -> pa.ListArray:
+        """The ids of different ``words``. Those met first, mostly the common ones, stay longest."""
+        if self._memory.nbytes > _REMEMBERED_BYTES:
+            self._memory = self._memory.slice(0, len(self._memory) // 2).combine_chunks()
+        # The memory is looked up among the words, as their hash table is by far the smaller one.
+        places = pc.index_in(self._memory["word"], words)
+        known = places.drop_null().to_numpy()
+        known_ids = self._memory["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(words)), known)
+        learnt = self._learn(words.take(new))
+        self._memory = pa.concat_tables([self._memory, learnt]) if len(new) else self._memory
+        ids = pa.concat_arrays([*known_ids.chunks, *learnt["ids"].chunks])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        return pa.table({"word": words, "ids": self._ids(words)})
+
+    def _encoded(self, pieces: pa.Array) -> Iterator[Sized]:
         for part in by_bytes(pieces, _CALL_BYTES):
             yield from self._encode(pieces[part].to_numpy(zero_copy_only=False).tolist())
 

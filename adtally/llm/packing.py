@@ -21,7 +21,7 @@ from adtally.scratch import stage
 from adtally.workers import ship_library
 
 # Each batch is looked up among all remembered words, which large batches make cheap.
-_ENCODING_BYTES = 4 << 20
+_ENCODING_BYTES = 2 << 20
 _PIECE_FIELDS = {"piece": "int", "start": "long", "length": "long", "token_ids": "binary"}
 
 
