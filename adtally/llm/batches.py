@@ -13,6 +13,8 @@ from adtally.workers import ship_library
 
 BATCH_BYTES = 1 << 20
 
+_TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def on_texts(
     compute: Callable[..., pa.Array],
@@ -25,12 +27,20 @@ def on_texts(
 
     ``compute`` gets about ``batch_bytes`` of text at a time, so its memory depends on the longest
     text and not on the number of rows. Bytes that are not UTF-8 arrive as U+FFFD.
+
+    The column is evaluated later, so a session without its own limit on the bytes of an Arrow batch
+    is left with one that suits whole documents.
     """
-    ship_library(SparkSession.active())
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark.conf.get(_TRANSFER_LIMIT, None) is None:
+        spark.conf.set(_TRANSFER_LIMIT, "4m")
 
     def in_batches(*columns: pa.Array) -> pa.Array:
         parts = by_bytes(columns[0], batch_bytes)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        results = [compute(*(column[part] for column in columns)) for part in parts]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # Marked so that the optimizer does not run it a second time for a filter on its result.
     function = F.arrow_udf(in_batches, returns).asNondeterministic()

@@ -17,7 +17,7 @@ _STAGING_SETTINGS = {
     # A step's result is in the shared folder, so its shuffle files can go as soon as it ends.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Rows hold whole documents, which makes batches of the usual size too large.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 

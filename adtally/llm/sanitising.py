@@ -26,7 +26,7 @@ GENERALISED, REMOVED = "generalised", "removed"
 
 # A term's general form is its first letters and a star, as in "902*" for a postal code.
 _STEM_CHARS = 3
-_COUNTING_BYTES = 4 << 20
+_COUNTING_BYTES = 2 << 20
 
 _SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
 _SPANS = "array<struct<kind string, start long, end long>>"
