@@ -87,8 +87,17 @@ def day_number(day: str) -> int:
 
 
 def among_days(day: Column | str, days: Collection[str]) -> Column:
-    """Whether the date ``day`` is one of ``days``, which are in ISO form."""
-    return F.unix_date(day).isin(sorted(map(day_number, days)))
+    """Whether the date ``day`` is one of ``days``, which are in ISO form.
+
+    On a stored column, the row groups outside their range are skipped.
+    """
+    numbers = sorted(map(day_number, days))
+    if not numbers:
+        return F.lit(False)
+    day = F.col(day) if isinstance(day, str) else day
+    in_range = day.between(*(F.date_from_unix_date(F.lit(numbers[end])) for end in (0, -1)))
+    has_holes = numbers[-1] - numbers[0] >= len(numbers)
+    return in_range & F.unix_date(day).isin(numbers) if has_holes else in_range
 
 
 def on_days(time: str, days: Collection[str]) -> Column:

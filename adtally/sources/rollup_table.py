@@ -6,11 +6,15 @@ layer counts. Published files are never altered, so a failed write loses nothing
 report keeps the version that it started with::
 
     versions/0000000002.json        "days": {"2025-10-15": [["…1-3fa1", 900], ["…2-9c07", 4]]}
-    data/write=0000000001-3fa1/event_date=2025-10-15/
-    data/write=0000000002-9c07/event_date=2025-10-15/
+    data/write=0000000001-3fa1/
+    data/write=0000000002-9c07/
+
+A write keeps each day's rows together instead of giving each day a folder. A small change to many
+days is then one file, and in a large one Parquet's statistics find the wanted days.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -46,6 +50,13 @@ class Version:
     def only(self, days: Collection[str]) -> "Version":
         return replace(self, days={day: self.days[day] for day in days})
 
+    def days_by_write(self) -> dict[str, list[str]]:
+        held = defaultdict(list)
+        for day, layers in self.days.items():
+            for write, _ in layers:
+                held[write].append(day)
+        return held
+
 
 class RollupTable:
     """A table with one row per ``keys``, which include ``event_date`` or ``event_hour``.
@@ -125,22 +136,17 @@ class RollupTable:
         return self._versions.add(asdict(draft), after=draft.number - 1)
 
     def superseded_folders(self, keep_versions: int) -> list[str]:
-        """The day folders, written for past versions, that the last ``keep_versions`` do not use.
+        """The folders, written for past versions, that the last ``keep_versions`` do not use.
 
         The table never deletes; hand this list to the job that enforces retention.
         """
         if keep_versions < 1:
             raise ValueError("The current version has to be kept")
-        newest, data = self.version(), f"{self.path}/data"
-        retired = {
-            f"{data}/write={write}/{_DAY}={day}"
-            for write in files.partition_values(self.spark, data)
-            if int(write.partition("-")[0]) <= newest
-            for day in files.partition_values(self.spark, f"{data}/write={write}")
-        }
+        newest, writes = self.version(), files.partition_values(self.spark, f"{self.path}/data")
+        retired = {write for write in writes if int(write.partition("-")[0]) <= newest}
         for version in range(max(newest - keep_versions, 0) + 1, newest + 1):
-            retired.difference_update(self._folders(self._published(version)))
-        return sorted(retired)
+            retired.difference_update(self._published(version).days_by_write())
+        return sorted(map(self._folder, retired))
 
     def day(self) -> Column:
         """The day that a row of this table belongs to."""
@@ -151,9 +157,9 @@ class RollupTable:
 
     def _write(self, rows: DataFrame, current: Version) -> dict[str, list[Layer]]:
         write = f"{current.number + 1:010d}-{uuid.uuid4().hex}"
-        folder = f"{self.path}/data/write={write}"
+        folder = self._folder(write)
         dated = conformed(rows, self.schema).withColumn(_DAY, self.day())
-        write_parquet(dated, folder, [_DAY], self.keys)
+        write_parquet(dated.hint("rebalance", _DAY), folder, sort_by=[_DAY, *self.keys])
         sizes = rows_per_date(self.spark.read.schema(dated.schema).parquet(folder))
         return {day: [(write, size)] for day, size in sizes.items()}
 
@@ -170,23 +176,20 @@ class RollupTable:
     def _layers(self, version: Version) -> DataFrame:
         """All rows of all layers, each with the name of its ``write``."""
         named = StructType([*self.schema, StructField("write", TEXT)])
-        if folders := self._folders(version):
+        days, rows = version.days_by_write(), empty_table(self.spark, named)
+        if adopted := days.pop(_ADOPTED, None):
+            history = self.spark.read.schema(self.schema).parquet(version.history)
+            unchanged = history.where(among_days(self.day(), adopted))
+            rows = conformed(unchanged.withColumn("write", F.lit(_ADOPTED)), named)
+        if days:
             stored = [column for column in named if column.name != _DAY]
             reader = self.spark.read.schema(StructType([*stored, StructField(_DAY, DATE)]))
             reader = reader.option("basePath", f"{self.path}/data")
-            rows = conformed(reader.parquet(*folders), named)
-        else:
-            rows = empty_table(self.spark, named)
-        if adopted := [day for day, layers in version.days.items() if layers[0][0] == _ADOPTED]:
-            history = self.spark.read.schema(self.schema).parquet(version.history)
-            unchanged = history.where(among_days(self.day(), adopted))
-            rows = rows.union(conformed(unchanged.withColumn("write", F.lit(_ADOPTED)), named))
+            written = reader.parquet(*map(self._folder, days)).where(among_days(_DAY, version.days))
+            in_use = ", ".join(f"'{write} {day}'" for write in days for day in days[write])
+            current = written.where(f"concat_ws(' ', write, {_DAY}) IN ({in_use})")
+            rows = rows.union(conformed(current, named))
         return rows
 
-    def _folders(self, version: Version) -> list[str]:
-        return [
-            f"{self.path}/data/write={write}/{_DAY}={day}"
-            for day, layers in version.days.items()
-            for write, _ in layers
-            if write != _ADOPTED
-        ]
+    def _folder(self, write: str) -> str:
+        return f"{self.path}/data/write={write}"

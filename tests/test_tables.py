@@ -43,7 +43,7 @@ def test_journal_numbers_its_records_and_refuses_a_second_writer(spark, tmp_path
 
 def test_upsert_inserts_replaces_and_keeps(spark, store):
     store.hourly.replace(hours(spark, ("a", "10:00", 1), ("b", "10:00", 2), ("a", "2026-03-02", 3)))
-    untouched = [name for name in store.hourly.read().inputFiles() if "2026-03-02" in name]
+    untouched = store.hourly.read().inputFiles()
     for _attempt in range(2):
         store.hourly.upsert(hours(spark, ("a", "10:00", 10), ("c", "11:00", 4)))
     assert impressions(store.hourly.read()) == [("a", 3), ("a", 10), ("b", 2), ("c", 4)]
@@ -153,9 +153,10 @@ def test_superseded_folders_are_not_needed_by_the_kept_versions(spark, store):
     for folder in merged_away:
         damage(Path(folder))
     assert impressions(store.hourly.read(version=1)) == [("a", 1), ("a", 9)]
-    [folder] = set(store.hourly.superseded_folders(keep_versions=2)) - merged_away
-    damage(Path(folder))
     assert impressions(store.hourly.read(version=2)) == [("a", 2), ("a", 9)]
+    [folder] = set(store.hourly.superseded_folders(keep_versions=1)) - merged_away
+    damage(Path(folder))
+    assert impressions(store.hourly.read()) == [("a", 3), ("a", 9)]
 
 
 def test_a_time_slice_is_half_open_and_reads_no_other_day(spark, store):
