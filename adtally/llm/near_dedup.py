@@ -32,7 +32,7 @@ from adtally.operators.joins import join_back
 from adtally.scratch import stage
 
 _BLOCK_SHINGLES = 1 << 19
-_COUNTED_PER_TASK = 1 << 21
+_COUNTED_PER_TASK = 1 << 19
 
 
 def mark_near_copies(
@@ -223,7 +223,7 @@ def _without_loners(
     )
     # The count says nothing about one text of an id that has several.
     own = F.when(F.col("counted") == F.col("size"), F.col("own")).otherwise(0)
-    entries = crowded.join(keep(counts), "id").withColumn("own", own)
+    entries = join_back(crowded, keep(counts), "id").withColumn("own", own)
     fewest = entries.groupBy("value").agg(F.min("own").alias("fewest_own"))
     at_best = similarity.is_met(F.col("size") - F.col("own"), F.col("size") + F.col("fewest_own"))
     return join_back(entries, fewest, "value").where(at_best)

@@ -30,7 +30,7 @@ def map_tiles(
 
     blocks = F.ceil(F.sum(load.cast(_LOAD))).cast("long")
     sides = rows.groupBy("shelf", "other").agg(blocks.alias("blocks"))
-    pairs = join_back(sides, sides.toDF("other", "shelf", "other_blocks"), "shelf", "other")
+    pairs = sides.join(sides.toDF("other", "shelf", "other_blocks"), ["shelf", "other"])
     own = F.struct("shelf", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
     other = F.struct(F.col("other").alias("shelf"), "block")
     return (
