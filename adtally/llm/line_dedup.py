@@ -206,7 +206,7 @@ def _under_rarest_segments(lines: DataFrame, max_edits: int, keep: Keep) -> Data
             *_PLACE, keys(F.col("width"), range(1)).alias("segments"), probes.alias("probes")
         )
     )
-    probed = _one_per_probe(keyed)
+    probed = keep(_one_per_probe(keyed))
     hits = probed.groupBy("key").count()
     by_rarity = F.sort_array(F.collect_set(F.struct("count", "key")))
     rarest = (
@@ -214,7 +214,7 @@ def _under_rarest_segments(lines: DataFrame, max_edits: int, keep: Keep) -> Data
         .groupBy(*_PLACE)
         .agg(F.slice(by_rarity["key"], 1, parts).alias("segments"))
     )
-    return keep(keyed.drop("segments").join(rarest, _PLACE))
+    return keyed.drop("segments").join(rarest, _PLACE)
 
 
 def _links(
