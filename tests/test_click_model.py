@@ -1,10 +1,11 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from adtally import schemas
-from adtally.ml import evaluation, features
+from adtally.ml import evaluation, features, training
 from adtally.ml.prediction import answer_requests
 from adtally.ml.registry import ModelRegistry
 from adtally.ml.training import Boosting, train_click_model
@@ -85,6 +86,23 @@ def test_a_single_label_is_predicted_with_certainty(spark, event_type, label):
     assert column(scored, "click_probability") == pytest.approx([label], abs=1e-6)
 
 
+def test_restated_trees_score_exactly_like_those_of_mllib(spark, monkeypatch):
+    restate, fitted = training._trees, []
+
+    def noting(boosted, *others):
+        fitted.append(boosted)
+        return restate(boosted, *others)
+
+    monkeypatch.setattr(training, "_trees", noting)
+    events = planted(spark, "bid_price > 3 AND geo_region != '' OR hour < 5", size=5_000)
+    model = train_click_model(events)
+    vector = features.feature_vector(model.layout.count(), model.price_borders)
+    scored = model.score(features.with_slots(features.examples(events), model.layout))
+    both = fitted[0].transform(scored.select("log_odds", vector))
+    gap = F.col("log_odds") - model.intercept - 2 * vector_to_array(F.col("rawPrediction"))[1]
+    assert both.agg(F.max(F.abs(gap))).first()[0] < 1e-12
+
+
 def test_training_does_not_depend_on_how_events_are_partitioned(events, model):
     again = train_click_model(events.repartition(5))
     assert dict(scores(again, events)) == pytest.approx(dict(scores(model, events)), abs=1e-9)

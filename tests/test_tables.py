@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adtally import schemas
 from adtally.plans import refresh
 from adtally.plans.ingest import append_payloads
+from adtally.sources import log_table
 from adtally.sources.archive import Archive
 from adtally.sources.files import Journal
 from adtally.streaming.rollups import maintain_hourly
@@ -85,6 +86,22 @@ def test_compaction_changes_no_row_and_shows_streams_nothing_new(spark, store, m
         log.compact()
 
 
+def test_compaction_leaves_an_append_in_progress_alone(spark, store, monkeypatch):
+    log, events = store.events, [event() for _ in range(3)]
+    for each in events[:2]:
+        log.append(events_frame(spark, each))
+
+    def write_and_compact(*arguments):
+        monkeypatch.undo()
+        log_table.write_parquet(*arguments)
+        assert log.compact() == ["2026-03-01"]
+
+    monkeypatch.setattr(log_table, "write_parquet", write_and_compact)
+    log.append(events_frame(spark, events[2]))
+    assert log.files_per_day() == {"2026-03-01": 2}
+    assert rows(log.read(), *schemas.EVENTS.names) == rows(events_frame(spark, *events))
+
+
 def test_replace_leaves_nothing_of_the_earlier_table(spark, store):
     store.hourly.replace(hours(spark, ("a", "10:00", 1), ("a", "2026-03-02", 3)))
     store.hourly.replace(hours(spark, ("b", "10:00", 2)))
