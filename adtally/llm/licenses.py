@@ -137,11 +137,11 @@ def _is_suppressed(priorities: Sequence[int]) -> Column:
     document = Window.partitionBy(*_DOCUMENT)
     before = _earlier_rows(document.orderBy(start, end.desc(), "rule"))
     after = _earlier_rows(document.orderBy(start.desc(), end, F.desc("rule")))
-    verdict = F.lit(False)
+    loses = F.lit(False)
     for level in priorities:
         contained = F.max(F.when(priority == level, end)).over(before) >= end
         overlapped = (F.max(F.when(priority > level, end)).over(before) > start) | (
             F.min(F.when(priority > level, start)).over(after) < end
         )
-        verdict = F.when((priority == level) & (contained | overlapped), True).otherwise(verdict)
-    return verdict
+        loses = F.when((priority == level) & (contained | overlapped), True).otherwise(loses)
+    return loses

@@ -88,7 +88,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity score, verdict and spans, and whether its label was held out."""
+    """Each document's toxicity score, prediction and spans, and whether its label was held out."""
     scored = score_toxicity(read_documents(spark, folder), toxicity_model(spark, folder))
     return scored.select(
         "doc_id",
@@ -117,9 +117,18 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that are within two edits of an earlier line."""
+    """Each document without the lines that are within two edits of an earlier line.
+
+    ``n_links`` counts the links from its lines to different earlier texts, so each link once.
+    """
+    links = F.aggregate("removed.links", F.lit(0).cast("long"), lambda total, more: total + more)
     return drop_repeated_lines(read_documents(spark, folder)).select(
-        "doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed", "text"
+        "doc_id",
+        "n_lines",
+        F.size("removed").alias("n_removed"),
+        links.alias("n_links"),
+        "removed",
+        "text",
     )
 
 

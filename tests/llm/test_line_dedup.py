@@ -111,5 +111,7 @@ def test_query_leaves_no_line_twice_and_removes_only_repeats(spark, sample):
         for row in rows
         for e in row["removed"]
     ]
+    links = similar_lines(queries.read_documents(spark, sample)).count()
+    assert sum(row["n_links"] for row in rows) == links
     table = spark.createDataFrame(claims, "line string, earlier string, edits int")
     assert claims and table.where("levenshtein(line, earlier, 2) != edits").isEmpty()
