@@ -40,13 +40,17 @@ def in_batches(rows: DataFrame, order_by: str, batches: int = BATCHES) -> list[D
 def deliveries(spark: SparkSession, tables: list[DataFrame], inbox: str) -> list[Delivery]:
     """One function for each of ``tables``, in order, that puts it into the folder ``inbox``.
 
-    All batches are written at once, side by side, under names that streams overlook.
+    All batches are written at once, side by side, under names that streams overlook. A delivered
+    one is a partition of ``inbox``, so that batch readers find it too.
     """
     files.make_folder(spark, inbox)
     batches = {uuid.uuid4().hex: batch for batch in tables}
     writes = [partial(write_parquet, batch, f"{inbox}/_{name}") for name, batch in batches.items()]
     run_together(spark, *writes)
-    return [partial(files.rename, spark, f"{inbox}/_{name}", f"{inbox}/{name}") for name in batches]
+    return [
+        partial(files.rename, spark, f"{inbox}/_{name}", f"{inbox}/delivery=d{name}")
+        for name in batches
+    ]
 
 
 def replay(

@@ -116,7 +116,7 @@ def _maintain(
 def _is_recent(store: Store, name: str, open_days: int | None) -> Column:
     """Whether an event is on a day that was open when the named stream first took in all the log.
 
-    Without ``open_days`` it does not do so now.
+    That day is recorded at the first start with ``open_days``; until then every event is recent.
     """
     starts = Journal(store.spark, store.progress(f"{name}_start"))
     if open_days is not None and not starts.last_number():

@@ -6,12 +6,25 @@ from pyspark.errors import StreamingQueryException
 from adtally import schemas
 from adtally.operators.rollups import campaign_daily
 from adtally.plans.ingest import Receipt
+from adtally.queries import expected_sql
+from adtally.queries.applications import refresh_with_live_readers
 from adtally.sources.parquet import read_parquet, stream_parquet, write_parquet
 from adtally.streaming.ingest import ingest_feed
 from adtally.streaming.replay import in_batches, paced
 from adtally.streaming.rollups import maintain_daily, maintain_hourly, publish_closed_hours
 from adtally.streaming.runner import drain
-from tests.support import at, column, event, events_frame, frame, payload, rows
+from tests.support import (
+    assert_same_table,
+    at,
+    column,
+    event,
+    events_frame,
+    frame,
+    payload,
+    rows,
+    run_sql,
+    write_dataset,
+)
 
 
 def test_a_late_event_restates_its_day_and_hour_and_a_known_device_counts_once(spark, store):
@@ -42,6 +55,13 @@ def test_state_stays_flat_and_a_forgotten_day_is_still_restated_exactly(spark, s
     assert spark.conf.get("spark.sql.streaming.statefulOperator.checkCorrectness.enabled") == "true"
 
 
+def test_live_readers_see_an_event_that_arrives_after_its_day_was_forgotten(spark, tmp_path):
+    events = [event("2025-09-01"), event("2025-10-31"), event("2025-09-01", stored="2025-11-05")]
+    folder = write_dataset(tmp_path, ad_events=events)
+    served = refresh_with_live_readers(spark, folder, every="1 second").toArrow()
+    assert_same_table(served, run_sql(folder, expected_sql("refresh_with_live_readers")))
+
+
 def test_an_event_dated_far_ahead_does_not_close_the_present(spark, store):
     today = datetime.now(UTC).date().isoformat()
     for time in (today, "9999-01-01", today):
