@@ -6,7 +6,7 @@ end are safe for a tokenizer is established when it is loaded; if none is, texts
 """
 
 import os
-from collections.abc import Callable, Iterator, Sequence, Sized
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from adtally.llm.batches import bounds_of, by_bytes, lists, run_starts, strings, utf8_bytes
+from adtally.llm.batches import bounds_of, by_bytes, lists, strings, utf8_bytes
 from adtally.llm.words import is_alphanumeric
 
 _CALL_BYTES = 1 << 17
@@ -47,7 +47,7 @@ def load_encoder(path: str) -> "Encoder":
             # The model puts a space before each text, which stands in for the one taken off here.
             return processor.encode([text.removeprefix(" ") for text in texts], num_threads=1)
 
-        return Encoder(encode_pieces, list, _AWKWARD_TEXT, space_first=True)
+        return Encoder(encode_pieces, _AWKWARD_TEXT, space_first=True)
 
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -55,42 +55,48 @@ def load_encoder(path: str) -> "Encoder":
     tokenizer.no_truncation()
     tokenizer.no_padding()
     specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return Encoder(
-        lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False),
-        lambda encoding: encoding.ids,
-        _AWKWARD_TEXT + "".join(f"a {special} b{special}. " for special in specials),
-    )
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    return Encoder(encode, _AWKWARD_TEXT + "".join(f"a {each} b{each}. " for each in specials))
 
 
 class Encoder:
-    """Token counts and token ids for Arrow arrays of texts. A null text has no tokens."""
+    """Token counts and token ids for Arrow arrays of texts. A null text has no tokens.
+
+    Texts are cut at every safe place, and only words not met lately go through the tokenizer.
+    """
 
     def __init__(
         self,
-        encode: Callable[[list[str]], Sequence[Sized]],
-        ids_of: Callable[..., list[int]],
+        encode: Callable[[list[str]], list[list[int]]],
         trial_text: str,
         space_first: bool = False,
     ):
         self._encode = encode
-        self._ids_of = ids_of
         self._space_first = space_first
         self._memory = self._learn(pa.array([], pa.large_string()))
         trial = pa.array([trial_text])
         results = [self._ids(self._cut(trial, marks)[0]).values for marks in _CUT_CHOICES]
         self.cuts_before = _CUT_CHOICES[results.index(results[-1])]
 
-    def count(self, texts: pa.Array, piece_bytes: int) -> np.ndarray:
-        """The number of tokens in each text, encoded in pieces of about ``piece_bytes``."""
-        pieces, bounds = self._cut(texts, self.cuts_before, piece_bytes)
-        return np.diff(bounds_of([len(encoded) for encoded in self._encoded(pieces)])[bounds])
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        ids, codes, bounds = self._by_word(texts)
+        return np.diff(bounds_of(ids.value_lengths().take(codes).to_numpy())[bounds])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Only words that were not met lately go through the tokenizer."""
+        """The ids of each text."""
+        ids, codes, bounds = self._by_word(texts)
+        in_order = ids.take(codes)
+        return lists(in_order.values, in_order.offsets.to_numpy()[bounds])
+
+    def _by_word(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array, np.ndarray]:
+        """The ids of the different words, each word's place among those, and the texts' bounds."""
         words, bounds = self._cut(texts, self.cuts_before)
         numbered = words.dictionary_encode()
-        by_word = self._ids_from_memory(numbered.dictionary).take(numbered.indices)
-        return lists(by_word.values, by_word.offsets.to_numpy()[bounds])
+        return self._ids_from_memory(numbered.dictionary), numbered.indices, bounds
 
     def _ids_from_memory(self, words: pa.Array) -> pa.ListArray:
         """The ids of different ``words``. Those met first, mostly the common ones, stay longest."""
@@ -109,26 +115,20 @@ class Encoder:
     def _learn(self, words: pa.Array) -> pa.Table:
         return pa.table({"word": words, "ids": self._ids(words)})
 
-    def _encoded(self, pieces: pa.Array) -> Iterator[Sized]:
-        for part in by_bytes(pieces, _CALL_BYTES):
-            yield from self._encode(pieces[part].to_numpy(zero_copy_only=False).tolist())
-
     def _ids(self, pieces: pa.Array) -> pa.ListArray:
         ids, bounds = [], [0]
-        for encoded in self._encoded(pieces):
-            ids += self._ids_of(encoded)
-            bounds.append(len(ids))
+        for part in by_bytes(pieces, _CALL_BYTES):
+            for encoded in self._encode(pieces[part].to_numpy(zero_copy_only=False).tolist()):
+                ids += encoded
+                bounds.append(len(ids))
         return lists(np.array(ids, np.uint32), np.array(bounds))
 
-    def _cut(
-        self, texts: pa.Array, marks: bytes, piece_bytes: int = 1
-    ) -> tuple[pa.Array, np.ndarray]:
+    def _cut(self, texts: pa.Array, marks: bytes) -> tuple[pa.Array, np.ndarray]:
         """The pieces of all texts, and bounds that say which pieces make up each text."""
         data, bounds = utf8_bytes(texts)
         if self._space_first:
             data, bounds = np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
         cuts = _word_ends(data, bounds, marks)
-        cuts = cuts[run_starts(cuts // piece_bytes)]
         earlier_cuts = np.searchsorted(cuts, bounds)
         pieces = strings(data, np.insert(cuts, earlier_cuts, bounds))
         return pieces, earlier_cuts + np.arange(len(bounds))

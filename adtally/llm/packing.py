@@ -29,8 +29,7 @@ def packed_length(tokenizer_path: str, text_col: str = "text") -> Column:
     """The room that a document takes in training sequences: its tokens and the end token."""
 
     def lengths(texts: pa.Array) -> pa.Array:
-        bounds = load_encoder(tokenizer_path).encode(texts).offsets.to_numpy()
-        return pa.array(np.diff(bounds) + 1, pa.int64())
+        return pa.array(load_encoder(tokenizer_path).count(texts) + 1)
 
     return on_texts(lengths, "long", whole_text(text_col), batch_bytes=_ENCODING_BYTES)
 

@@ -13,20 +13,19 @@ def count_tokens(
     tokenizer_path: str,
     text_col: str = "text",
     batch_bytes: int = BATCH_BYTES,
-    piece_bytes: int = 1 << 14,
 ) -> DataFrame:
     """Add ``n_tokens``: how many tokens the tokenizer's library gives for each whole text.
 
-    Texts are encoded in batches of about ``batch_bytes``, long ones in pieces of about
-    ``piece_bytes`` that are cut where the count cannot change. Only the lengths leave the Python
-    worker, and nothing is shuffled. ``tokenizer_path`` must exist on every executor.
+    Texts are taken in batches of about ``batch_bytes`` and cut wherever the count cannot change, so
+    a long text needs no long call and a repeated word is encoded once. Only the lengths leave the
+    Python worker, and nothing is shuffled. ``tokenizer_path`` must exist on every executor.
 
     Null and empty texts have 0 tokens. A stretch without a safe cut is encoded whole. Each row is
     counted on its own, so repeated rows get equal counts and no other column matters.
     """
 
     def lengths(texts: pa.Array) -> pa.Array:
-        return pa.array(load_encoder(tokenizer_path).count(texts, piece_bytes))
+        return pa.array(load_encoder(tokenizer_path).count(texts))
 
     counts = on_texts(lengths, "long", whole_text(text_col), batch_bytes=batch_bytes)
     return docs.withColumn("n_tokens", counts)

@@ -38,7 +38,7 @@ def test_cutting_never_changes_the_tokens(name, texts):
     batch = pa.array(["ignored", *texts], pa.string())[1:]
     assert b" " in encoder.cuts_before
     assert encoder.encode(batch).to_pylist() == expected
-    assert encoder.count(batch, piece_bytes=3).tolist() == list(map(len, expected))
+    assert encoder.count(batch).tolist() == list(map(len, expected))
 
 
 def test_batches_are_balanced_by_bytes():
