@@ -23,10 +23,10 @@ _PLACES = 8
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A span tagger, and the chance that a text is toxic if it has just one tagged span."""
+    """A span tagger, and the chance that a text is toxic if it has just one tagged word."""
 
     tagger: Tagger = field(default_factory=Tagger)
-    lone_span_weight: float = 1.0
+    lone_word_weight: float = 1.0
 
     def apply(self, texts: pa.Array, span_threshold: float = THRESHOLD) -> pa.StructArray:
         """The ``score`` and ``spans`` of each text of a batch."""
@@ -35,11 +35,11 @@ class ToxicityModel:
         steps = self.tagger.step_marginals(chain)
         chance = np.minimum(steps[:, INSIDE].sum(axis=0), 1)
 
-        no_span, one_span = span_chances(steps, words.bounds)
+        no_span, lone_word = span_chances(steps, words.bounds)
         strongest = np.zeros(len(texts))
         np.maximum.at(strongest, text, chance)
-        weight = self.lone_span_weight
-        scores = np.maximum(1 - no_span - (1 - weight) * one_span, weight * strongest)
+        weight = self.lone_word_weight
+        scores = np.maximum(1 - no_span - (1 - weight) * lone_word, weight * strongest)
 
         flagged = np.flatnonzero(chance >= span_threshold)
         begins = (np.diff(flagged, prepend=-2) > 1) | chain.starts_text[flagged]
@@ -52,12 +52,14 @@ class ToxicityModel:
 
 
 def span_chances(steps: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, the chances that no span and that just one starts at its suspect words."""
-    suspects = np.flatnonzero(steps[:, INSIDE].sum(axis=0) >= _LEAST_EVIDENCE)
+    """For each text, the chances that its suspect words start no span, and just one of one word."""
+    chance = steps[:, INSIDE].sum(axis=0)
+    suspects = np.flatnonzero(chance >= _LEAST_EVIDENCE)
     text, count = owners(bounds)[suspects], len(bounds) - 1
     opens = np.minimum(steps[OUTSIDE, INSIDE, suspects], 1 - 1e-9)
+    goes_on = np.append(steps[INSIDE, INSIDE], 0)[suspects + 1] / chance[suspects]
     no_span = np.exp(np.bincount(text, np.log1p(-opens), count))
-    return no_span, no_span * np.bincount(text, opens / (1 - opens), count)
+    return no_span, no_span * np.bincount(text, opens * (1 - goes_on) / (1 - opens), count)
 
 
 def score_toxicity(
@@ -65,10 +67,11 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``toxicity``: a struct of the whole text's ``score`` from 0 to 1 and its ``spans``.
 
-    The marginals give the chance of a toxic span to start at each word. The score is the chance of
-    several spans, plus that of a single one at the model's weight for it. A reported span is a run
-    of words whose chances reach ``span_threshold``: its ``start`` and exclusive ``end`` in code
-    points, and its top ``probability``. Only the text is used, and nothing is shuffled.
+    The marginals give the chance of a toxic span to start and to go on at each word. The score is
+    the chance of several toxic words, adjacent or not, plus that of a lone one at the model's
+    weight for it. A reported span is a run of words whose chances reach ``span_threshold``: its
+    ``start`` and exclusive ``end`` in code points, and its top ``probability``. Only the text is
+    used, and nothing is shuffled.
 
     A null text, or one without words, scores 0 and has no spans. Equal texts score the same.
     """

@@ -130,7 +130,7 @@ def _first_in_each_context(hashes: np.ndarray) -> np.ndarray:
 
 
 def _fit(texts: pa.Array, is_toxic: np.ndarray, words: Words, tags: np.ndarray) -> ToxicityModel:
-    """Fit the tagger, and weigh a lone span by how one fitted on half fares on the other half."""
+    """Fit the tagger, and weigh a lone word by how one fitted on half fares on the other half."""
     if not tags.any():
         return ToxicityModel()
     chain, parts = Chain.of(words), list(by_bytes(texts, _STEP_BYTES))
@@ -141,8 +141,8 @@ def _fit(texts: pa.Array, is_toxic: np.ndarray, words: Words, tags: np.ndarray)
     right = seen = 1.0
     for part, (unseen, _) in zip(parts[1::2], batches[1::2]):
         bounds = words.bounds[part.start : part.stop + 1]
-        _, one_span = span_chances(trial.step_marginals(unseen), bounds)
-        right, seen = right + one_span @ is_toxic[part], seen + one_span.sum()
+        _, lone_word = span_chances(trial.step_marginals(unseen), bounds)
+        right, seen = right + lone_word @ is_toxic[part], seen + lone_word.sum()
     return ToxicityModel(fit_tagger(batches), float(right / seen))
 
 

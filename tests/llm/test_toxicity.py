@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -51,6 +52,20 @@ def test_copies_of_a_toxic_text_do_not_incriminate_its_other_words():
     assert set(words.vocabulary.take(words.codes[tags]).to_pylist()) == {"nitwit"}
 
 
+def test_adjacent_toxic_words_count_as_several(spark):
+    chance, texts = random.Random(5), []
+    for number in range(200):
+        words = corpus.random_words(chance, 20)
+        words[7] = "nitwit" if number % 4 == 0 else "you"
+        texts.append(" ".join(words))
+    labels = spark.range(200).selectExpr("id AS doc_id", "id % 4 = 0 AS toxic")
+    trained = train_on_documents(corpus.documents(spark, texts), labels)
+    lenient = replace(trained, lone_word_weight=0.1)
+    unseen = ["you nitwit", "nitwit you", "nitwit you nitwit", "nitwit nitwit", "nitwit " * 40]
+    scores = lenient.apply(pa.array(unseen)).field("score").to_pylist()
+    assert [round(score) for score in scores] == [0, 0, 1, 1, 1]
+
+
 def test_odd_rows_and_offsets(spark, model):
     calm = " ".join(corpus.random_words(random.Random(1), 200_000))
     texts = [None, "", "?", "é😀 “UTTER nitwit”, you"]
