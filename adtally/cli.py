@@ -18,6 +18,7 @@ from adtally.plans.warehouse import TASKS, Warehouse, repair_warehouse, run_ware
 from adtally.queries.catalog import QUERIES
 from adtally.session import MissingSettingError, build_session
 from adtally.sources import topic
+from adtally.sources.arrivals import Arrivals
 from adtally.sources.jdbc import Database, JdbcTable
 from adtally.sources.json_reports import export_json
 from adtally.sources.parquet import stream_parquet
@@ -168,9 +169,9 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract a store's new events, then load, rebuild, archive and retrain."""
     until = datetime.now(UTC) - timedelta(minutes=options.settle_minutes)
-    events = Store(spark, options.store).events.read()
     warehouse = Warehouse(spark, options.warehouse)
-    run_warehouse(warehouse, events, options.tasks, until)
+    arrivals = Arrivals(Store(spark, options.store).events, warehouse.progress("source_arrivals"))
+    run_warehouse(warehouse, arrivals.after(warehouse.mark()), options.tasks, until)
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:

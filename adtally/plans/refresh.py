@@ -18,10 +18,11 @@ from adtally.operators.rollups import (
     campaign_hourly,
     publisher_daily,
 )
-from adtally.operators.timeline import arrived_after, distinct_dates, latest
+from adtally.operators.timeline import distinct_dates, latest
 from adtally.scratch import stage, workspace
 from adtally.session import run_together
 from adtally.sources.archive import Archive
+from adtally.sources.arrivals import Arrivals
 from adtally.sources.files import Journal
 from adtally.sources.rollup_table import RollupTable
 from adtally.sources.store import Store
@@ -111,7 +112,7 @@ def refresh_touched_days(
         return dated.join(touched, [table.keys[0], "event_date"], "left_semi")
 
     with workspace(store.spark) as folder:
-        arrivals = arrived_after(store.events.read(), mark and mark - overlap)
+        arrivals = Arrivals(store.events, store.progress("arrivals")).after(mark and mark - overlap)
         touched = stage(arrivals.select("campaign_id", "advertiser_id", day).distinct(), folder)
         whole = compute_rollups(store, store.events.on_dates(distinct_dates(touched)), tables, now)
         _upsert_together(store, {table: touched_part(table, rows) for table, rows in whole.items()})

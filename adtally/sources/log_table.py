@@ -83,6 +83,11 @@ class LogTable:
         """A number that no append begun so far exceeds, and that every later one does."""
         return self._appends.last_number()
 
+    def last_settled_append(self) -> int:
+        """A number up to which no append can still add rows."""
+        last = self._appends.last_number()
+        return last - (not self._appends.read(last).get("finished", True))
+
     def appended_after(self, number: int) -> DataFrame:
         """The rows of later appends, whether those finished or not. No other file is listed."""
         compacted, folders = self._compactions.read(), []
@@ -121,8 +126,7 @@ class LogTable:
 
         No row changes, and nothing shows until all is written. An adopted table is left as it is.
         """
-        last, version = self._appends.last_number(), self._compactions.last_number()
-        through = last - (not self._appends.read(last).get("finished", True))
+        through, version = self.last_settled_append(), self._compactions.last_number()
         compacted, counts = self._compactions.read(version), self.files_per_day()
 
         def rows_of(days: Collection[str]) -> DataFrame:

@@ -4,7 +4,8 @@ from adtally.cli import main
 from adtally.session import overriding
 from adtally.sources.dataset import table_path
 from adtally.sources.jdbc import JdbcTable, trial_database
-from tests.support import at, column, event, events_frame, payload, rows, write_dataset
+from adtally.sources.store import Store
+from tests.support import at, column, damage, event, events_frame, payload, rows, write_dataset
 
 
 @pytest.fixture
@@ -68,6 +69,16 @@ def test_from_a_stream_to_the_warehouse_and_a_prediction(spark, store, inputs, t
     assert rows(store.daily.read(), "impressions", "clicks") == [(2, 1)]
 
 
+def test_a_warehouse_run_opens_no_file_that_earlier_runs_have_passed(spark, store, tmp_path):
+    warehouse = Store(spark, str(tmp_path / "warehouse"))
+    for day in ("2026-01-01", "2026-01-02", "2026-01-03"):
+        store.events.append(events_frame(spark, event(day)))
+        if day == "2026-01-03":
+            damage(tmp_path / "store/raw/events/utc_date=2026-01-01")
+        main(["warehouse", store.root, warehouse.root, "--tasks", "load"])
+    assert warehouse.events.read().count() == 3
+
+
 @pytest.mark.parametrize(
     ("command", "argument", "refusal"),
     [("predict", "requests", "No model at all"), ("export", "daily", "spark.adtally.jdbc.url")],
