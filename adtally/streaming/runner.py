@@ -20,6 +20,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise each of a stream's hundreds of stores reserves megabytes, even while it is empty.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # On a mounted file system Hadoop keeps checksums itself and a plain rename is atomic. Spark's more
