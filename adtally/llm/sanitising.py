@@ -4,6 +4,11 @@ An entity c that a share p(c) of the documents mention carries -log p(c) of info
 discloses the part log(p(c, t) / (p(c) p(t))) of that: its pointwise mutual information with the
 entity (Sánchez and Batet, 2016). Masking an address is of little use while a name that occurs
 nowhere but beside that address stays in the text. All shares are counted over the whole corpus.
+
+Every entity and term is measured, however rare. As a rare term may stand beside an entity by
+chance, p(c, t) / p(t) is smoothed: the term is given part of a further document, which mentions the
+entity as often as any document does. If the term is spelled out in the entity, as a mailbox name
+is, their meeting is no chance, and that part always mentions the entity.
 """
 
 from collections.abc import Iterator
@@ -34,14 +39,15 @@ _MENTIONS = "array<struct<kind string, start long, end long, entity string>>"
 
 
 def sanitise(
-    docs: DataFrame, text_col: str = "text", max_disclosure: float = 0.9, min_support: int = 2
+    docs: DataFrame, text_col: str = "text", max_disclosure: float = 0.9, smoothing: float = 0.5
 ) -> DataFrame:
     """Add the ``spans`` to hide in each whole text, and the ``sanitised_text`` without them.
 
     The protected entities are the values that ``personal_data.FINDERS`` find; each becomes a tag
     such as ``[EMAIL]``. In a document that mentions an entity, a term is hidden too if it discloses
-    over the fraction ``max_disclosure`` of the entity's information and ``min_support`` documents
-    hold both. It is generalised to its first letters if those are safe, and otherwise removed.
+    over the fraction ``max_disclosure`` of the entity's information, even if no other document
+    holds either. It is generalised to its first letters if those are safe, and otherwise removed.
+    ``smoothing`` is the part of a document that each term is given; 0 leaves the plain shares.
     Documents without personal data are never changed or shuffled.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Spans are ordered by
@@ -62,7 +68,7 @@ def sanitise(
             docs.select(F.make_valid_utf8(text).alias("text")),
             with_entities.toDF("serial", "text", "entities"),
             max_disclosure,
-            min_support,
+            smoothing,
             keep,
         )
         terms = stage(terms.toDF("serial", risky))
@@ -81,7 +87,7 @@ def sanitise(
 
 
 def _disclosing_terms(
-    corpus: DataFrame, exposed: DataFrame, max_disclosure: float, min_support: int, keep: Keep
+    corpus: DataFrame, exposed: DataFrame, max_disclosure: float, smoothing: float, keep: Keep
 ) -> DataFrame:
     """For each ``serial`` of ``exposed`` that has any, the hashes of the terms to hide.
 
@@ -89,45 +95,50 @@ def _disclosing_terms(
     directory of addresses costs no more than one address.
     """
     mentions = exposed.select("serial", F.explode(F.array_distinct("entities")).alias("entity"))
-    entities = (
-        mentions.groupBy("entity")
-        .agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("serial")).alias("cohort"))
-        .where(F.col("with_entity") >= min_support)
+    entities = keep(
+        mentions.groupBy("entity").agg(
+            F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("serial")).alias("cohort")
+        )
     )
     members = keep(join_back(mentions, entities, "entity").drop("entity").distinct())
+    spelled_out = _terms_by(entities, "cohort", "entity").distinct().withColumn("tied", F.lit(True))
 
     frequencies = (
         corpus.mapInArrow(_count_terms, "term long, documents long")
         .groupBy("term")
         .agg(F.sum("documents").alias("with_term"))
-        .where(F.col("with_term") >= min_support)
-    )
-    held = (
-        exposed.join(members, "serial", "semi")
-        .select("serial", on_texts(_distinct_terms, "array<long>", F.col("text")).alias("terms"))
-        .select("serial", F.explode("terms").alias("term"))
     )
+    held = _terms_by(exposed, "serial", "text")
     total = float(corpus.count())
 
-    def discloses(with_both: Column) -> Column:
+    def discloses(with_both: Column, tied: Column) -> Column:
         rarity = total / F.col("with_entity")
-        return F.log(with_both / F.col("with_term") * rarity) > max_disclosure * F.log(rarity)
+        expected = F.when(tied, 1.0).otherwise(1 / rarity)
+        given_term = (with_both + smoothing * expected) / (F.col("with_term") + smoothing)
+        return F.log(given_term * rarity) > max_disclosure * F.log(rarity)
 
     pairs = keep(
         join_back(held, frequencies, "term")
         .join(members, "serial")
-        .where(discloses(F.least("with_entity", "with_term")))
+        .where(discloses(F.least("with_entity", "with_term"), F.lit(True)))
     )
     disclosing = (
         pairs.groupBy("cohort", "term", "with_entity", "with_term")
         .count()
-        .where((F.col("count") >= min_support) & discloses(F.col("count")))
+        .join(spelled_out, ["cohort", "term"], "left")
+        .where(discloses(F.col("count"), F.col("tied")))
         .select("cohort", "term")
     )
     hidden = join_back(pairs, disclosing, "cohort", "term")
     return hidden.groupBy("serial").agg(F.collect_set("term"))
 
 
+def _terms_by(rows: DataFrame, key: str, text_col: str) -> DataFrame:
+    """The ``key`` of each row beside each different ``term`` of its text."""
+    terms = on_texts(_distinct_terms, "array<long>", F.col(text_col))
+    return rows.select(key, terms.alias("terms")).select(key, F.explode("terms").alias("term"))
+
+
 @dataclass(frozen=True)
 class _Terms:
     """The terms of a batch: for each word, where it and its general form are in ``hashes``.

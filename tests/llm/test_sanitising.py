@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from math import log
 
+import pytest
+
 from adtally.llm import queries
 from adtally.llm.personal_data import FINDERS, TELLTALE
 from adtally.llm.sanitising import sanitise
@@ -64,7 +66,20 @@ def test_terms_that_give_an_address_away_are_generalised_or_removed(spark):
     assert spans == [("email", 34, 53), ("generalised", 22, 32), ("removed", 11, 18)]
 
 
-def test_disclosure_matches_brute_force(spark):
+def test_an_address_mentioned_once_takes_its_mailbox_name_with_it(spark):
+    texts = ["Write to Zyxwell: zyxwell@example.org", *["write to us"] * 3]
+    rows = corpus.rows_of(sanitise(corpus.documents(spark, texts)))
+    assert [row["sanitised_text"] for row in rows] == ["Write to [REMOVED]: [EMAIL]", *texts[1:]]
+
+
+def test_beside_a_number_mentioned_once_the_frequency_of_a_term_decides(spark):
+    texts = ["Call Zyxwell at noon: +1 202 555 0100", *["at noon"] * 3, *["call us"] * 96]
+    rows = corpus.rows_of(sanitise(corpus.documents(spark, texts)))
+    assert [r["sanitised_text"] for r in rows] == ["Call [REMOVED] at noon: [PHONE]", *texts[1:]]
+
+
+@pytest.mark.parametrize("smoothing", [0, 0.5])
+def test_disclosure_matches_brute_force(spark, smoothing):
     chance = random.Random(6)
     vocabulary = corpus.random_words(chance, 150)
     addresses = [f"9.9.9.{last}" for last in range(25)]
@@ -77,12 +92,14 @@ def test_disclosure_matches_brute_force(spark):
         return sum(set(wanted) <= words | entities for words, entities in docs) / len(docs)
 
     def discloses(word, entity):
-        both = share(word, entity)
-        information = log(both / share(word) / share(entity))
-        return both * len(docs) > 1.5 and information > 0.55 * -log(share(entity))
+        added = smoothing / len(docs)
+        both = share(word, entity) + added * share(entity)
+        information = log(both / (share(word) + added) / share(entity))
+        return information > 0.55 * -log(share(entity))
 
     texts = [", ".join([*sorted(words), *sorted(entities)]) for words, entities in docs]
-    rows = corpus.rows_of(sanitise(corpus.documents(spark, texts), max_disclosure=0.55))
+    result = sanitise(corpus.documents(spark, texts), max_disclosure=0.55, smoothing=smoothing)
+    rows = corpus.rows_of(result)
     hidden = [{r["text"][s["start"] : s["end"]] for s in r["spans"]} - {*addresses} for r in rows]
     assert any(hidden)
     assert hidden == [
