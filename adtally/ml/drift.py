@@ -13,9 +13,10 @@ def feature_drift(events: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``distance`` is the total variation distance: the share of the requests that would need another
     value for both sides to be distributed alike. It is null if a side is empty. ``unseen_requests``
-    have a value that no event has. Prices are compared by the ranges that the model sees.
+    have a value that no event has. Prices are compared by the ranges that the model sees, except
+    that those below and those above all prices of the events form two ranges of their own.
     """
-    price = by_price_range(price_borders(events))
+    price = _price_range(events)
     asked_for = _values(requests.where(is_scorable()), price, True)
     sides = _values(examples(events), price, False).union(asked_for)
     counts = stage(
@@ -33,6 +34,16 @@ def feature_drift(events: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _price_range(events: DataFrame) -> Column:
+    borders, price = price_borders(events), F.col("bid_price")
+    [lowest] = examples(events).agg(F.min(price)).first()
+    return (
+        F.when(price < F.lit(lowest), float("-inf"))
+        .when(price > borders[-1], float("inf"))
+        .otherwise(by_price_range(borders))
+    )
+
+
 def _values(rows: DataFrame, price: Column, is_request: bool) -> DataFrame:
     as_text = [F.col(name).cast("string") for name in CELL_COLUMNS]
     features = rows.withColumn("bid_price", price).select(*as_text)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from adtally.functions.clock import hour_of_day
 from adtally.functions.measures import is_click, is_impression
-from adtally.operators.ordering import number_rows
+from adtally.functions.numbers import whole_quotient
+from adtally.operators.ordering import number_rows, running_sum
 
 CATEGORY_COLUMNS = ("content_type", "device_type", "geo_region")
 NUMERIC_COLUMNS = ("bid_price", "hour_of_day")
@@ -21,7 +21,6 @@ SLOT_COLUMNS = ("content_slot", "device_slot", "region_slot")
 CELL_COLUMNS = (*CATEGORY_COLUMNS, *NUMERIC_COLUMNS)
 
 PRICE_BINS = 64
-_PRICES_COLLECTED = 8192
 
 
 def examples(events: DataFrame) -> DataFrame:
@@ -40,22 +39,20 @@ def price_borders(
 ) -> list[float]:
     """The highest prices of up to ``bins`` ranges that hold about equally many ``rows``.
 
-    Rows are counted by price. If there are too many prices to collect, a priority sample of them
-    (Duffield, Lund and Thorup, 2007) stands in. Unlike the result of ``percentile_approx``, it does
-    not depend on the order of the rows, so equal data always give the same model.
+    Of n rows in order of price, border k is the price of row ceil(k * n / bins). Every row counts
+    and only the borders are collected, so equal data always give the same model.
     """
     counts = rows.groupBy(F.col("bid_price").cast("double").alias("price")).agg(
         F.sum(weight or F.lit(1)).alias("rows")
     )
-    priority = F.col("rows") * float(2**32) / (F.pmod(F.xxhash64("price"), 2**32) + 1)
-    ranked = counts.withColumn("priority", priority).orderBy(F.desc("priority"), "price")
-    sample = ranked.limit(_PRICES_COLLECTED).collect()
-    if not sample:
-        return [0.0]
-    prices, counted, priorities = np.array(sorted(sample)).T
-    reached = np.cumsum(np.maximum(counted, priorities.min() * (len(sample) == _PRICES_COLLECTED)))
-    ends = np.searchsorted(reached, np.arange(1, bins + 1) / bins * reached[-1])
-    return np.unique(prices[ends]).tolist()
+
+    def ranges_filled(reached: Column) -> Column:
+        return whole_quotient(reached * bins, F.col("total"))
+
+    ends = running_sum(counts, ["price"], "rows").where(
+        ranges_filled(F.col("reached")) > ranges_filled(F.col("reached") - F.col("rows"))
+    )
+    return sorted(row.price for row in ends.select("price").collect()) or [0.0]
 
 
 def by_price_range(borders: Sequence[float], values: Sequence[float] | None = None) -> Column:

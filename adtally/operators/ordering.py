@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import join_back
@@ -35,6 +35,24 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], within: Sequence[str]
     )
 
 
+def running_sum(rows: DataFrame, order_by: Sequence[str], amount: str) -> DataFrame:
+    """Add ``reached``, the sum of the integer ``amount`` up to each row, and its ``total``.
+
+    The rows are sorted across the cluster by ``order_by``, each partition adds up its own, and only
+    one sum per partition is collected to tell where the next one starts.
+    """
+    ordered = checkpoint(rows.orderBy(*order_by).withColumn("_part", F.spark_partition_id()))
+    sums = dict(ordered.groupBy("_part").agg(F.sum(amount)).collect())
+    parts = range(max(sums, default=0) + 1)
+    *starts, total = accumulate((sums.get(part, 0) for part in parts), initial=0)
+    so_far = Window.partitionBy("_part").orderBy(*order_by)
+    own = F.sum(amount).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reached = own + F.get(F.lit(starts), F.col("_part"))
+    return ordered.select(
+        *rows.columns, reached.alias("reached"), F.lit(total).cast("long").alias("total")
+    )
+
+
 def with_previous(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add ``previous``: the row before this one by ``order_by`` as a struct, null for the first."""
     numbered = number_rows(rows, order_by)

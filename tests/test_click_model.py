@@ -1,14 +1,16 @@
 from dataclasses import replace
+from math import ceil
 
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from adtally import schemas
-from adtally.ml import evaluation, features, training
+from adtally.ml import drift, evaluation, features, training
 from adtally.ml.prediction import answer_requests
 from adtally.ml.registry import ModelRegistry
 from adtally.ml.training import Boosting, train_click_model
+from adtally.session import overriding
 from tests.support import column, dicts, event, events_frame, frame, rows
 
 SIGNALS = {
@@ -158,3 +160,21 @@ def test_versions_reload_unchanged_and_a_failed_one_never_becomes_current(
     assert (registry.versions(), registry.load().version) == (["v1", "v2"], "v2")
     assert scores(registry.load("v1"), events) == scores(model, events)
     assert [registry.load(version).layout.count() for version in ("v1", "v2")] == [12, 5]
+
+
+@pytest.mark.parametrize("weight", [None, "events"])
+def test_borders_are_exact_among_many_different_prices(spark, weight):
+    priced = spark.range(20_000).selectExpr("id / 4 AS bid_price", "id % 7 + 1 AS events")
+    prices = [n / 4 for n in range(20_000) for _ in range(n % 7 + 1 if weight else 1)]
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        borders = features.price_borders(priced, weight)
+    assert borders == [prices[ceil(k * len(prices) / 64) - 1] for k in range(1, 65)]
+
+
+def test_prices_beyond_those_of_all_events_are_unseen(spark):
+    prices = F.explode(F.lit([1.0, 2.0, 3.0, 4.0]))
+    events = events_frame(spark, event("00:00")).withColumn("bid_price", prices)
+    asked = F.explode(F.lit([0.5, 1.0, 4.0, 25e6]))
+    requests = features.examples(events.limit(1)).withColumn("bid_price", asked)
+    [price] = drift.feature_drift(events, requests).where("feature = 'bid_price'").collect()
+    assert (price.requests, price.unseen_requests, price.distance) == (4, 2, 0.5)

@@ -222,8 +222,9 @@ def test_every_feature_has_an_importance(query, sql):
 
 
 def test_drift_compares_the_values_of_events_and_requests(spark, folder, query, sql):
-    borders = price_borders(read_events(spark, folder))[:-1]
+    borders = price_borders(read_events(spark, folder))
     level = f"len(list_filter({borders}::DOUBLE[], lambda border: border < bid_price::DOUBLE))"
+    level = f"if(bid_price::DOUBLE < (SELECT min(bid_price)::DOUBLE FROM ad_events), -1, {level})"
     shared = f"content_type, device_type, geo_region, {level}"
     events = sql(f"SELECT {shared}, hour(timezone('UTC', event_time)) FROM ad_events")
     requests = sql(f"SELECT {shared}, hour_of_day FROM prediction_requests WHERE {SCORABLE}")
