@@ -77,24 +77,12 @@ def _classes(
 ) -> DataFrame:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
     texts = texts.where(F.col("id").isNotNull())
-    sketch = on_texts(
-        partial(sketches, similarity=similarity),
-        "size long, digest binary, sketch array<long>",
-        F.col("text"),
-    )
     full_set = on_texts(partial(shingle_sets, width=similarity.width), "array<long>", F.col("text"))
 
     with staging(docs.sparkSession) as keep:
-        sketched = keep(texts.select("id", sketch.alias("of_text")).select("id", "of_text.*"))
-        originals = keep(
-            sketched.where("size > 0")
-            .groupBy("digest", "size", "sketch")
-            .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        )
-        copied = originals.where("copies > 1").select("digest", F.col("id").alias("original"))
-        same_sets = join_back(sketched.select("id", "digest"), copied, "digest").drop("digest")
+        sized, entries = _index(texts, similarity, keep)
+        same_sets = sized.where(F.col("original").isNotNull()).select("id", "original")
 
-        entries = keep(_list_entries(originals, similarity))
         listed = texts.join(entries.select("id").distinct(), "id", "semi").distinct()
         sets = keep(listed.select("id", full_set.alias("set")))
         families = connected_components(_links_to_leaders(entries, sets, similarity), keep)
@@ -108,14 +96,41 @@ def _classes(
         further = _further_links(unsettled, sets, similarity, block_docs, keep)
         roots = connected_components(families.union(further).union(same_sets), keep)
         return stage(
-            sketched.groupBy("id")
+            sized.groupBy("id")
             .agg(F.max("size").alias("n_shingles"))
             .join(roots, "id", "left")
             .select("id", "n_shingles", F.coalesce("root", "id").alias("component_id"))
         )
 
 
-def _list_entries(originals: DataFrame, similarity: Similarity) -> DataFrame:
+def _index(texts: DataFrame, similarity: Similarity, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Each text's ``size`` and, if others have its set, their ``original``; and the inverted lists.
+
+    A sketch can be larger than its text. So each table of sketches is removed once it has been read
+    for the last time, and none is left when texts and full sets are shuffled.
+    """
+    sketch = on_texts(
+        partial(sketches, similarity=similarity),
+        "size long, digest binary, sketch array<long>",
+        F.col("text"),
+    )
+    with staging(texts.sparkSession) as keep_until_listed:
+        with staging(texts.sparkSession) as keep_until_grouped:
+            sketched = keep_until_grouped(
+                texts.select("id", sketch.alias("of_text")).select("id", "of_text.*")
+            )
+            originals = keep_until_listed(
+                sketched.where("size > 0")
+                .groupBy("digest", "size", "sketch")
+                .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+            )
+            copied = originals.where("copies > 1").select("digest", F.col("id").alias("original"))
+            sized = join_back(sketched.drop("sketch"), copied, "digest", how="left")
+            sized = keep(sized.drop("digest"))
+        return sized, keep(_list_entries(originals, similarity, keep_until_listed))
+
+
+def _list_entries(originals: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """The inverted lists: a row per ``value`` and ``id``, with the value's ``frequency``.
 
     Two sketches that share m values share one outside the m - 1 most frequent values of each, so
@@ -123,7 +138,9 @@ def _list_entries(originals: DataFrame, similarity: Similarity) -> DataFrame:
     frequency of the values in the document's sketch.
     """
     postings = originals.select("id", "size", F.explode("sketch").alias("value"))
-    shared = postings.groupBy("value").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    counts = postings.groupBy("value").agg(F.count("*").alias("frequency"))
+    # Counting and joining each shuffle all postings. As two steps, they never hold disk together.
+    shared = keep(counts.where("frequency > 1"))
     retained = F.least("size", F.lit(similarity.sketch_size))
     spare = F.size("by_rarity") - _overlap_needed(F.col("size"), similarity) + 1
     return (

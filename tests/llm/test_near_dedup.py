@@ -1,14 +1,17 @@
 import random
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
+from adtally import scratch
 from adtally.llm import expected_sql, near_dedup, queries
 from adtally.llm.components import connected_components
 from adtally.llm.frames import staging
 from adtally.llm.near_dedup import mark_near_copies
 from adtally.llm.shingles import Similarity
 from adtally.llm.tiles import map_tiles
+from adtally.sources.parquet import write_parquet
 from tests.llm import corpus
 
 
@@ -66,6 +69,27 @@ def test_a_large_family_and_a_boilerplate_leave_almost_nothing_to_compare(spark,
     assert compared[0] < 200
 
 
+def test_sketches_leave_the_disk_once_they_have_served(spark, monkeypatch, tmp_path):
+    chance, sketch_tables_beside = random.Random(5), {}
+
+    def watching(rows, path):
+        files = tmp_path.rglob("*.parquet")
+        tables = {file.parent for file in files if "sketch" in pq.read_schema(file).names}
+        sketch_tables_beside[" ".join(rows.columns)] = len(tables)
+        write_parquet(rows, path)
+
+    # Made-up words: ten texts, each with an exact copy and a near one.
+    texts = [" ".join(corpus.random_words(chance, 200)) for _ in range(10)]
+    texts += [text + ending for text in texts for ending in ("", " end")]
+    monkeypatch.setattr(scratch, "write_parquet", watching)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    rows = corpus.rows_of(mark_near_copies(corpus.documents(spark, texts)))
+    assert [(row["n_shingles"], row["component_id"]) for row in rows] == brute_force(texts)
+    assert sketch_tables_beside["id set"] == 0
+    assert sketch_tables_beside["id size typicality frequency value"] == 1
+    assert sketch_tables_beside["value frequency"] == 1
+
+
 def test_odd_rows(spark):
     long = " ".join(corpus.random_words(random.Random(2), 150_000))
     texts = [None, "", " \n", "A b", "a\tB\x0b", "É b", "é b", "a\xa0b"]
